@@ -1,0 +1,67 @@
+"""A series source that serves an archived feed, for replays and work without a provider."""
+
+from __future__ import annotations
+
+import zlib
+from dataclasses import dataclass
+from datetime import date
+from functools import lru_cache
+
+import pyarrow as pa
+import pyarrow.dataset as ds
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenorlake.functions.parsing import real_day
+from tenorlake.sources.provider import Source
+
+# Small row groups let a request skip nearly all of its bucket by the Parquet statistics.
+_ROWS_PER_GROUP = 4096
+_OPEN_BUCKETS = 64
+
+
+@dataclass(frozen=True)
+class FeedArchive:
+    """A landed feed, stored in hash buckets and sorted so that one series is quick to read."""
+
+    folder: str
+    buckets: int
+
+    @classmethod
+    def build(cls, landed: DataFrame, folder: str) -> FeedArchive:
+        """Write the archive of a landed feed into a new folder."""
+        buckets = landed.sparkSession.sparkContext.defaultParallelism
+        rows = landed.select(
+            "series_id",
+            real_day("date").alias("date"),
+            (F.isnotnull("date") & real_day("date").isNull()).alias("is_corrupt"),
+            "value",
+            (F.crc32(F.col("series_id").cast("binary")) % buckets).alias("bucket"),
+        )
+        ordered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "series_id", "date")
+        writer = ordered.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
+        writer.parquet(folder, partitionBy="bucket")
+        return cls(folder, buckets)
+
+    def connect(self) -> Source:
+        """A source that fails for a series it lacks, or one with a date that does not exist."""
+        # Arrow and Hadoop name the same object store differently.
+        folder = self.folder.replace("s3a://", "s3://", 1)
+
+        @lru_cache(_OPEN_BUCKETS)
+        def open_bucket(number: int) -> ds.Dataset:
+            return ds.dataset(f"{folder}/bucket={number}", format="parquet")
+
+        def serve(series_id: str, start: date, end: date) -> pa.Table:
+            bucket = open_bucket(zlib.crc32(series_id.encode()) % self.buckets)
+            own = ds.field("series_id") == series_id
+            in_range = (ds.field("date") >= start) & (ds.field("date") <= end)
+            wanted = own & (in_range | ds.field("is_corrupt"))
+            rows = bucket.to_table(filter=wanted, use_threads=False)
+            if rows["is_corrupt"].to_numpy().any():
+                raise ValueError(f"series {series_id} has a date that is no real day")
+            if not rows.num_rows and not bucket.head(1, filter=own, use_threads=False).num_rows:
+                raise LookupError(f"series {series_id} is not in the archive")
+            return rows
+
+        return serve
