@@ -39,6 +39,7 @@ TOPICS = (
     derivatives,
     forecasts,
 )
+_SQL_FOLDER = resources.files("tenorlake.plans") / "sql"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -55,5 +56,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def equivalent_sql() -> dict[str, str]:
     """The DuckDB statement of each job that has one, over views named after the input tables."""
-    files = (resources.files("tenorlake.plans") / "sql").iterdir()
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
+    files = {name: _SQL_FOLDER / f"{name}.sql" for name in jobs()}
+    return {
+        name: with_cleaned_inputs(file.read_text("utf-8"))
+        for name, file in files.items()
+        if file.is_file()
+    }
+
+
+def with_cleaned_inputs(statement: str) -> str:
+    """Complete a DuckDB statement that uses the views of ``sql/cleaned_inputs.sql``."""
+    views = (_SQL_FOLDER / "cleaned_inputs.sql").read_text("utf-8")
+    return f"{views}SELECT * FROM (\n{statement}\n)"
