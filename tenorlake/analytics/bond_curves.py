@@ -31,7 +31,11 @@ _QUOTE = ["cusip", *MARKET_DAY, "price_dirty"]
 
 
 def fit_zero_curves(
-    accrued: DataFrame, tau: float = DIEBOLD_LI_TAU, steps: int = 2, min_bonds: int = 3
+    accrued: DataFrame,
+    tau: float = DIEBOLD_LI_TAU,
+    steps: int = 2,
+    min_bonds: int = 3,
+    ridge: float = RIDGE,
 ) -> DataFrame:
     """Each usable quote with its day's betas, its ``model_price`` and its pricing errors.
 
@@ -44,7 +48,7 @@ def fit_zero_curves(
     flat = {"beta0": 2 * F.log1p(F.col("yield") / 2), "beta1": F.lit(0.0), "beta2": F.lit(0.0)}
     priced = _price_on_curve(quotes.withColumns(flat), tau)
     for _ in range(steps):
-        fits = least_squares(priced, MARKET_DAY, ["on_slope", "on_hump"], "implied_rate", RIDGE)
+        fits = least_squares(priced, MARKET_DAY, ["on_slope", "on_hump"], "implied_rate", ridge)
         betas = fits.where(F.col("row_count") >= min_bonds).select(
             *MARKET_DAY, "intercept", F.col("slopes")[0], F.col("slopes")[1]
         )

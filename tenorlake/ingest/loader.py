@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.periods import local_time
+from tenorlake.functions.values import all_present
 from tenorlake.ingest.catalog import series_labels
 from tenorlake.ingest.feeds import Feed, choose_feeds
 from tenorlake.ingest.landed import DateRange, parse_landed
@@ -86,8 +87,7 @@ def ingest(
         table = lake.declared(feed.table)
         roster = draw_up_roster(parsed, catalog, feed, days)
         if mode is Mode.UPDATE and not feed.is_revised:
-            marks = high_water_marks(table.read(), feed.resume_by, feed.table.time_column)
-            roster = roster.join(marks, list(feed.resume_by), "left")
+            roster = _with_marks(roster, table, feed)
         roster = materialize(roster, "roster")
         if stop_on_error and (corrupt := roster.where("is_corrupt").first()):
             raise CorruptSeriesError(f"{feed.name} series {corrupt.series_id} has an unreal date.")
@@ -140,6 +140,21 @@ def table_columns(rows: DataFrame, feed: Feed) -> list[str]:
     return [name for name in feed.table.schema.names if name in rows.columns]
 
 
+def _with_marks(roster: DataFrame, table: Table, feed: Feed) -> DataFrame:
+    day = feed.table.time_column
+    marks = high_water_marks(table.read(), feed.resume_by, day)
+    marked = roster.join(marks, list(feed.resume_by), "left")
+    if feed.resume_by == ("series_id",):
+        return marked
+    # A series that lacks one of those labels matches no history. So that it is not appended anew
+    # by every run, it resumes after what earlier loads into this table stored under its own id.
+    unlabelled = ~all_present(*feed.resume_by)
+    own = high_water_marks(table.written_since(1).where(unlabelled), ["series_id"], day)
+    mark = F.when(unlabelled, F.col("own_mark")).otherwise(F.col("resume_after"))
+    both = marked.join(own.withColumnRenamed("resume_after", "own_mark"), "series_id", "left")
+    return both.withColumn("resume_after", mark).drop("own_mark")
+
+
 def _store(rows: DataFrame, table: Table, feed: Feed, mode: Mode, days: DateRange) -> DataFrame:
     if mode is Mode.MERGE:
         return table.merge(_last_fetched(rows, feed), on=feed.key)

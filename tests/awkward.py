@@ -149,7 +149,7 @@ def _special_curves():
 def _economic(rng):
     months = [date(year, month, 1) for year in (2022, 2023, 2024) for month in range(1, 13)]
     leap_days = [date(2023, 2, 28), date(2024, 2, 28), date(2024, 2, 29)]
-    calendars = [months] * 6 + [leap_days, [date(2017, 1, 1)], [date(2025, 1, 1)]]
+    calendars = [months] * 15 + [leap_days, [date(2017, 1, 1)], [date(2025, 1, 1)]]
     for number, observed in enumerate(calendars):
         for day, value in zip(observed, _walk(rng, 100, 1, 36), strict=False):
             for delay in rng.sample([-3, 35, 36, 65, 95, 500], rng.randint(1, 4)):
