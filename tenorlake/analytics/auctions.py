@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenorlake.analytics.curves import with_linear_yield
 from tenorlake.analytics.histories import CURVE_POINT, along, change, yield_history
 from tenorlake.functions.parsing import matches
-from tenorlake.functions.rates import basis_points
+from tenorlake.functions.rates import BP_PER_UNIT, DAYS_PER_YEAR, basis_points
 from tenorlake.functions.values import all_present, is_positive, without_nan
 from tenorlake.operators.asof import asof_join
 from tenorlake.operators.latest import latest_values
@@ -24,8 +25,8 @@ def securities(auctions: DataFrame, as_of: date) -> DataFrame:
     A security is active if it has been issued and has not matured on ``as_of``.
     """
 
-    def nulls_last(name: str) -> list:
-        return [F.isnull(name).alias(f"lacks_{name}"), name]
+    def nulls_last(name: str) -> list[Column]:
+        return [F.isnull(name).alias(f"lacks_{name}"), F.col(name)]
 
     age = (F.lit(as_of).cast("timestamp_ntz") - F.col("_loaded_at")).alias("age")
     order = [*nulls_last("auction_date"), age, *(c for name in _TERMS for c in nulls_last(name))]
@@ -83,7 +84,7 @@ def yield_concessions(auctions: DataFrame, yields: DataFrame, days: int = 5) ->
         .distinct()
     )
     history = along(*CURVE_POINT)
-    moves = yield_history(yields).select(
+    moves = yield_history(yields.where(F.col("tenor").endswith("Y"))).select(
         F.col("curve_type").alias("govt_curve"),
         "tenor",
         "date",
@@ -99,6 +100,24 @@ def yield_concessions(auctions: DataFrame, yields: DataFrame, days: int = 5) ->
     )
 
 
+def tails(auctions: DataFrame, curves: DataFrame) -> DataFrame:
+    """Each sale's clearing yield over its market's last earlier curve, at the security's life."""
+    sale = ["govt_curve", "cusip", "auction_date"]
+    sound = auctions.where(F.col("maturity_date") > F.col("auction_date"))
+    sales = latest_values(sound, sale, "high_investment_rate", "maturity_date").select(
+        *sale,
+        F.col("high_investment_rate").alias("auction_yield"),
+        (F.datediff("maturity_date", "auction_date") / DAYS_PER_YEAR).alias("years_left"),
+        F.date_sub("auction_date", 1).alias("eve"),
+    )
+    markets = curves.withColumnsRenamed({"curve_type": "govt_curve", "date": "curve_date"})
+    matched = asof_join(sales, markets, ["govt_curve"], "eve", "curve_date").dropna()
+    tail = BP_PER_UNIT * (F.col("auction_yield") - F.col("curve_yield"))
+    return with_linear_yield(matched, F.col("years_left"), "curve_yield").select(
+        *sale, "years_left", "auction_yield", "curve_date", "curve_yield", tail.alias("tail_bp")
+    )
+
+
 def liquidity_by_recency(prices: DataFrame, auctions: DataFrame) -> DataFrame:
     """Monthly bid-ask spread and volume of the newest issue of each term, against older issues.
 

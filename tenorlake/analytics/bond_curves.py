@@ -41,8 +41,9 @@ def fit_zero_curves(
 
     Zero rates are continuously compounded. A positive ``yield_error_bp`` marks a cheap bond.
     """
-    seasoned = accrued.where(F.datediff("maturity_date", "date") >= MIN_DAYS_LEFT)
-    solved = with_yields(seasoned, [*_QUOTE, *PAYMENT_TERMS], {"yield": "price_clean"})
+    days_left = F.datediff("maturity_date", "date")
+    usable = accrued.where(F.isnotnull("govt_curve") & (days_left >= MIN_DAYS_LEFT))
+    solved = with_yields(usable, [*_QUOTE, *PAYMENT_TERMS], {"yield": "price_clean"})
     quotes = materialize(solved.where(F.isnotnull("yield")), "bond-yields")
 
     flat = {"beta0": 2 * F.log1p(F.col("yield") / 2), "beta1": F.lit(0.0), "beta2": F.lit(0.0)}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.analytics.histories import CURVE_DAY, along, as_arrays, complete_days
-from tenorlake.functions.rates import TRADING_DAYS, dot
+from tenorlake.functions.rates import TRADING_DAYS, dot, rounded
 from tenorlake.operators.vectorized import Ragged, apply_kernel
 
 STANDARD_TENORS = ("1M", "3M", "6M", "1Y", "2Y", "3Y", "5Y", "7Y", "10Y", "20Y", "30Y")
@@ -133,7 +133,7 @@ def cointegration(
     step, previous = F.col("error") - F.col("previous"), F.col("previous")
     sums = (
         complete_days(yields, [target, *legs])
-        .withColumn("mix", F.round(dot(legs, weights), 10))
+        .withColumn("mix", rounded(dot(legs, weights), 10))
         .withColumn("intercept", F.regr_intercept(target, "mix").over(curve))
         .withColumn("hedge_ratio", F.regr_slope(target, "mix").over(curve))
         .withColumn("error", F.col(target) - fitted)

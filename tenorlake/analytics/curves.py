@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tenorlake.analytics.histories import CURVE_DAY, as_arrays
 from tenorlake.functions.rates import BP_PER_UNIT, tenor_years
 from tenorlake.operators.latest import latest_values
+from tenorlake.operators.projection import with_columns_once
 from tenorlake.operators.vectorized import Ragged, apply_kernel
 
 
@@ -21,10 +22,11 @@ def daily_curves(
     points: DataFrame, keys: Sequence[str] = CURVE_DAY, rate: str = "yield", min_points: int = 1
 ) -> DataFrame:
     """Gather the latest rate at each maturity into one row per curve. Odd tenors are skipped."""
-    measured = points.withColumns({"years": tenor_years("tenor"), "quotes": F.col(rate)})
-    latest = latest_values(measured, [*keys, "years"], "quotes")
-    curves = as_arrays(latest, keys, "years", "quotes").withColumn("point_count", F.size("years"))
-    return curves.where(F.col("point_count") >= min_points)
+    measured = with_columns_once(points, {"years": tenor_years("tenor")})
+    latest = latest_values(measured.withColumnRenamed(rate, "quotes"), [*keys, "years"], "quotes")
+    curves = as_arrays(latest.repartition(*keys), keys, "years", "quotes")
+    counted = curves.withColumn("point_count", F.size("years"))
+    return counted.where(F.col("point_count") >= min_points)
 
 
 def solve_curves(

@@ -1,4 +1,4 @@
-"""Explain long yields by the breadth of rising economic releases."""
+"""Factors drawn from economic releases, and how far they explain long yields."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tenorlake.analytics.histories import along, change
 from tenorlake.analytics.vintages import first_releases
+from tenorlake.functions.rates import rounded
 from tenorlake.functions.values import all_present, is_finite
+from tenorlake.operators import rolling
+from tenorlake.operators.latest import greatest_by
 from tenorlake.operators.regression import fitted_value, least_squares
 
 CATEGORIES = ("OUTPUT", "INFLATION", "LABOR_MARKET")
@@ -31,6 +34,25 @@ def monthly_factors(economic: DataFrame, categories: Sequence[str] = CATEGORIES)
     return releases.withColumn("rose", rose.cast("int")).groupBy(month_end).agg(*shares)
 
 
+def surprise_index(economic: DataFrame, releases: int = 12) -> DataFrame:
+    """Per category and month, how unusual the figures first published in it were on average.
+
+    A figure's surprise is the z-score of its change among its series' last ``releases`` changes.
+    Changes follow the order of publication; of several periods on one day, the newest counts.
+    """
+    series = ["category", "series_id"]
+    firsts = first_releases(economic, ["category"])
+    headlines = greatest_by(firsts, [*series, "release_date"], ["observation_date", "value"])
+    move = rounded(change("value", along(*series, day="release_date")), 8)
+    measures = {"surprise": rolling.z_score("move", releases)}
+    return (
+        rolling.with_trailing(headlines.withColumn("move", move), series, "release_date", measures)
+        .where(F.isnotnull("surprise"))
+        .groupBy("category", F.last_day("release_date").alias("month_end"))
+        .agg(F.count("*").alias("release_count"), F.avg("surprise").alias("surprise_index"))
+    )
+
+
 def monthly_panel(yields: DataFrame, factors: DataFrame, tenor: str = "10Y") -> DataFrame:
     """Each curve's monthly ``mean_yield`` beside the factors, for months that have them all."""
     means = (

@@ -55,7 +55,7 @@ def with_known_value(
     df: DataFrame, economic: DataFrame, observed: str, known_on: str, name: str
 ) -> DataFrame:
     """Add the value that the row's series had for the ``observed`` date on the day ``known_on``."""
-    known = validity_intervals(economic).select(F.struct("*").alias("_known"))
+    known = validity_intervals(economic).select(F.struct("*").alias("_known")).hint("merge")
     applies = (
         (F.col("series_id") == F.col("_known.series_id"))
         & (F.col(observed) == F.col("_known.observation_date"))

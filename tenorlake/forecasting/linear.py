@@ -1,25 +1,25 @@
-"""Linear models that MLlib trains, the lake stores as a table and plain columns apply."""
+"""Linear models that Spark trains, the lake stores as a table and plain columns apply."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.rates import dot
 from tenorlake.lake.store import Lake
+from tenorlake.operators.regression import least_squares
 from tenorlake.session import small_table
 
 # Sums over partitions differ in their last digits from run to run. Weights are cut well above
 # that noise, so that the same input gives the same predictions.
 _DECIMALS = 6
 _REGULARIZATION = 1e-4
+_TOLERANCE = 1e-4
 _INTERCEPT = "(intercept)"
 
 
@@ -51,25 +51,26 @@ class LinearModel:
 
 
 def train_regression(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Ridge regression, solved in one pass over the examples."""
-    estimator = LinearRegression(solver="normal", regParam=_REGULARIZATION)
-    return _train(estimator, examples, features, label)
+    """Least squares in one pass over the examples. Without any, the model is all zeros."""
+    fit = least_squares(examples.withColumn("_label", label), [], features, "_label").first()
+    return _rounded(features, fit.intercept, fit.slopes) if fit else _untrained(features)
 
 
 def train_classifier(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Logistic regression of a boolean label."""
-    return _train(LogisticRegression(maxIter=50, regParam=_REGULARIZATION), examples, features, label)
-
-
-def _train(
-    estimator: Predictor, examples: DataFrame, features: Sequence[str], label: Column
-) -> LinearModel:
-    """Examples that do not differ in their label teach nothing, and give the all-zero model."""
+    """Logistic regression of a boolean label. Without both classes, the model is all zeros."""
     labelled = examples.select(
         array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
     )
     if not labelled.agg(F.min("label") < F.max("label")).first()[0]:
-        return LinearModel(0.0, dict.fromkeys(features, 0.0))
-    fitted = estimator.fit(labelled)
-    weights = fitted.coefficients.toArray().round(_DECIMALS).tolist()
-    return LinearModel(round(fitted.intercept, _DECIMALS), dict(zip(features, weights, strict=True)))
+        return _untrained(features)
+    fit = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE).fit(labelled)
+    return _rounded(features, fit.intercept, fit.coefficients.toArray().tolist())
+
+
+def _rounded(features: Sequence[str], intercept: float, weights: Sequence[float]) -> LinearModel:
+    named = {name: round(w, _DECIMALS) for name, w in zip(features, weights, strict=True)}
+    return LinearModel(round(intercept, _DECIMALS), named)
+
+
+def _untrained(features: Sequence[str]) -> LinearModel:
+    return LinearModel(0.0, dict.fromkeys(features, 0.0))

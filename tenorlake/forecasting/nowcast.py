@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tenorlake.analytics.histories import along
 from tenorlake.analytics.vintages import OBSERVATION, first_releases, with_known_value
 from tenorlake.forecasting.linear import train_regression
-from tenorlake.functions.rates import clip
 from tenorlake.lake.store import Lake
-from tenorlake.session import materialize
+from tenorlake.operators.projection import with_columns_once
 
 MODEL = "analytics.nowcast_model"
 FEATURES = ("last_step", "step_before", "mean_step", "revision")
@@ -32,7 +31,7 @@ def nowcast(lake: Lake, economic: DataFrame, cutoff: date) -> DataFrame:
     ``naive``, the previous observation as first released, is the figure to beat.
     """
     past = build_examples(economic.where(F.col("realtime_start") < cutoff))
-    training = materialize(past.where(F.col("typical_step") > 0), "nowcast-examples")
+    training = past.where(F.col("typical_step") > 0)
     model = train_regression(training, FEATURES, _in_steps(F.col("actual") - F.col("naive")))
     model.save(lake, MODEL)
     prediction = F.col("naive") + F.col("typical_step") * model.score()
@@ -66,10 +65,10 @@ def build_examples(economic: DataFrame) -> DataFrame:
         )
         .where(F.col("previous_release") < F.col("release_date"))
         .withColumn("levels", F.slice(F.reverse(published["value"]), 1, RECENT_STEPS + 1))
-        .withColumn("steps", _differences(F.col("levels")))
-        .withColumn("typical_step", _mean(F.transform("steps", F.abs)))
     )
-    return with_known_value(releases, economic, "previous_observation", "eve", "revised").select(
+    stepped = with_columns_once(releases, {"steps": _differences(F.col("levels"))})
+    scaled = with_columns_once(stepped, {"typical_step": _mean(F.transform("steps", F.abs))})
+    return with_known_value(scaled, economic, "previous_observation", "eve", "revised").select(
         *OBSERVATION,
         *("release_date", "actual", "naive", "typical_step"),
         _in_steps(F.get("steps", 0)).alias("last_step"),
@@ -91,4 +90,5 @@ def _mean(numbers: Column) -> Column:
 
 def _in_steps(difference: Column) -> Column:
     """A difference in typical changes; zero if either is unknown."""
-    return clip(F.zeroifnull(F.try_divide(difference, "typical_step")), -_STEP_CAP, _STEP_CAP)
+    steps = F.coalesce(F.try_divide(difference, "typical_step"), F.lit(0.0))
+    return F.least(F.greatest(steps, F.lit(-_STEP_CAP)), F.lit(_STEP_CAP))

@@ -35,9 +35,16 @@ def tenor_years(label: ColumnOrName) -> Column:
     return F.when(is_tenor(label), count / F.when(label.endswith("M"), 12).otherwise(1))
 
 
+def rounded(number: Column, decimals: int) -> Column:
+    """The number rounded in binary arithmetic; Spark's ``round`` goes through decimal text."""
+    scale = float(10**decimals)
+    # Adding zero turns a negative zero into a plain one.
+    return F.rint(number * scale) / scale + 0.0
+
+
 def basis_points(difference: Column, per_unit: int = BP_PER_UNIT) -> Column:
-    """A rate difference in basis points, cut to six decimals so that equal spreads tie."""
-    return F.round(difference * per_unit, 6)
+    """A rate difference in basis points, rounded to six decimals so that equal spreads tie."""
+    return rounded(difference * per_unit, 6)
 
 
 def dot(left: Iterable[ColumnOrName], right: Iterable[Column | float]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import decimal_number, real_day
-from tenorlake.functions.values import all_present
+from tenorlake.operators.projection import with_columns_once
 
 EARLIEST_DAY = date(1800, 1, 1)
 
@@ -35,26 +35,33 @@ def parse_landed(landed: DataFrame) -> DataFrame:
     """
     absent = [name for name in ("realtime_start", "realtime_end") if name not in landed.columns]
     landed = landed.withColumns({name: F.lit(None).cast("string") for name in absent})
-    day, start, end = map(real_day, ("date", "realtime_start", "realtime_end"))
-
-    def unreadable(text: str, parsed: Column) -> Column:
-        return F.isnotnull(text) & parsed.isNull()
-
-    return landed.select(
+    typed = {
+        "day": real_day("date"),
+        "number": decimal_number("value"),
+        "start": real_day("realtime_start"),
+        "end": real_day("realtime_end"),
+    }
+
+    def unreadable(text: str, parsed: str) -> Column:
+        return F.isnotnull(text) & F.isnull(parsed)
+
+    bad_release = unreadable("realtime_start", "start") | unreadable("realtime_end", "end")
+    return with_columns_once(landed, typed).select(
         "series_id",
-        day.alias("date"),
-        decimal_number("value").alias("value"),
-        F.coalesce(start, day).alias("realtime_start"),
-        F.coalesce(end, start, day).alias("realtime_end"),
+        F.col("day").alias("date"),
+        F.col("number").alias("value"),
+        F.coalesce("start", "day").alias("realtime_start"),
+        F.coalesce("end", "start", "day").alias("realtime_end"),
         "fetched_at",
-        unreadable("date", day).alias("bad_date"),
-        (unreadable("realtime_start", start) | unreadable("realtime_end", end)).alias("bad_release"),
+        unreadable("date", "day").alias("bad_date"),
+        bad_release.alias("bad_release"),
     )
 
 
 def scan_observations(landed: DataFrame, series: DataFrame, days: DateRange) -> DataFrame:
     """The observations of the given series in a range of days, with values as landed."""
-    dated = landed.select("series_id", real_day("date").alias("date"), "value", "fetched_at")
+    wanted = landed.select("series_id", "date", "value", "fetched_at")
+    dated = with_columns_once(wanted, {"date": real_day("date")})
     return dated.where(days.holds("date")).join(series, "series_id", "semi")
 
 
@@ -64,12 +71,12 @@ def scan_releases(landed: DataFrame, start: date, as_of: date | None = None) ->
     With ``as_of``, only what had been observed and published by that day: all the releases known
     then, not only the latest.
     """
-    releases = landed.select(
-        "series_id",
-        real_day("date").alias("observation_date"),
-        real_day("realtime_start").alias("realtime_start"),
-        "value",
-    ).where(all_present("realtime_start") & (F.col("observation_date") >= start))
+    days = {"observation_date": real_day("date"), "realtime_start": real_day("realtime_start")}
+    releases = (
+        with_columns_once(landed.where(F.isnotnull("realtime_start")), days)
+        .where(F.isnotnull("realtime_start") & (F.col("observation_date") >= start))
+        .select("series_id", "observation_date", "realtime_start", "value")
+    )
     if as_of is None:
         return releases
     return releases.where(F.greatest("observation_date", "realtime_start") <= as_of)

@@ -16,14 +16,13 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.functions.periods import local_time
 from tenorlake.functions.values import all_present
 from tenorlake.ingest.catalog import series_labels
 from tenorlake.ingest.feeds import Feed, choose_feeds
 from tenorlake.ingest.landed import DateRange, parse_landed
 from tenorlake.lake.store import Lake
 from tenorlake.lake.table import Table
-from tenorlake.operators.conform import union_labelled
+from tenorlake.operators.conform import union_labelled, with_audit_columns
 from tenorlake.operators.latest import greatest_by
 from tenorlake.session import materialize
 
@@ -31,6 +30,8 @@ log = logging.getLogger(__name__)
 
 REPORT_TABLE = "ops.ingest_report"
 
+_SERIES = ["feed", "series_id"]
+
 
 class Mode(StrEnum):
     """What a load does about rows that are already stored."""
@@ -78,43 +79,37 @@ def ingest(
         after_feed: Called as soon as a feed is safely stored.
     """
     chosen = choose_feeds(feeds) if isinstance(feeds, str) else feeds
-    days, mode = days or DateRange(), Mode(mode)
-    loaded_at = local_time(run_at or datetime.now())
+    days, mode, run_at = days or DateRange(), Mode(mode), run_at or datetime.now()
     parsed = parse_landed(landed)
-    written, reports = {}, {}
 
+    series = {}
+    for feed in chosen:
+        labels, table = series_labels(catalog, feed.name, feed.labels), lake.declared(feed.table)
+        resumes = mode is Mode.UPDATE and not feed.is_revised
+        series[feed.name] = _with_marks(labels, table, feed) if resumes else labels
+    listed = union_labelled(series, "feed")
+    roster = materialize(_with_tallies(listed, parsed, chosen, days), "roster")
+    if stop_on_error and (corrupt := roster.where("is_corrupt").first()):
+        raise CorruptSeriesError(f"Series {corrupt.series_id} has a date that is no real day.")
+
+    written = {}
     for feed in chosen:
-        table = lake.declared(feed.table)
-        roster = draw_up_roster(parsed, catalog, feed, days)
-        if mode is Mode.UPDATE and not feed.is_revised:
-            roster = _with_marks(roster, table, feed)
-        roster = materialize(roster, "roster")
-        if stop_on_error and (corrupt := roster.where("is_corrupt").first()):
-            raise CorruptSeriesError(f"{feed.name} series {corrupt.series_id} has an unreal date.")
-
-        rows = feed_rows(parsed, roster, feed, days).withColumn("_loaded_at", loaded_at)
-        written[feed.name] = _store(rows, table, feed, mode, days)
-        reports[feed.name] = _outcomes(roster, written[feed.name])
+        rows = with_audit_columns(_feed_rows(parsed, roster, feed, days), run_at)
+        written[feed.name] = _store(rows, lake.declared(feed.table), feed, mode, days)
         log.info("Stored feed %s in %s mode.", feed.name, mode)
         if after_feed:
             after_feed(feed)
 
-    report = union_labelled(reports, "feed").withColumn("_loaded_at", loaded_at)
+    report = with_audit_columns(_outcomes(roster, written), run_at)
     return LoadResult(written, lake.ensure(REPORT_TABLE, report.schema).append(report))
 
 
-def draw_up_roster(parsed: DataFrame, catalog: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
-    """Each active series of a feed with its labels, ``is_corrupt`` and its landed row counts."""
-    tallies = parsed.groupBy("series_id").agg(
-        F.bool_or(feed.is_corrupt()).alias("is_corrupt"),
-        F.count_if(feed.is_fetched(days)).alias("rows_fetched"),
-        F.count_if(feed.is_valid(days)).alias("rows_valid"),
-    )
-    return (
-        series_labels(catalog, feed.name, feed.labels)
-        .join(tallies, "series_id", "left")
-        .fillna({"is_corrupt": False, "rows_fetched": 0, "rows_valid": 0})
-    )
+def latest_landed(landed: DataFrame, catalog: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
+    """The rows that a merge of one feed would store, without storing them."""
+    parsed = parse_landed(landed)
+    listed = union_labelled({feed.name: series_labels(catalog, feed.name, feed.labels)}, "feed")
+    roster = materialize(_with_tallies(listed, parsed, [feed], days), "roster")
+    return _last_fetched(_feed_rows(parsed, roster, feed, days), feed)
 
 
 def high_water_marks(stored: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -127,23 +122,15 @@ def is_after_mark() -> Column:
     return F.isnull("resume_after") | (F.col("date") > F.col("resume_after"))
 
 
-def feed_rows(parsed: DataFrame, roster: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
-    """The valid rows of the roster's sound series, labelled; only new days if it has marks."""
-    rows = parsed.where(feed.is_valid(days)).join(roster.where("NOT is_corrupt"), "series_id")
-    if "resume_after" in roster.columns:
-        rows = rows.where(is_after_mark())
-    return feed.transform(rows)
-
-
 def table_columns(rows: DataFrame, feed: Feed) -> list[str]:
     """The columns of ``rows`` that the feed's table stores."""
     return [name for name in feed.table.schema.names if name in rows.columns]
 
 
-def _with_marks(roster: DataFrame, table: Table, feed: Feed) -> DataFrame:
+def _with_marks(series: DataFrame, table: Table, feed: Feed) -> DataFrame:
     day = feed.table.time_column
     marks = high_water_marks(table.read(), feed.resume_by, day)
-    marked = roster.join(marks, list(feed.resume_by), "left")
+    marked = series.join(marks, list(feed.resume_by), "left")
     if feed.resume_by == ("series_id",):
         return marked
     # A series that lacks one of those labels matches no history. So that it is not appended anew
@@ -155,6 +142,34 @@ def _with_marks(roster: DataFrame, table: Table, feed: Feed) -> DataFrame:
     return both.withColumn("resume_after", mark).drop("own_mark")
 
 
+def _with_tallies(
+    series: DataFrame, parsed: DataFrame, feeds: Sequence[Feed], days: DateRange
+) -> DataFrame:
+    """Add ``is_corrupt`` and the landed row counts, found for all feeds in one pass."""
+    per_feed = [
+        F.struct(
+            F.lit(feed.name).alias("feed"),
+            F.bool_or(feed.is_corrupt()).alias("is_corrupt"),
+            F.count_if(feed.is_fetched(days)).alias("rows_fetched"),
+            F.count_if(feed.is_valid(days)).alias("rows_valid"),
+        )
+        for feed in feeds
+    ]
+    tallies = parsed.groupBy("series_id").agg(F.array(*per_feed).alias("per_feed"))
+    return series.join(tallies.select("series_id", F.inline("per_feed")), _SERIES, "left").fillna(
+        {"is_corrupt": False, "rows_fetched": 0, "rows_valid": 0}
+    )
+
+
+def _feed_rows(parsed: DataFrame, roster: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
+    """The valid rows of a feed's sound series, labelled; only new days if the roster has marks."""
+    sound = roster.where((F.col("feed") == feed.name) & ~F.col("is_corrupt"))
+    rows = parsed.where(feed.is_valid(days)).join(sound, "series_id")
+    if "resume_after" in roster.columns:
+        rows = rows.where(is_after_mark())
+    return feed.transform(rows)
+
+
 def _store(rows: DataFrame, table: Table, feed: Feed, mode: Mode, days: DateRange) -> DataFrame:
     if mode is Mode.MERGE:
         return table.merge(_last_fetched(rows, feed), on=feed.key)
@@ -173,8 +188,9 @@ def _last_fetched(rows: DataFrame, feed: Feed) -> DataFrame:
     return greatest_by(rows, feed.key, ["fetched_at", *others]).drop("fetched_at")
 
 
-def _outcomes(roster: DataFrame, written: DataFrame) -> DataFrame:
-    added = written.groupBy("series_id").agg(F.count("*").alias("rows_new"))
+def _outcomes(roster: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+    stored = union_labelled({name: df.select("series_id") for name, df in written.items()}, "feed")
+    added = stored.groupBy(*_SERIES).agg(F.count("*").alias("rows_new"))
     outcome = (
         F.when(F.col("is_corrupt"), "ERROR")
         .when(F.col("rows_fetched") == 0, "NO_DATA")
@@ -186,6 +202,4 @@ def _outcomes(roster: DataFrame, written: DataFrame) -> DataFrame:
         F.when(~F.col("is_corrupt"), F.zeroifnull(name)).alias(name)
         for name in ("rows_fetched", "rows_valid", "rows_new")
     ]
-    return roster.join(added, "series_id", "left").select(
-        "series_id", outcome.alias("outcome"), *counts
-    )
+    return roster.join(added, _SERIES, "left").select(*_SERIES, outcome.alias("outcome"), *counts)

@@ -10,12 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.functions.periods import local_time
 from tenorlake.lake import declared, dictionary
 from tenorlake.lake.files import Folder
 from tenorlake.lake.spec import TableSpec
 from tenorlake.lake.store import Lake
 from tenorlake.operators.calendar import BusinessCalendar
+from tenorlake.operators.conform import with_audit_columns
 from tenorlake.session import concurrently
 from tenorlake.sources import reference_files
 
@@ -42,11 +42,8 @@ def initialize(
         if overwrite or not table.exists():
             table.create(spec.schema, spec.layout)
 
-    economic_series = (
-        catalog.where(F.col("feed") == "ECONOMIC")
-        .withColumn("_loaded_at", local_time(run_at))
-        .select(*declared.ECONOMIC_SERIES.schema.names)
-    )
+    economic_lines = with_audit_columns(catalog.where(F.col("feed") == "ECONOMIC"), run_at)
+    economic_series = economic_lines.select(*declared.ECONOMIC_SERIES.schema.names)
     days = (calendar or BusinessCalendar(lake.spark)).table()
     unmeasured = dict.fromkeys(declared.ALL_TABLES)
     steps = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tenorlake.functions.parsing import parse_as
+from tenorlake.functions.periods import local_time
 from tenorlake.operators.checks import split_by_failures
 
 
@@ -68,6 +70,12 @@ def conform(df: DataFrame, schema: StructType) -> Conformed:
     )
 
 
+def with_audit_columns(df: DataFrame, loaded_at: datetime | None = None, **labels: str) -> DataFrame:
+    """Add ``_loaded_at``, by default now, and constant labels such as ``source`` or ``country``."""
+    constants = {name: F.lit(value) for name, value in labels.items()}
+    return df.withColumns({"_loaded_at": local_time(loaded_at or datetime.now()), **constants})
+
+
 def union_by_name(batches: Iterable[DataFrame]) -> DataFrame:
     """Stack batches by column name, keeping repeats. A column that a batch lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), batches)

@@ -8,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenorlake.functions.parsing import real_time
 from tenorlake.functions.values import without_nan
-from tenorlake.session import materialize, small_table
+from tenorlake.session import small_table
 
 PICK_LIST_SIZE = 20
 # A sketch of 2^14 registers has a standard error below one percent.
@@ -61,24 +61,25 @@ def column_ranges(df: DataFrame) -> DataFrame:
 def pick_lists(df: DataFrame, size: int = PICK_LIST_SIZE) -> DataFrame:
     """Each value and its row count, for the label columns with at most ``size`` distinct values.
 
-    A first pass with sketches rules out columns with far more, so that identifiers and free text
-    are never shuffled. The exact counts then decide.
+    Of a column with more, Spark passes on only the first few values of each partition, which is
+    enough to rule it out. So identifiers and free text never gather in one task.
     """
-    estimates = distinct_estimates(df.select(*ColumnKinds.of(df).labels))
-    few = estimates.where(F.col("distinct_estimate").between(1, 2 * size)).collect()
-    if not few:
+    labels = ColumnKinds.of(df).labels
+    if not labels:
         return small_table(df.sparkSession, [], "column_name string, value string, row_count long")
-    candidates = [row["column_name"] for row in few]
-    counts = materialize(
-        df.select(*[F.col(name).cast("string") for name in candidates])
-        .unpivot([], candidates, "column_name", "value")
+    column = Window.partitionBy("column_name")
+    return (
+        df.select(*[F.col(name).cast("string") for name in labels])
+        .unpivot([], labels, "column_name", "value")
         .where(F.isnotnull("value"))
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("row_count")),
-        "label-counts",
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("_rank", F.row_number().over(column.orderBy("value")))
+        .where(F.col("_rank") <= size + 1)
+        .withColumn("_values", F.max("_rank").over(column))
+        .where(F.col("_values") <= size)
+        .drop("_rank", "_values")
     )
-    short = counts.groupBy("column_name").count().where(F.col("count") <= size)
-    return counts.join(short, "column_name", "semi")
 
 
 def column_roles(df: DataFrame) -> DataFrame:

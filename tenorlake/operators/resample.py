@@ -45,14 +45,20 @@ def resample(
     A bucket without any has count and sum 0 and null for the rest. With ``dense``, the empty
     buckets between the first and the last occupied one are listed too. Medians are exact.
     """
-    bucket = ["frequency", *keys, "_period"]
+    bucket = ["_period", "frequency", *keys]
     periods = [
         F.struct(F.lit(name).alias("frequency"), period_number(time, name).alias("_period"))
         for name in frequencies
     ]
-    rows = df.where(all_present(time, *keys)).select(
-        F.inline(F.array(*periods)), *keys, *[finite(value).alias(value) for value in values]
+    timed = df.where(all_present(time, *keys)).select(
+        time, *keys, *[finite(value).alias(value) for value in values]
     )
+    if "median" in methods:
+        # A partial median is as large as its values. Bringing each key's months together first
+        # makes the partial results few, even if the table is stored in the order of its loads.
+        timed = timed.withColumn("_month", period_number(time, "MONTH"))
+        timed = timed.hint("rebalance", *keys, "_month")
+    rows = timed.select(F.inline(F.array(*periods)), *keys, *values)
     summary = _summarize(rows, bucket, values, methods, median_rows_per_task)
     if dense:
         summary = _all_periods(df, time, keys, frequencies).join(summary, bucket, "left")

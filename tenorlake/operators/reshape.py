@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tenorlake.functions.parsing import real_day, real_time
 from tenorlake.functions.values import without_nan
 from tenorlake.operators.profile import ColumnKinds
+from tenorlake.operators.projection import with_columns_once
 
 
 def with_time_axis(df: DataFrame, column: str, days_only: bool = False) -> DataFrame:
     """Keep the rows whose ``column`` is a time, converting it if it is text."""
     if column in ColumnKinds.of(df).texts:
-        df = df.withColumn(column, real_day(column) if days_only else real_time(column))
+        df = with_columns_once(df, {column: real_day(column) if days_only else real_time(column)})
     return df.where(F.isnotnull(column))
 
 

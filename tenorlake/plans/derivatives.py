@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorlake.analytics import futures, swap_pricing, swaptions
+from tenorlake.analytics.bonds import bond_terms
 from tenorlake.lake.layout import Layout
 from tenorlake.lake.store import Lake
 from tenorlake.sources import reference_files
@@ -23,11 +24,18 @@ def futures_front_roll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_futures_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross basis of every deliverable bond, marking the cheapest to deliver."""
-    return futures.gross_basis(
-        read_input(spark, data_dir, "treasury_prices"),
-        read_input(spark, data_dir, "treasury_futures"),
-        read_input(spark, data_dir, "treasury_auctions"),
-    )
+    return futures.gross_basis(_deliverables(spark, data_dir))
+
+
+def futures_implied_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The financing rate earned by buying each deliverable bond and delivering it."""
+    terms = bond_terms(read_input(spark, data_dir, "treasury_auctions"))
+    return futures.implied_repo(_deliverables(spark, data_dir), terms)
+
+
+def futures_calendar_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price of rolling each future to its next delivery month, and how much has rolled."""
+    return futures.calendar_spreads(read_input(spark, data_dir, "treasury_futures"))
 
 
 def positioning_changes(
@@ -72,3 +80,11 @@ def swap_swaption_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "swaption_vols"),
         reference_files.swap_conventions(read_input(spark, data_dir, "reference_lines")),
     )
+
+
+def _deliverables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return futures.deliverable_quotes(
+        read_input(spark, data_dir, "treasury_prices"),
+        read_input(spark, data_dir, "treasury_futures"),
+        read_input(spark, data_dir, "treasury_auctions"),
+    )

@@ -11,17 +11,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenorlake.functions.periods import local_time
 from tenorlake.ingest import models
 from tenorlake.ingest.catalog import active_lines
 from tenorlake.ingest.feeds import CURVE, ECONOMIC, MARKET, Feed
-from tenorlake.ingest.landed import DateRange, parse_landed, scan_observations, scan_releases
-from tenorlake.ingest.loader import Mode, draw_up_roster, feed_rows, ingest
+from tenorlake.ingest.landed import DateRange, scan_observations, scan_releases
+from tenorlake.ingest.loader import Mode, ingest
 from tenorlake.ingest.refresh import refresh
+from tenorlake.ingest.summaries import landed_monthly_yields
 from tenorlake.lake import declared
 from tenorlake.lake.layout import Layout, month_folder
 from tenorlake.lake.store import Lake
-from tenorlake.operators.conform import conform, union_labelled
-from tenorlake.operators.resample import resample
+from tenorlake.operators.conform import conform, union_by_name, union_labelled
 from tenorlake.plans.defaults import FEED_TABLES, LOAD_RANGE, RUN_AT, lake_with_history
 from tenorlake.session import concurrently, shared_folder, small_table
 from tenorlake.sources.archive import FeedArchive
@@ -32,8 +33,6 @@ log = logging.getLogger(__name__)
 
 BACKFILL_RANGE = DateRange(date(2024, 10, 1), date(2024, 12, 31))
 RECENT_RANGE = DateRange(date(2024, 1, 1), LOAD_RANGE.end)
-# A series with more landed rows than this is fetched a day at a time.
-ROWS_PER_REQUEST = 100_000
 
 # The swaption table of a lake that holds several markets.
 _MARKET_SWAPTION_VOLS = replace(
@@ -71,29 +70,13 @@ def custom_series_source(
     """Fetch every active series through a pluggable source, here an archive of the landed feed."""
     landed, catalog = _feed_and_catalog(spark, data_dir)
     archive = FeedArchive.build(landed, shared_folder(spark, "feed-archive"))
-    busy = landed.groupBy("series_id").count().where(F.col("count") > ROWS_PER_REQUEST)
-    series = (
-        active_lines(catalog)
-        .select("series_id")
-        .distinct()
-        .join(busy.select("series_id", F.lit(1).alias("page_days")), "series_id", "left")
-    )
+    series = archive.plan_requests(active_lines(catalog).select("series_id").distinct(), landed)
     return fetch_series(series, archive.connect, days.start, days.end, stop_on_error=stop_on_error)
 
 
 def monthly_mean_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer straight from the landed feed: each curve point's mean yield in each month."""
-    landed, catalog = _feed_and_catalog(spark, data_dir)
-    parsed = parse_landed(landed)
-    points = feed_rows(parsed, draw_up_roster(parsed, catalog, CURVE, LOAD_RANGE), CURVE, LOAD_RANGE)
-    keys = ["curve_type", "tenor"]
-    monthly = resample(points, "date", ["yield"], ["MONTH"], keys=keys, methods=["count", "mean"])
-    return monthly.select(
-        *keys,
-        F.col("bucket").cast("date").alias("month_end"),
-        "yield_count",
-        F.col("yield_mean").alias("mean_yield"),
-    )
+    return landed_monthly_yields(*_feed_and_catalog(spark, data_dir), LOAD_RANGE)
 
 
 def ingest_market_full(
@@ -184,15 +167,14 @@ def upsert_market_corrections(
     Returns the whole table, each row marked as REPLACED, INSERTED or KEPT.
     """
     lake = lake_with_history(spark, data_dir, lake_dir, ["market_data"])
-    before = lake.read(MARKET.table.full_name).select(*MARKET.key).distinct()
+    table = lake.table(MARKET.table.full_name)
+    known = table.read().select(*MARKET.key, F.lit("REPLACED").alias("merge_action")).distinct()
     merged = _load(lake, data_dir, MARKET, Mode.MERGE).select(*MARKET.key)
-    actions = merged.join(before.withColumn("merge_action", F.lit("REPLACED")), MARKET.key, "left")
-    after = lake.read(MARKET.table.full_name)
-    return (
-        after.join(actions.fillna({"merge_action": "INSERTED"}), MARKET.key, "left")
-        .fillna({"merge_action": "KEPT"})
-        .select(*after.columns, "merge_action")
-    )
+    actions = merged.join(known.hint("merge"), MARKET.key, "left").fillna("INSERTED")
+    # Only rows with this run's load time can come from the merge; the others skip the join.
+    rows, is_recent = table.read(), F.col("_loaded_at").eqNullSafe(local_time(RUN_AT))
+    recent = rows.where(is_recent).join(actions.hint("merge"), MARKET.key, "left")
+    return union_by_name([recent, rows.where(~is_recent)]).fillna({"merge_action": "KEPT"})
 
 
 def lake_refresh_restart(

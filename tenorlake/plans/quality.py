@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tenorlake.functions.values import all_present, finite
+from tenorlake.ingest.feeds import MARKET
+from tenorlake.ingest.loader import latest_landed
+from tenorlake.ingest.summaries import freshness, reconcile, stored_ranges
 from tenorlake.lake.declared import DOMAINS
 from tenorlake.lake.store import Lake
 from tenorlake.operators.checks import check_domains, repeated_keys
 from tenorlake.operators.conform import union_labelled
-from tenorlake.operators.profile import size_and_span
+from tenorlake.plans.defaults import LOAD_RANGE
 from tenorlake.session import concurrently
 from tenorlake.sources import reference_files
 from tenorlake.sources.inputs import read_input
@@ -59,18 +62,24 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``last_date`` is where the next update resumes.
     """
-
-    def summary(table: str, keys: list[str], value: str, scale: int) -> DataFrame:
-        rows = read_input(spark, data_dir, table).where(all_present(*keys))
-        measured = rows.groupBy(*keys).agg(
-            *size_and_span("date"),
-            (F.min(finite(value)) * scale).alias("min_value"),
-            (F.max(finite(value)) * scale).alias("max_value"),
-        )
-        return measured.withColumnsRenamed(_COMMON_NAMES)
-
+    market, yields = (read_input(spark, data_dir, n) for n in ("market_data", "treasury_yields"))
     summaries = {
-        "CURVE": summary("treasury_yields", ["curve_type", "tenor"], "yield", scale=100),
-        "MARKET": summary("market_data", ["series_id"], "value", scale=1),
+        "CURVE": stored_ranges(yields, ["curve_type", "tenor"], "yield", scale=100),
+        "MARKET": stored_ranges(market, ["series_id"], "value"),
     }
-    return union_labelled(summaries, "feed")
+    named = {feed: rows.withColumnsRenamed(_COMMON_NAMES) for feed, rows in summaries.items()}
+    return union_labelled(named, "feed")
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each market series' landed days that are new, late, corrected or already stored."""
+    landed, catalog = (read_input(spark, data_dir, n) for n in ("series_feed", "series_catalog"))
+    delivered = latest_landed(landed, catalog, MARKET, LOAD_RANGE)
+    return reconcile(delivered, read_input(spark, data_dir, "market_data"))
+
+
+def series_freshness(
+    spark: SparkSession, data_dir: str, *, as_of: date = date(2024, 12, 31)
+) -> DataFrame:
+    """Flag the market series that have stopped arriving or stopped moving."""
+    return freshness(read_input(spark, data_dir, "market_data"), as_of)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorlake.analytics import vintages
+from tenorlake.analytics import macro_factors, vintages
 from tenorlake.lake.layout import Layout
 from tenorlake.lake.store import Lake
 from tenorlake.sources.inputs import read_input
@@ -54,5 +54,10 @@ def realtime_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.growth_at_release(_economic(spark, data_dir))
 
 
+def economic_surprise_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's first releases departed from their recent trends, by category."""
+    return macro_factors.surprise_index(_economic(spark, data_dir))
+
+
 def _economic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "economic_indicators")

@@ -12,6 +12,7 @@ from tenorlake.ingest.catalog import benchmark_pairs
 from tenorlake.lake import declared
 from tenorlake.lake.layout import Layout
 from tenorlake.lake.store import Lake
+from tenorlake.operators.conform import with_audit_columns
 from tenorlake.sources import reference_files
 from tenorlake.sources.inputs import read_input
 
@@ -65,9 +66,8 @@ def realized_volatility(
     rows = indicators.realized_volatilities(
         read_input(spark, data_dir, "treasury_yields"), read_input(spark, data_dir, "treasury_prices")
     )
-    # The rows are already grouped by instrument, so the layout needs no shuffle of its own.
-    layout = Layout(sort_by=("instrument", "date"))
-    return Lake(spark, lake_dir).store("analytics.realized_volatility", rows, layout)
+    # The rows come grouped by instrument and in date order, and are stored just as they come.
+    return Lake(spark, lake_dir).store("analytics.realized_volatility", rows)
 
 
 def yield_momentum_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def policy_rate_changes(
 ) -> DataFrame:
     """Load central bank meetings, deriving each rate change and any missing decision type."""
     decisions = policy.rate_decisions(_meetings(spark, data_dir))
-    stamped = decisions.withColumn("_loaded_at", F.localtimestamp())
+    stamped = with_audit_columns(decisions)
     stored = Lake(spark, lake_dir).store_declared(declared.POLICY_MEETINGS, stamped)
     return stored.select(*decisions.columns)
 

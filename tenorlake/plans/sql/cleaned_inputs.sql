@@ -146,6 +146,25 @@ bond_quotes AS (
     coupon * (date - opens) / (closes - opens) AS accrued
   FROM latest_prices p JOIN coupon_periods c ON p.cusip = c.cusip AND date >= opens AND date < closes
 ),
+deliverables AS (
+  SELECT contract_code, contract_month, date, cusip, price_clean, settlement, factor
+  FROM (
+    SELECT * FROM (
+      SELECT cusip, _loaded_at, unnest(conversion_factors, recursive := true) FROM treasury_auctions
+    )
+    WHERE isfinite(factor) AND factor > 0
+    QUALIFY row_number() OVER (
+      PARTITION BY cusip, contract_code, contract_month ORDER BY _loaded_at DESC, factor DESC
+    ) = 1
+  )
+  JOIN latest_prices USING (cusip)
+  JOIN (
+    SELECT * FROM treasury_futures WHERE isfinite(settlement) AND settlement > 0
+    QUALIFY row_number() OVER (
+      PARTITION BY contract_code, contract_month, date ORDER BY _loaded_at DESC, settlement DESC
+    ) = 1
+  ) USING (contract_code, contract_month, date)
+),
 position_reports AS (
   SELECT contract, category, report_date, long_positions, short_positions,
     long_positions - short_positions AS net_positions

@@ -20,6 +20,8 @@ Result = TypeVar("Result")
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Series compress so well that even a small partition holds many rows to work on.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One series can hold a large share of a table, so its join partitions must be split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

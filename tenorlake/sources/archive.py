@@ -7,17 +7,21 @@ from dataclasses import dataclass
 from datetime import date
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import real_day
 from tenorlake.sources.provider import Source
 
+# A series with more rows than this is served a day at a time.
+ROWS_PER_REQUEST = 100_000
+
 # Small row groups let a request skip nearly all of its bucket by the Parquet statistics.
 _ROWS_PER_GROUP = 4096
-_OPEN_BUCKETS = 64
+_OPEN_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -30,38 +34,60 @@ class FeedArchive:
     @classmethod
     def build(cls, landed: DataFrame, folder: str) -> FeedArchive:
         """Write the archive of a landed feed into a new folder."""
-        buckets = landed.sparkSession.sparkContext.defaultParallelism
-        rows = landed.select(
-            "series_id",
-            real_day("date").alias("date"),
-            (F.isnotnull("date") & real_day("date").isNull()).alias("is_corrupt"),
-            "value",
-            (F.crc32(F.col("series_id").cast("binary")) % buckets).alias("bucket"),
+        archive = cls(folder, landed.sparkSession.sparkContext.defaultParallelism)
+        (
+            landed.select(
+                "series_id",
+                real_day("date").alias("date"),
+                (F.isnotnull("date") & real_day("date").isNull()).alias("is_corrupt"),
+                "value",
+                archive._bucket().alias("bucket"),
+            )
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", "series_id", "date")
+            .write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
+            .parquet(folder, partitionBy="bucket")
         )
-        ordered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "series_id", "date")
-        writer = ordered.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
-        writer.parquet(folder, partitionBy="bucket")
-        return cls(folder, buckets)
+        return archive
+
+    def plan_requests(self, series: DataFrame, landed: DataFrame) -> DataFrame:
+        """Add the ``shard`` and ``page_days`` with which each series is best fetched."""
+        busy = landed.groupBy("series_id").count().where(F.col("count") > ROWS_PER_REQUEST)
+        paged = busy.select("series_id", F.lit(1).alias("page_days"))
+        return series.join(paged, "series_id", "left").withColumn("shard", self._bucket())
 
     def connect(self) -> Source:
         """A source that fails for a series it lacks, or one with a date that does not exist."""
-        # Arrow and Hadoop name the same object store differently.
-        folder = self.folder.replace("s3a://", "s3://", 1)
-
-        @lru_cache(_OPEN_BUCKETS)
-        def open_bucket(number: int) -> ds.Dataset:
-            return ds.dataset(f"{folder}/bucket={number}", format="parquet")
+        index_of = lru_cache(_OPEN_BUCKETS)(self._index)
 
         def serve(series_id: str, start: date, end: date) -> pa.Table:
-            bucket = open_bucket(zlib.crc32(series_id.encode()) % self.buckets)
+            groups = [
+                file.subset(row_group_ids=numbers)
+                for file, lowest, highest in index_of(zlib.crc32(series_id.encode()) % self.buckets)
+                if len(numbers := np.flatnonzero((lowest <= series_id) & (highest >= series_id)))
+            ]
             own = ds.field("series_id") == series_id
             in_range = (ds.field("date") >= start) & (ds.field("date") <= end)
             wanted = own & (in_range | ds.field("is_corrupt"))
-            rows = bucket.to_table(filter=wanted, use_threads=False)
+            parts = [group.to_table(filter=wanted, use_threads=False) for group in groups]
+            if not any(map(len, parts)) and not any(len(g.head(1, filter=own)) for g in groups):
+                raise LookupError(f"series {series_id} is not in the archive")
+            rows = pa.concat_tables(parts)
             if rows["is_corrupt"].to_numpy().any():
                 raise ValueError(f"series {series_id} has a date that is no real day")
-            if not rows.num_rows and not bucket.head(1, filter=own, use_threads=False).num_rows:
-                raise LookupError(f"series {series_id} is not in the archive")
             return rows
 
         return serve
+
+    def _bucket(self) -> Column:
+        return F.crc32(F.col("series_id").cast("binary")) % self.buckets
+
+    def _index(self, bucket: int) -> list[tuple[ds.Fragment, np.ndarray, np.ndarray]]:
+        """Each file of a bucket, with the lowest and highest series of each of its row groups."""
+        # Arrow and Hadoop name the same object store differently.
+        folder = f"{self.folder}/bucket={bucket}".replace("s3a://", "s3://", 1)
+        index = []
+        for file in ds.dataset(folder, format="parquet").get_fragments():
+            ranges = [group.statistics["series_id"] for group in file.row_groups]
+            index.append((file, *np.array([(ends["min"], ends["max"]) for ends in ranges]).T))
+        return index

@@ -41,7 +41,8 @@ def fetch_series(
 
     Args:
         series: One row per series. An optional column ``page_days`` splits a series that is too
-            large for one answer into requests of that many days, which run in parallel.
+            large for one answer into requests of that many days, which run in parallel. Series
+            with the same number in an optional column ``shard`` share a connection.
         connect: Opens the source. A task calls it once, when it has its first request.
         connections: How many tasks ask at the same time, for providers with a rate limit.
         stop_on_error: Fail the job at the first failure.
@@ -63,7 +64,7 @@ def fetch_series(
                 yield from answer.to_batches()
 
     tasks = connections or series.sparkSession.sparkContext.defaultParallelism
-    requests = _requests(series, start, end).repartition(tasks, "series_id", "first")
+    requests = _requests(series, start, end, tasks)
     answers = materialize(requests.mapInArrow(ask, from_arrow_schema(_RESPONSE)), "answers")
     failures = (
         answers.where(F.isnotnull("error")).groupBy("series_id").agg(F.min("error").alias("error"))
@@ -75,15 +76,19 @@ def fetch_series(
     )
 
 
-def _requests(series: DataFrame, start: date, end: date) -> DataFrame:
+def _requests(series: DataFrame, start: date, end: date, tasks: int) -> DataFrame:
     if end < start:
         raise ValueError(f"The range ends on {end}, before it starts on {start}.")
     page_days = F.lit((end - start).days + 1)
     if "page_days" in series.columns:
         page_days = F.coalesce(F.col("page_days").cast("int"), page_days)
+    shard = F.col("shard") if "shard" in series.columns else F.hash("series_id").cast("long")
     pages = F.sequence(F.lit(start), F.lit(end), F.make_dt_interval(page_days))
-    return series.withColumn("first", F.explode(pages)).select(
-        "series_id", "first", F.least(F.date_add("first", page_days - 1), F.lit(end)).alias("last")
+    last = F.least(F.date_add("first", page_days - 1), F.lit(end))
+    return (
+        series.select("*", F.posexplode(pages).alias("page", "first"))
+        .repartitionById(tasks, F.pmod(shard + F.col("page"), tasks).cast("int"))
+        .select("series_id", "first", last.alias("last"))
     )
 
 

@@ -44,8 +44,9 @@ def load_market_fetches(
         parsed = parse_landed(batch)
         skipped = skipped_table.merge(_corrupt_fetches(parsed, roster), on=_FETCH)
         valid = parsed.where(MARKET.is_valid(days)).join(skipped, _FETCH, "anti")
-        new_days = _first_deliveries(valid).join(roster, "series_id").where(is_after_mark())
-        rows = valid.join(new_days, [*_FETCH, "date"]).withColumnRenamed("fetched_at", "_loaded_at")
+        recent = materialize(valid.join(roster, "series_id").where(is_after_mark()), "recent")
+        rows = recent.join(_first_deliveries(recent).hint("merge"), [*_FETCH, "date"], "semi")
+        rows = rows.withColumnRenamed("fetched_at", "_loaded_at")
         appended = table.append(rows.select(*table_columns(rows, MARKET)), progress)
         known_days = appended.select("series_id", "date").union(
             roster.select("series_id", "resume_after")

@@ -20,6 +20,7 @@ from tenorlake.functions.values import all_present, is_finite
 from tenorlake.lake.layout import Layout
 from tenorlake.lake.store import Lake
 from tenorlake.lake.table import Table
+from tenorlake.operators.projection import with_columns_once
 from tenorlake.session import materialize
 from tenorlake.streaming.landing import catch_up
 
@@ -68,20 +69,22 @@ class RunningAggregate:
     def _absorb(self, batch: DataFrame, table: Table, progress: dict[str, int]) -> None:
         keys = [self.entity, self.time]
         changes = materialize(self._reduce(batch), "changes")
-        years = F.col("year").isin([row.year for row in changes.select("year").distinct().collect()])
-        earlier = table.read().where(years).join(changes, keys, "semi")
+        first_day = F.min(self.time).cast("date")
+        years, since = changes.agg(F.collect_set("year"), first_day).first()
+        touched = F.col("year").isin(years) & (F.col(self.time) >= since)
+        earlier = table.read().where(touched).join(changes, keys, "semi")
         combined = self._reduce(changes.unionByName(earlier))
-        table.merge(combined, on=keys, within=years, progress=progress)
+        table.merge(combined, on=keys, within=touched, progress=progress)
 
 
 def _releases(landed: DataFrame) -> DataFrame:
-    releases = landed.select(
-        "series_id",
-        real_day("date").alias("observation_date"),
-        real_day("realtime_start").alias("realtime_start"),
-        "fetched_at",
-        decimal_number("value").alias("value"),
-    ).where(all_present("series_id", "realtime_start", "observation_date", "value"))
+    typed = {
+        "observation_date": real_day("date"),
+        "realtime_start": real_day("realtime_start"),
+        "value": decimal_number("value"),
+    }
+    dated = landed.where(all_present("series_id", "realtime_start"))
+    releases = with_columns_once(dated, typed).where(all_present(*typed))
     return releases.select(
         "series_id",
         "observation_date",

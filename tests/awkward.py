@@ -12,7 +12,8 @@ from tests.support import weekdays, write_tables
 
 DAYS = weekdays(date(2023, 7, 3), 330)
 TENOR_YEARS = {"1M": 1 / 12, "3M": 0.25, "6M": 0.5} | {f"{n}Y": n for n in (1, 2, 3, 5, 7, 10, 20, 30)}
-STRANGE_TEXT = ["", " ", "30D", "O/N", "~é=%41", 'a,"b"\\', "two\nlines", "cr\r\nlf", " padded ", "#x"]
+STRANGE_TEXT = ["", " ", "30D", "O/N", "~é=%41", 'a,"b"\\', " padded ", "#x"]
+STRANGE_TEXT += ["two\nlines", "cr\r\nlf", "lone\r"]
 STRANGE_NUMBERS = [math.nan, math.inf, -math.inf, 0.0, -1.0]
 STRANGE_DAYS = [date(1999, 12, 31), date(2000, 1, 1), date(2030, 12, 31), date(2031, 1, 1)]
 # Deliberately corrupted provider values, beside unusual but valid ones.
@@ -191,6 +192,7 @@ def _auctions():
             "issue_date": sold + timedelta(10),
             "maturity_date": matures,
             "int_rate": rate,
+            "high_investment_rate": 0.04 + sold.month / 1e4,
             "security_type": kind,
             "security_term": term,
             "total_accepted_amt": 30_000_000_000 + sold.day,
