@@ -74,7 +74,7 @@ def monthly_supply(auctions: DataFrame) -> DataFrame:
 
 
 def yield_concessions(auctions: DataFrame, yields: DataFrame, days: int = 5) -> DataFrame:
-    """How the yield of each note's or bond's term moved in the ``days`` before and after its sale."""
+    """How the yield of each bond's term moved in the ``days`` before and after its sale."""
     whole_years = matches("security_term", "[0-9]+-Year")
     tenor = F.concat(F.substring_index("security_term", "-", 1), F.lit("Y")).alias("tenor")
     sales = (

@@ -90,7 +90,8 @@ def _price_on_curve(quotes: DataFrame, tau: float) -> DataFrame:
         sensitivities = payments.total((values * years)[:, None] * basis)
         averaged = sensitivities / sensitivities[:, :1]
         error = np.log(model_price / dirty_price) * model_price / sensitivities[:, 0]
-        return model_price, error, averaged[:, 1], averaged[:, 2], np.vecdot(averaged, betas) + error
+        implied_rate = np.vecdot(averaged, betas) + error
+        return model_price, error, averaged[:, 1], averaged[:, 2], implied_rate
 
     return apply_kernel(
         quotes,

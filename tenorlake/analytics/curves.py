@@ -50,7 +50,9 @@ def solve_curves(
         solutions = {}
         for rows in shapes.values():
             model, size = rows[0], years.lengths[rows[0]]
-            solved = solve(maturities[model, :size], rates[rows, :size], *(c[model] for c in chosen))
+            solved = solve(
+                maturities[model, :size], rates[rows, :size], *(c[model] for c in chosen)
+            )
             solutions.update(zip(rows, solved, strict=True))
         return [Ragged.of([solutions[row] for row in range(len(rates))])]
 
@@ -82,7 +84,7 @@ def interpolate_linear(curves: DataFrame, maturities: Sequence[float]) -> DataFr
 
 
 def interpolate_spline(curves: DataFrame, maturities: Sequence[float]) -> DataFrame:
-    """Each curve's yield at the given maturities by a natural cubic spline, flat beyond its ends."""
+    """Each curve's yield at the given maturities by a natural cubic spline, flat at the ends."""
     targets = np.array(maturities, float)
     solved = solve_curves(
         curves,

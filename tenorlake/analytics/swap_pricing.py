@@ -44,7 +44,9 @@ _INSTRUMENTS = [(None, tenor, 0.0, years) for tenor, years in SWAP_TENORS.items(
 _LEG_FIGURES = ("annuity", "forward_rate", "bumped_annuity", "bumped_forward_rate")
 
 
-def value_standard_instruments(swaps: DataFrame, vols: DataFrame, conventions: DataFrame) -> DataFrame:
+def value_standard_instruments(
+    swaps: DataFrame, vols: DataFrame, conventions: DataFrame
+) -> DataFrame:
     """One row per swap curve, date and instrument.
 
     ``dv01`` is the gain from a rise of one basis point in all par rates, and ``hedge_ratio`` the
@@ -54,7 +56,9 @@ def value_standard_instruments(swaps: DataFrame, vols: DataFrame, conventions: D
     surface, of ``vol_date``, and is left out if that surface does not quote it.
     """
     mids = swaps.where(F.col("quote_type") == "MID")
-    curves = daily_curves(mids, _CURVE, "rate", min_points=2).join(conventions, "curve_type", "left")
+    curves = daily_curves(mids, _CURVE, "rate", min_points=2).join(
+        conventions, "curve_type", "left"
+    )
     scheduled = curves.select(
         *_CURVE,
         "years",

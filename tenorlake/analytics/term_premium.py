@@ -104,4 +104,6 @@ def convexity_per_variance() -> np.ndarray:
     """
     nodes, weights = np.polynomial.legendre.leggauss(32)
     lives = np.outer(MATURITIES, (nodes + 1) / 2)
-    return np.array([weights @ (t[:, None] * loadings(t, [DIEBOLD_LI_TAU])) ** 2 / 4 for t in lives])
+    return np.array(
+        [weights @ (t[:, None] * loadings(t, [DIEBOLD_LI_TAU])) ** 2 / 4 for t in lives]
+    )

@@ -77,7 +77,9 @@ def _refresh(options: argparse.Namespace) -> int:
 def _stream(options: argparse.Namespace) -> None:
     """Load the market fetches that have landed in a folder since the last call."""
     lake = _lake(options)
-    fetches = landed_files(lake.spark, options.landing, INPUTS["series_feed"].schema, options.format)
+    fetches = landed_files(
+        lake.spark, options.landing, INPUTS["series_feed"].schema, options.format
+    )
     catalog = read_input(lake.spark, options.data, "series_catalog")
     load_market_fetches(lake, fetches, catalog, DateRange(options.start, options.end))
 

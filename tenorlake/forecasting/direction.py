@@ -115,6 +115,8 @@ def _market_breadth(market: DataFrame) -> DataFrame:
 def _economic_breadth(economic: DataFrame) -> DataFrame:
     """Keyed by the month after the releases, which is the first that knows them all."""
     as_published = Window.partitionBy("series_id").orderBy("release_date", "observation_date")
-    moves = first_releases(economic).withColumn("direction", F.signum(change("value", as_published)))
+    moves = first_releases(economic).withColumn(
+        "direction", F.signum(change("value", as_published))
+    )
     month_after = F.add_months(F.trunc("release_date", "month"), 1).alias("month")
     return moves.groupBy(month_after).agg(F.avg("direction").alias("economic_breadth"))

@@ -46,7 +46,7 @@ def landed_monthly_yields(landed: DataFrame, catalog: DataFrame, days: DateRange
 
 
 def stored_ranges(stored: DataFrame, keys: Sequence[str], value: str, scale: int = 1) -> DataFrame:
-    """Per complete key: its row count, its date span and its finite values' range times ``scale``."""
+    """Each complete key's row count, date span and range of finite values, times ``scale``."""
     return (
         stored.where(all_present(*keys))
         .groupBy(*keys)

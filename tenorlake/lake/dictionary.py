@@ -100,7 +100,9 @@ def record_columns(
     entries = describe_columns(lake.spark, tables)
     counts = {spec.name: null_counts(rows) for spec, rows in tables.items() if rows is not None}
     uncounted = "table_name string, column_name string, null_count bigint"
-    nulls = union_labelled(counts, "table_name") if counts else small_table(lake.spark, [], uncounted)
+    nulls = union_labelled(counts, "table_name") if counts else small_table(
+        lake.spark, [], uncounted
+    )
     keys = ["table_name", "column_name"]
     return _record(lake, COLUMN_DICTIONARY, entries, nulls, keys, updated_at)
 

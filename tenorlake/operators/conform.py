@@ -70,7 +70,9 @@ def conform(df: DataFrame, schema: StructType) -> Conformed:
     )
 
 
-def with_audit_columns(df: DataFrame, loaded_at: datetime | None = None, **labels: str) -> DataFrame:
+def with_audit_columns(
+    df: DataFrame, loaded_at: datetime | None = None, **labels: str
+) -> DataFrame:
     """Add ``_loaded_at``, by default now, and constant labels such as ``source`` or ``country``."""
     constants = {name: F.lit(value) for name, value in labels.items()}
     return df.withColumns({"_loaded_at": local_time(loaded_at or datetime.now()), **constants})

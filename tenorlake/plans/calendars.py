@@ -20,12 +20,16 @@ def date_dimension(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
         "HOLIDAYS": _holiday_calendar(spark, data_dir).table(),
     }
     layout = Layout("calendar", sort_by=("date",))
-    return Lake(spark, lake_dir).store("ref.calendars", union_labelled(calendars, "calendar"), layout)
+    return Lake(spark, lake_dir).store(
+        "ref.calendars", union_labelled(calendars, "calendar"), layout
+    )
 
 
 def calendar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add calendar attributes and the neighbouring weekdays to every market row."""
-    rows = without_nan(read_input(spark, data_dir, "market_data").select("series_id", "date", "value"))
+    rows = without_nan(
+        read_input(spark, data_dir, "market_data").select("series_id", "date", "value")
+    )
     attributes = (
         *("year", "quarter", "day_of_week", "is_business_day", "is_month_end", "is_quarter_end"),
         *("prior_business_day", "next_business_day"),

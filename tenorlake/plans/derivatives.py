@@ -51,7 +51,9 @@ def asof_join_positions(
     spark: SparkSession, data_dir: str, *, category: str = "LEVERAGED"
 ) -> DataFrame:
     """Give every daily futures row the latest weekly position of one category of traders."""
-    sessions = read_input(spark, data_dir, "treasury_futures").select(*futures.SESSION, "open_interest")
+    sessions = read_input(spark, data_dir, "treasury_futures").select(
+        *futures.SESSION, "open_interest"
+    )
     positions = read_input(spark, data_dir, "trader_positions")
     return futures.with_latest_position(sessions, positions, category)
 

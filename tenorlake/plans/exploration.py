@@ -36,7 +36,9 @@ RECENT_RATES_AND_FX = (
 
 
 def profile_ranges(
-    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = (*FEED_TABLES, "treasury_futures")
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = (
+        *FEED_TABLES, "treasury_futures"
+    )
 ) -> DataFrame:
     """The least and greatest value of every number and time column, as bounds for filters."""
     return _for_each_table(spark, data_dir, tables, profile.column_ranges)
@@ -97,9 +99,10 @@ def viewer_filter_export(
 
 
 def resample_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven statistics of all bond prices by load time at six frequencies, empty periods included."""
-    prices = read_input(spark, data_dir, "treasury_prices").withColumnRenamed("price_clean", "value")
-    return resample(prices, "_loaded_at", ["value"], FREQUENCIES, dense=True)
+    """Seven statistics of all bond prices by load time at six frequencies, without gaps."""
+    prices = read_input(spark, data_dir, "treasury_prices")
+    values = prices.withColumnRenamed("price_clean", "value")
+    return resample(values, "_loaded_at", ["value"], FREQUENCIES, dense=True)
 
 
 def resample_grouped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def yield_direction_classifier(
 def forward_return_ranking(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, cutoff: date = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Predict each market series' return over the next month, and sort them into daily quintiles."""
+    """Predict each market series' return over the next month, and form daily quintiles."""
     market = read_input(spark, data_dir, "market_data")
     return returns.rank_by_predicted_return(Lake(spark, lake_dir), market, cutoff)
 

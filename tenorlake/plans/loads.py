@@ -65,7 +65,11 @@ def scan_vintage_releases(
 
 
 def custom_series_source(
-    spark: SparkSession, data_dir: str, *, days: DateRange = RECENT_RANGE, stop_on_error: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DateRange = RECENT_RANGE,
+    stop_on_error: bool = False,
 ) -> DataFrame:
     """Fetch every active series through a pluggable source, here an archive of the landed feed."""
     landed, catalog = _feed_and_catalog(spark, data_dir)
@@ -218,7 +222,9 @@ def conform_swaption_load(
     lake, spec = Lake(spark, lake_dir), _MARKET_SWAPTION_VOLS
     fitted = conform(read_input(spark, data_dir, "swaption_vols"), spec.schema)
     log.info("Undeclared columns: %s. Absent columns: %s.", fitted.undeclared, fitted.absent)
-    findings = [(c, "UNDECLARED") for c in fitted.undeclared] + [(c, "ABSENT") for c in fitted.absent]
+    findings = [(c, "UNDECLARED") for c in fitted.undeclared] + [
+        (c, "ABSENT") for c in fitted.absent
+    ]
     report = small_table(spark, findings, "column_name string, finding string")
     writes = [
         (spec.full_name, fitted.accepted.withColumn("month", month_folder("date")), spec.layout),

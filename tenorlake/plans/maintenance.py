@@ -51,7 +51,9 @@ def reference_csv_load(
     return lake.read(declared.SOURCES.full_name)
 
 
-def table_inventory(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+def table_inventory(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Record the grain, time column, partitioning, size and date span of every stored table."""
     stored = [spec for spec in INPUTS.values() if spec.time_column]
     tables = {spec: read_input(spark, data_dir, spec.name) for spec in stored}

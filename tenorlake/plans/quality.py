@@ -40,7 +40,9 @@ def check_enum_domains(
     valid, rejected = check_domains(read_input(spark, data_dir, "economic_indicators"), domains)
     writes = [("marts.valid_economic_indicators", valid), ("ops.rejected_economic_rows", rejected)]
     _, quarantined = concurrently(spark, lambda write: lake.store(*write), writes)
-    return quarantined.select("series_id", "observation_date", "realtime_start", *domains, "reasons")
+    return quarantined.select(
+        "series_id", "observation_date", "realtime_start", *domains, "reasons"
+    )
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

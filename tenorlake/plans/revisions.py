@@ -25,7 +25,7 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_vintage_intervals(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store each vintage with the days on which it was valid, leaving one current per observation."""
+    """Store each vintage with the days on which it was valid; one per observation is current."""
     history = vintages.validity_intervals(_economic(spark, data_dir))
     layout = Layout(sort_by=vintages.VINTAGE)
     return Lake(spark, lake_dir).store("marts.vintage_history", history, layout)

@@ -64,7 +64,9 @@ def realized_volatility(
 ) -> DataFrame:
     """Store the volatility of every yield and bond price over 20, 60 and 252 days."""
     rows = indicators.realized_volatilities(
-        read_input(spark, data_dir, "treasury_yields"), read_input(spark, data_dir, "treasury_prices")
+        read_input(spark, data_dir, "treasury_yields"), read_input(
+            spark, data_dir, "treasury_prices"
+        )
     )
     # The rows come grouped by instrument and in date order, and are stored just as they come.
     return Lake(spark, lake_dir).store("analytics.realized_volatility", rows)

@@ -47,7 +47,9 @@ economic_batch AS (
 ),
 new_market_rows AS (
   SELECT * EXCLUDE (fetched_at) FROM market_batch b
-  WHERE NOT EXISTS (SELECT 1 FROM market_data m WHERE m.series_id = b.series_id AND m.date >= b.date)
+  WHERE NOT EXISTS (
+    SELECT 1 FROM market_data m WHERE m.series_id = b.series_id AND m.date >= b.date
+  )
 ),
 new_curve_rows AS (
   SELECT * FROM curve_batch b
@@ -58,7 +60,8 @@ new_curve_rows AS (
 ),
 new_economic_rows AS (
   SELECT * EXCLUDE (fetched_at)
-  FROM economic_batch ANTI JOIN economic_indicators USING (series_id, observation_date, realtime_start)
+  FROM economic_batch
+  ANTI JOIN economic_indicators USING (series_id, observation_date, realtime_start)
   QUALIFY row_number() OVER (
     PARTITION BY series_id, observation_date, realtime_start
     ORDER BY fetched_at DESC, value DESC, realtime_end DESC
@@ -144,7 +147,8 @@ coupon_periods AS (
 bond_quotes AS (
   SELECT p.*, c.* EXCLUDE (cusip), (closes - date) / (closes - opens) AS period_left,
     coupon * (date - opens) / (closes - opens) AS accrued
-  FROM latest_prices p JOIN coupon_periods c ON p.cusip = c.cusip AND date >= opens AND date < closes
+  FROM latest_prices p
+  JOIN coupon_periods c ON p.cusip = c.cusip AND date >= opens AND date < closes
 ),
 deliverables AS (
   SELECT contract_code, contract_month, date, cusip, price_clean, settlement, factor

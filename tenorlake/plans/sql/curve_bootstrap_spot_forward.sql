@@ -12,7 +12,8 @@ factors AS (
   FROM (
     SELECT c.*, factor, annuity, (1 - coupon * annuity) / (1 + coupon) AS ratio,
       CASE WHEN ratio > 0 AND isfinite(ratio) THEN ratio END AS solved
-    FROM factors f JOIN coupons c ON c.curve_type = f.curve_type AND c.date = f.date AND c.k = f.k + 1
+    FROM factors f
+    JOIN coupons c ON c.curve_type = f.curve_type AND c.date = f.date AND c.k = f.k + 1
   )
 )
 SELECT curve_type, date, k / 2 AS maturity_years, factor AS discount_factor,

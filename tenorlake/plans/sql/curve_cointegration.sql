@@ -15,7 +15,8 @@ errors AS (
   FROM days JOIN lines USING (curve_type)
 ),
 pulls AS (
-  SELECT curve_type, sum((e - before) * before) / sum(before * before) AS pull FROM errors GROUP BY ALL
+  SELECT curve_type, sum((e - before) * before) / sum(before * before) AS pull
+  FROM errors GROUP BY ALL
 ),
 tests AS (
   SELECT curve_type, pull AS adjustment, sum(pow(e - before - pull * before, 2)) AS leftover,

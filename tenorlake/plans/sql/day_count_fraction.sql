@@ -1,7 +1,8 @@
 -- The years from each quoted day to maturity under five day counts.
 WITH spans AS (
   SELECT *, least(day(date), 30) AS d1,
-    360 * (year(maturity_date) - year(date)) + 30 * (month(maturity_date) - month(date)) - d1 AS base
+    360 * (year(maturity_date) - year(date)) + 30 * (month(maturity_date) - month(date)) - d1
+      AS base
   FROM (SELECT DISTINCT cusip, date FROM treasury_prices)
   JOIN (SELECT cusip, max(maturity_date) AS maturity_date FROM treasury_auctions GROUP BY cusip)
     USING (cusip)

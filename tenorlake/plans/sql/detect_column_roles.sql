@@ -1,7 +1,8 @@
 -- Which columns hold times, numbers or text.
 SELECT table_name, column_name,
   bool_or(CASE kind
-    WHEN 'VARCHAR' THEN regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2})?')
+    WHEN 'VARCHAR'
+      THEN regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2})?')
       AND TRY_CAST(text[:10] AS DATE) IS NOT NULL
     ELSE kind IN ('DATE', 'TIMESTAMP') AND text IS NOT NULL
   END) AS is_time,

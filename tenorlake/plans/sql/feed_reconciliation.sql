@@ -1,6 +1,7 @@
 -- Each market series' landed days, counted by how they relate to the stored table.
 WITH delivered AS (
-  SELECT series_id, date, arg_max(value, (fetched_at, value)) AS landed FROM market_batch GROUP BY ALL
+  SELECT series_id, date, arg_max(value, (fetched_at, value)) AS landed
+  FROM market_batch GROUP BY ALL
 ),
 stored AS (
   SELECT series_id, date, true AS is_stored, CASE WHEN isfinite(value) THEN value END AS loaded

@@ -22,4 +22,5 @@ SELECT f.contract_code, f.date, f.contract_month, f.settlement,
   sum(coalesce(daily_change, 0)) OVER (PARTITION BY f.contract_code ORDER BY f.date)
     AS cumulative_change
 FROM front f LEFT JOIN sessions p
-  ON p.contract_code = f.contract_code AND p.contract_month = f.contract_month AND p.date = prior_date
+  ON p.contract_code = f.contract_code AND p.contract_month = f.contract_month
+  AND p.date = prior_date

@@ -19,7 +19,9 @@ from tenorlake.streaming.landing import landed_files, replay
 from tenorlake.streaming.market import load_market_fetches
 
 
-def stream_incremental_ingest(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
+def stream_incremental_ingest(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 2
+) -> DataFrame:
     """Load market fetches as they land, appending only new days; returns the appended rows."""
     lake = lake_with_history(spark, data_dir, None, ["market_data"])
     table = lake.table(MARKET.table.full_name)
@@ -54,7 +56,9 @@ def stream_curve_spread(spark: SparkSession, data_dir: str, *, deliveries: int =
     return running.CURVE_SLOPES.read(lake)
 
 
-def _deliver(lake: Lake, data_dir: str, name: str, time: str, deliveries: int) -> Iterator[DataFrame]:
+def _deliver(
+    lake: Lake, data_dir: str, name: str, time: str, deliveries: int
+) -> Iterator[DataFrame]:
     """Land each delivery in turn, and yield a fresh stream of the landing folder."""
     folder = lake.path(f"landing.{name}")
     for _ in replay(read_input(lake.spark, data_dir, name), folder, time, deliveries):

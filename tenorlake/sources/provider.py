@@ -55,7 +55,9 @@ def fetch_series(
             for request in batch.to_pylist():
                 series_id = request["series_id"]
                 try:
-                    answer = _rows(series_id, source()(series_id, request["first"], request["last"]))
+                    answer = _rows(
+                        series_id, source()(series_id, request["first"], request["last"])
+                    )
                 except Exception as error:
                     if stop_on_error:
                         raise

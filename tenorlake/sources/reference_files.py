@@ -40,8 +40,8 @@ def write_files(lines: DataFrame, folder: str, file_names: Sequence[str]) -> Non
     wanted = lines.where(F.col("file_name").isin(*file_names))
 
     def write(name: str) -> None:
-        ordered = lines.where(F.col("file_name") == name).coalesce(1).sortWithinPartitions("line_id")
-        ordered.select("line_text").write.text(f"{folder}/{name}")
+        own = lines.where(F.col("file_name") == name).repartition("file_name")
+        own.sortWithinPartitions("line_id").select("line_text").write.text(f"{folder}/{name}")
 
     present = [row.file_name for row in wanted.select("file_name").distinct().collect()]
     concurrently(lines.sparkSession, write, present)

@@ -11,7 +11,9 @@ from datetime import date, datetime, time, timedelta
 from tests.support import weekdays, write_tables
 
 DAYS = weekdays(date(2023, 7, 3), 330)
-TENOR_YEARS = {"1M": 1 / 12, "3M": 0.25, "6M": 0.5} | {f"{n}Y": n for n in (1, 2, 3, 5, 7, 10, 20, 30)}
+TENOR_YEARS = {"1M": 1 / 12, "3M": 0.25, "6M": 0.5} | {
+    f"{n}Y": n for n in (1, 2, 3, 5, 7, 10, 20, 30)
+}
 STRANGE_TEXT = ["", " ", "30D", "O/N", "~é=%41", 'a,"b"\\', " padded ", "#x"]
 STRANGE_TEXT += ["two\nlines", "cr\r\nlf", "lone\r"]
 STRANGE_NUMBERS = [math.nan, math.inf, -math.inf, 0.0, -1.0]
@@ -172,7 +174,9 @@ def _economic(rng):
 def _auctions():
     deliverable = [
         {"contract_code": "TEN", "contract_month": month, "factor": factor}
-        for month, factor in (("Z23", 0.91), ("H24", 0.92), ("H24", 0.9), ("M24", None), (None, 1.0))
+        for month, factor in (
+            ("Z23", 0.91), ("H24", 0.92), ("H24", 0.9), ("M24", None), (None, 1.0)
+        )
     ]
     issues = [
         ("N1", date(2023, 6, 20), date(2024, 8, 31), 0.045, "Note", "2-Year", None),
@@ -285,8 +289,13 @@ def _catalog():
     curve = {"feed": "CURVE", "curve_type": "NORTH"}
     economic = {"feed": "ECONOMIC", "category": "OUTPUT", "unit": "INDEX"}
     lines = [
-        *(dict(market, series_id=name) for name in ("BENCH", "BILL", "NOTE", "RAMP", "SILENT", None)),
-        dict(market, series_id="BILL", asset_class="TREASURY", benchmark_id="NOTE", indicator="a\nb"),
+        *(
+            dict(market, series_id=name)
+            for name in ("BENCH", "BILL", "NOTE", "RAMP", "SILENT", None)
+        ),
+        dict(
+            market, series_id="BILL", asset_class="TREASURY", benchmark_id="NOTE", indicator="a\nb"
+        ),
         dict(market, series_id="BILL", asset_class="RETIRED", active=False),
         dict(market, series_id="FX", active=None),
         dict(market, series_id="NEW", asset_class="", maturity="30D"),
@@ -298,18 +307,28 @@ def _catalog():
         dict(curve, series_id="NO_TENOR"),
         dict(curve, series_id="CORRUPT", tenor="5Y"),
         dict(curve, series_id="JUNK", tenor="5Y", curve_type="EAST"),
-        *(dict(economic, series_id=name) for name in ("ECON0", "ECON0", "ECON_NEW", "SHARED", "NEW")),
+        *(
+            dict(economic, series_id=name)
+            for name in ("ECON0", "ECON0", "ECON_NEW", "SHARED", "NEW")
+        ),
         dict(economic, series_id="ECON1", active=False),
     ]
-    return [{"line_no": n, "active": True, "source": "ALPHA", **line} for n, line in enumerate(lines)]
+    return [
+        {"line_no": n, "active": True, "source": "ALPHA", **line} for n, line in enumerate(lines)
+    ]
 
 
 def _feed(rng):
-    fetches = [datetime(2025, 3, 9, hour, 30, 5, 250) for hour in (1, 2, 3)] + [datetime(2025, 4, 1)]
+    fetches = [datetime(2025, 3, 9, hour, 30, 5, 250) for hour in (1, 2, 3)]
+    fetches.append(datetime(2025, 4, 1))
     days = [day.isoformat() for day in weekdays(date(2024, 9, 30), 12)]
-    days += ["1799-12-31", "1800-01-01", "2024-03-01", "2024-12-31", "2025-03-31", "2025-04-01", None]
+    days += [
+        "1799-12-31", "1800-01-01", "2024-03-01", "2024-12-31", "2025-03-31", "2025-04-01", None
+    ]
     releases = [None, "2024-04-05", "2024-05-05", "2024-06-30", "2025-03-31", "2025-04-01"]
-    names = ["BILL", "NOTE", "RAMP", "FX", "NEW", "CORRUPT", "JUNK", "SHARED", "RENAMED", "NO_TENOR"]
+    names = [
+        "BILL", "NOTE", "RAMP", "FX", "NEW", "CORRUPT", "JUNK", "SHARED", "RENAMED", "NO_TENOR"
+    ]
     names += ["ECON0", "ECON1", "ECON_NEW", "bill", " BILL", *["BENCH"] * 30]
     for name in names:
         for number, fetched_at in enumerate(fetches, 1):
@@ -372,4 +391,6 @@ def _reference_lines():
         ],
     }
     lines = [(name, text) for name, texts in files.items() for text in texts]
-    return [{"line_id": n, "file_name": name, "line_text": text} for n, (name, text) in enumerate(lines)]
+    return [
+        {"line_id": n, "file_name": name, "line_text": text} for n, (name, text) in enumerate(lines)
+    ]

@@ -33,7 +33,9 @@ class DataFolder:
 def input_table(name, rows):
     """An Arrow table of an input's schema. Omitted columns are null, except for the load time."""
     schema = to_arrow_schema(INPUTS[name].schema)
-    return pa.Table.from_pylist([{"_loaded_at": LOADED, "fetched_at": LOADED, **r} for r in rows], schema)
+    return pa.Table.from_pylist(
+        [{"_loaded_at": LOADED, "fetched_at": LOADED, **r} for r in rows], schema
+    )
 
 
 def input_frame(spark, name, columns, rows, **constants):

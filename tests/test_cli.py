@@ -10,7 +10,8 @@ def test_a_lake_is_built_loaded_exported_and_analysed(spark, awkward, lake, tmp_
     place = ["--lake", lake.root]
     sources = [*place, "--data", awkward.path]
     assert main(["init", *sources]) == 0
-    assert main(["ingest", *sources, "--feeds", "Market", "--mode", "full", "--end", "2024-10-04"]) == 0
+    first_load = ["--feeds", "Market", "--mode", "full", "--end", "2024-10-04"]
+    assert main(["ingest", *sources, *first_load]) == 0
     loaded = lake.read("raw.us_market_data").count()
     assert "INSERTED" in capsys.readouterr().out
 

@@ -14,7 +14,8 @@ from tests.awkward import TENOR_YEARS
 from tests.support import assert_same_rows, day, input_frame, records, weekdays
 
 CURVES = """
-    SELECT curve_type, date, list(years ORDER BY years) AS years, list(yield ORDER BY years) AS yields
+    SELECT curve_type, date, list(years ORDER BY years) AS years,
+      list(yield ORDER BY years) AS yields
     FROM curve_points GROUP BY ALL
 """
 
@@ -62,21 +63,30 @@ def test_spline_matches_a_direct_solution(spark, data):
 def test_nelson_siegel_takes_the_least_of_the_best_decays(spark, data, lake):
     expected = []
     for key, years, yields in each_curve(data, 6):
-        fits = {tau: least_squares_fit(years, yields, tau) for tau in (0.5, 1.0, 1.5, 2.0, 3.0, 5.0)}
+        fits = {
+            tau: least_squares_fit(years, yields, tau) for tau in (0.5, 1.0, 1.5, 2.0, 3.0, 5.0)
+        }
         lowest = min(rmse for _, rmse in fits.values())
         tau = min(tau for tau, (_, rmse) in fits.items() if rmse <= lowest + 1e-10)
         betas = {f"beta{n}": float(beta) for n, beta in enumerate(fits[tau][0])}
-        expected.append({**key, "point_count": len(years), "tau": tau, **betas, "rmse": fits[tau][1]})
+        expected.append(
+            {**key, "point_count": len(years), "tau": tau, **betas, "rmse": fits[tau][1]}
+        )
     assert_same_rows(curves.curve_fit_nelson_siegel(spark, data.path, lake_dir=lake.root), expected)
     assert lake.read("raw.fitted_curve_parameters").count() == 4 * len(expected)
 
 
 def test_svensson_reports_its_true_error_and_beats_a_coarse_grid(spark, data):
-    fits = {(r["curve_type"], r["date"]): r for r in records(curves.curve_fit_svensson(spark, data.path))}
+    fits = {
+        (r["curve_type"], r["date"]): r
+        for r in records(curves.curve_fit_svensson(spark, data.path))
+    }
     for key, years, yields in each_curve(data, 8):
         fit = fits.pop(tuple(key.values()))
         model = design(years, fit["tau1"], fit["tau2"]) @ [fit[f"beta{n}"] for n in range(4)]
-        grid = [least_squares_fit(years, yields, a, b)[1] for a in (0.5, 1, 2, 3) for b in (5, 8, 12)]
+        grid = [
+            least_squares_fit(years, yields, a, b)[1] for a in (0.5, 1, 2, 3) for b in (5, 8, 12)
+        ]
         assert 0.1 <= fit["tau1"] < fit["tau2"] <= 30
         assert fit["rmse"] == pytest.approx(math.sqrt(np.mean((model - yields) ** 2)), abs=1e-10)
         assert fit["rmse"] <= min(grid) + 1e-9
@@ -108,7 +118,7 @@ def test_a_planted_svensson_curve_survives_storage_beside_another_model(spark, l
     stored = lake.read("raw.fitted_curve_parameters")
     rebuilt = curve_fitting.rebuild_yields(stored.where("model_type = 'SV'"), years)
     assert stored.count() == 10
-    assert [row.fitted_yield for row in rebuilt.sort("maturity_years").collect()] == pytest.approx(planted)
+    assert np.allclose(rebuilt.sort("maturity_years").toPandas().fitted_yield, planted, rtol=1e-9)
 
 
 def test_smith_wilson_matches_a_direct_solution(spark, data):
@@ -193,7 +203,9 @@ def test_macro_regression_matches_a_direct_fit(spark, data):
     expected = []
     for panel in panels:
         x, y = (np.array([month[name] for month in panel["months"]]) for name in "xy")
-        for month, fitted in zip(panel["months"], (x @ np.linalg.lstsq(x, y)[0]).tolist(), strict=True):
+        for month, fitted in zip(
+            panel["months"], (x @ np.linalg.lstsq(x, y)[0]).tolist(), strict=True
+        ):
             key = {"curve_type": panel["curve_type"], "month_end": month["month_end"]}
             explained = {"fitted_yield": fitted, "residual": month["y"] - fitted}
             expected.append({**key, "mean_yield": month["y"], **explained})

@@ -50,7 +50,8 @@ def test_garch_recovers_planted_parameters(spark):
         shock = rng.normal(0, math.sqrt(variance))
         level, variance = level + shock, 0.15 + 0.25 * shock**2 + 0.6 * variance
         rows.append((when, level))
-    (fit,) = garch.fit_garch(input_frame(spark, "market_data", "date value", rows, series_id="S")).collect()
+    market = input_frame(spark, "market_data", "date value", rows, series_id="S")
+    (fit,) = garch.fit_garch(market).collect()
     assert (fit.omega, fit.alpha, fit.beta) == pytest.approx((0.15, 0.25, 0.6), abs=0.04)
 
 
@@ -76,7 +77,8 @@ def test_regime_probabilities_follow_from_the_fitted_parameters(spark, data):
     expected = data.rows("""
         SELECT * FROM (
           SELECT curve_type, date,
-            round(1e4 * (yield - lag(yield) OVER (PARTITION BY curve_type ORDER BY date)), 6) AS change_bp
+            round(1e4 * (yield - lag(yield) OVER (PARTITION BY curve_type ORDER BY date)), 6)
+              AS change_bp
           FROM latest_yields WHERE tenor = '10Y' QUALIFY change_bp IS NOT NULL
         ) QUALIFY count(*) OVER (PARTITION BY curve_type) >= 250
     """)
@@ -88,7 +90,8 @@ def test_regime_probabilities_follow_from_the_fitted_parameters(spark, data):
         sigmas, stays = (fit.sigma_low, fit.sigma_high), (fit.stay_low, fit.stay_high)
         likelihood, high = forward_backward(changes, sigmas, stays)
         assert typical / 100 <= fit.sigma_low <= fit.sigma_high
-        assert likelihood > forward_backward(changes, (0.7 * typical, 1.6 * typical), (0.98, 0.95))[0]
+        at_start, _ = forward_backward(changes, (0.7 * typical, 1.6 * typical), (0.98, 0.95))
+        assert likelihood > at_start
         assert np.allclose(days.prob_high, high, rtol=0, atol=1e-7)
         assert ((days.regime == "HIGH") == (days.prob_high > 0.5)).all()
 
@@ -115,7 +118,8 @@ def test_return_quintiles_are_exact_and_ordered_by_outcome(spark, sample, lake):
     expected = sample.rows("""
         SELECT series_id, date, ln(lead(value, 20) OVER w / value) AS forward_return
         FROM latest_market WHERE value > 0 WINDOW w AS (PARTITION BY series_id ORDER BY date)
-        QUALIFY row_number() OVER w > 60 AND forward_return IS NOT NULL AND date >= DATE '2024-07-01'
+        QUALIFY row_number() OVER w > 60 AND forward_return IS NOT NULL
+          AND date >= DATE '2024-07-01'
     """)
     assert_same_rows(result.drop("predicted_return", "quintile"), expected)
 
@@ -141,7 +145,8 @@ def test_nowcast_beats_the_previous_figure_and_repeats_exactly(spark, sample):
     """)
     assert_same_rows(result.drop_columns("nowcast"), expected)
     rows = result.to_pandas()
-    assert (rows.actual - rows.nowcast).abs().mean() < 0.95 * (rows.actual - rows.naive).abs().mean()
+    errors = rows[["nowcast", "naive"]].sub(rows.actual, axis=0).abs().mean()
+    assert errors.nowcast < 0.95 * errors.naive
     assert_same_rows(forecasts.economic_nowcast(spark, sample.path), result, tolerance=0)
 
 

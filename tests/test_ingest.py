@@ -22,7 +22,9 @@ def landed(spark, *rows):
 
 def catalog(spark, feed, *names, **labels):
     lines = list(enumerate(names))
-    return input_frame(spark, "series_catalog", "line_no series_id", lines, feed=feed, active=True, **labels)
+    return input_frame(
+        spark, "series_catalog", "line_no series_id", lines, feed=feed, active=True, **labels
+    )
 
 
 @pytest.mark.parametrize("mode", ["update", "overwrite", "merge"])
@@ -43,11 +45,15 @@ def test_a_missing_yield_still_closes_its_day(spark, lake):
     ingest(lake, landed(spark, ("Y", "2024-01-05", ".")), curve, feeds="curve")
     late = landed(spark, ("Y", "2024-01-05", "4.0"), ("Y", "2024-01-08", "4.25"))
     ingest(lake, late, curve, feeds="curve")
-    assert tuples(lake.read("raw.us_treasury_yields"), "date", "yield") == [(day(5), None), (day(8), 0.0425)]
+    assert tuples(lake.read("raw.us_treasury_yields"), "date", "yield") == [
+        (day(5), None), (day(8), 0.0425)
+    ]
 
 
 def test_a_corrupt_series_stops_the_others_only_on_request(spark, lake):
-    feed = landed(spark, ("GOOD", "2024-01-05", "1"), ("BAD", "2024-01-05", "1"), ("BAD", "2024-02-30", "1"))
+    feed = landed(
+        spark, ("GOOD", "2024-01-05", "1"), ("BAD", "2024-01-05", "1"), ("BAD", "2024-02-30", "1")
+    )
     both = catalog(spark, "MARKET", "GOOD", "BAD")
     with pytest.raises(CorruptSeriesError, match="BAD"):
         ingest(lake, feed, both, feeds="market", stop_on_error=True)
@@ -55,20 +61,26 @@ def test_a_corrupt_series_stops_the_others_only_on_request(spark, lake):
 
     ingest(lake, feed, both, feeds="market")
     assert tuples(lake.read("raw.us_market_data"), "series_id") == [("GOOD",)]
-    assert tuples(lake.read(REPORT_TABLE), "series_id", "outcome") == [("BAD", "ERROR"), ("GOOD", "INSERTED")]
+    assert tuples(lake.read(REPORT_TABLE), "series_id", "outcome") == [
+        ("BAD", "ERROR"), ("GOOD", "INSERTED")
+    ]
 
 
 def test_a_load_in_two_date_ranges_equals_one_load(spark, lake):
     feed = landed(spark, *[("S", day(n).isoformat(), str(n)) for n in range(1, 9)])
     for days in (DateRange(end=day(4)), DateRange(day(3), day(8))):
         ingest(lake, feed, catalog(spark, "MARKET", "S"), feeds="market", days=days)
-    assert tuples(lake.read("raw.us_market_data"), "date", "value") == [(day(n), n) for n in range(1, 9)]
+    assert tuples(lake.read("raw.us_market_data"), "date", "value") == [
+        (day(n), n) for n in range(1, 9)
+    ]
 
 
 def test_users_can_add_a_feed(spark, lake):
     columns = "series_id string, date date, cents double, _loaded_at timestamp_ntz"
     table = TableSpec("raw", "fees", "Fees in cents", columns, time_column="date")
-    fees = feeds.Feed("FEES", table, (), lambda rows: rows.withColumn("cents", 100 * F.col("value")))
+    fees = feeds.Feed(
+        "FEES", table, (), lambda rows: rows.withColumn("cents", 100 * F.col("value"))
+    )
     feed, now = landed(spark, ("F", "2024-01-05", "0.5")), datetime(2024, 3, 10, 2, 30)
     ingest(lake, feed, catalog(spark, "FEES", "F"), feeds=[fees], run_at=now)
     assert tuples(lake.read("raw.fees")) == [("F", day(5), 50.0, now)]
@@ -88,9 +100,8 @@ def test_a_feed_without_release_columns_is_released_on_its_day(spark):
 
 
 def test_a_catalogue_without_an_active_column_is_all_active(spark):
-    lines = input_frame(
-        spark, "series_catalog", "line_no source", [(2, "NEW"), (1, "OLD")], series_id="S", feed="MARKET"
-    )
+    rows = [(2, "S", "NEW"), (1, "S", "OLD")]
+    lines = input_frame(spark, "series_catalog", "line_no series_id source", rows, feed="MARKET")
     assert tuples(series_labels(lines.drop("active"), "MARKET", ["source"])) == [("S", "NEW")]
     assert tuples(series_labels(lines, "MARKET", ["source"])) == []
 
@@ -105,5 +116,8 @@ def test_a_further_refresh_changes_nothing_and_stores_its_tests(spark, awkward,
 def test_vendor_rows_are_either_accepted_or_quarantined(spark, awkward, lake):
     accepted = loads.conform_swaption_load(spark, awkward.path, lake_dir=lake.root)
     rejected = lake.read("ops.rejected_swaption_vols")
-    assert accepted.count() + rejected.count() == read_input(spark, awkward.path, "swaption_vols").count()
-    assert tuples(lake.read("ops.swaption_column_report")) == [("delta", "ABSENT"), ("desk_note", "UNDECLARED")]
+    delivered = read_input(spark, awkward.path, "swaption_vols")
+    assert accepted.count() + rejected.count() == delivered.count()
+    assert tuples(lake.read("ops.swaption_column_report")) == [
+        ("delta", "ABSENT"), ("desk_note", "UNDECLARED")
+    ]

@@ -27,7 +27,10 @@ def rows(spark):
 @pytest.fixture
 def table(lake, rows):
     stored = lake.table("raw.sample")
-    stored.replace(rows((1, "A", 1.0), (1, "A", 1.5), (2, "A", 2.0), (3, "B", 3.0), (None, None, 0.0)), BY_LABEL)
+    stored.replace(
+        rows((1, "A", 1.0), (1, "A", 1.5), (2, "A", 2.0), (3, "B", 3.0), (None, None, 0.0)),
+        BY_LABEL,
+    )
     return stored
 
 
@@ -66,7 +69,9 @@ def test_rewriting_one_partition_leaves_the_others_untouched(table, rows):
 @pytest.mark.parametrize("change", ["append", "merge", "replace"])
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows, change):
     before = tuples(table.read())
-    doomed = rows((1, "A", 1.0)).repartition(2).withColumn("value", F.raise_error("label").cast("double"))
+    doomed = rows((1, "A", 1.0)).repartition(2).withColumn(
+        "value", F.raise_error("label").cast("double")
+    )
     arguments = {"append": (), "merge": (["key"],), "replace": (BY_LABEL,)}[change]
     with pytest.raises(PySparkException):
         getattr(table, change)(doomed, *arguments)
@@ -116,7 +121,9 @@ def test_setup_keeps_raw_rows_unless_told_to_overwrite(spark, lake, tmp_path):
     (tmp_path / "countries.csv").write_text('code,name\r\nXA,"Aland, North"\r\n\r\n')
     catalog = input_frame(spark, "series_catalog", "feed series_id", [("ECONOMIC", "E")])
     outcomes = setup.initialize(lake, str(tmp_path), catalog)
-    assert outcomes == {"countries.csv": "LOADED", "sources.csv": "MISSING", "swap_conventions.csv": "MISSING"}
+    assert outcomes == {
+        "countries.csv": "LOADED", "sources.csv": "MISSING", "swap_conventions.csv": "MISSING"
+    }
 
     market = lake.declared(declared.MARKET_DATA)
     market.append(input_frame(spark, "market_data", "series_id date", [("S", day(2))]))
@@ -149,7 +156,9 @@ def test_table_inventory_measures_every_stored_table(spark, awkward, lake):
     assert len(inventory) == lake.read(dictionary.TABLE_DICTIONARY).count() == 9
     for entry in inventory:
         column = entry.primary_date_column
-        facts = awkward.duck.sql(f"SELECT count(*), min({column}), max({column}) FROM {entry.table_name}")
+        facts = awkward.duck.sql(
+            f"SELECT count(*), min({column}), max({column}) FROM {entry.table_name}"
+        )
         assert (entry.row_count, entry.first_date, entry.last_date) == facts.fetchall()[0]
         assert entry.has_revisions == (entry.table_name == "economic_indicators")
 

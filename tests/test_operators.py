@@ -44,7 +44,10 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
         ),
         (
             parsing.real_time,
-            {"2024-01-05": datetime(2024, 1, 5), "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30)},
+            {
+                "2024-01-05": datetime(2024, 1, 5),
+                "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
+            },
             ["2024-01-05 24:00:00", "2024-01-05 10:00", "20240105", "2024-01-05 10:00:00Z"],
         ),
         (parsing.whole_number, {"-7": -7, "+007": 7}, ["1.0", " 1", "2147483648"]),
@@ -87,9 +90,15 @@ def test_resampling_matches_pandas(spark, readings, dense, median_rows_per_task)
         summary.columns = summary.columns.map("_".join)
         flat = summary.reset_index(names=["bucket", *keys]).astype(object)
         for row in flat.where(flat.notna(), None).to_dict("records"):
-            expected.append({**row, "frequency": frequency, "bucket": row["bucket"].to_pydatetime()})
-
-    table = small_table(spark, readings.itertuples(index=False), "time timestamp_ntz, key string, x double, y double")
+            expected.append(
+                {**row, "frequency": frequency, "bucket": row["bucket"].to_pydatetime()}
+            )
+
+    table = small_table(
+        spark,
+        readings.itertuples(index=False),
+        "time timestamp_ntz, key string, x double, y double",
+    )
     with session_settings(spark, MANY_TASKS):
         settings = {"keys": keys, "dense": dense, "median_rows_per_task": median_rows_per_task}
         assert_same_rows(resample(table, "time", ["x", "y"], FREQUENCIES, **settings), expected)
@@ -106,7 +115,9 @@ def test_positions_are_exact_when_a_group_spans_many_tasks(spark):
 @pytest.mark.parametrize("batch_rows", ["3", "10000"])
 def test_trailing_statistics_match_pandas_across_batches(spark, batch_rows):
     rng = np.random.default_rng(4)
-    frame = pd.DataFrame({"key": rng.integers(0, 4, 200), "day": range(200), "x": rng.normal(size=200)})
+    frame = pd.DataFrame(
+        {"key": rng.integers(0, 4, 200), "day": range(200), "x": rng.normal(size=200)}
+    )
     frame["y"] = (frame.x + rng.normal(size=200)).mask(frame.day % 17 == 0)
     measures = {
         "mean": rolling.mean("x", 5),
@@ -128,13 +139,17 @@ def test_trailing_statistics_match_pandas_across_batches(spark, batch_rows):
 
 def test_a_huge_value_leaves_no_trace_once_it_has_left_the_frame(spark):
     values = [1e15, 0.1, 0.1, 0.1, 0.4]
-    table = small_table(spark, [("k", *row) for row in enumerate(values)], "key string, day int, x double")
+    table = small_table(
+        spark, [("k", *row) for row in enumerate(values)], "key string, day int, x double"
+    )
     scored = rolling.with_trailing(table, ["key"], "day", {"z": rolling.z_score("x", 3)})
     assert tuples(scored, "day", "z")[3:] == [(3, None), (4, pytest.approx(2 / math.sqrt(3)))]
 
 
 def test_asof_join_keeps_every_left_row(spark):
-    asked = [("a", day(1)), ("a", day(5)), ("a", day(5)), ("a", day(9)), ("a", None), (None, day(9))]
+    asked = [
+        ("a", day(1)), ("a", day(5)), ("a", day(5)), ("a", day(9)), ("a", None), (None, day(9))
+    ]
     left = small_table(spark, asked, "key string, date date")
     offers = [("a", day(2), 1), ("a", day(5), None), ("a", day(10), 3), (None, day(1), 4)]
     right = small_table(spark, offers, "key string, since date, value int")
@@ -162,7 +177,9 @@ def test_pick_lists_stop_at_twenty_values(spark):
 
 
 def test_distinct_estimates_are_within_their_error(spark, data):
-    exact = data.rows("SELECT table_name, column_name, count(text), count(DISTINCT text) FROM cells GROUP BY ALL")
+    exact = data.rows(
+        "SELECT table_name, column_name, count(text), count(DISTINCT text) FROM cells GROUP BY ALL"
+    )
     truth = {(table, column): counts for table, column, *counts in map(dict.values, exact)}
     estimates = exploration.approx_column_cardinality(spark, data.path).collect()
     assert len(estimates) == 38
@@ -177,13 +194,16 @@ def test_approximate_quantiles_are_within_their_rank_error(spark, data):
         SELECT asset_class, make_date(year(date), 12, 31), list(value) FROM market_data
         WHERE asset_class IS NOT NULL AND date IS NOT NULL AND isfinite(value) GROUP BY ALL
     """)
-    truth = {(label, year_end): np.array(values) for label, year_end, values in map(dict.values, groups)}
+    truth = {
+        (label, year_end): np.array(values) for label, year_end, values in map(dict.values, groups)
+    }
     for row in exploration.approx_resample_quantiles(spark, data.path).collect():
         values = truth.pop((row.asset_class, row.year_end))
         assert row.value_count == len(values)
         for share, found in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
             assert found in values
-            assert (values < found).mean() <= share + 0.01 and (values <= found).mean() >= share - 0.01
+            assert (values < found).mean() <= share + 0.01
+            assert (values <= found).mean() >= share - 0.01
     assert not truth
 
 
@@ -191,7 +211,8 @@ def test_day_ranges_cover_the_whole_last_day_unless_told_otherwise(spark):
     times = [(datetime(2024, 1, 31),), (datetime(2024, 1, 31, 23, 59),), (datetime(2024, 2, 1),)]
     table = small_table(spark, times, "time timestamp_ntz")
     assert apply_filters(table, [DayRange("time", day(1), day(31))]).count() == 2
-    assert apply_filters(table, [DayRange("time", day(1), day(31), whole_last_day=False)]).count() == 1
+    until_midnight = DayRange("time", day(1), day(31), whole_last_day=False)
+    assert apply_filters(table, [until_midnight]).count() == 1
     assert apply_filters(table, [OneOf("time", [])]).count() == 0
 
 
@@ -205,7 +226,8 @@ def test_conform_sets_aside_rows_that_would_lose_a_value(spark):
 
 
 def test_batches_are_stacked_by_name(spark):
-    first, second = small_table(spark, [(1, 2)], "a int, b int"), small_table(spark, [(2,)], "b int")
+    first = small_table(spark, [(1, 2)], "a int, b int")
+    second = small_table(spark, [(2,)], "b int")
     assert tuples(union_by_name([first, second, first])) == [(None, 2), (1, 2), (1, 2)]
 
 

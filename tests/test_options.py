@@ -53,14 +53,20 @@ def calibrate(spark, smiles):
 
 def test_sabr_recovers_planted_parameters(spark):
     planted = [(80, 0.2, 0.6), (35, -0.7, 2.5), (120, 0.95, 0.3)]
-    for fit, parameters in zip(calibrate(spark, [smile(*p) for p in planted]), planted, strict=True):
+    for fit, parameters in zip(
+        calibrate(spark, [smile(*p) for p in planted]), planted, strict=True
+    ):
         assert (fit.atm_vol, fit.rho, fit.nu) == pytest.approx(parameters, abs=1e-3)
 
 
 def test_sabr_finds_the_best_fit_of_smiles_that_it_cannot_match(spark):
     rng = np.random.default_rng(5)
-    frowns_and_spikes = [[70, 75, 80, 75, 70], [60] * 5, [50, 60, 70, 80, 90], [900, 60, 60, 60, 60]]
-    noisy = [*rng.normal(80, 3, (40, 5)), *rng.uniform(1, 300, (40, 5)), *rng.uniform(0.1, 3, (10, 5))]
+    frowns_and_spikes = [
+        [70, 75, 80, 75, 70], [60] * 5, [50, 60, 70, 80, 90], [900, 60, 60, 60, 60]
+    ]
+    noisy = [
+        *rng.normal(80, 3, (40, 5)), *rng.uniform(1, 300, (40, 5)), *rng.uniform(0.1, 3, (10, 5))
+    ]
     smiles = [np.array(quotes, float) for quotes in frowns_and_spikes + noisy]
     for fit, quotes in zip(calibrate(spark, smiles), smiles, strict=True):
         assert fit.atm_vol > 0 and abs(fit.rho) <= 0.99 and 0 <= fit.nu <= 10
@@ -89,10 +95,12 @@ def test_values_on_a_flat_curve_match_closed_forms(spark):
     surfaces = [(day(2), "70"), (day(9), "90"), (day(11), "500")]
     cell = {"govt_curve": "C", "vol_type": "NORMAL", "strike": "ATM", "expiry": "5Y", "tenor": "2Y"}
     vols = input_frame(spark, "swaption_vols", "date volatility", surfaces, **cell)
-    conventions = small_table(
-        spark, [("K", "30/360", "Annual")], "curve_type string, day_count string, fixed_frequency string"
-    )
-    valued = {(r.expiry, r.tenor): r for r in value_standard_instruments(swaps, vols, conventions).collect()}
+    columns = "curve_type string, day_count string, fixed_frequency string"
+    conventions = small_table(spark, [("K", "30/360", "Annual")], columns)
+    valued = {
+        (r.expiry, r.tenor): r
+        for r in value_standard_instruments(swaps, vols, conventions).collect()
+    }
 
     def annuity(flat, start, years):
         return sum((1 + flat) ** -(start + k) for k in range(1, years + 1))
@@ -102,7 +110,8 @@ def test_values_on_a_flat_curve_match_closed_forms(spark):
 
     swap, option = valued[None, "5Y"], valued["5Y", "2Y"]
     assert len(valued) == 5
-    assert (swap.forward_rate, swap.strike, swap.delta, swap.vega) == pytest.approx((rate, 0.04, 1, 0))
+    assert (swap.forward_rate, swap.strike) == pytest.approx((rate, 0.04))
+    assert (swap.delta, swap.vega) == (1, 0)
     assert swap.present_value == pytest.approx(swap_value(rate))
     assert swap.dv01 == pytest.approx(swap_value(rate + 1e-4) - swap_value(rate))
     assert valued[None, "10Y"].hedge_ratio == pytest.approx(1, abs=0.01)
@@ -110,7 +119,9 @@ def test_values_on_a_flat_curve_match_closed_forms(spark):
 
     deviation, normal = 0.009 * math.sqrt(5), NormalDist()
     score = 0.001 / deviation
-    premium = 100 * annuity(rate, 5, 2) * (0.001 * normal.cdf(score) + deviation * normal.pdf(score))
+    premium = 100 * annuity(rate, 5, 2) * (
+        0.001 * normal.cdf(score) + deviation * normal.pdf(score)
+    )
     assert (option.vol_date, option.normal_vol_bp) == (day(9), 90)
     assert (option.present_value, option.delta) == pytest.approx((premium, normal.cdf(score)))
 

@@ -70,19 +70,25 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample):
     market = read_input(spark, sample.path, "market_data")
     plan = plan_of(apply_filters(market, RECENT_RATES_AND_FX, columns=["date", "value"]))
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan).groups()
-    for condition in ("In(asset_class", "LessThanOrEqual(value", "LessThan(date", "LessThan(_loaded_at"):
+    for condition in (
+        "In(asset_class", "LessThanOrEqual(value", "LessThan(date", "LessThan(_loaded_at"
+    ):
         assert condition in pushed
     assert "indicator" not in read
 
 
 def test_a_filter_on_the_folder_column_skips_folders(spark, sample, lake):
-    stored = lake.store_declared(declared.MARKET_DATA, read_input(spark, sample.path, "market_data"))
+    stored = lake.store_declared(
+        declared.MARKET_DATA, read_input(spark, sample.path, "market_data")
+    )
     plan = plan_of(stored.where(F.col("asset_class") == "FX"))
     assert "asset_class" in re.search(r"PartitionFilters: (.*), PushedFilters", plan)[1]
 
 
 def test_columns_with_many_values_are_cut_short_before_the_shuffle(spark, sample):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(jobs()["profile_categories"](spark, sample.path)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(jobs()["profile_categories"](spark, sample.path))
+    )
 
 
 def test_a_series_with_a_third_of_the_feed_is_split_in_join_and_write(spark, lake, monkeypatch):
@@ -94,7 +100,9 @@ def test_a_series_with_a_third_of_the_feed_is_split_in_join_and_write(spark, lak
         F.localtimestamp().alias("fetched_at"),
     )
     lines = [(n, str(n)) for n in range(200)]
-    catalog = input_frame(spark, "series_catalog", "line_no series_id", lines, feed="MARKET", active=True)
+    catalog = input_frame(
+        spark, "series_catalog", "line_no series_id", lines, feed="MARKET", active=True
+    )
     plans, append = [], Table.append
 
     def append_and_note_plan(table, rows):

@@ -47,7 +47,9 @@ def test_exported_files_are_plain_csv_in_date_order(spark, tmp_path):
             columns=["date", "indicator"],
             hide_incomplete=True,
         )
-    files = [list(csv.reader(f.read_text().splitlines())) for f in sorted(tmp_path.glob("out/*.csv"))]
+    files = [
+        list(csv.reader(f.read_text().splitlines())) for f in sorted(tmp_path.glob("out/*.csv"))
+    ]
     assert len(files) > 1 and all(lines[0] == ["date", "indicator"] for lines in files)
     exported = [line for lines in files for line in lines[1:]]
     assert exported == [[day(n).isoformat(), 'a, "b"'] for n in range(3, 29) if n % 5]
@@ -83,9 +85,13 @@ def flaky_provider():
 
 
 def test_pages_add_up_and_one_failed_page_fails_its_series(spark):
-    series = small_table(spark, [("WHOLE", None), ("PAGED", 2), ("FLAKY", 2)], "series_id string, page_days int")
+    series = small_table(
+        spark, [("WHOLE", None), ("PAGED", 2), ("FLAKY", 2)], "series_id string, page_days int"
+    )
     fetched = fetch_series(series, flaky_provider(), day(1), day(5), connections=2)
-    served = [(name, day(n), "1.5", False, None) for name in ("PAGED", "WHOLE") for n in range(1, 6)]
+    served = [
+        (name, day(n), "1.5", False, None) for name in ("PAGED", "WHOLE") for n in range(1, 6)
+    ]
     assert tuples(fetched) == [("FLAKY", None, None, True, "TimeoutError: no answer"), *served]
 
 

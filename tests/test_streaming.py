@@ -53,7 +53,9 @@ def test_aggregates_survive_any_order_and_a_replayed_batch(spark, awkward, lake,
 
 def test_market_load_is_the_same_file_by_file_and_after_a_replay(spark, awkward, lake, tmp_path):
     lake_with_history(spark, awkward.path, lake.root, ["market_data"])
-    feed, catalog = (read_input(spark, awkward.path, name) for name in ("series_feed", "series_catalog"))
+    feed, catalog = (
+        read_input(spark, awkward.path, name) for name in ("series_feed", "series_catalog")
+    )
     landing = str(tmp_path / "landing")
     assert len(list(replay(feed, landing, "fetched_at", deliveries=4))) == 4
     stream = landed_files(spark, landing, feed.schema, files_per_batch=1)
