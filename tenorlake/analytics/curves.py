@@ -24,7 +24,7 @@ def daily_curves(
     """Gather the latest rate at each maturity into one row per curve. Odd tenors are skipped."""
     measured = with_columns_once(points, {"years": tenor_years("tenor")})
     latest = latest_values(measured.withColumnRenamed(rate, "quotes"), [*keys, "years"], "quotes")
-    curves = as_arrays(latest.repartition(*keys), keys, "years", "quotes")
+    curves = as_arrays(latest, keys, "years", "quotes")
     counted = curves.withColumn("point_count", F.size("years"))
     return counted.where(F.col("point_count") >= min_points)
 

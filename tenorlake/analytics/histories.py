@@ -48,4 +48,6 @@ def as_arrays(df: DataFrame, keys: Sequence[str], order: str, value: str) -> Dat
     history and the maturities of a curve do.
     """
     points = F.sort_array(F.collect_list(F.struct(order, value))).alias("_points")
-    return df.groupBy(*keys).agg(points).select(*keys, f"_points.{order}", f"_points.{value}")
+    # Partial lists would be as large as their rows, so the rows move first.
+    gathered = df.repartition(*keys).groupBy(*keys).agg(points)
+    return gathered.select(*keys, f"_points.{order}", f"_points.{value}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorlake.ingest.landed import EARLIEST_DAY, DateRange
 from tenorlake.ingest.loader import CorruptSeriesError, Mode, ingest
 from tenorlake.ingest.refresh import refresh
-from tenorlake.lake import setup
+from tenorlake.ingest.vendor import load_vendor_rows
+from tenorlake.lake import declared, setup
 from tenorlake.lake.store import Lake
 from tenorlake.operators.filters import DayRange, NumberRange, OneOf
 from tenorlake.plans.registry import jobs
 from tenorlake.session import build_session
 from tenorlake.sources.csv_files import export_csv
-from tenorlake.sources.inputs import INPUTS, read_input
+from tenorlake.sources.inputs import FORMAT_OPTIONS, INPUTS, read_input, reference_folder
 from tenorlake.streaming.landing import landed_files
 from tenorlake.streaming.market import load_market_fetches
 
 _ROWS_SHOWN = 40
+_RAW_TABLES = {spec.name: spec for spec in declared.RAW_TABLES}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -41,7 +43,8 @@ def _init(options: argparse.Namespace) -> None:
     """Create the lake's tables and fill its reference data, calendar and dictionary."""
     lake = _lake(options)
     catalog = read_input(lake.spark, options.data, "series_catalog")
-    setup.initialize(lake, options.reference or options.data, catalog, overwrite=options.overwrite)
+    files = options.reference or reference_folder(lake.spark, options.data)
+    setup.initialize(lake, files, catalog, overwrite=options.overwrite)
     _status(options)
 
 
@@ -84,6 +87,15 @@ def _stream(options: argparse.Namespace) -> None:
     load_market_fetches(lake, fetches, catalog, DateRange(options.start, options.end))
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Append a vendor's file to a raw table, matching columns by name."""
+    lake = _lake(options)
+    reader = lake.spark.read.format(options.format).options(**FORMAT_OPTIONS[options.format])
+    accepted = load_vendor_rows(lake, _RAW_TABLES[options.table], reader.load(options.file))
+    rejected = lake.read(f"ops.{options.table}_rejected")
+    print(f"Loaded {accepted.count()} rows and set {rejected.count()} aside.")
+
+
 def _export(options: argparse.Namespace) -> None:
     """Filter a lake table and write it as CSV in time order."""
     filters = [
@@ -139,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tenorlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = command.__name__.lstrip("_"), command.__doc__
         added = commands.add_parser(name, parents=shared, help=summary, description=summary)
         added.set_defaults(command=command)
@@ -149,14 +161,19 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--reference", help="folder of the CSV files, if not the data folder")
     init.add_argument("--overwrite", action="store_true", help="empty the raw tables too")
 
-    load = add(_ingest, lake, data, days)
-    load.add_argument("--feeds", default="all", help="comma list of market, curve and economic")
-    load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.UPDATE)
-    load.add_argument("--stop-on-error", action="store_true", help="fail on a corrupt series")
+    feed = add(_ingest, lake, data, days)
+    feed.add_argument("--feeds", default="all", help="comma list of market, curve and economic")
+    feed.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.UPDATE)
+    feed.add_argument("--stop-on-error", action="store_true", help="fail on a corrupt series")
 
     stream = add(_stream, lake, data, days)
     stream.add_argument("--landing", required=True, help="folder in which fetches land")
-    stream.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+    stream.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+
+    load = add(_load, lake)
+    load.add_argument("table", choices=_RAW_TABLES)
+    load.add_argument("file")
+    load.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")
 
     export = add(_export, lake)
     export.add_argument("table", help="a name such as raw.us_market_data")

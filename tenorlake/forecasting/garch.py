@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenorlake.analytics.histories import as_arrays, market_history
 from tenorlake.operators.descent import minimize_in_box
-from tenorlake.operators.vectorized import Ragged, apply_kernel, spread_over_cores
+from tenorlake.operators.vectorized import Ragged, apply_kernel
 
 # The search runs over log omega (relative to the mean squared change), alpha + beta, and alpha's
 # share of that sum, because the model's constraints are plain bounds on those three.
@@ -33,9 +33,8 @@ def fit_garch(market: DataFrame, min_changes: int = 250) -> DataFrame:
 
     The variance starts at the mean squared change. Series that never change are left out.
     """
-    spread = spread_over_cores(market_history(market), ["series_id"])
     histories = (
-        as_arrays(spread, ["series_id"], "date", "value")
+        as_arrays(market_history(market), ["series_id"], "date", "value")
         .withColumn("change_count", F.size("value").cast("long") - 1)
         .where(
             (F.col("change_count") >= min_changes) & (F.array_min("value") < F.array_max("value"))

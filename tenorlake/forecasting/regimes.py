@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenorlake.analytics.histories import along, as_arrays, change, yield_history
 from tenorlake.functions.rates import basis_points
-from tenorlake.operators.vectorized import Ragged, apply_kernel, spread_over_cores
+from tenorlake.operators.vectorized import Ragged, apply_kernel
 
 ITERATIONS = 40
 # Where the fit starts, low state first. Deviations are relative to the root mean square change.
@@ -31,7 +31,7 @@ def classify_regimes(yields: DataFrame, tenor: str = "10Y", min_changes: int = 2
     Probabilities draw on the curve's whole history, later days included.
     """
     changes = (
-        spread_over_cores(yield_history(yields, [tenor]), ["curve_type"])
+        yield_history(yields, [tenor])
         .withColumn("change_bp", basis_points(change("yield", along("curve_type"))))
         .where(F.isnotnull("change_bp"))
     )

@@ -36,26 +36,24 @@ def parse_landed(landed: DataFrame) -> DataFrame:
     absent = [name for name in ("realtime_start", "realtime_end") if name not in landed.columns]
     landed = landed.withColumns({name: F.lit(None).cast("string") for name in absent})
     typed = {
-        "day": real_day("date"),
-        "number": decimal_number("value"),
-        "start": real_day("realtime_start"),
-        "end": real_day("realtime_end"),
+        "_day": real_day("date"),
+        "_number": decimal_number("value"),
+        "_start": real_day("realtime_start"),
+        "_end": real_day("realtime_end"),
     }
 
     def unreadable(text: str, parsed: str) -> Column:
         return F.isnotnull(text) & F.isnull(parsed)
 
-    bad_release = unreadable("realtime_start", "start") | unreadable("realtime_end", "end")
-    return with_columns_once(landed, typed).select(
-        "series_id",
-        F.col("day").alias("date"),
-        F.col("number").alias("value"),
-        F.coalesce("start", "day").alias("realtime_start"),
-        F.coalesce("end", "start", "day").alias("realtime_end"),
-        "fetched_at",
-        unreadable("date", "day").alias("bad_date"),
-        bad_release.alias("bad_release"),
-    )
+    parsed = {
+        "date": F.col("_day"),
+        "value": F.col("_number"),
+        "realtime_start": F.coalesce("_start", "_day"),
+        "realtime_end": F.coalesce("_end", "_start", "_day"),
+        "bad_date": unreadable("date", "_day"),
+        "bad_release": unreadable("realtime_start", "_start") | unreadable("realtime_end", "_end"),
+    }
+    return with_columns_once(landed, typed).withColumns(parsed).drop(*typed)
 
 
 def scan_observations(landed: DataFrame, series: DataFrame, days: DateRange) -> DataFrame:

@@ -80,7 +80,6 @@ def ingest(
     """
     chosen = choose_feeds(feeds) if isinstance(feeds, str) else feeds
     days, mode, run_at = days or DateRange(), Mode(mode), run_at or datetime.now()
-    parsed = parse_landed(landed)
 
     series = {}
     for feed in chosen:
@@ -88,13 +87,13 @@ def ingest(
         resumes = mode is Mode.UPDATE and not feed.is_revised
         series[feed.name] = _with_marks(labels, table, feed) if resumes else labels
     listed = union_labelled(series, "feed")
-    roster = materialize(_with_tallies(listed, parsed, chosen, days), "roster")
+    roster = materialize(_with_tallies(listed, landed, chosen, days), "roster")
     if stop_on_error and (corrupt := roster.where("is_corrupt").first()):
         raise CorruptSeriesError(f"Series {corrupt.series_id} has a date that is no real day.")
 
     written = {}
     for feed in chosen:
-        rows = with_audit_columns(_feed_rows(parsed, roster, feed, days), run_at)
+        rows = with_audit_columns(_feed_rows(landed, roster, feed, days), run_at)
         written[feed.name] = _store(rows, lake.declared(feed.table), feed, mode, days)
         log.info("Stored feed %s in %s mode.", feed.name, mode)
         if after_feed:
@@ -106,10 +105,9 @@ def ingest(
 
 def latest_landed(landed: DataFrame, catalog: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
     """The rows that a merge of one feed would store, without storing them."""
-    parsed = parse_landed(landed)
     listed = union_labelled({feed.name: series_labels(catalog, feed.name, feed.labels)}, "feed")
-    roster = materialize(_with_tallies(listed, parsed, [feed], days), "roster")
-    return _last_fetched(_feed_rows(parsed, roster, feed, days), feed)
+    roster = materialize(_with_tallies(listed, landed, [feed], days), "roster")
+    return _last_fetched(_feed_rows(landed, roster, feed, days), feed)
 
 
 def high_water_marks(stored: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -143,7 +141,7 @@ def _with_marks(series: DataFrame, table: Table, feed: Feed) -> DataFrame:
 
 
 def _with_tallies(
-    series: DataFrame, parsed: DataFrame, feeds: Sequence[Feed], days: DateRange
+    series: DataFrame, landed: DataFrame, feeds: Sequence[Feed], days: DateRange
 ) -> DataFrame:
     """Add ``is_corrupt`` and the landed row counts, found for all feeds in one pass."""
     per_feed = [
@@ -155,16 +153,16 @@ def _with_tallies(
         )
         for feed in feeds
     ]
-    tallies = parsed.groupBy("series_id").agg(F.array(*per_feed).alias("per_feed"))
+    tallies = parse_landed(landed).groupBy("series_id").agg(F.array(*per_feed).alias("per_feed"))
     return series.join(tallies.select("series_id", F.inline("per_feed")), _SERIES, "left").fillna(
         {"is_corrupt": False, "rows_fetched": 0, "rows_valid": 0}
     )
 
 
-def _feed_rows(parsed: DataFrame, roster: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
+def _feed_rows(landed: DataFrame, roster: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
     """The valid rows of a feed's sound series, labelled; only new days if the roster has marks."""
     sound = roster.where((F.col("feed") == feed.name) & ~F.col("is_corrupt"))
-    rows = parsed.where(feed.is_valid(days)).join(sound, "series_id")
+    rows = parse_landed(landed.join(sound, "series_id")).where(feed.is_valid(days))
     if "resume_after" in roster.columns:
         rows = rows.where(is_after_mark())
     return feed.transform(rows)

@@ -90,9 +90,9 @@ def market_fact(market: DataFrame, yields: DataFrame) -> DataFrame:
 
 
 def as_view(model: DataFrame, name: str) -> DataFrame:
-    """Make a model available to SQL under its name, and return that view."""
+    """Make a model available to SQL under its name, and return it."""
     model.createOrReplaceTempView(name)
-    return model.sparkSession.table(name)
+    return model
 
 
 def build_economic_models(lake: Lake, economic: DataFrame) -> dict[str, DataFrame]:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tenorlake.functions.parsing import matches
 from tenorlake.functions.values import ColumnOrName, as_column
 
+# The added folder column of tables that are sliced by date; see :func:`month_folder`.
+MONTH = "month"
+
 # Spark reads an empty folder value back as null, and not every file system takes non-ASCII
 # names. Such labels are stored percent-encoded behind this mark, so that they come back intact.
 _ENCODED = "~"

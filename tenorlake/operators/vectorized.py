@@ -87,14 +87,6 @@ def apply_kernel(
     return narrow.mapInArrow(run, schema)
 
 
-def spread_over_cores(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every core a share of rows that are small to store but slow to fit.
-
-    Spark sizes partitions by bytes, which would leave such work to a handful of tasks.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def to_numpy(column: pa.Array) -> np.ndarray | Ragged:
     """An Arrow column as kernels take it."""
     if pa.types.is_list(column.type):

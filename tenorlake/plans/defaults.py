@@ -11,9 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tenorlake.ingest.landed import DateRange
-from tenorlake.lake.files import Folder
 from tenorlake.lake.store import Lake
-from tenorlake.sources.inputs import LAKE_TABLES, read_input
+from tenorlake.sources.inputs import LAKE_TABLES, read_input, stored_format
 
 RUN_AT = datetime(2025, 4, 5)
 LOAD_RANGE = DateRange(end=date(2025, 3, 31))
@@ -35,7 +34,7 @@ def lake_with_history(
         table = lake.table(spec.full_name)
         if table.exists():
             continue
-        if Folder(spark, data_dir).holds(f"{name}.parquet"):
+        if stored_format(spark, data_dir, name) == "parquet":
             table.create(spec.schema, spec.layout, adopt=[f"{data_dir}/{name}.parquet"])
         else:
             lake.store_declared(spec, read_input(spark, data_dir, name))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
@@ -19,18 +18,17 @@ from tenorlake.ingest.landed import DateRange, scan_observations, scan_releases
 from tenorlake.ingest.loader import Mode, ingest
 from tenorlake.ingest.refresh import refresh
 from tenorlake.ingest.summaries import landed_monthly_yields
+from tenorlake.ingest.vendor import load_vendor_rows
 from tenorlake.lake import declared
-from tenorlake.lake.layout import Layout, month_folder
+from tenorlake.lake.layout import MONTH, Layout
 from tenorlake.lake.store import Lake
-from tenorlake.operators.conform import conform, union_by_name, union_labelled
+from tenorlake.operators.conform import union_by_name, union_labelled
 from tenorlake.plans.defaults import FEED_TABLES, LOAD_RANGE, RUN_AT, lake_with_history
-from tenorlake.session import concurrently, shared_folder, small_table
+from tenorlake.session import shared_folder
 from tenorlake.sources.archive import FeedArchive
 from tenorlake.sources.inputs import LAKE_TABLES, read_input
 from tenorlake.sources.provider import fetch_series
 
-log = logging.getLogger(__name__)
-
 BACKFILL_RANGE = DateRange(date(2024, 10, 1), date(2024, 12, 31))
 RECENT_RANGE = DateRange(date(2024, 1, 1), LOAD_RANGE.end)
 
@@ -39,7 +37,7 @@ _MARKET_SWAPTION_VOLS = replace(
     declared.SWAPTION_VOLS,
     name="swaption_vols",
     columns=f"govt_curve string, {declared.SWAPTION_VOLS.columns}",
-    layout=Layout("month", cluster_by=("month",), sort_by=("govt_curve", "date")),
+    layout=Layout(MONTH, cluster_by=(MONTH,), sort_by=("govt_curve", "date")),
 )
 
 
@@ -214,25 +212,9 @@ def lake_refresh_restart(
 def conform_swaption_load(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
-    """Load a vendor's volatility file into its declared table; returns the accepted rows.
-
-    Rows that do not convert go to ``ops.rejected_swaption_vols`` as they came, and columns that
-    only one side has are listed in ``ops.swaption_column_report``.
-    """
-    lake, spec = Lake(spark, lake_dir), _MARKET_SWAPTION_VOLS
-    fitted = conform(read_input(spark, data_dir, "swaption_vols"), spec.schema)
-    log.info("Undeclared columns: %s. Absent columns: %s.", fitted.undeclared, fitted.absent)
-    findings = [(c, "UNDECLARED") for c in fitted.undeclared] + [
-        (c, "ABSENT") for c in fitted.absent
-    ]
-    report = small_table(spark, findings, "column_name string, finding string")
-    writes = [
-        (spec.full_name, fitted.accepted.withColumn("month", month_folder("date")), spec.layout),
-        ("ops.rejected_swaption_vols", fitted.rejected),
-        ("ops.swaption_column_report", report),
-    ]
-    accepted, *_ = concurrently(spark, lambda write: lake.store(*write), writes)
-    return accepted.drop("month")
+    """Load a vendor's volatility file by column name, setting aside rows that do not convert."""
+    delivered = read_input(spark, data_dir, "swaption_vols")
+    return load_vendor_rows(Lake(spark, lake_dir), _MARKET_SWAPTION_VOLS, delivered)
 
 
 def _feed_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

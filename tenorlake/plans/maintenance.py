@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorlake.lake import declared, dictionary, setup
-from tenorlake.lake.layout import month_folder
+from tenorlake.lake.layout import MONTH, month_folder
 from tenorlake.lake.store import Lake
 from tenorlake.operators.conform import union_by_name
 from tenorlake.operators.profile import size_and_span
 from tenorlake.plans.defaults import FEED_TABLES, RUN_AT
-from tenorlake.session import concurrently, shared_folder
-from tenorlake.sources import reference_files
-from tenorlake.sources.inputs import INPUTS, read_input
+from tenorlake.session import concurrently
+from tenorlake.sources.inputs import INPUTS, read_input, reference_folder
 
 _PARTITIONED_TABLES = (
     "market_data",
@@ -35,7 +34,7 @@ def lake_initialize(
     The setup runs a second time before counting, which shows that repeating it adds nothing.
     """
     lake = Lake(spark, lake_dir)
-    files = _unpack_reference_files(spark, data_dir)
+    files = reference_folder(spark, data_dir)
     catalog = read_input(spark, data_dir, "series_catalog")
     setup.initialize(lake, files, catalog, overwrite=overwrite, run_at=RUN_AT)
     setup.initialize(lake, files, catalog, run_at=RUN_AT)
@@ -47,7 +46,7 @@ def reference_csv_load(
 ) -> DataFrame:
     """Load the hand-kept CSV files into typed tables by column position; returns the providers."""
     lake = Lake(spark, lake_dir)
-    setup.load_reference_files(lake, _unpack_reference_files(spark, data_dir))
+    setup.load_reference_files(lake, reference_folder(spark, data_dir))
     return lake.read(declared.SOURCES.full_name)
 
 
@@ -87,18 +86,11 @@ def write_partitioned_tables(
         if layout.folder_by:
             rows = rows.withColumn(layout.folder_by, F.nullif(layout.folder_by, F.lit("")))
         else:
-            rows = rows.withColumn("month", month_folder(spec.time_column))
-            layout = replace(layout, folder_by="month", cluster_by=("month",))
+            rows = rows.withColumn(MONTH, month_folder(spec.time_column))
+            layout = replace(layout, folder_by=MONTH, cluster_by=(MONTH,))
         stored = lake.store(f"partitioned.{name}", rows, layout)
         folder = F.col(layout.folder_by).alias("partition_value")
         by_folder = stored.groupBy(F.lit(name).alias("table_name"), folder)
         return by_folder.agg(*size_and_span(spec.time_column))
 
     return union_by_name(concurrently(spark, store_and_verify, _PARTITIONED_TABLES))
-
-
-def _unpack_reference_files(spark: SparkSession, data_dir: str) -> str:
-    folder = shared_folder(spark, "reference-files")
-    names = [f"{spec.name}.csv" for spec in declared.HAND_KEPT_TABLES]
-    reference_files.write_files(read_input(spark, data_dir, "reference_lines"), folder, names)
-    return folder

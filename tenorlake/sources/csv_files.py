@@ -16,7 +16,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
+# A header that differs from the declared columns is an error, not a silent shift of values.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false"}
 _WRITE_OPTIONS = {**CSV_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tenorlake.lake import declared
 from tenorlake.lake.files import Folder
 from tenorlake.lake.spec import TableSpec
 from tenorlake.lake.store import Lake
+from tenorlake.operators.conform import union_by_name
+from tenorlake.session import shared_folder
+from tenorlake.sources import reference_files
 from tenorlake.sources.csv_files import CSV_READ_OPTIONS
 
 # The reader options of each accepted file format, in the order in which formats are looked for.
@@ -100,25 +102,38 @@ LAKE_TABLES = {
 }
 
 
-def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
-    """Read a file or folder of Parquet, JSON lines or CSV without inferring anything."""
-    if file_format not in FORMAT_OPTIONS:
-        raise ValueError(f"Unknown format {file_format!r}; choose from {list(FORMAT_OPTIONS)}.")
-    return spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
+def stored_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The format in which a data folder holds a table, if it does."""
+    folder = Folder(spark, data_dir)
+    return next((ending for ending in FORMAT_OPTIONS if folder.holds(f"{name}.{ending}")), None)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, ``<name>.json`` or ``<name>.csv`` from a data folder.
 
-    If the folder is itself a lake, its raw table of that content is read instead.
+    Failing that, hand-kept CSV files in the folder stand in for ``reference_lines``. If the folder
+    is a lake, its raw tables stand in for the inputs in ``LAKE_TABLES``.
     """
     schema = INPUTS[name].schema
-    folder = Folder(spark, data_dir)
-    for file_format in FORMAT_OPTIONS:
-        if folder.holds(f"{name}.{file_format}"):
-            return read_files(spark, f"{data_dir}/{name}.{file_format}", schema, file_format)
+    if file_format := stored_format(spark, data_dir, name):
+        path = f"{data_dir}/{name}.{file_format}"
+        return spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
+    if name == "reference_lines":
+        present = list(filter(Folder(spark, data_dir).holds, reference_files.FILE_NAMES))
+        if present:
+            return union_by_name(reference_files.read_lines(spark, data_dir, f) for f in present)
     if name in LAKE_TABLES:
         table = Lake(spark, data_dir).table(LAKE_TABLES[name].full_name)
         if table.exists():
             return table.read().select(*schema.names)
     raise FileNotFoundError(f"{data_dir} holds no table {name}.")
+
+
+def reference_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the files of the hand-kept tables are, after unpacking any ``reference_lines``."""
+    if not stored_format(spark, data_dir, "reference_lines"):
+        return data_dir
+    folder = shared_folder(spark, "reference-files")
+    names = [f"{spec.name}.csv" for spec in declared.HAND_KEPT_TABLES]
+    reference_files.write_files(read_input(spark, data_dir, "reference_lines"), folder, names)
+    return folder

@@ -18,6 +18,14 @@ from tenorlake.lake import declared
 from tenorlake.operators.latest import greatest_by
 from tenorlake.session import concurrently
 
+FILE_NAMES = (
+    "countries.csv",
+    "sources.csv",
+    "swap_conventions.csv",
+    "holidays.csv",
+    "policy_meetings.csv",
+)
+
 _HOLIDAY_COLUMNS = "date date, holiday_name string"
 _MEETING_COLUMNS = (
     "meeting_date date, decision_type string, target_rate double, dot_plot_median double"

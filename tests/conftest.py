@@ -1,11 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from tenorlake.lake.store import Lake
+from tenorlake.plans.registry import jobs
 from tenorlake.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.support import DataFolder
@@ -48,3 +51,24 @@ def data(request):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="module")
+def job_result(request, spark):
+    """Gives a job's result on a folder, for tests that take the job's ``name`` as a parameter.
+
+    Small jobs leave most cores idle, so all that the module has selected start side by side.
+    """
+    items = [item for item in request.session.items if item.module is request.module]
+    chosen = [item.callspec.params["name"] for item in items if "job_result" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+
+    def run(name, folder):
+        return jobs()[name](spark, folder).toArrow()
+
+    @cache
+    def started(folder):
+        return {name: pool.submit(run, name, folder) for name in dict.fromkeys(chosen)}
+
+    yield lambda name, folder: started(folder)[name].result()
+    pool.shutdown(cancel_futures=True)

@@ -1,5 +1,7 @@
 """The command line, from an empty folder to an analysis of the loaded lake."""
 
+import json
+
 import pytest
 
 from tenorlake.cli import main
@@ -30,6 +32,22 @@ def test_a_lake_is_built_loaded_exported_and_analysed(spark, awkward, lake, tmp_
     assert spark.read.parquet(str(tmp_path / "summary")).where("entity = 'BENCH'").count() == 1
 
 
+def test_vendor_files_and_landed_fetches_reach_their_tables(spark, awkward, lake, tmp_path, capsys):
+    (tmp_path / "caps.csv").write_text("volatility,date,note\n0.3,2024-01-02,\nn/a,2024-01-03,x\n")
+    main(["load", "us_capfloor_vols", str(tmp_path / "caps.csv"), "--lake", lake.root])
+    assert "Loaded 1 rows and set 1 aside" in capsys.readouterr().out
+    assert lake.read("raw.us_capfloor_vols").where("_loaded_at IS NOT NULL").count() == 1
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    fetch = {"series_id": "NEW", "date": "2024-01-02", "value": "1", "fetched_at": "2024-01-03"}
+    (landing / "fetch.json").write_text(json.dumps(fetch))
+    places = ["--lake", lake.root, "--data", awkward.path, "--landing", str(landing)]
+    for _ in range(2):
+        main(["stream", *places, "--format", "json"])
+    assert lake.read("raw.us_market_data").count() == 1
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())

@@ -115,9 +115,9 @@ def test_a_further_refresh_changes_nothing_and_stores_its_tests(spark, awkward,
 
 def test_vendor_rows_are_either_accepted_or_quarantined(spark, awkward, lake):
     accepted = loads.conform_swaption_load(spark, awkward.path, lake_dir=lake.root)
-    rejected = lake.read("ops.rejected_swaption_vols")
+    rejected = lake.read("ops.swaption_vols_rejected")
     delivered = read_input(spark, awkward.path, "swaption_vols")
     assert accepted.count() + rejected.count() == delivered.count()
-    assert tuples(lake.read("ops.swaption_column_report")) == [
+    assert tuples(lake.read("ops.swaption_vols_columns")) == [
         ("delta", "ABSENT"), ("desk_note", "UNDECLARED")
     ]

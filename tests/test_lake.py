@@ -161,6 +161,18 @@ def test_table_inventory_measures_every_stored_table(spark, awkward, lake):
         )
         assert (entry.row_count, entry.first_date, entry.last_date) == facts.fetchall()[0]
         assert entry.has_revisions == (entry.table_name == "economic_indicators")
+    described = {e.table_name: (e.temporal_grain, e.partition_column) for e in inventory}
+    assert described == {
+        "market_data": ("DAILY", "asset_class"),
+        "treasury_yields": ("DAILY", "curve_type"),
+        "economic_indicators": ("MIXED", "category"),
+        "treasury_auctions": ("EVENT_BASED", "security_type"),
+        "treasury_prices": ("DAILY", "date"),
+        "treasury_futures": ("DAILY", "contract_type"),
+        "swap_rates": ("DAILY", "curve_type"),
+        "swaption_vols": ("DAILY", "date"),
+        "trader_positions": ("WEEKLY", "contract"),
+    }
 
 
 def test_column_inventory_counts_nulls_and_marks_roles(spark, awkward):

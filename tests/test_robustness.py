@@ -28,8 +28,8 @@ def empty(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_runs_on_empty_tables(spark, empty, name):
-    assert bool(jobs()[name](spark, empty).collect()) == (name in ALWAYS_HAVE_ROWS)
+def test_job_runs_on_empty_tables(job_result, empty, name):
+    assert bool(job_result(name, empty).num_rows) == (name in ALWAYS_HAVE_ROWS)
 
 
 @pytest.mark.parametrize(

@@ -15,6 +15,7 @@ from tenorlake.session import small_table
 from tenorlake.sources.csv_files import export_csv
 from tenorlake.sources.inputs import read_input
 from tenorlake.sources.provider import fetch_series
+from tenorlake.sources.reference_files import holidays
 from tests.support import assert_same_rows, day, input_frame, session_settings, tuples
 
 
@@ -35,6 +36,12 @@ def test_a_lake_can_serve_as_a_data_folder(spark, lake):
         read_input(spark, lake.root, "swap_rates")
 
 
+def test_hand_kept_files_can_serve_as_reference_lines(spark, tmp_path):
+    (tmp_path / "holidays.csv").write_text("date,name\n2024-01-01,Old\n2024-01-01,New\n")
+    lines = read_input(spark, str(tmp_path), "reference_lines")
+    assert tuples(holidays(lines)) == [(day(1), "New")]
+
+
 def test_exported_files_are_plain_csv_in_date_order(spark, tmp_path):
     rows = [(day(n), float(n), 'a, "b"' if n % 5 else None) for n in range(31, 0, -1)]
     market = input_frame(spark, "market_data", "date value indicator", rows)
