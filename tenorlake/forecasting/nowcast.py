@@ -21,8 +21,8 @@ MODEL = "analytics.nowcast_model"
 FEATURES = ("last_step", "step_before", "mean_step", "revision")
 RECENT_STEPS = 12
 
-# Changes count for at most this many typical changes.
-_STEP_CAP = 5
+# A change of more than this many typical changes is a misprint or a rebasing.
+_BREAK = 10
 
 
 def nowcast(lake: Lake, economic: DataFrame, cutoff: date) -> DataFrame:
@@ -67,13 +67,13 @@ def build_examples(economic: DataFrame) -> DataFrame:
         .withColumn("levels", F.slice(F.reverse(published["value"]), 1, RECENT_STEPS + 1))
     )
     stepped = with_columns_once(releases, {"steps": _differences(F.col("levels"))})
-    scaled = with_columns_once(stepped, {"typical_step": _mean(F.transform("steps", F.abs))})
+    scaled = with_columns_once(stepped, {"typical_step": _median_size(F.col("steps"))})
     return with_known_value(scaled, economic, "previous_observation", "eve", "revised").select(
         *OBSERVATION,
         *("release_date", "actual", "naive", "typical_step"),
         _in_steps(F.get("steps", 0)).alias("last_step"),
         _in_steps(F.get("steps", 1)).alias("step_before"),
-        _in_steps(_mean(F.col("steps"))).alias("mean_step"),
+        _mean(F.transform("steps", _in_steps)).alias("mean_step"),
         _in_steps(F.col("revised") - F.col("naive")).alias("revision"),
     )
 
@@ -83,12 +83,19 @@ def _differences(newest_first: Column) -> Column:
     return F.transform(older, lambda level, place: newest_first[place] - level)
 
 
+def _median_size(steps: Column) -> Column:
+    """The lower median size of the steps that are not zero, which one misprint cannot inflate."""
+    sizes = F.sort_array(F.transform(F.array_remove(steps, 0.0), F.abs))
+    middle = F.floor((F.size(F.array_remove(steps, 0.0)) - 1) / 2).cast("int")
+    return F.coalesce(F.get(sizes, middle), F.lit(0.0))
+
+
 def _mean(numbers: Column) -> Column:
     total = F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
     return total / F.greatest(F.size(numbers), F.lit(1))
 
 
 def _in_steps(difference: Column) -> Column:
-    """A difference in typical changes; zero if either is unknown."""
-    steps = F.coalesce(F.try_divide(difference, "typical_step"), F.lit(0.0))
-    return F.least(F.greatest(steps, F.lit(-_STEP_CAP)), F.lit(_STEP_CAP))
+    """A difference in typical changes. Zero if unknown, or too large to be part of a trend."""
+    steps = F.try_divide(difference, "typical_step")
+    return F.when(F.abs(steps) <= _BREAK, steps).otherwise(0.0)
