@@ -1,8 +1,4 @@
-"""The series catalogue: which series to load, how to label them and what to compare them with.
-
-The catalogue grows with the number of series, so it is never forced into a broadcast. Spark
-broadcasts it while it is small and joins by shuffle beyond that.
-"""
+"""The catalogue: which series to load, how to label them and what to compare them with."""
 
 from __future__ import annotations
 

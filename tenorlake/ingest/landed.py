@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import decimal_number, real_day
+from tenorlake.operators.lookup import lookup_join
 from tenorlake.operators.projection import with_columns_once
 
 EARLIEST_DAY = date(1800, 1, 1)
@@ -60,7 +61,7 @@ def scan_observations(landed: DataFrame, series: DataFrame, days: DateRange) ->
     """The observations of the given series in a range of days, with values as landed."""
     wanted = landed.select("series_id", "date", "value", "fetched_at")
     dated = with_columns_once(wanted, {"date": real_day("date")})
-    return dated.where(days.holds("date")).join(series, "series_id", "semi")
+    return lookup_join(dated.where(days.holds("date")), series, ["series_id"], "semi")
 
 
 def scan_releases(landed: DataFrame, start: date, as_of: date | None = None) -> DataFrame:

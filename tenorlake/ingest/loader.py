@@ -2,7 +2,7 @@
 
 A run first draws up a *roster*, one row per series with its labels, its row counts, whether its
 data is corrupt and where its update resumes. The landed rows then meet everything per-series in a
-single join, which Spark can broadcast while it is small and split on a busy series when it is not.
+single join, by broadcast while the roster is small and salted when it is not.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tenorlake.lake.store import Lake
 from tenorlake.lake.table import Table
 from tenorlake.operators.conform import union_labelled, with_audit_columns
 from tenorlake.operators.latest import greatest_by
+from tenorlake.operators.lookup import lookup_join
 from tenorlake.session import materialize
 
 log = logging.getLogger(__name__)
@@ -162,10 +163,10 @@ def _with_tallies(
 def _feed_rows(landed: DataFrame, roster: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
     """The valid rows of a feed's sound series, labelled; only new days if the roster has marks."""
     sound = roster.where((F.col("feed") == feed.name) & ~F.col("is_corrupt"))
-    rows = parse_landed(landed.join(sound, "series_id")).where(feed.is_valid(days))
-    if "resume_after" in roster.columns:
-        rows = rows.where(is_after_mark())
-    return feed.transform(rows)
+    marks = ["resume_after"] if "resume_after" in roster.columns else []
+    labelled = lookup_join(landed, sound.select("series_id", *feed.labels, *marks), ["series_id"])
+    rows = parse_landed(labelled).where(feed.is_valid(days))
+    return feed.transform(rows.where(is_after_mark()) if marks else rows)
 
 
 def _store(rows: DataFrame, table: Table, feed: Feed, mode: Mode, days: DateRange) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorlake.functions.periods import local_time
+from tenorlake.lake.layout import Layout
 from tenorlake.lake.spec import TableSpec
 from tenorlake.lake.store import Lake
-from tenorlake.operators.conform import union_labelled
+from tenorlake.operators.conform import union_by_name
 from tenorlake.operators.profile import null_counts, size_and_span
 from tenorlake.session import small_table
 
@@ -20,6 +21,8 @@ COLUMN_DICTIONARY = "meta.column_metadata"
 
 # Standard SQL names for the Spark types that are spelt differently.
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+_SIZE_COLUMNS = "table_name string, row_count bigint, first_date date, last_date date"
+_NULL_COUNT_COLUMNS = "table_name string, column_name string, null_count bigint"
 
 
 def describe_tables(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:
@@ -72,43 +75,40 @@ def describe_columns(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFra
     )
 
 
-def measure_tables(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """The row count and date span of each table; the span is null for tables without time."""
+def with_sizes(entries: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Add each table's row count and date span by ``table_name``; null for tables not given."""
 
     def measured(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        day = F.col(spec.time_column) if spec.time_column else F.lit(None).cast("date")
-        return rows.select(day.alias("day")).agg(*size_and_span("day"))
+        day = spec.time_column or F.lit(None).cast("date")
+        return rows.groupBy(F.lit(spec.name).alias("table_name")).agg(*size_and_span(day))
 
-    return union_labelled({s.name: measured(s, rows) for s, rows in tables.items()}, "table_name")
+    nothing = small_table(entries.sparkSession, [], _SIZE_COLUMNS)
+    sizes = union_by_name([nothing, *(measured(*table) for table in tables.items())])
+    if_empty = F.when(F.col("table_name").isin([spec.name for spec in tables]), 0)
+    sized = entries.join(sizes, "table_name", "left")
+    return sized.withColumn("row_count", F.coalesce("row_count", if_empty))
 
 
 def record_tables(
-    lake: Lake, tables: Mapping[TableSpec, DataFrame | None], updated_at: datetime
+    lake: Lake, specs: Iterable[TableSpec], contents: Mapping[TableSpec, DataFrame], at: datetime
 ) -> DataFrame:
-    """Upsert tables into the table dictionary. Those given with their rows are measured too."""
-    entries = describe_tables(lake.spark, tables)
-    filled = {spec: rows for spec, rows in tables.items() if rows is not None}
-    unmeasured = "table_name string, row_count bigint, first_date date, last_date date"
-    sizes = measure_tables(filled) if filled else small_table(lake.spark, [], unmeasured)
-    return _record(lake, TABLE_DICTIONARY, entries, sizes, ["table_name"], updated_at)
+    """Upsert tables into the table dictionary, with the sizes of those in ``contents``."""
+    entries = with_sizes(describe_tables(lake.spark, specs), contents)
+    return _record(lake, TABLE_DICTIONARY, entries, ["table_name"], at)
 
 
 def record_columns(
-    lake: Lake, tables: Mapping[TableSpec, DataFrame | None], updated_at: datetime
+    lake: Lake, specs: Iterable[TableSpec], contents: Mapping[TableSpec, DataFrame], at: datetime
 ) -> DataFrame:
-    """Upsert columns into the column dictionary, with null counts where rows are given."""
-    entries = describe_columns(lake.spark, tables)
-    counts = {spec.name: null_counts(rows) for spec, rows in tables.items() if rows is not None}
-    uncounted = "table_name string, column_name string, null_count bigint"
-    nulls = union_labelled(counts, "table_name") if counts else small_table(
-        lake.spark, [], uncounted
-    )
+    """Upsert columns into the column dictionary, with null counts for tables in ``contents``."""
     keys = ["table_name", "column_name"]
-    return _record(lake, COLUMN_DICTIONARY, entries, nulls, keys, updated_at)
+    counts = [small_table(lake.spark, [], _NULL_COUNT_COLUMNS)]
+    for spec, rows in contents.items():
+        counts.append(null_counts(rows).withColumn("table_name", F.lit(spec.name)))
+    entries = describe_columns(lake.spark, specs).join(union_by_name(counts), keys, "left")
+    return _record(lake, COLUMN_DICTIONARY, entries, keys, at)
 
 
-def _record(
-    lake: Lake, name: str, entries: DataFrame, figures: DataFrame, keys: list[str], at: datetime
-) -> DataFrame:
-    rows = entries.join(figures, keys, "left").withColumn("updated_at", local_time(at))
-    return lake.upsert(name, rows.hint("rebalance"), keys)
+def _record(lake: Lake, name: str, entries: DataFrame, keys: list[str], at: datetime) -> DataFrame:
+    stamped = entries.withColumn("updated_at", local_time(at))
+    return lake.upsert(name, stamped, keys, Layout(cluster_by=("table_name",)))

@@ -45,13 +45,12 @@ def initialize(
     economic_lines = with_audit_columns(catalog.where(F.col("feed") == "ECONOMIC"), run_at)
     economic_series = economic_lines.select(*declared.ECONOMIC_SERIES.schema.names)
     days = (calendar or BusinessCalendar(lake.spark)).table()
-    unmeasured = dict.fromkeys(declared.ALL_TABLES)
     steps = [
         lambda: load_reference_files(lake, reference_dir),
         lambda: lake.store_declared(declared.ECONOMIC_SERIES, economic_series),
         lambda: lake.store_declared(declared.DATE_DIMENSION, days),
-        lambda: dictionary.record_tables(lake, unmeasured, run_at),
-        lambda: dictionary.record_columns(lake, unmeasured, run_at),
+        lambda: dictionary.record_tables(lake, declared.ALL_TABLES, {}, run_at),
+        lambda: dictionary.record_columns(lake, declared.ALL_TABLES, {}, run_at),
     ]
     outcomes, *_ = concurrently(lake.spark, lambda step: step(), steps)
     return outcomes
@@ -84,11 +83,12 @@ def load_reference_files(lake: Lake, folder: str) -> dict[str, str]:
 
 def status(lake: Lake) -> DataFrame:
     """Every declared table with its column count from the dictionary and its size as stored."""
-    sizes = dictionary.measure_tables({s: lake.read(s.full_name) for s in declared.ALL_TABLES})
-    return (
+    tables = {spec: lake.read(spec.full_name) for spec in declared.ALL_TABLES}
+    listed = (
         lake.read(dictionary.COLUMN_DICTIONARY)
+        .where(F.col("table_name").isin([spec.name for spec in tables]))
         .groupBy("schema_name", "table_name")
         .agg(F.count("*").cast("int").alias("column_count"))
-        .join(sizes, "table_name")
-        .select("schema_name", "table_name", "column_count", "row_count", "first_date", "last_date")
     )
+    sized = dictionary.with_sizes(listed, tables)
+    return sized.select(*listed.columns, "row_count", "first_date", "last_date")

@@ -112,7 +112,8 @@ class Table:
         batch, stored = self._write(align(rows, version.schema), version)
         batches = [*version.batches, batch]
         in_scope = F.lit(True) if within is None else within
-        keys = stored.select(*on).distinct()
+        # Spark splits a busy key only if both sides of its join come straight from a shuffle.
+        keys = stored.select(*on).distinct().hint("rebalance")
         old = self._scan(version)
 
         superseded = old.where(in_scope).join(keys, list(on), "semi") if on else old.where(in_scope)

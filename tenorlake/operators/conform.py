@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tenorlake.functions.parsing import parse_as
 from tenorlake.functions.periods import local_time
@@ -35,16 +35,10 @@ class Conformed:
 
 def align(df: DataFrame, schema: StructType) -> DataFrame:
     """Order and cast trusted rows as declared. Absent columns are null; unknown ones an error."""
-    given = df.columns
-    unknown = [name for name in given if name not in schema.names]
+    unknown = [name for name in df.columns if name not in schema.names]
     if unknown:
         raise ValueError(f"Columns {unknown} are not among the declared {schema.names}.")
-
-    def declared(field: StructField) -> Column:
-        value = F.col(field.name) if field.name in given else F.lit(None)
-        return value.cast(field.dataType).alias(field.name, metadata=field.metadata)
-
-    return df.select(*map(declared, schema))
+    return df.to(schema.toNullable())
 
 
 def conform(df: DataFrame, schema: StructType) -> Conformed:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenorlake.functions.parsing import real_time
-from tenorlake.functions.values import without_nan
+from tenorlake.functions.values import ColumnOrName, without_nan
 from tenorlake.session import small_table
 
 PICK_LIST_SIZE = 20
@@ -118,7 +118,7 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _per_column(df, counts, "null_count bigint")
 
 
-def size_and_span(day: str) -> list[Column]:
+def size_and_span(day: ColumnOrName) -> list[Column]:
     """Aggregates for ``row_count``, ``first_date`` and ``last_date``."""
     return [
         F.count("*").alias("row_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.functions.values import ColumnOrName, as_column
+from tenorlake.operators.lookup import lookup_join
 from tenorlake.session import materialize
 
 
@@ -77,7 +78,7 @@ def rows_at_positions(
         .where(F.exists(wanted, lambda at: (at >= first) & (at < first + F.col("_rows"))))
     )
     candidates = (
-        df.join(days, [*keys, day])
+        lookup_join(df, materialize(days, "wanted-days"), [*keys, day])
         .groupBy(*keys, day, *then_by, "_first")
         .agg(F.count("*").alias("_copies"))
     )

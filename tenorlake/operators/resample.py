@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tenorlake.functions.periods import period_label, period_number
 from tenorlake.functions.values import all_present, finite
+from tenorlake.operators.lookup import lookup_join
 from tenorlake.operators.ranking import exact_median
+from tenorlake.session import materialize
 
 AGGREGATES: dict[str, Callable[[str], Column]] = {
     "count": F.count,
@@ -110,12 +112,13 @@ def _summarize(
     if "median" not in methods or crowded.isEmpty():
         return aggregate(rows, methods)
 
-    crowded_rows = rows.join(crowded, bucket, "semi")
+    crowded = materialize(crowded, "crowded-buckets")
+    crowded_rows = lookup_join(rows, crowded, bucket, "semi")
     large = aggregate(crowded_rows, [method for method in methods if method != "median"])
     for value in values:
         medians = exact_median(crowded_rows, bucket, value, f"{value}_median")
         large = large.join(medians, bucket, "left")
-    return aggregate(rows.join(crowded, bucket, "anti"), methods).unionByName(large)
+    return aggregate(lookup_join(rows, crowded, bucket, "anti"), methods).unionByName(large)
 
 
 def _all_periods(

@@ -9,6 +9,7 @@ from tenorlake.lake.layout import Layout
 from tenorlake.lake.store import Lake
 from tenorlake.operators.calendar import BusinessCalendar
 from tenorlake.operators.conform import union_labelled
+from tenorlake.operators.lookup import lookup_join
 from tenorlake.sources import reference_files
 from tenorlake.sources.inputs import read_input
 
@@ -46,10 +47,10 @@ def business_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def swap_settlement_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move every swap quote's date forward by its convention's lag in business days."""
     conventions = reference_files.swap_conventions(read_input(spark, data_dir, "reference_lines"))
-    quotes = (
-        read_input(spark, data_dir, "swap_rates")
-        .join(conventions, "curve_type", "left")
-        .select("govt_curve", "curve_type", "date", "tenor", "quote_type", "settlement_lag")
+    lags = conventions.select("curve_type", "settlement_lag")
+    lagged = lookup_join(read_input(spark, data_dir, "swap_rates"), lags, ["curve_type"], "left")
+    quotes = lagged.select(
+        "govt_curve", "curve_type", "date", "tenor", "quote_type", "settlement_lag"
     )
     calendar = _holiday_calendar(spark, data_dir)
     return calendar.add_business_days(quotes, "date", "settlement_lag", "settlement_date")

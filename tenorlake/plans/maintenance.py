@@ -56,7 +56,7 @@ def table_inventory(
     """Record the grain, time column, partitioning, size and date span of every stored table."""
     stored = [spec for spec in INPUTS.values() if spec.time_column]
     tables = {spec: read_input(spark, data_dir, spec.name) for spec in stored}
-    return dictionary.record_tables(Lake(spark, lake_dir), tables, RUN_AT).select(
+    return dictionary.record_tables(Lake(spark, lake_dir), stored, tables, RUN_AT).select(
         *("table_name", "description", "temporal_grain", "primary_date_column", "has_revisions"),
         *("partition_column", "row_count", "first_date", "last_date"),
     )
@@ -67,7 +67,7 @@ def column_inventory(
 ) -> DataFrame:
     """Record the type, meaning, roles and null count of every column of the three feed tables."""
     tables = {INPUTS[name]: read_input(spark, data_dir, name) for name in FEED_TABLES}
-    recorded = dictionary.record_columns(Lake(spark, lake_dir), tables, RUN_AT)
+    recorded = dictionary.record_columns(Lake(spark, lake_dir), tables.keys(), tables, RUN_AT)
     return recorded.drop("schema_name", "updated_at")
 
 

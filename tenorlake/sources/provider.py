@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tenorlake.operators.lookup import lookup_join
 from tenorlake.operators.vectorized import ship_by_value
 from tenorlake.session import materialize
 
@@ -72,7 +73,7 @@ def fetch_series(
         answers.where(F.isnotnull("error")).groupBy("series_id").agg(F.min("error").alias("error"))
     )
     return (
-        answers.join(failures, "series_id", "anti")
+        lookup_join(answers, failures, ["series_id"], "anti")
         .unionByName(failures, allowMissingColumns=True)
         .select("series_id", "date", "value", F.isnotnull("error").alias("failed"), "error")
     )

@@ -12,6 +12,7 @@ from tenorlake.ingest.landed import DateRange, parse_landed
 from tenorlake.ingest.loader import high_water_marks, is_after_mark, table_columns
 from tenorlake.lake.store import Lake
 from tenorlake.lake.table import Table
+from tenorlake.operators.lookup import lookup_join
 from tenorlake.session import materialize
 from tenorlake.streaming.landing import catch_up
 
@@ -44,7 +45,8 @@ def load_market_fetches(
         parsed = parse_landed(batch)
         skipped = skipped_table.merge(_corrupt_fetches(parsed, roster), on=_FETCH)
         valid = parsed.where(MARKET.is_valid(days)).join(skipped, _FETCH, "anti")
-        recent = materialize(valid.join(roster, "series_id").where(is_after_mark()), "recent")
+        labelled = lookup_join(valid, roster, ["series_id"])
+        recent = materialize(labelled.where(is_after_mark()), "recent")
         rows = recent.join(_first_deliveries(recent).hint("merge"), [*_FETCH, "date"], "semi")
         rows = rows.withColumnRenamed("fetched_at", "_loaded_at")
         appended = table.append(rows.select(*table_columns(rows, MARKET)), progress)

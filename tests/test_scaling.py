@@ -8,30 +8,20 @@ from pyspark.sql import functions as F
 
 from tenorlake.ingest.loader import ingest
 from tenorlake.lake import declared
-from tenorlake.lake.table import Table
 from tenorlake.operators.filters import apply_filters
+from tenorlake.operators.lookup import lookup_join
 from tenorlake.plans.exploration import RECENT_RATES_AND_FX
-from tenorlake.plans.registry import jobs
+from tenorlake.plans.registry import equivalent_sql, jobs
 from tenorlake.session import materialize
 from tenorlake.sources.inputs import read_input
-from tests.support import input_frame, session_settings
+from tests.support import assert_same_rows, input_frame, session_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-# Thresholds at which a small table counts as skewed in the way that a huge one would.
-MINIATURE_CLUSTER = {
-    **NO_AUTOMATIC_BROADCAST,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
 
 
-def plan_of(df, run=False):
+def plan_of(df):
     with session_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        if run:
-            df.toArrow()
-        return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(
@@ -91,7 +81,23 @@ def test_columns_with_many_values_are_cut_short_before_the_shuffle(spark, sample
     )
 
 
-def test_a_series_with_a_third_of_the_feed_is_split_in_join_and_write(spark, lake, monkeypatch):
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 200)
+    rows = spark.range(9000, numPartitions=16).withColumn("key", key)
+    lookup = spark.range(150).select(F.col("id").alias("key"), (-F.col("id")).alias("label"))
+    assert "BroadcastHashJoin" in plan_of(lookup_join(rows, lookup, ["key"], how))
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        joined = lookup_join(rows, lookup, ["key"], how)
+        assert "Broadcast" not in plan_of(joined)
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+        shares = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) < sum(shares) / 3
+
+
+def test_a_series_with_a_third_of_the_feed_is_written_by_many_tasks(spark, lake):
     number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 200)
     landed = spark.range(90_000, numPartitions=8).select(
         number.cast("string").alias("series_id"),
@@ -99,24 +105,24 @@ def test_a_series_with_a_third_of_the_feed_is_split_in_join_and_write(spark, lak
         F.hash("id").cast("string").alias("value"),
         F.localtimestamp().alias("fetched_at"),
     )
-    lines = [(n, str(n)) for n in range(200)]
-    catalog = input_frame(
-        spark, "series_catalog", "line_no series_id", lines, feed="MARKET", active=True
-    )
-    plans, append = [], Table.append
-
-    def append_and_note_plan(table, rows):
-        plans.append(plan_of(rows, run=True))
-        return append(table, rows)
-
-    monkeypatch.setattr(Table, "append", append_and_note_plan)
-    with session_settings(spark, MINIATURE_CLUSTER):
+    lines = [(n, str(n), "MARKET", True) for n in range(200)]
+    catalog = input_frame(spark, "series_catalog", "line_no series_id feed active", lines)
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | small_tasks):
         written = ingest(lake, landed, catalog, feeds="market").written["MARKET"]
-    assert "skew=true" in plans[0]
     assert written.count() == 90_000
     assert written.where("series_id = '0'").select(F.input_file_name()).distinct().count() >= 4
 
 
+@pytest.mark.parametrize(
+    "name", ["ingest_vintages_update", "row_details_by_position", "check_enum_domains"]
+)
+def test_results_are_the_same_without_broadcasts(spark, awkward, name):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        actual = jobs()[name](spark, awkward.path).toArrow()
+    assert_same_rows(actual, awkward.duck.sql(equivalent_sql()[name]).to_arrow_table())
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
