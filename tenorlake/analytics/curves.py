@@ -17,6 +17,8 @@ from tenorlake.operators.latest import latest_values
 from tenorlake.operators.projection import with_columns_once
 from tenorlake.operators.vectorized import Ragged, apply_kernel
 
+_CURVES_PER_CALL = 10_000
+
 
 def daily_curves(
     points: DataFrame, keys: Sequence[str] = CURVE_DAY, rate: str = "yield", min_points: int = 1
@@ -57,7 +59,7 @@ def solve_curves(
         return [Ragged.of([solutions[row] for row in range(len(rates))])]
 
     inputs = ["years", "quotes", *settings]
-    return apply_kernel(curves, kernel, inputs, "solution array<double>", keep)
+    return apply_kernel(curves, kernel, inputs, "solution array<double>", keep, _CURVES_PER_CALL)
 
 
 def at_maturities(df: DataFrame, maturities: Sequence[float]) -> DataFrame:

@@ -46,7 +46,7 @@ def fit_garch(market: DataFrame, min_changes: int = 250) -> DataFrame:
         ["value"],
         "omega double, alpha double, beta double, log_likelihood double, next_vol double",
         keep=["series_id", "change_count"],
-        rows_per_call=128,
+        rows_per_call=64,
     )
 
 

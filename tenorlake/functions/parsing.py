@@ -47,7 +47,8 @@ def real_day(text: ColumnOrName) -> Column:
 def real_time(text: ColumnOrName, fractions: bool = False) -> Column:
     """A real day, optionally followed by a space or ``T`` and HH:mm:ss, as a local timestamp."""
     clock = _CLOCK + (r"(?:\.[0-9]{1,9})?" if fractions else "")
-    written_well = matches(text, f"{_DAY}(?:[ T]{clock})?")
+    # Most text fails on its fifth character, which is far cheaper to test than the pattern.
+    written_well = (F.substring(text, 5, 1) == "-") & matches(text, f"{_DAY}(?:[ T]{clock})?")
     return F.when(written_well, as_column(text).try_cast("timestamp_ntz"))
 
 

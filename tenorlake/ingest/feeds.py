@@ -50,9 +50,9 @@ class Feed:
         """True for a parsed row that discredits its whole series."""
         return F.col("bad_date") | F.col("bad_release") if self.is_revised else F.col("bad_date")
 
-    def is_fetched(self, days: DateRange) -> Column:
-        """True for a parsed row observed in the range and, if revised, published by its end."""
-        observed = days.holds("date")
+    def is_fetched(self, days: DateRange, observed_on: str = "date") -> Column:
+        """True for a row observed in the range and, if revised, published by its end."""
+        observed = days.holds(observed_on)
         return observed & (F.col("realtime_start") <= days.end) if self.is_revised else observed
 
     def is_valid(self, days: DateRange) -> Column:

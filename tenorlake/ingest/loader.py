@@ -155,9 +155,8 @@ def _with_tallies(
         for feed in feeds
     ]
     tallies = parse_landed(landed).groupBy("series_id").agg(F.array(*per_feed).alias("per_feed"))
-    return series.join(tallies.select("series_id", F.inline("per_feed")), _SERIES, "left").fillna(
-        {"is_corrupt": False, "rows_fetched": 0, "rows_valid": 0}
-    )
+    tallied = series.join(tallies.select("series_id", F.inline("per_feed")), _SERIES, "left")
+    return tallied.fillna({"is_corrupt": False, "rows_fetched": 0, "rows_valid": 0})
 
 
 def _feed_rows(landed: DataFrame, roster: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
@@ -177,7 +176,8 @@ def _store(rows: DataFrame, table: Table, feed: Feed, mode: Mode, days: DateRang
         return table.append(_last_fetched(rows, feed).join(known, feed.key, "anti"))
     rows = rows.select(*table_columns(rows, feed))
     if mode is Mode.OVERWRITE:
-        return table.merge(rows, on=["series_id"], within=days.holds(feed.table.time_column))
+        reloaded = feed.is_fetched(days, feed.table.time_column)
+        return table.merge(rows, on=["series_id"], within=reloaded)
     return table.append(rows)
 
 

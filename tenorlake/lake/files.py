@@ -16,6 +16,10 @@ class Folder:
         self._root = self._path(location)
         self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The folder's full URI, which does not depend on a working directory."""
+        return self._system.makeQualified(self._root).toString()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name is inside."""
         return self._system.exists(self._path(self._root, name))
@@ -44,4 +48,4 @@ class Folder:
         finally:
             stream.close()
         if self.holds(name) or not self._system.rename(draft, self._path(self._root, name)):
-            raise FileExistsError(f"{self._root.toString()}/{name} was written by another run.")
+            raise FileExistsError(f"{self.address()}/{name} was written by another run.")

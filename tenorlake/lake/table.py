@@ -79,7 +79,8 @@ class Table:
 
     def create(self, schema: StructType, layout: Layout, adopt: Sequence[str] = ()) -> None:
         """Start afresh: empty, or with the rows of Parquet paths that stay where they are."""
-        self._publish(_Version(self.version(), schema, layout, adopted=adopt))
+        adopted = [Folder(self.spark, path).address() for path in adopt]
+        self._publish(_Version(self.version(), schema, layout, adopted=adopted))
 
     def replace(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Make ``rows`` the whole content, creating the table if need be."""

@@ -61,7 +61,7 @@ def apply_kernel(
     inputs: Sequence[str],
     outputs: str,
     keep: Sequence[str],
-    rows_per_call: int = 10_000,
+    rows_per_call: int = 2048,
 ) -> DataFrame:
     """Compute new columns from ``inputs`` with NumPy, and return them after the ``keep`` columns.
 

@@ -75,6 +75,19 @@ def test_a_load_in_two_date_ranges_equals_one_load(spark, lake):
     ]
 
 
+def test_overwriting_a_range_keeps_releases_published_after_it(spark, lake):
+    def load(mode, end, *releases):
+        labels = {"series_id": "E", "date": "2024-01-01"}
+        feed = input_frame(spark, "series_feed", "realtime_start value", releases, **labels)
+        listed = catalog(spark, "ECONOMIC", "E")
+        ingest(lake, feed, listed, feeds="economic", mode=mode, days=DateRange(end=end))
+
+    load("full", day(31), ("2024-01-05", "1"), ("2024-01-25", "2"))
+    load("overwrite", day(10), ("2024-01-05", "1.5"), ("2024-01-25", "2.5"))
+    stored = lake.read("raw.us_economic_indicators")
+    assert tuples(stored, "realtime_start", "value") == [(day(5), 1.5), (day(25), 2.0)]
+
+
 def test_users_can_add_a_feed(spark, lake):
     columns = "series_id string, date date, cents double, _loaded_at timestamp_ntz"
     table = TableSpec("raw", "fees", "Fees in cents", columns, time_column="date")
