@@ -10,13 +10,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenorlake.functions.periods import FREQUENCIES
+from tenorlake.ingest import models
 from tenorlake.ingest.landed import EARLIEST_DAY, DateRange
 from tenorlake.ingest.loader import CorruptSeriesError, Mode, ingest
-from tenorlake.ingest.refresh import refresh
+from tenorlake.ingest.refresh import build_models, create_views, refresh
 from tenorlake.ingest.vendor import load_vendor_rows
 from tenorlake.lake import declared, setup
 from tenorlake.lake.store import Lake
+from tenorlake.operators import profile
 from tenorlake.operators.filters import DayRange, NumberRange, OneOf
+from tenorlake.operators.resample import AGGREGATES, resample
 from tenorlake.plans.registry import jobs
 from tenorlake.session import build_session
 from tenorlake.sources.csv_files import export_csv
@@ -73,8 +77,15 @@ def _refresh(options: argparse.Namespace) -> int:
     days = DateRange(options.start, options.end)
     result = refresh(lake, *_feed_and_catalog(lake.spark, options), days=days)
     _show_outcomes(result.report)
-    _show(result.test_results.orderBy("passed", "model", "column_name"))
-    return 0 if result.test_results.where("NOT passed").isEmpty() else 1
+    return _report_tests(result.test_results)
+
+
+def _build(options: argparse.Namespace) -> int:
+    """Rebuild both fact tables from the raw tables as they are, and test the models."""
+    lake = _lake(options)
+    raw = (lake.declared(spec).read() for spec in (declared.MARKET_DATA, declared.TREASURY_YIELDS))
+    lake.store(f"marts.{models.MARKET_FACT}", models.market_fact(*raw))
+    return _report_tests(models.run_data_tests(lake, build_models(lake)))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -96,6 +107,34 @@ def _load(options: argparse.Namespace) -> None:
     print(f"Loaded {accepted.count()} rows and set {rejected.count()} aside.")
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Query the lake in Spark SQL; the table raw.us_market_data is called raw_us_market_data."""
+    lake = _lake(options)
+    create_views(lake)
+    _deliver(lake.spark.sql(options.statement), options)
+
+
+def _profile(options: argparse.Namespace) -> None:
+    """Show the roles, ranges and pick lists of a lake table's columns."""
+    rows = _lake(options).read(options.table)
+    for describe in (profile.column_roles, profile.column_ranges, profile.pick_lists):
+        _show(describe(rows))
+
+
+def _resample(options: argparse.Namespace) -> None:
+    """Resample a lake table: as a whole with its empty periods, or for each group."""
+    resampled = resample(
+        _lake(options).read(options.table),
+        options.time,
+        options.values,
+        [options.frequency],
+        keys=options.by,
+        methods=options.methods,
+        dense=not options.by,
+    )
+    _deliver(resampled.orderBy(*options.by, "bucket"), options)
+
+
 def _export(options: argparse.Namespace) -> None:
     """Filter a lake table and write it as CSV in time order."""
     filters = [
@@ -135,19 +174,17 @@ def _run(options: argparse.Namespace) -> None:
     settings = {"lake_dir": options.lake} if options.lake else {}
     if settings and "lake_dir" not in inspect.signature(job).parameters:
         raise ValueError(f"{options.job} takes no lake; use --output to keep its result.")
-    result = job(build_session(), options.data, **settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(job(build_session(), options.data, **settings), options)
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, data, days = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    lake, data, days, table, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="folder of the lake")
     data.add_argument("--data", required=True, help="folder of the input tables")
     days.add_argument("--start", type=date.fromisoformat, default=EARLIEST_DAY, help="first day")
     days.add_argument("--end", type=date.fromisoformat, default=date.today(), help="last day")
+    table.add_argument("table", help="a name such as raw.us_market_data")
+    output.add_argument("--output", help="new folder for the result as Parquet")
     parser = argparse.ArgumentParser(prog="tenorlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -175,8 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("file")
     load.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")
 
-    export = add(_export, lake)
-    export.add_argument("table", help="a name such as raw.us_market_data")
+    export = add(_export, lake, table)
     export.add_argument("--output", required=True, help="new folder for the CSV files")
     export.add_argument("--time", default="date", help="column to sort by")
     export.add_argument("--columns", nargs="+")
@@ -186,14 +222,23 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--days", nargs=3, metavar=("COLUMN", "FIRST", "LAST"), **repeatable)
     export.add_argument("--hide-incomplete", action="store_true", help="drop rows with a null")
 
-    run = add(_run, data)
+    periods = add(_resample, lake, table, output)
+    periods.add_argument("--time", default="date")
+    periods.add_argument("--values", nargs="+", default=["value"])
+    periods.add_argument("--frequency", type=str.upper, choices=FREQUENCIES, default="MONTH")
+    periods.add_argument("--methods", nargs="+", choices=AGGREGATES, default=["mean"])
+    periods.add_argument("--by", nargs="+", default=[], help="grouping columns")
+
+    run = add(_run, data, output)
     run.add_argument("job")
     run.add_argument("--lake", help="lake in which the job stores its tables")
-    run.add_argument("--output", help="new folder for the result as Parquet")
 
     add(_refresh, lake, data, days)
+    add(_build, lake)
     add(_status, lake)
-    add(_compact, lake).add_argument("table", help="a name such as raw.us_market_data")
+    add(_sql, lake, output).add_argument("statement")
+    add(_profile, lake, table)
+    add(_compact, lake, table)
     add(_jobs)
     return parser
 
@@ -206,6 +251,18 @@ def _feed_and_catalog(spark: SparkSession, options: argparse.Namespace) -> list[
     return [read_input(spark, options.data, name) for name in ("series_feed", "series_catalog")]
 
 
+def _report_tests(results: DataFrame) -> int:
+    _show(results.orderBy("passed", "model", "column_name"))
+    return 0 if results.where("NOT passed").isEmpty() else 1
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _show(result)
+
+
 def _show_outcomes(report: DataFrame) -> None:
     _show(report.groupBy("feed", "outcome").count().orderBy("feed", "outcome"))
 

@@ -52,3 +52,16 @@ def build_models(lake: Lake) -> dict[str, DataFrame]:
         models.STAGED_MARKET: models.as_view(staged_market, models.STAGED_MARKET),
         **models.build_economic_models(lake, economic),
     }
+
+
+def create_views(lake: Lake) -> None:
+    """Open the lake to SQL: ``raw.x`` as the view ``raw_x``, and the staging models by name."""
+    staging = {
+        declared.MARKET_DATA.full_name: (models.STAGED_MARKET, models.stage_market),
+        declared.ECONOMIC_INDICATORS.full_name: (models.STAGED_ECONOMIC, models.stage_economic),
+    }
+    for name in lake.names():
+        rows = models.as_view(lake.read(name), name.replace(".", "_"))
+        if name in staging:
+            view, stage = staging[name]
+            models.as_view(stage(rows), view)

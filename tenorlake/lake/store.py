@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tenorlake.lake.files import Folder
 from tenorlake.lake.layout import Layout
 from tenorlake.lake.spec import TableSpec
 from tenorlake.lake.table import Table
@@ -32,6 +33,12 @@ class Lake:
         """The folder of a named table or artefact."""
         return f"{self.root}/{name.replace('.', '/')}"
 
+    def names(self) -> list[str]:
+        """The name of every table in the lake."""
+        layers = Folder(self.spark, self.root).names()
+        found = (f"{a}.{b}" for a in layers for b in Folder(self.spark, self.path(a)).names())
+        return [name for name in found if self.table(name).exists()]
+
     def table(self, name: str) -> Table:
         """The named table, which need not exist yet."""
         return Table(self.spark, self.path(name))

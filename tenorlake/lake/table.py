@@ -110,6 +110,8 @@ class Table:
         Only files that hold such a row are rewritten.
         """
         version = self._current()
+        if not version.batches and not version.adopted:
+            return self.append(rows, progress)
         batch, stored = self._write(align(rows, version.schema), version)
         batches = [*version.batches, batch]
         in_scope = F.lit(True) if within is None else within

@@ -1,11 +1,14 @@
 """The command line, from an empty folder to an analysis of the loaded lake."""
 
 import json
+from datetime import date
 
 import pytest
 
 from tenorlake.cli import main
+from tenorlake.lake.declared import MARKET_DATA
 from tenorlake.plans.registry import jobs
+from tests.support import input_frame
 
 
 def test_a_lake_is_built_loaded_exported_and_analysed(spark, awkward, lake, tmp_path, capsys):
@@ -48,6 +51,25 @@ def test_vendor_files_and_landed_fetches_reach_their_tables(spark, awkward, lake
     assert lake.read("raw.us_market_data").count() == 1
 
 
+def test_stored_tables_can_be_modelled_queried_and_explored(spark, lake, capsys):
+    rows = [(date(2024, 1, 5), 1.0), (date(2024, 1, 8), 4.0), (date(2024, 3, 1), 7.0)]
+    labels = {"series_id": "S", "asset_class": "TREASURY", "maturity": "2Y"}
+    lake.store_declared(
+        MARKET_DATA, input_frame(spark, "market_data", "date value", rows, **labels)
+    )
+
+    def shown(*arguments):
+        assert main([*arguments, "--lake", lake.root]) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    assert "false" not in shown("build")
+    joined = "stg_us_market_data JOIN marts_fct_us_market_data USING (date)"
+    assert "|24.0|" in shown("sql", f"SELECT sum(yield + value) FROM {joined}")
+    assert "|maturity|2Y|3|" in shown("profile", "raw.us_market_data")
+    months = shown("resample", "raw.us_market_data", "--frequency", "month", "--methods", "sum")
+    assert "|2024-01-3100:00:00|5.0|" in months and "|2024-02-2900:00:00|0.0|" in months
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())

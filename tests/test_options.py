@@ -62,7 +62,12 @@ def test_sabr_recovers_planted_parameters(spark):
 def test_sabr_finds_the_best_fit_of_smiles_that_it_cannot_match(spark):
     rng = np.random.default_rng(5)
     frowns_and_spikes = [
-        [70, 75, 80, 75, 70], [60] * 5, [50, 60, 70, 80, 90], [900, 60, 60, 60, 60]
+        [70, 75, 80, 75, 70],
+        [60, 60, 60, 60, 60],
+        [50, 60, 70, 80, 90],
+        [900, 60, 60, 60, 60],
+        [52.2, 220.4, 24.8, 224.5, 269],
+        [744.2, 0.3, 0.4, 447.7, 2.1],
     ]
     noisy = [
         *rng.normal(80, 3, (40, 5)), *rng.uniform(1, 300, (40, 5)), *rng.uniform(0.1, 3, (10, 5))
