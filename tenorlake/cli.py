@@ -27,6 +27,7 @@ from tenorlake.sources.csv_files import export_csv
 from tenorlake.sources.inputs import FORMAT_OPTIONS, INPUTS, read_input, reference_folder
 from tenorlake.streaming.landing import landed_files
 from tenorlake.streaming.market import load_market_fetches
+from tenorlake.streaming.running import RUNNING_AGGREGATES
 
 _ROWS_SHOWN = 40
 _RAW_TABLES = {spec.name: spec for spec in declared.RAW_TABLES}
@@ -98,6 +99,14 @@ def _stream(options: argparse.Namespace) -> None:
     load_market_fetches(lake, fetches, catalog, DateRange(options.start, options.end))
 
 
+def _follow(options: argparse.Namespace) -> None:
+    """Bring a running aggregate up to date with the files that have landed in a folder."""
+    lake, aggregate = _lake(options), RUNNING_AGGREGATES[options.aggregate]
+    schema = INPUTS[aggregate.source].schema
+    aggregate.update(lake, landed_files(lake.spark, options.landing, schema, options.format))
+    _deliver(aggregate.read(lake), options)
+
+
 def _load(options: argparse.Namespace) -> None:
     """Append a vendor's file to a raw table, matching columns by name."""
     lake = _lake(options)
@@ -203,9 +212,11 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.UPDATE)
     feed.add_argument("--stop-on-error", action="store_true", help="fail on a corrupt series")
 
-    stream = add(_stream, lake, data, days)
-    stream.add_argument("--landing", required=True, help="folder in which fetches land")
-    stream.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+    follow = add(_follow, lake, output)
+    follow.add_argument("aggregate", choices=RUNNING_AGGREGATES)
+    for stream in (add(_stream, lake, data, days), follow):
+        stream.add_argument("--landing", required=True, help="folder in which files land")
+        stream.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
 
     load = add(_load, lake)
     load.add_argument("table", choices=_RAW_TABLES)

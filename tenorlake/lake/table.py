@@ -120,6 +120,7 @@ class Table:
         old = self._scan(version)
 
         superseded = old.where(in_scope).join(keys, list(on), "semi") if on else old.where(in_scope)
+        # One name per file, which is no more than Spark lists to plan the scan.
         touched = [row[_FILE] for row in superseded.select(_FILE).distinct().collect()]
         if touched:
             neighbours = old.where(F.col(_FILE).isin(touched))

@@ -78,7 +78,10 @@ def apply_filters(
 
 
 def default_filters(df: DataFrame) -> list[Filter]:
-    """The widest filter for each column that gets one: its full range or its whole pick list."""
+    """The widest filter for each column that gets one: its full range or its whole pick list.
+
+    Only the profiles are collected, and those have at most twenty rows per column.
+    """
     ranges, picks = concurrently(
         df.sparkSession, lambda profile: profile(df).collect(), [column_ranges, pick_lists]
     )

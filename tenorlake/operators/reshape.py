@@ -16,7 +16,8 @@ from tenorlake.operators.projection import with_columns_once
 def with_time_axis(df: DataFrame, column: str, days_only: bool = False) -> DataFrame:
     """Keep the rows whose ``column`` is a time, converting it if it is text."""
     if column in ColumnKinds.of(df).texts:
-        df = with_columns_once(df, {column: real_day(column) if days_only else real_time(column)})
+        time = real_day(column) if days_only else real_time(column, fractions=True)
+        df = with_columns_once(df, {column: time})
     return df.where(F.isnotnull(column))
 
 

@@ -1,8 +1,8 @@
 """Ready-made jobs. Each takes a session and a data folder, and returns a DataFrame.
 
 A job only names its inputs, its settings and the tables it writes; the work is done by the other
-packages, whose functions take DataFrames. A job that writes takes a ``lake_dir``. Without one it
-makes a new lake in the cluster's shared folder.
+packages, whose functions take DataFrames. A batch job that writes takes a ``lake_dir``. Without
+one it makes a new lake in the cluster's shared folder.
 
 Where SQL can state a job's result, ``sql/<job>.sql`` does so for DuckDB. It is written for
 clarity and not for speed, and the tests hold the job to it.

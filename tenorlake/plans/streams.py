@@ -1,4 +1,4 @@
-"""Replay a stored table through a streaming job.
+"""Replay a stored table through a streaming job, in a lake of its own.
 
 The table lands as files in several deliveries. The job stops after each one, and resumes from
 its checkpoint for the next, just as a scheduled run would.
@@ -27,39 +27,38 @@ def stream_incremental_ingest(
     table = lake.table(MARKET.table.full_name)
     before = table.version()
     catalog = read_input(spark, data_dir, "series_catalog")
-    for fetches in _deliver(lake, data_dir, "series_feed", "fetched_at", deliveries):
+    for fetches in _deliver(lake, data_dir, "series_feed", deliveries):
         load_market_fetches(lake, fetches, catalog, LOAD_RANGE)
     return table.written_since(before)
 
 
 def stream_latest_vintage(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """Keep the current value of every economic observation as releases and revisions arrive."""
-    lake = Lake(spark)
-    for landed in _deliver(lake, data_dir, "series_feed", "fetched_at", deliveries):
-        running.LATEST_VINTAGES.update(lake, landed)
-    return running.LATEST_VINTAGES.read(lake)
+    return _replay_into(running.LATEST_VINTAGES, spark, data_dir, deliveries)
 
 
 def stream_hourly_resample(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """Keep hourly row counts and value statistics per series, to watch the feed's volume."""
-    lake = Lake(spark)
-    for landed in _deliver(lake, data_dir, "series_feed", "fetched_at", deliveries):
-        running.HOURLY_VOLUME.update(lake, landed)
-    return running.HOURLY_VOLUME.read(lake)
+    return _replay_into(running.HOURLY_VOLUME, spark, data_dir, deliveries)
 
 
 def stream_curve_spread(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """Keep each curve's two-to-ten-year spread current as its legs and corrections arrive."""
+    return _replay_into(running.CURVE_SLOPES, spark, data_dir, deliveries)
+
+
+def _replay_into(
+    aggregate: running.RunningAggregate, spark: SparkSession, data_dir: str, deliveries: int
+) -> DataFrame:
     lake = Lake(spark)
-    for yields in _deliver(lake, data_dir, "treasury_yields", "_loaded_at", deliveries):
-        running.CURVE_SLOPES.update(lake, yields)
-    return running.CURVE_SLOPES.read(lake)
+    for stream in _deliver(lake, data_dir, aggregate.source, deliveries):
+        aggregate.update(lake, stream)
+    return aggregate.read(lake)
 
 
-def _deliver(
-    lake: Lake, data_dir: str, name: str, time: str, deliveries: int
-) -> Iterator[DataFrame]:
-    """Land each delivery in turn, and yield a fresh stream of the landing folder."""
-    folder = lake.path(f"landing.{name}")
-    for _ in replay(read_input(lake.spark, data_dir, name), folder, time, deliveries):
+def _deliver(lake: Lake, data_dir: str, name: str, deliveries: int) -> Iterator[DataFrame]:
+    """Land each delivery in order of arrival, and yield a fresh stream of the landing folder."""
+    rows, folder = read_input(lake.spark, data_dir, name), lake.path(f"landing.{name}")
+    arrival = "fetched_at" if "fetched_at" in rows.columns else "_loaded_at"
+    for _ in replay(rows, folder, arrival, deliveries):
         yield landed_files(lake.spark, folder, INPUTS[name].schema)

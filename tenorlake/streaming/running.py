@@ -31,6 +31,7 @@ class RunningAggregate:
 
     Attributes:
         name: Names the job and its table in the ``marts`` layer.
+        source: The input table whose rows arrive.
         entity: The first key column.
         time: The second key column. The table has a folder per year of it, and a micro-batch
             reads only the years that it touches.
@@ -40,6 +41,7 @@ class RunningAggregate:
     """
 
     name: str
+    source: str
     entity: str
     time: str
     contribute: Callable[[DataFrame], DataFrame]
@@ -100,6 +102,7 @@ def _current_values(state: DataFrame) -> DataFrame:
 
 LATEST_VINTAGES = RunningAggregate(
     "latest_vintages",
+    source="series_feed",
     entity="series_id",
     time="observation_date",
     contribute=_releases,
@@ -127,6 +130,7 @@ def _hourly_statistics(state: DataFrame) -> DataFrame:
 
 HOURLY_VOLUME = RunningAggregate(
     "hourly_feed_volume",
+    source="series_feed",
     entity="series_id",
     time="hour_start",
     contribute=_arrivals,
@@ -165,9 +169,12 @@ def _slopes(state: DataFrame) -> DataFrame:
 
 CURVE_SLOPES = RunningAggregate(
     "curve_slopes",
+    source="treasury_yields",
     entity="curve_type",
     time="date",
     contribute=_legs,
     combine={"short_leg": F.max, "long_leg": F.max},
     present=_slopes,
 )
+
+RUNNING_AGGREGATES = {job.name: job for job in (LATEST_VINTAGES, HOURLY_VOLUME, CURVE_SLOPES)}

@@ -49,6 +49,9 @@ def test_vendor_files_and_landed_fetches_reach_their_tables(spark, awkward, lake
     for _ in range(2):
         main(["stream", *places, "--format", "json"])
     assert lake.read("raw.us_market_data").count() == 1
+    files = ["--landing", str(landing), "--format", "json"]
+    main(["follow", "hourly_feed_volume", "--lake", lake.root, *files])
+    assert "2024-01-03 00:00:00" in capsys.readouterr().out
 
 
 def test_stored_tables_can_be_modelled_queried_and_explored(spark, lake, capsys):

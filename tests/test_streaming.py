@@ -15,9 +15,9 @@ from tenorlake.streaming.landing import landed_files, replay
 from tests.support import assert_same_rows, tuples
 
 AGGREGATES = {
-    "stream_latest_vintage": (running.LATEST_VINTAGES, "series_feed"),
-    "stream_hourly_resample": (running.HOURLY_VOLUME, "series_feed"),
-    "stream_curve_spread": (running.CURVE_SLOPES, "treasury_yields"),
+    "stream_latest_vintage": running.LATEST_VINTAGES,
+    "stream_hourly_resample": running.HOURLY_VOLUME,
+    "stream_curve_spread": running.CURVE_SLOPES,
 }
 
 
@@ -39,7 +39,7 @@ def as_after_a_crash(lake, job, folder):
 
 @pytest.mark.parametrize("job", AGGREGATES)
 def test_aggregates_survive_any_order_and_a_replayed_batch(spark, awkward, lake, tmp_path, job):
-    aggregate, source = AGGREGATES[job]
+    aggregate, source = AGGREGATES[job], AGGREGATES[job].source
     landing = str(tmp_path / "landing")
     read_input(spark, awkward.path, source).repartition(3).write.parquet(landing)
     stream = landed_files(spark, landing, INPUTS[source].schema, files_per_batch=1)
