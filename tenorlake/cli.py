@@ -20,7 +20,7 @@ from tenorlake.lake import declared, setup
 from tenorlake.lake.store import Lake
 from tenorlake.operators import profile
 from tenorlake.operators.filters import DayRange, NumberRange, OneOf
-from tenorlake.operators.resample import AGGREGATES, resample
+from tenorlake.operators.resample import METHODS, resample
 from tenorlake.plans.registry import jobs
 from tenorlake.session import build_session
 from tenorlake.sources.csv_files import export_csv
@@ -237,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     periods.add_argument("--time", default="date")
     periods.add_argument("--values", nargs="+", default=["value"])
     periods.add_argument("--frequency", type=str.upper, choices=FREQUENCIES, default="MONTH")
-    periods.add_argument("--methods", nargs="+", choices=AGGREGATES, default=["mean"])
+    periods.add_argument("--methods", nargs="+", choices=METHODS, default=["mean"])
     periods.add_argument("--by", nargs="+", default=[], help="grouping columns")
 
     run = add(_run, data, output)

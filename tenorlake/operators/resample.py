@@ -13,19 +13,18 @@ from tenorlake.operators.lookup import lookup_join
 from tenorlake.operators.ranking import exact_median
 from tenorlake.session import materialize
 
-AGGREGATES: dict[str, Callable[[str], Column]] = {
+METHODS = ("count", "sum", "mean", "min", "max", "median", "std")
+# A bucket up to this size is sorted in one task for its median; a larger one across tasks.
+MEDIAN_ROWS_PER_TASK = 1_000_000
+
+_AGGREGATES: dict[str, Callable[[str], Column]] = {
     "count": F.count,
     "sum": F.sum,
     "mean": F.avg,
     "min": F.min,
     "max": F.max,
-    "median": F.median,
     "std": F.stddev_samp,
 }
-# Spark's own median keeps a bucket's values in one task's memory. Larger buckets are ranked
-# across tasks instead.
-MEDIAN_ROWS_PER_TASK = 1_000_000
-
 _ZERO_WHEN_EMPTY = ("count", "sum")
 _PERIODS_PER_BLOCK = 10_000
 
@@ -37,7 +36,7 @@ def resample(
     frequencies: Sequence[str],
     *,
     keys: Sequence[str] = (),
-    methods: Sequence[str] = tuple(AGGREGATES),
+    methods: Sequence[str] = METHODS,
     dense: bool = False,
     median_rows_per_task: int = MEDIAN_ROWS_PER_TASK,
 ) -> DataFrame:
@@ -48,20 +47,23 @@ def resample(
     buckets between the first and the last occupied one are listed too. Medians are exact.
     """
     bucket = ["_period", "frequency", *keys]
-    periods = [
-        F.struct(F.lit(name).alias("frequency"), period_number(time, name).alias("_period"))
-        for name in frequencies
-    ]
-    timed = df.where(all_present(time, *keys)).select(
-        time, *keys, *[finite(value).alias(value) for value in values]
+    placed = df.where(all_present(time, *keys)).select(
+        *[period_number(time, name).alias(f"_{name}") for name in frequencies],
+        *keys,
+        *[finite(value).alias(value) for value in values],
     )
+    statistics = [
+        _AGGREGATES[method](value).alias(f"{value}_{method}")
+        for value in values
+        for method in dict.fromkeys(["count", *methods])
+        if method != "median"
+    ]
     if "median" in methods:
-        # A partial median is as large as its values. Bringing each key's months together first
-        # makes the partial results few, even if the table is stored in the order of its loads.
-        timed = timed.withColumn("_month", period_number(time, "MONTH"))
-        timed = timed.hint("rebalance", *keys, "_month")
-    rows = timed.select(F.inline(F.array(*periods)), *keys, *values)
-    summary = _summarize(rows, bucket, values, methods, median_rows_per_task)
+        summary = _with_medians(
+            placed, bucket, frequencies, values, statistics, median_rows_per_task
+        )
+    else:
+        summary = _per_frequency(placed, frequencies).groupBy(*bucket).agg(*statistics)
     if dense:
         summary = _all_periods(df, time, keys, frequencies).join(summary, bucket, "left")
 
@@ -101,24 +103,58 @@ def approximate_quantiles(
     )
 
 
-def _summarize(
-    rows: DataFrame, bucket: list[str], values: Sequence[str], methods: Sequence[str], limit: int
+def _per_frequency(placed: DataFrame, frequencies: Sequence[str]) -> DataFrame:
+    """Repeat each row with the ``frequency`` and ``_period`` of every bucket that it falls in."""
+    periods = [
+        F.struct(F.lit(name).alias("frequency"), F.col(f"_{name}").alias("_period"))
+        for name in frequencies
+    ]
+    return placed.select("*", F.inline(F.array(*periods)))
+
+
+def _with_medians(
+    placed: DataFrame,
+    bucket: list[str],
+    frequencies: Sequence[str],
+    values: Sequence[str],
+    statistics: list[Column],
+    limit: int,
 ) -> DataFrame:
-    def aggregate(part: DataFrame, chosen: Sequence[str]) -> DataFrame:
-        columns = [AGGREGATES[m](value).alias(f"{value}_{m}") for value in values for m in chosen]
-        return part.groupBy(*bucket).agg(F.count("*").alias("_rows"), *columns)
+    """The statistics and exact medians of every bucket.
 
-    crowded = aggregate(rows, []).where(F.col("_rows") > limit)
-    if "median" not in methods or crowded.isEmpty():
-        return aggregate(rows, methods)
+    A median needs all its values, once per frequency. So values travel as arrays, one for each
+    *cell*: the rows of an input split that share their bucket at every frequency.
+    """
+    cell = [name for name in placed.columns if name not in values]
+    packed = placed.withColumn("_split", F.spark_partition_id()).groupBy(*cell, "_split")
+    lists = [F.collect_list(value).alias(value) for value in values]
+    cells = _per_frequency(packed.agg(F.count("*").alias("_rows"), *lists), frequencies)
+    unpacked = F.inline_outer(F.arrays_zip(*values))
+
+    def in_one_task(part: DataFrame) -> DataFrame:
+        ordered = [F.sort_array(F.flatten(F.collect_list(v))).alias(v) for v in values]
+        gathered = part.repartition(*bucket).groupBy(*bucket).agg(*ordered)
+        medians = {f"{value}_median": _middle(value) for value in values}
+        rows = gathered.withColumns(medians).select(*bucket, *medians, unpacked)
+        return rows.groupBy(*bucket, *medians).agg(*statistics)
+
+    sizes = cells.groupBy(*bucket).agg(F.sum("_rows").alias("_size"))
+    crowded = sizes.where(F.col("_size") > limit)
+    if crowded.isEmpty():
+        return in_one_task(cells)
 
     crowded = materialize(crowded, "crowded-buckets")
-    crowded_rows = lookup_join(rows, crowded, bucket, "semi")
-    large = aggregate(crowded_rows, [method for method in methods if method != "median"])
+    crowded_rows = lookup_join(cells, crowded, bucket, "semi").select(*bucket, unpacked)
+    large = crowded_rows.groupBy(*bucket).agg(*statistics)
     for value in values:
         medians = exact_median(crowded_rows, bucket, value, f"{value}_median")
         large = large.join(medians, bucket, "left")
-    return aggregate(lookup_join(rows, crowded, bucket, "anti"), methods).unionByName(large)
+    return in_one_task(lookup_join(cells, crowded, bucket, "anti")).unionByName(large)
+
+
+def _middle(ordered: str) -> Column:
+    lower, upper = F.shiftright(F.size(ordered) - 1, 1), F.shiftright(F.size(ordered), 1)
+    return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
 
 
 def _all_periods(

@@ -170,7 +170,7 @@ def upsert_market_corrections(
     """
     lake = lake_with_history(spark, data_dir, lake_dir, ["market_data"])
     table = lake.table(MARKET.table.full_name)
-    known = table.read().select(*MARKET.key, F.lit("REPLACED").alias("merge_action")).distinct()
+    known = table.read().groupBy(*MARKET.key).agg(F.lit("REPLACED").alias("merge_action"))
     merged = _load(lake, data_dir, MARKET, Mode.MERGE).select(*MARKET.key)
     actions = merged.join(known.hint("merge"), MARKET.key, "left").fillna("INSERTED")
     # Only rows with this run's load time can come from the merge; the others skip the join.

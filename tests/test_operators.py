@@ -20,7 +20,7 @@ from tenorlake.operators.conform import conform, union_by_name
 from tenorlake.operators.filters import DayRange, OneOf, apply_filters
 from tenorlake.operators.ranking import with_positions
 from tenorlake.operators.regression import fitted_value, least_squares
-from tenorlake.operators.resample import AGGREGATES, resample
+from tenorlake.operators.resample import METHODS, resample
 from tenorlake.plans import exploration
 from tenorlake.session import small_table
 from tests.support import assert_same_rows, day, session_settings, tuples
@@ -86,7 +86,7 @@ def test_resampling_matches_pandas(spark, readings, dense, median_rows_per_task)
     keys, expected = [] if dense else ["key"], []
     for frequency, rule in PANDAS_RULES.items():
         groups = readings.groupby([pd.Grouper(key="time", freq=rule), *keys])
-        summary = groups[["x", "y"]].agg(list(AGGREGATES))
+        summary = groups[["x", "y"]].agg(list(METHODS))
         summary.columns = summary.columns.map("_".join)
         flat = summary.reset_index(names=["bucket", *keys]).astype(object)
         for row in flat.where(flat.notna(), None).to_dict("records"):
