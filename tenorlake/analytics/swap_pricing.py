@@ -156,8 +156,8 @@ def _with_values(instruments: DataFrame) -> DataFrame:
         .withColumn("dv01", value("bumped_annuity", "bumped_forward_rate") - F.col("present_value"))
         .select(
             *_CURVE,
-            *("instrument", "expiry", "tenor", "forward_rate", "strike", "annuity"),
-            *("vol_date", "normal_vol_bp", "present_value", "dv01"),
+            "instrument", "expiry", "tenor", "forward_rate", "strike", "annuity",
+            "vol_date", "normal_vol_bp", "present_value", "dv01",
             F.coalesce(normal_probability(moneyness), F.lit(1.0)).alias("delta"),
             F.zeroifnull(vega).alias("vega"),
             (F.col("dv01") / hedge_dv01).alias("hedge_ratio"),

@@ -36,9 +36,8 @@ def fit_garch(market: DataFrame, min_changes: int = 250) -> DataFrame:
     histories = (
         as_arrays(market_history(market), ["series_id"], "date", "value")
         .withColumn("change_count", F.size("value").cast("long") - 1)
-        .where(
-            (F.col("change_count") >= min_changes) & (F.array_min("value") < F.array_max("value"))
-        )
+        .where(F.col("change_count") >= min_changes)
+        .where(F.array_min("value") < F.array_max("value"))
     )
     return apply_kernel(
         histories,

@@ -70,7 +70,7 @@ def build_examples(economic: DataFrame) -> DataFrame:
     scaled = with_columns_once(stepped, {"typical_step": _median_size(F.col("steps"))})
     return with_known_value(scaled, economic, "previous_observation", "eve", "revised").select(
         *OBSERVATION,
-        *("release_date", "actual", "naive", "typical_step"),
+        "release_date", "actual", "naive", "typical_step",
         _in_steps(F.get("steps", 0)).alias("last_step"),
         _in_steps(F.get("steps", 1)).alias("step_before"),
         _mean(F.transform("steps", _in_steps)).alias("mean_step"),

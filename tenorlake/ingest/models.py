@@ -82,9 +82,9 @@ def market_fact(market: DataFrame, yields: DataFrame) -> DataFrame:
         scalars.unionByName(points, allowMissingColumns=True)
         .where(all_present("series_id", "date") & is_finite("value"))
         .select(
-            *("series_id", "date", "value", "unit", "asset_class", "maturity", "curve_type"),
+            "series_id", "date", "value", "unit", "asset_class", "maturity", "curve_type",
             F.lit(COUNTRY).alias("country"),
-            *("indicator", "source", "_loaded_at"),
+            "indicator", "source", "_loaded_at",
         )
     )
 

@@ -63,7 +63,7 @@ TREASURY_PRICES = TableSpec(
     grain="DAILY",
     time_column="date",
     partition_column="date",
-    layout=Layout(cluster_by=("date",), sort_by=("date", "cusip")),
+    layout=Layout(month_of="date", cluster_by=("month",), sort_by=("cusip", "date")),
 )
 TREASURY_AUCTIONS = TableSpec(
     "raw",
@@ -115,7 +115,7 @@ SWAPTION_VOLS = TableSpec(
     grain="DAILY",
     time_column="date",
     partition_column="date",
-    layout=Layout(cluster_by=("date",), sort_by=("date", "expiry", "tenor")),
+    layout=Layout(month_of="date", cluster_by=("month",), sort_by=("date", "expiry", "tenor")),
 )
 CAPFLOOR_VOLS = TableSpec(
     "raw",

@@ -9,11 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import matches
-from tenorlake.functions.values import ColumnOrName, as_column
-
-# The added folder column of tables that are sliced by date; see :func:`month_folder`.
-MONTH = "month"
 
+_MONTH = "month"
 # Spark reads an empty folder value back as null, and not every file system takes non-ASCII
 # names. Such labels are stored percent-encoded behind this mark, so that they come back intact.
 _ENCODED = "~"
@@ -31,22 +28,41 @@ class Layout:
             splits a cluster too large for one task. Leave it empty to save the shuffle when rows
             already arrive grouped.
         sort_by: The order inside each file, which lets Parquet statistics skip row groups.
+        month_of: A date column, in place of ``folder_by``. The table then has a folder per month,
+            as one per day would make the files too small, and readers see a column ``month``.
     """
 
     folder_by: str | None = None
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    month_of: str | None = None
+
+    @property
+    def added_columns(self) -> list[str]:
+        """Columns that exist only as folder names."""
+        return [_MONTH] if self.month_of else []
+
+    @property
+    def folder_columns(self) -> list[str]:
+        """The column that names the folders, if any."""
+        return [self.folder_by] if self.folder_by else self.added_columns
+
+    def with_added_columns(self, rows: DataFrame) -> DataFrame:
+        """Derive :attr:`added_columns` from the rows."""
+        if not self.month_of:
+            return rows
+        return rows.withColumn(_MONTH, F.substring(F.col(self.month_of).cast("string"), 1, 7))
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows as Snappy Parquet into a folder that does not exist yet."""
-        folders = [self.folder_by] if self.folder_by else []
+        rows = self.with_added_columns(rows)
         if self.folder_by:
             rows = rows.withColumn(self.folder_by, _folder_name(F.col(self.folder_by)))
         if self.cluster_by:
             rows = rows.hint("rebalance", *self.cluster_by)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
-        rows.write.parquet(folder, partitionBy=folders, compression="snappy")
+            rows = rows.sortWithinPartitions(*self.folder_columns, *self.sort_by)
+        rows.write.parquet(folder, partitionBy=self.folder_columns, compression="snappy")
 
     def restore(self, scanned: DataFrame) -> DataFrame:
         """Turn folder names back into labels. Filters on the label still prune folders."""
@@ -59,11 +75,6 @@ class Layout:
         )
 
 
-def month_folder(day: ColumnOrName) -> Column:
-    """The yyyy-MM folder of a day. A folder per day would make the files too small."""
-    return F.substring(as_column(day).cast("string"), 1, 7)
-
-
 def _folder_name(label: Column) -> Column:
     encoded = F.concat(F.lit(_ENCODED), F.url_encode(label))
     return F.when(matches(label, _PLAIN_LABEL), label).otherwise(encoded)

@@ -17,7 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tenorlake.lake.files import Folder
 from tenorlake.lake.layout import Layout
@@ -92,7 +92,7 @@ class Table:
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
         """Add rows by column name, repeats included. ``progress`` is saved in the same step."""
         version = self._current()
-        batch, stored = self._write(align(rows, version.schema), version)
+        batch, stored = self._write(rows, version)
         self._publish(replace(version, batches=[*version.batches, batch]), progress)
         return stored
 
@@ -112,7 +112,7 @@ class Table:
         version = self._current()
         if not version.batches and not version.adopted:
             return self.append(rows, progress)
-        batch, stored = self._write(align(rows, version.schema), version)
+        batch, stored = self._write(rows, version)
         batches = [*version.batches, batch]
         in_scope = F.lit(True) if within is None else within
         # Spark splits a busy key only if both sides of its join come straight from a shuffle.
@@ -151,14 +151,17 @@ class Table:
 
     def _write(self, rows: DataFrame, version: _Version) -> tuple[str, DataFrame]:
         batch = f"{_BATCH_PREFIX}v{version.number + 1}-{uuid.uuid4().hex[:12]}"
-        version.layout.write(rows, f"{self.path}/{batch}")
+        declared = align(rows.drop(*version.layout.added_columns), version.schema)
+        version.layout.write(declared, f"{self.path}/{batch}")
         alone = replace(version, batches=[batch], adopted=(), retired_files=())
         return batch, self._scan(alone).drop(_FILE)
 
     def _scan(self, version: _Version) -> DataFrame:
         """The rows of a version, each with the name of the file that holds it."""
-        schema = version.schema
-        parts = [self.spark.read.schema(schema).parquet(path) for path in version.adopted]
+        added = [StructField(name, StringType()) for name in version.layout.added_columns]
+        schema = StructType(version.schema.fields + added)
+        adopted = (self.spark.read.schema(version.schema).parquet(path) for path in version.adopted)
+        parts = list(map(version.layout.with_added_columns, adopted))
         if version.batches:
             folders = [f"{self.path}/{batch}" for batch in version.batches]
             reader = self.spark.read.schema(schema).option("basePath", self.path)

@@ -20,22 +20,18 @@ def date_dimension(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
         "PLAIN": BusinessCalendar(spark).table(),
         "HOLIDAYS": _holiday_calendar(spark, data_dir).table(),
     }
-    layout = Layout("calendar", sort_by=("date",))
-    return Lake(spark, lake_dir).store(
-        "ref.calendars", union_labelled(calendars, "calendar"), layout
-    )
+    both = union_labelled(calendars, "calendar")
+    return Lake(spark, lake_dir).store("ref.calendars", both, Layout("calendar", sort_by=("date",)))
 
 
 def calendar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add calendar attributes and the neighbouring weekdays to every market row."""
-    rows = without_nan(
-        read_input(spark, data_dir, "market_data").select("series_id", "date", "value")
-    )
+    rows = read_input(spark, data_dir, "market_data").select("series_id", "date", "value")
     attributes = (
-        *("year", "quarter", "day_of_week", "is_business_day", "is_month_end", "is_quarter_end"),
-        *("prior_business_day", "next_business_day"),
+        "year", "quarter", "day_of_week", "is_business_day", "is_month_end", "is_quarter_end",
+        "prior_business_day", "next_business_day",
     )
-    return BusinessCalendar(spark).annotate(rows, "date", attributes)
+    return BusinessCalendar(spark).annotate(without_nan(rows), "date", attributes)
 
 
 def business_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from tenorlake.ingest.refresh import refresh
 from tenorlake.ingest.summaries import landed_monthly_yields
 from tenorlake.ingest.vendor import load_vendor_rows
 from tenorlake.lake import declared
-from tenorlake.lake.layout import MONTH, Layout
 from tenorlake.lake.store import Lake
 from tenorlake.operators.conform import union_by_name, union_labelled
 from tenorlake.plans.defaults import FEED_TABLES, LOAD_RANGE, RUN_AT, lake_with_history
@@ -37,7 +36,6 @@ _MARKET_SWAPTION_VOLS = replace(
     declared.SWAPTION_VOLS,
     name="swaption_vols",
     columns=f"govt_curve string, {declared.SWAPTION_VOLS.columns}",
-    layout=Layout(MONTH, cluster_by=(MONTH,), sort_by=("govt_curve", "date")),
 )
 
 

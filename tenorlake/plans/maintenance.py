@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorlake.lake import declared, dictionary, setup
-from tenorlake.lake.layout import MONTH, month_folder
 from tenorlake.lake.store import Lake
 from tenorlake.operators.conform import union_by_name
 from tenorlake.operators.profile import size_and_span
@@ -57,8 +54,8 @@ def table_inventory(
     stored = [spec for spec in INPUTS.values() if spec.time_column]
     tables = {spec: read_input(spark, data_dir, spec.name) for spec in stored}
     return dictionary.record_tables(Lake(spark, lake_dir), stored, tables, RUN_AT).select(
-        *("table_name", "description", "temporal_grain", "primary_date_column", "has_revisions"),
-        *("partition_column", "row_count", "first_date", "last_date"),
+        "table_name", "description", "temporal_grain", "primary_date_column", "has_revisions",
+        "partition_column", "row_count", "first_date", "last_date",
     )
 
 
@@ -85,11 +82,8 @@ def write_partitioned_tables(
         layout = spec.layout
         if layout.folder_by:
             rows = rows.withColumn(layout.folder_by, F.nullif(layout.folder_by, F.lit("")))
-        else:
-            rows = rows.withColumn(MONTH, month_folder(spec.time_column))
-            layout = replace(layout, folder_by=MONTH, cluster_by=(MONTH,))
         stored = lake.store(f"partitioned.{name}", rows, layout)
-        folder = F.col(layout.folder_by).alias("partition_value")
+        folder = F.col(layout.folder_columns[0]).alias("partition_value")
         by_folder = stored.groupBy(F.lit(name).alias("table_name"), folder)
         return by_folder.agg(*size_and_span(spec.time_column))
 

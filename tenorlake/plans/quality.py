@@ -47,15 +47,13 @@ def check_enum_domains(
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys that repeated loads stored more than once, and whether their values disagree."""
-    audits = {
-        name: repeated_keys(read_input(spark, data_dir, name), *keyed).withColumnsRenamed(
-            _COMMON_NAMES
-        )
-        for name, keyed in _KEYED_VALUES.items()
-    }
+    audits = {}
+    for name, (keys, value) in _KEYED_VALUES.items():
+        repeated = repeated_keys(read_input(spark, data_dir, name), keys, value)
+        audits[name] = repeated.withColumnsRenamed(_COMMON_NAMES)
     return union_labelled(audits, "table_name").select(
-        *("table_name", "entity", "tenor", "date", "realtime_start"),
-        *("row_count", "value_count", "is_conflict", "last_loaded_at"),
+        "table_name", "entity", "tenor", "date", "realtime_start",
+        "row_count", "value_count", "is_conflict", "last_loaded_at",
     )
 
 

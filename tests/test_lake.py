@@ -1,6 +1,7 @@
 """Tables change atomically and keep every value, and the lake's setup can be repeated."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,18 @@ def test_folder_labels_read_back_unchanged(lake, rows):
     assert list(Path(lake.path("raw.sample")).glob("*/label=30D/*.snappy.parquet"))
 
 
+def test_a_dated_table_is_stored_and_rewritten_by_month(spark, lake):
+    quotes = [("A", day(5)), ("B", date(2024, 2, 1)), ("C", None)]
+    prices = lake.declared(declared.TREASURY_PRICES)
+    assert prices.read().columns == [*declared.TREASURY_PRICES.schema.names, "month"]
+    prices.append(input_frame(spark, "treasury_prices", "cusip date", quotes))
+    january = F.col("month") == "2024-01"
+    prices.merge(prices.read().where(january).withColumn("cusip", F.lit("Z")), within=january)
+    expected = [("B", "2024-02"), ("C", None), ("Z", "2024-01")]
+    assert tuples(prices.read(), "cusip", "month") == expected
+    assert len(list(Path(prices.path).glob("*/month=2024-02/*.parquet"))) == 1
+
+
 def test_append_matches_columns_by_name(spark, table):
     table.append(small_table(spark, [(9.0, 9)], "value double, key int"))
     assert (9, None, 9.0) in tuples(table.read())
