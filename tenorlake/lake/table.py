@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tenorlake.lake.files import Folder
 from tenorlake.lake.layout import Layout
 from tenorlake.operators.conform import align
+from tenorlake.session import materialize
 
 _BATCH_PREFIX = "_batch="
 _FILE = "_file"
@@ -115,20 +116,19 @@ class Table:
         batch, stored = self._write(rows, version)
         batches = [*version.batches, batch]
         in_scope = F.lit(True) if within is None else within
-        # Spark splits a busy key only if both sides of its join come straight from a shuffle.
-        keys = stored.select(*on).distinct().hint("rebalance")
         old = self._scan(version)
+        superseded, survivors = old.where(in_scope), old.where(~in_scope.eqNullSafe(True))
+        if on:
+            # Stored keys have a known size, and let Spark split a busy one in both joins.
+            keys = materialize(stored.select(*on).distinct(), "merge-keys")
+            survivors = survivors.unionByName(superseded.join(keys, list(on), "anti"))
+            superseded = superseded.join(keys, list(on), "semi")
 
-        superseded = old.where(in_scope).join(keys, list(on), "semi") if on else old.where(in_scope)
         # One name per file, which is no more than Spark lists to plan the scan.
         touched = [row[_FILE] for row in superseded.select(_FILE).distinct().collect()]
         if touched:
-            neighbours = old.where(F.col(_FILE).isin(touched))
-            survivors = neighbours.where(~in_scope.eqNullSafe(True))
-            if on:
-                unmatched = neighbours.where(in_scope).join(keys, list(on), "anti")
-                survivors = survivors.unionByName(unmatched)
-            batches.append(self._write(survivors.drop(_FILE), version)[0])
+            neighbours = survivors.where(F.col(_FILE).isin(touched)).drop(_FILE)
+            batches.append(self._write(neighbours, version)[0])
 
         retired = [*version.retired_files, *touched]
         self._publish(replace(version, batches=batches, retired_files=retired), progress)
