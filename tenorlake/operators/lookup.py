@@ -7,9 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorlake.functions.values import all_of
+
 SALTS = 16
 
 
+def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
+    """Measure a table against ``max_bytes``, by default the session's broadcast threshold."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= (max_bytes or df.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -20,9 +28,22 @@ def lookup_join(
     salts, and every split of ``rows`` takes one of them. That also puts a plain shuffle on both
     sides of the join, without which adaptive execution could not split a busy key any further.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def matching_rows(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a long history that agree with a row of ``keys``, a stored table.
+
+    The least and greatest date and text of the keys become filters that reach the scan, so a small
+    batch reads only the folders and row groups that it can match.
+    """
+    bounded = [name for name, kind in keys.dtypes if kind in ("date", "string")]
+    if bounded:
+        ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in bounded)).first()
+        within = (F.col(name).between(*ends) for name, ends in zip(bounded, ranges, strict=True))
+        history = history.where(all_of(within))
+    return history.join(keys, keys.columns, "semi").select(*history.columns)
