@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.frames import document_id, one_row_per_key, row_key, store, text_or_empty
+from tenorlake.llm.frames import document_id, kept_rows, row_key, store, store_keys, text_or_empty
 
 # The ASCII white space: tab, line feed, vertical tab, form feed, carriage return and space.
 WHITE_SPACE = "\t\n\x0b\x0c\r "
@@ -58,9 +58,9 @@ def exact_duplicates(
         "content-hashes",
     )
     repeated = store(hashed.groupBy("hash").count().where("count > 1"), "repeated-hashes")
-    suspect_keys = store(hashed.join(repeated, "hash", "semi").select("row_key").distinct(), "keys")
+    suspect_keys = hashed.join(repeated, "hash", "semi").select("row_key").distinct()
     suspects = store(
-        contents.join(suspect_keys, "row_key", "semi").withColumns(
+        contents.join(store_keys(suspect_keys, "suspect-keys"), "row_key", "semi").withColumns(
             {"hash": content_hash(F.col("content")), "serial": F.monotonically_increasing_id()}
         ),
         "suspect-texts",
@@ -90,4 +90,4 @@ def drop_exact_duplicates(
     docs: DataFrame, content: Column | None = None, rank: Column | None = None
 ) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged."""
-    return one_row_per_key(docs, exact_duplicates(docs, content, rank).where("kept"))
+    return kept_rows(docs, exact_duplicates(docs, content, rank))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tenorlake.operators.lookup import fits_broadcast
 from tenorlake.operators.vectorized import ship_by_value
 from tenorlake.session import materialize
 
@@ -27,6 +28,8 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Sending this much to every executor is far cheaper than shuffling the texts of a corpus.
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
@@ -35,6 +38,16 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
         return materialize(df, purpose)
 
 
+def store_keys(keys: DataFrame, purpose: str) -> DataFrame:
+    """Store a narrow table that is about to be joined to texts.
+
+    If it measures at most ``MAX_BROADCAST_BYTES``, it is broadcast and the texts stay where they
+    lie. A larger one is joined by a shuffle.
+    """
+    stored = store(keys, purpose)
+    return F.broadcast(stored) if fits_broadcast(stored, MAX_BROADCAST_BYTES) else stored
+
+
 def map_rows(
     df: DataFrame,
     transform: Callable[[Iterator[tuple]], Iterable[tuple]],
@@ -86,16 +99,21 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(row_key(*more), F.struct("*").alias("row"))
 
 
-def one_row_per_key(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is in ``wanted``. A hash picks among rows that share one."""
-    others = F.col("row").dropFields("text")
-    return (
-        keyed_rows(docs)
-        .groupBy("row_key")
-        .agg(F.min_by("row", F.xxhash64(F.to_json(others))).alias("row"))
-        .join(wanted.select("row_key"), "row_key", "semi")
-        .select("row.*")
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that are ``kept``, given a verdict with the ``row_key`` of every row.
+
+    Of rows that share a key but not their verdict one stays, which a hash of their columns picks.
+    """
+    outcomes = verdicts.groupBy("row_key").agg(
+        F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays")
     )
+    losers = store_keys(outcomes.where("NOT all_stay").drop("all_stay"), "dropped-keys")
+    rows, repeated = keyed_rows(docs), losers.where("one_stays")
+    kept = rows.join(losers, "row_key", "anti")
+    if not repeated.isEmpty():
+        pick = F.min_by("row", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
+        kept = kept.union(rows.join(repeated, "row_key", "semi").groupBy("row_key").agg(pick))
+    return kept.select("row.*")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,3 +106,8 @@ def token_lengths(spark: SparkSession, data_dir: str, limit: int = 4096) -> Data
     """Each document's bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     counts = count_tokens(read_table(spark, data_dir), load_encoder(PIECE_BPE))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def equivalent_sql(job: str) -> str:
+    """The DuckDB statement that states a job's result, over views named after the tables."""
+    return (resources.files("tenorlake.llm") / "sql" / f"{job}.sql").read_text("utf-8")

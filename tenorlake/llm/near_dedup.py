@@ -26,8 +26,8 @@ from tenorlake.llm.components import connected_components
 from tenorlake.llm.crowds import SHINGLES_PER_BLOCK, Crowd
 from tenorlake.llm.frames import (
     document_id,
+    kept_rows,
     map_rows,
-    one_row_per_key,
     row_key,
     store,
     text_or_empty,
@@ -88,7 +88,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns unchanged."""
-    return one_row_per_key(docs, near_duplicates(docs, similarity).where("kept"))
+    return kept_rows(docs, near_duplicates(docs, similarity))
 
 
 def estimate_floor(threshold: float, sketch_size: int, miss_rate: float) -> float:

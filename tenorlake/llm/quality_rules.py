@@ -14,7 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorlake.llm.frames import document_id, keyed_rows, map_rows, row_key, store, text_or_empty
+from tenorlake.llm.frames import (
+    document_id,
+    keyed_rows,
+    map_rows,
+    row_key,
+    store,
+    store_keys,
+    text_or_empty,
+)
 from tenorlake.llm.text_measures import (
     CHARACTER_CLASSES,
     CharacterClasses,
@@ -78,7 +86,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFr
 def drop_low_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns unchanged."""
     rejected = assess_quality(docs, rules).where("NOT kept").select("row_key").distinct()
-    kept = keyed_rows(docs, "lang").join(store(rejected, "rejected"), "row_key", "anti")
+    kept = keyed_rows(docs, "lang").join(store_keys(rejected, "rejected"), "row_key", "anti")
     return kept.select("row.*")
 
 
