@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     mixture = standard_mixture(share=0.7, max_epochs=1)
     sizes = store(count_tokens(docs, load_encoder(BYTE_BPE), ("lang", "source")), "token-counts")
-    return apply_mixture(docs, plan_mixture(sizes, mixture), mixture)
+    return apply_mixture(docs, plan_mixture(sizes, mixture), mixture, epoch_column=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,21 +86,26 @@ def plan_mixture(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     return store(plan.select("path", "supply", "budget", "full_epochs", "cutoff"), "mixture")
 
 
-def apply_mixture(docs: DataFrame, plan: DataFrame, mixture: Mixture) -> DataFrame:
-    """The documents that a plan selects, once per ``epoch`` (from 0) that reads them.
+def apply_mixture(
+    docs: DataFrame, plan: DataFrame, mixture: Mixture, epoch_column: str | None = "epoch"
+) -> DataFrame:
+    """The documents that a plan selects, once per epoch that reads them.
+
+    Epochs are numbered from 0 in ``epoch_column``, if one is given, replacing any of that name.
 
     The plan is a row per leaf, so texts are filtered where they lie. Documents are never cut, and
     empty ones follow the order like others. Rows that share an id in a leaf, also a null one, are
-    taken or left together. An empty table gives no rows, and a column named ``epoch`` is replaced.
+    taken or left together. An empty table gives no rows, and other columns are kept.
     """
     rows = docs.select(document_id(), mixture.path().alias("path"), F.struct("*").alias("row"))
     in_last_epoch = mixture.order(F.col("full_epochs")) <= F.col("cutoff")
+    row = F.col("row").withField(epoch_column, F.col("epoch")) if epoch_column else F.col("row")
     return (
         lookup_join(rows, plan, ["path"])
         .withColumn("reads", F.col("full_epochs") + F.when(in_last_epoch, 1).otherwise(0))
         .where("reads > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("reads") - 1)))
-        .select(F.col("row").withField("epoch", F.col("epoch")).alias("row"))
+        .select(row.alias("row"))
         .select("row.*")
     )
 
