@@ -56,7 +56,8 @@ def map_rows(
 ) -> DataFrame:
     """Stream each partition through a generator of tuples, with Arrow on both sides.
 
-    Only ``rows_at_once`` rows exist as Python objects at any time.
+    Only ``rows_at_once`` rows exist as Python objects at any time. Bytes of a string that are no
+    valid UTF-8 arrive as the replacement character.
     """
     ship_by_value()
     schema = StructType.fromDDL(ddl)
@@ -73,7 +74,8 @@ def map_rows(
         while rows := list(islice(results, rows_at_once)):
             yield pa.record_batch([list(c) for c in zip(*rows, strict=True)], schema=arrow_schema)
 
-    return df.mapInArrow(run, schema)
+    decodable = {name: F.make_valid_utf8(name) for name, kind in df.dtypes if kind == "string"}
+    return df.withColumns(decodable).mapInArrow(run, schema)
 
 
 def text_or_empty() -> Column:

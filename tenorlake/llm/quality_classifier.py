@@ -101,8 +101,10 @@ def _features(docs: DataFrame) -> DataFrame:
 
 def _text_evidence(rows: DataFrame, max_training_rows: int) -> Column:
     """The fitted log odds less those of the training rows, whose place the site's odds take."""
-    labelled = rows.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "features")
-    sample = labelled.select("features", "label").limit(max_training_rows).toArrow()
+    labelled, draw = rows.where("label IS NOT NULL"), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning to twice the bound first keeps each task from sending a full sample of its own.
+    drawn = labelled.where(draw * labelled.count() < 2 * max_training_rows).sort(draw, "features")
+    sample = drawn.select("features", "label").limit(max_training_rows).toArrow()
     outcomes = sample["label"].to_numpy()
     if len(set(outcomes)) < 2:
         return F.lit(0.0)
