@@ -6,6 +6,8 @@ number and ``2024`` as a date. So each cast here stands behind a pattern.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,9 @@ _DECIMAL = r" *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 _INTEGER = r"[+-]?[0-9]++"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+# The fields of a time format, and what each stands for if the format lacks it.
+_FIELDS = {"yyyy": None, "MMM": None, "MM": "01", "dd": "01", "HH": "00", "mm": "00", "ss": "00"}
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -52,6 +57,34 @@ def real_time(text: ColumnOrName, fractions: bool = False) -> Column:
     return F.when(written_well, as_column(text).try_cast("timestamp_ntz"))
 
 
+def time_in_format(text: ColumnOrName, time_format: str) -> Column:
+    """A real local time that is written exactly in a format such as ``dd/MM/yyyy HH:mm``.
+
+    The fields are yyyy, MM, MMM (as in ``Jan``), dd, HH, mm and ss, each at its full width. The
+    letters T and Z and all signs stand for themselves.
+    """
+    fields, pattern = {}, ""
+    for found in re.finditer("|".join([*_FIELDS, "."]), time_format, re.DOTALL):
+        token = found[0]
+        if token in _FIELDS:
+            fields[token] = found.start()
+            pattern += f"(?:{'|'.join(_MONTHS)})" if token == "MMM" else f"[0-9]{{{len(token)}}}"
+        elif token.isascii() and token.isalpha() and token not in "TZ":
+            raise ValueError(f"The format {time_format!r} has a field other than {[*_FIELDS]}.")
+        else:
+            pattern += re.escape(token)
+    if "yyyy" not in fields:
+        raise ValueError(f"The format {time_format!r} has no year.")
+    parts = {name: F.lit(default) for name, default in _FIELDS.items()}
+    parts |= {name: F.substring(text, start + 1, len(name)) for name, start in fields.items()}
+    if "MMM" in fields:
+        number = F.find_in_set(parts["MMM"], F.lit(",".join(_MONTHS)))
+        parts["MM"] = F.lpad(number.cast("string"), 2, "0")
+    day = F.concat_ws("-", parts["yyyy"], parts["MM"], parts["dd"])
+    clock = F.concat_ws(":", parts["HH"], parts["mm"], parts["ss"])
+    return F.when(matches(text, pattern), real_time(F.concat_ws(" ", day, clock)))
+
+
 def parse_as(text: ColumnOrName, kind: T.DataType) -> Column:
     """Convert text to a declared column type by the strict rule for that type."""
     if isinstance(kind, T.DoubleType):

@@ -26,6 +26,11 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def day_literal(day: date | None) -> Column:
+    """A literal date. PySpark's own conversion fails for years before 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def period_number(time: ColumnOrName, frequency: str) -> Column:
     """The number of the period that holds a date or timestamp."""
     day = as_column(time).cast("date")

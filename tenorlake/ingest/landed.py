@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import decimal_number, real_day
+from tenorlake.functions.periods import day_literal
 from tenorlake.operators.lookup import lookup_join
 from tenorlake.operators.projection import with_columns_once
 
@@ -24,7 +25,7 @@ class DateRange:
 
     def holds(self, day: str) -> Column:
         """True where the column lies in the range."""
-        return F.col(day).between(self.start, self.end)
+        return F.col(day).between(day_literal(self.start), day_literal(self.end))
 
 
 def parse_landed(landed: DataFrame) -> DataFrame:
@@ -32,9 +33,10 @@ def parse_landed(landed: DataFrame) -> DataFrame:
 
     A value that is no number becomes null. A missing release day is the observation day, and a
     missing last valid day is the release day. ``bad_date`` and ``bad_release`` mark text in those
-    fields that is no real day, which means the provider's answer cannot be trusted.
+    fields that is no real day, which means the provider's answer cannot be trusted. A row that
+    carries the ``error`` of a failed request counts as a bad date.
     """
-    absent = [name for name in ("realtime_start", "realtime_end") if name not in landed.columns]
+    absent = sorted({"realtime_start", "realtime_end", "error"} - set(landed.columns))
     landed = landed.withColumns({name: F.lit(None).cast("string") for name in absent})
     typed = {
         "_day": real_day("date"),
@@ -51,10 +53,10 @@ def parse_landed(landed: DataFrame) -> DataFrame:
         "value": F.col("_number"),
         "realtime_start": F.coalesce("_start", "_day"),
         "realtime_end": F.coalesce("_end", "_start", "_day"),
-        "bad_date": unreadable("date", "_day"),
+        "bad_date": unreadable("date", "_day") | F.isnotnull("error"),
         "bad_release": unreadable("realtime_start", "_start") | unreadable("realtime_end", "_end"),
     }
-    return with_columns_once(landed, typed).withColumns(parsed).drop(*typed)
+    return with_columns_once(landed, typed).withColumns(parsed).drop(*typed, "error")
 
 
 def scan_observations(landed: DataFrame, series: DataFrame, days: DateRange) -> DataFrame:

@@ -16,15 +16,15 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.functions.values import all_present
-from tenorlake.ingest.catalog import series_labels
+from tenorlake.ingest.catalog import active_lines, series_labels
 from tenorlake.ingest.feeds import Feed, choose_feeds
 from tenorlake.ingest.landed import DateRange, parse_landed
+from tenorlake.ingest.marks import Marks, is_after_mark
 from tenorlake.lake.store import Lake
-from tenorlake.lake.table import Table
+from tenorlake.lake.table import Merged, Notes, Table
 from tenorlake.operators.conform import union_labelled, with_audit_columns
 from tenorlake.operators.latest import greatest_by
-from tenorlake.operators.lookup import lookup_join
+from tenorlake.operators.lookup import fits_broadcast, lookup_join
 from tenorlake.session import materialize
 
 log = logging.getLogger(__name__)
@@ -49,9 +49,10 @@ class CorruptSeriesError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a run stored, as read back: the rows of each feed by its name, and the report."""
+    """What a run stored, as read back: each feed's rows and merge by its name, and the report."""
 
     written: dict[str, DataFrame]
+    merges: dict[str, Merged]
     report: DataFrame
 
 
@@ -82,103 +83,100 @@ def ingest(
     chosen = choose_feeds(feeds) if isinstance(feeds, str) else feeds
     days, mode, run_at = days or DateRange(), Mode(mode), run_at or datetime.now()
 
+    tables = {feed: lake.declared(feed.table) for feed in chosen}
+    marks = {feed: Marks(table, feed) for feed, table in tables.items()}
     series = {}
     for feed in chosen:
-        labels, table = series_labels(catalog, feed.name, feed.labels), lake.declared(feed.table)
+        labels = series_labels(catalog, feed.name, feed.labels)
         resumes = mode is Mode.UPDATE and not feed.is_revised
-        series[feed.name] = _with_marks(labels, table, feed) if resumes else labels
-    listed = union_labelled(series, "feed")
-    roster = materialize(_with_tallies(listed, landed, chosen, days), "roster")
+        series[feed] = marks[feed].attach(labels) if resumes else labels
+    roster = _roster(series, landed, catalog, days)
     if stop_on_error and (corrupt := roster.where("is_corrupt").first()):
         raise CorruptSeriesError(f"Series {corrupt.series_id} has a date that is no real day.")
 
-    written = {}
-    for feed in chosen:
+    written, merges = {}, {}
+    for feed, table in tables.items():
         rows = with_audit_columns(_feed_rows(landed, roster, feed, days), run_at)
-        written[feed.name] = _store(rows, lake.declared(feed.table), feed, mode, days)
+        notes = marks[feed].notes()
+        if mode is Mode.MERGE:
+            merges[feed.name] = table.merge(_last_fetched(rows, feed), feed.key, notes=notes)
+            written[feed.name] = merges[feed.name].added
+        else:
+            written[feed.name] = _store(rows, table, feed, mode, days, notes)
         log.info("Stored feed %s in %s mode.", feed.name, mode)
         if after_feed:
             after_feed(feed)
 
     report = with_audit_columns(_outcomes(roster, written), run_at)
-    return LoadResult(written, lake.ensure(REPORT_TABLE, report.schema).append(report))
+    return LoadResult(written, merges, lake.ensure(REPORT_TABLE, report.schema).append(report))
 
 
 def latest_landed(landed: DataFrame, catalog: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
     """The rows that a merge of one feed would store, without storing them."""
-    listed = union_labelled({feed.name: series_labels(catalog, feed.name, feed.labels)}, "feed")
-    roster = materialize(_with_tallies(listed, landed, [feed], days), "roster")
+    roster = _roster({feed: series_labels(catalog, feed.name, feed.labels)}, landed, catalog, days)
     return _last_fetched(_feed_rows(landed, roster, feed, days), feed)
 
 
-def high_water_marks(stored: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """The latest stored date of each key as ``resume_after``, whatever the value on that day."""
-    return stored.groupBy(*keys).agg(F.max(day).alias("resume_after"))
-
-
-def is_after_mark() -> Column:
-    """True for a row dated after its series' high-water mark, or whose series has none."""
-    return F.isnull("resume_after") | (F.col("date") > F.col("resume_after"))
-
-
 def table_columns(rows: DataFrame, feed: Feed) -> list[str]:
     """The columns of ``rows`` that the feed's table stores."""
     return [name for name in feed.table.schema.names if name in rows.columns]
 
 
-def _with_marks(series: DataFrame, table: Table, feed: Feed) -> DataFrame:
-    day = feed.table.time_column
-    marks = high_water_marks(table.read(), feed.resume_by, day)
-    marked = series.join(marks, list(feed.resume_by), "left")
-    if feed.resume_by == ("series_id",):
-        return marked
-    # A series that lacks one of those labels matches no history. So that it is not appended anew
-    # by every run, it resumes after what earlier loads into this table stored under its own id.
-    unlabelled = ~all_present(*feed.resume_by)
-    own = high_water_marks(table.written_since(1).where(unlabelled), ["series_id"], day)
-    mark = F.when(unlabelled, F.col("own_mark")).otherwise(F.col("resume_after"))
-    both = marked.join(own.withColumnRenamed("resume_after", "own_mark"), "series_id", "left")
-    return both.withColumn("resume_after", mark).drop("own_mark")
-
-
-def _with_tallies(
-    series: DataFrame, landed: DataFrame, feeds: Sequence[Feed], days: DateRange
+def _roster(
+    series: dict[Feed, DataFrame], landed: DataFrame, catalog: DataFrame, days: DateRange
 ) -> DataFrame:
-    """Add ``is_corrupt`` and the landed row counts, found for all feeds in one pass."""
-    per_feed = [
-        F.struct(
+    """Store each feed's series with ``is_corrupt`` and their landed row counts, in one pass."""
+
+    def tally(feed: Feed) -> Column:
+        own = _is_meant_for(feed, landed)
+        return F.struct(
             F.lit(feed.name).alias("feed"),
-            F.bool_or(feed.is_corrupt()).alias("is_corrupt"),
-            F.count_if(feed.is_fetched(days)).alias("rows_fetched"),
-            F.count_if(feed.is_valid(days)).alias("rows_valid"),
+            F.bool_or(own & feed.is_corrupt()).alias("is_corrupt"),
+            F.count_if(own & feed.is_fetched(days)).alias("rows_fetched"),
+            F.count_if(own & feed.is_valid(days)).alias("rows_valid"),
         )
-        for feed in feeds
-    ]
-    tallies = parse_landed(landed).groupBy("series_id").agg(F.array(*per_feed).alias("per_feed"))
-    tallied = series.join(tallies.select("series_id", F.inline("per_feed")), _SERIES, "left")
-    return tallied.fillna({"is_corrupt": False, "rows_fetched": 0, "rows_valid": 0})
+
+    lines = active_lines(catalog).where(F.col("feed").isin([feed.name for feed in series]))
+    # Other feeds' rows are not worth parsing, but shuffling them away would cost more than that.
+    if fits_broadcast(ids := lines.select("series_id")):
+        landed = landed.join(F.broadcast(ids), "series_id", "semi")
+    per_feed = F.array(*map(tally, series)).alias("per_feed")
+    tallies = parse_landed(landed).groupBy("series_id").agg(per_feed)
+    listed = union_labelled({feed.name: rows for feed, rows in series.items()}, "feed")
+    tallied = listed.join(tallies.select("series_id", F.inline("per_feed")), _SERIES, "left")
+    nothing_landed = {"is_corrupt": False, "rows_fetched": 0, "rows_valid": 0}
+    return materialize(tallied.fillna(nothing_landed), "roster")
+
+
+def _is_meant_for(feed: Feed, landed: DataFrame) -> Column:
+    """Answers to requests for ``releases`` serve the revised feeds, and the others the rest."""
+    return F.col("releases") == feed.is_revised if "releases" in landed.columns else F.lit(True)
 
 
 def _feed_rows(landed: DataFrame, roster: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
     """The valid rows of a feed's sound series, labelled; only new days if the roster has marks."""
     sound = roster.where((F.col("feed") == feed.name) & ~F.col("is_corrupt"))
     marks = ["resume_after"] if "resume_after" in roster.columns else []
-    labelled = lookup_join(landed, sound.select("series_id", *feed.labels, *marks), ["series_id"])
+    labels = sound.select("series_id", *feed.labels, *marks)
+    labelled = lookup_join(landed.where(_is_meant_for(feed, landed)), labels, ["series_id"])
     rows = parse_landed(labelled).where(feed.is_valid(days))
     return feed.transform(rows.where(is_after_mark()) if marks else rows)
 
 
-def _store(rows: DataFrame, table: Table, feed: Feed, mode: Mode, days: DateRange) -> DataFrame:
-    if mode is Mode.MERGE:
-        return table.merge(_last_fetched(rows, feed), on=feed.key)
+def _store(
+    rows: DataFrame, table: Table, feed: Feed, mode: Mode, days: DateRange, notes: Notes
+) -> DataFrame:
+    """Append or overwrite. A revised feed is compared only with the periods that it delivers."""
     if mode is Mode.UPDATE and feed.is_revised:
-        known = table.read().select(*feed.key).distinct()
-        return table.append(_last_fetched(rows, feed).join(known, feed.key, "anti"))
+        releases = materialize(_last_fetched(rows, feed), "releases")
+        known = table.matching(releases.select(*feed.key)).select(*feed.key).distinct()
+        return table.append(releases.join(known, feed.key, "anti"))
     rows = rows.select(*table_columns(rows, feed))
     if mode is Mode.OVERWRITE:
         reloaded = feed.is_fetched(days, feed.table.time_column)
-        return table.merge(rows, on=["series_id"], within=reloaded)
-    return table.append(rows)
+        reloaded &= table.layout().during(days.start, days.end)
+        return table.merge(rows, on=["series_id"], within=reloaded, notes=notes).added
+    return table.append(rows, notes=notes)
 
 
 def _last_fetched(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -8,13 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorlake.functions.values import all_present, finite
+from tenorlake.functions.values import all_present, finite, is_finite
 from tenorlake.ingest.catalog import series_labels
 from tenorlake.ingest.feeds import CURVE
 from tenorlake.ingest.landed import DateRange, parse_landed
-from tenorlake.ingest.loader import is_after_mark
-from tenorlake.operators.latest import greatest_by, latest_values
+from tenorlake.ingest.marks import high_water_marks, is_after_mark
+from tenorlake.operators.latest import greatest_by
+from tenorlake.operators.lookup import matching_rows
 from tenorlake.operators.profile import size_and_span
+from tenorlake.session import materialize
 
 _WEEKEND_DAYS = 2
 
@@ -66,15 +68,13 @@ def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     last. Where those occur, the series needs a merge.
     """
     day = ["series_id", "date"]
+    delivered = materialize(delivered.select(*day, "value"), "delivered-days")
     loaded = [F.col("_loaded_at"), finite("value").alias("stored_value")]
-    current = greatest_by(stored.where(all_present(*day)), day, loaded)
+    current = greatest_by(matching_rows(stored, delivered.select(*day)), day, loaded)
     is_stored, agrees = F.isnotnull("_loaded_at"), F.col("value").eqNullSafe(F.col("stored_value"))
-    mark = F.max(F.when(is_stored, F.col("date"))).over(Window.partitionBy("series_id"))
     return (
-        delivered.select(*day, "value")
-        .join(current, day, "full")
-        .withColumn("resume_after", mark)
-        .where(F.isnotnull("value"))
+        delivered.join(current, day, "left")
+        .join(high_water_marks(stored, ["series_id"], "date"), "series_id", "left")
         .groupBy("series_id")
         .agg(
             F.count_if(is_after_mark()).alias("new_days"),
@@ -85,25 +85,41 @@ def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def freshness(stored: DataFrame, as_of: date, missed: int = 3, repeats: int = 10) -> DataFrame:
-    """Which series had stopped arriving, or stopped moving, by a given day.
+def freshness(
+    stored: DataFrame, as_of: date, missed: int = 3, repeats: int = 10, default_gap_days: int = 7
+) -> DataFrame:
+    """For every stored series, whether it had stopped arriving or stopped moving by a given day.
 
     A series ``is_overdue`` once ``missed`` of its usual gaps, the median in days, and a weekend
-    have passed. It ``is_frozen`` if its last ``repeats`` values are all the same.
+    have passed. With one value it is held to ``default_gap_days``, and with none it is overdue
+    unless its values start later. It ``is_frozen`` if its last ``repeats`` values are the same.
     """
     history = Window.partitionBy("series_id").orderBy("date")
-    moved = ~F.col("value").eqNullSafe(F.lag("value").over(history))
-    age = F.datediff(F.lit(as_of), "last_date")
+    usable = is_finite("value") & F.isnotnull("date")
+    # Rows that do not count collapse into one undated row, which keeps their series listed.
+    counted_day = F.when(usable & (F.col("date") <= as_of), F.col("date"))
+    days = (
+        stored.where(F.isnotnull("series_id"))
+        .groupBy("series_id", counted_day.alias("date"))
+        .agg(
+            F.max(F.struct("_loaded_at", "value"))["value"].alias("value"),
+            F.bool_or(usable.eqNullSafe(True)).alias("has_values"),
+        )
+    )
+    moved = F.isnull("gap") | (F.col("value") != F.lag("value").over(history))
+    allowed = missed * F.coalesce("usual_gap_days", F.lit(default_gap_days)) + _WEEKEND_DAYS
+    is_late = F.datediff(F.lit(as_of), "last_date") > allowed
     return (
-        latest_values(stored.where(F.col("date") <= as_of), ["series_id", "date"], "value")
-        .withColumn("gap", F.datediff("date", F.lag("date").over(history)))
-        .withColumn("moved_at", F.when(moved, F.row_number().over(history)))
+        days.withColumn("gap", F.datediff("date", F.lag("date").over(history)))
+        .withColumn("before_move", F.when(moved, F.count("gap").over(history)))
         .groupBy("series_id")
         .agg(
             F.max("date").alias("last_date"),
             F.median("gap").alias("usual_gap_days"),
-            (F.count("*") - F.max("moved_at") + 1).alias("unchanged_count"),
+            (F.count("date") - F.max("before_move")).alias("unchanged_count"),
+            F.bool_or("has_values").alias("has_values"),
         )
-        .withColumn("is_overdue", age > missed * F.col("usual_gap_days") + _WEEKEND_DAYS)
+        .withColumn("is_overdue", F.coalesce(is_late, ~F.col("has_values")))
         .withColumn("is_frozen", F.col("unchanged_count") >= repeats)
+        .drop("has_values")
     )

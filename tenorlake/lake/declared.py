@@ -1,7 +1,9 @@
 """The raw and reference tables that every lake has, and the allowed values of its labels."""
 
+from dataclasses import replace
+
 from tenorlake.functions.daycount import CONVENTIONS
-from tenorlake.lake.layout import Layout
+from tenorlake.lake.layout import PERIOD, Layout
 from tenorlake.lake.spec import TableSpec
 
 MARKET_DATA = TableSpec(
@@ -13,7 +15,12 @@ MARKET_DATA = TableSpec(
     grain="DAILY",
     time_column="date",
     partition_column="asset_class",
-    layout=Layout("asset_class", cluster_by=("series_id",), sort_by=("series_id", "date")),
+    layout=Layout(
+        "asset_class",
+        cluster_by=("asset_class", PERIOD),
+        sort_by=("series_id", "date"),
+        period_of="date",
+    ),
 )
 ECONOMIC_INDICATORS = TableSpec(
     "raw",
@@ -28,8 +35,9 @@ ECONOMIC_INDICATORS = TableSpec(
     partition_column="category",
     layout=Layout(
         "category",
-        cluster_by=("series_id",),
+        cluster_by=("category", PERIOD),
         sort_by=("series_id", "observation_date", "realtime_start"),
+        period_of="observation_date",
     ),
 )
 POLICY_MEETINGS = TableSpec(
@@ -51,7 +59,12 @@ TREASURY_YIELDS = TableSpec(
     grain="DAILY",
     time_column="date",
     partition_column="curve_type",
-    layout=Layout(cluster_by=("curve_type",), sort_by=("curve_type", "date", "tenor")),
+    layout=Layout(
+        cluster_by=(PERIOD,),
+        sort_by=("curve_type", "date", "tenor"),
+        period_of="date",
+        period_months=3,
+    ),
 )
 TREASURY_PRICES = TableSpec(
     "raw",
@@ -138,7 +151,7 @@ CALCULATED_SPREADS = TableSpec(
     grain="DAILY",
     time_column="date",
     partition_column="spread_type",
-    layout=Layout("spread_type", sort_by=("date",)),
+    layout=Layout("spread_type", period_of="date"),
 )
 POSITIONING = TableSpec(
     "raw",
@@ -150,7 +163,11 @@ POSITIONING = TableSpec(
     grain="WEEKLY",
     time_column="report_date",
     partition_column="contract",
-    layout=Layout(cluster_by=("contract",), sort_by=("contract", "category", "report_date")),
+    layout=Layout(
+        cluster_by=("contract",),
+        sort_by=("contract", "category", "report_date"),
+        period_of="report_date",
+    ),
 )
 REALIZED_VOLATILITY = TableSpec(
     "raw",
@@ -161,7 +178,8 @@ REALIZED_VOLATILITY = TableSpec(
     grain="DAILY",
     time_column="date",
     partition_column="instrument",
-    layout=Layout(cluster_by=("instrument",), sort_by=("instrument", "date")),
+    # Its rows are computed one instrument at a time, and so need no clustering.
+    layout=Layout(sort_by=("instrument", "date"), period_of="date"),
 )
 CURVE_PARAMETERS = TableSpec(
     "raw",
@@ -172,7 +190,7 @@ CURVE_PARAMETERS = TableSpec(
     grain="DAILY",
     time_column="date",
     partition_column="curve_name",
-    layout=Layout(cluster_by=("curve_name",), sort_by=("curve_name", "date")),
+    layout=Layout("model_type", cluster_by=("curve_name",), sort_by=("curve_name", "date")),
 )
 
 ECONOMIC_SERIES = TableSpec(
@@ -225,6 +243,52 @@ DATE_DIMENSION = TableSpec(
     time_column="date",
 )
 
+
+def _widened(spec: TableSpec, columns: str, name: str | None = None) -> TableSpec:
+    return replace(spec, name=name or spec.name, columns=f"{columns}, {spec.columns}")
+
+
+# The tables above hold one market. These, made when first loaded, hold any number side by side.
+MARKET_AUCTIONS = _widened(
+    TREASURY_AUCTIONS,
+    "govt_curve string, conversion_factors "
+    "array<struct<contract_code: string, contract_month: string, factor: double>>",
+    "treasury_auctions",
+)
+MARKET_SWAP_RATES = _widened(SWAP_RATES, "govt_curve string", "swap_rates")
+MARKET_SWAPTION_VOLS = _widened(SWAPTION_VOLS, "govt_curve string", "swaption_vols")
+MARKET_CAPFLOOR_VOLS = _widened(CAPFLOOR_VOLS, "govt_curve string", "capfloor_vols")
+FOR_MANY_MARKETS = {
+    TREASURY_AUCTIONS: MARKET_AUCTIONS,
+    SWAP_RATES: MARKET_SWAP_RATES,
+    SWAPTION_VOLS: MARKET_SWAPTION_VOLS,
+    CAPFLOOR_VOLS: MARKET_CAPFLOOR_VOLS,
+}
+REPO_RATES = TableSpec(
+    "raw",
+    "repo_rates",
+    "Rates of loans against government bonds, by market, day and term",
+    "govt_curve string, date date, term_days bigint, rate double, source string, "
+    "_loaded_at timestamp_ntz",
+    grain="DAILY",
+    time_column="date",
+    partition_column="govt_curve",
+    layout=Layout(cluster_by=(PERIOD,), sort_by=("govt_curve", "date"), period_of="date"),
+)
+TRADER_POSITIONS = replace(
+    POSITIONING,
+    name="trader_positions",
+    columns="report_date date, contract string, category string, long_positions bigint, "
+    "short_positions bigint, _loaded_at timestamp_ntz",
+)
+
+# The derived tables gain these columns when they are first filled.
+DERIVED_SPREADS = _widened(
+    CALCULATED_SPREADS, "curve_type string, entity string, counterpart string"
+)
+DERIVED_VOLATILITY = _widened(REALIZED_VOLATILITY, "instrument_kind string, window_days int")
+DERIVED_POSITIONING = _widened(POSITIONING, "change_net bigint, net_z_score double")
+
 RAW_TABLES = (
     MARKET_DATA,
     ECONOMIC_INDICATORS,
@@ -241,6 +305,7 @@ RAW_TABLES = (
     REALIZED_VOLATILITY,
     CURVE_PARAMETERS,
 )
+OPTIONAL_RAW_TABLES = (*FOR_MANY_MARKETS.values(), REPO_RATES, TRADER_POSITIONS)
 # Reference tables that are kept by hand, each in a CSV file of the table's name.
 HAND_KEPT_TABLES = (COUNTRIES, SOURCES, SWAP_CONVENTIONS)
 ALL_TABLES = (*RAW_TABLES, ECONOMIC_SERIES, SECURITIES, *HAND_KEPT_TABLES, DATE_DIMENSION)

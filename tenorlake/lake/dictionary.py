@@ -110,5 +110,10 @@ def record_columns(
 
 
 def _record(lake: Lake, name: str, entries: DataFrame, keys: list[str], at: datetime) -> DataFrame:
-    stamped = entries.withColumn("updated_at", local_time(at))
-    return lake.upsert(name, stamped, keys, Layout(cluster_by=("table_name",)))
+    """Upsert entries. ``created_at`` stays that of each entry's first recording."""
+    stamped = entries.withColumns({"created_at": local_time(at), "updated_at": local_time(at)})
+    table = lake.ensure(name, stamped.schema, Layout(cluster_by=("table_name",)))
+    known = table.read().select(*keys, F.col("created_at").alias("first_recorded"))
+    dated = stamped.join(known, keys, "left")
+    dated = dated.withColumn("created_at", F.coalesce("first_recorded", "created_at"))
+    return table.merge(dated.drop("first_recorded"), on=keys).added

@@ -16,6 +16,7 @@ COLUMN_MEANINGS = {
     "central_bank": "The country's monetary authority",
     "central_bank_abbrev": "Short name of the monetary authority",
     "change_long": "Long contracts gained since the report before",
+    "change_net": "Change in the net position since the report before",
     "change_short": "Short contracts gained since the report before",
     "competitive_accepted_amt": "Face value sold to bidders who named a rate",
     "contact_info": "Whom to ask at the provider",
@@ -24,6 +25,7 @@ COLUMN_MEANINGS = {
     "contract_month": "Delivery month letter and two-digit year",
     "contract_type": "Part of the curve that the future covers",
     "conversion_factors": "Futures the security can be delivered into, each with its factor",
+    "counterpart": "Kind of swap or benchmark series that a spread is taken against",
     "country_code": "Two-letter code of the country",
     "country_name": "Name of the country",
     "coupon_rate": "Yearly coupon as a decimal",
@@ -41,6 +43,7 @@ COLUMN_MEANINGS = {
     "delta": "Sensitivity of the option to its underlying rate",
     "desk_note": "The vendor's free remark",
     "dot_plot_median": "Middle rate projection of the members, as a decimal",
+    "entity": "Market, series or future that a spread belongs to",
     "expiry": "Time until the option expires",
     "feed": "Load that the series belongs to",
     "fetched_at": "When the provider returned the row",
@@ -55,6 +58,7 @@ COLUMN_MEANINGS = {
     "holiday_name": "Name of the holiday, if any",
     "indicator": "Readable name of the series",
     "instrument": "Curve point or security that was measured",
+    "instrument_kind": "Whether a yield or a price is measured",
     "instrument_type": "Cap or floor",
     "int_rate": "Yearly coupon as a decimal",
     "is_active": "Whether the entry is in use",
@@ -76,6 +80,7 @@ COLUMN_MEANINGS = {
     "model_type": "Model that was fitted",
     "month": "Calendar month",
     "net_positions": "Long contracts less short contracts",
+    "net_z_score": "How unusual the net position is among a year of reports",
     "next_business_day": "Nearest business day after this one",
     "noncompetitive_accepted_amt": "Face value sold to bidders who took the clearing rate",
     "observation_date": "Period that the figure measures",
@@ -121,6 +126,7 @@ COLUMN_MEANINGS = {
     "tenor_1": "Shortest leg",
     "tenor_2": "Second leg",
     "tenor_3": "Longest leg of a butterfly",
+    "term_days": "Length of a loan in calendar days",
     "total_accepted_amt": "Face value sold",
     "unit": "Unit of the value",
     "ust_label": "Display name of the security",
@@ -129,6 +135,7 @@ COLUMN_MEANINGS = {
     "volatility": "Implied volatility: basis points if normal, else a decimal",
     "volume": "Quantity traded",
     "window": "Number of daily changes in the estimate",
+    "window_days": "Number of daily changes measured",
     "year": "Calendar year",
     "yield": "Yield as a decimal",
     "z_score_20d": "Standard deviations from the mean of the last 20 values",

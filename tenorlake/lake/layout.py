@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import matches
+from tenorlake.functions.periods import day_literal
 
+PERIOD = "_period"
 _MONTH = "month"
 # Spark reads an empty folder value back as null, and not every file system takes non-ASCII
 # names. Such labels are stored percent-encoded behind this mark, so that they come back intact.
@@ -30,28 +33,43 @@ class Layout:
         sort_by: The order inside each file, which lets Parquet statistics skip row groups.
         month_of: A date column, in place of ``folder_by``. The table then has a folder per month,
             as one per day would make the files too small, and readers see a column ``month``.
+        period_of: A date column, in place of ``month_of``. Each ``folder_by`` folder is then split
+            into hidden folders of ``period_months``, so that a change rewrites only its periods.
     """
 
     folder_by: str | None = None
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     month_of: str | None = None
+    period_of: str | None = None
+    period_months: int = 12
 
     @property
     def added_columns(self) -> list[str]:
-        """Columns that exist only as folder names."""
-        return [_MONTH] if self.month_of else []
+        """The column that exists only as folder names, if any."""
+        return [_MONTH] if self.month_of else [PERIOD] if self.period_of else []
 
     @property
     def folder_columns(self) -> list[str]:
-        """The column that names the folders, if any."""
-        return [self.folder_by] if self.folder_by else self.added_columns
+        """The columns that name the folders, outermost first."""
+        return [self.folder_by, *self.added_columns] if self.folder_by else self.added_columns
+
+    def folder_key(self) -> Column:
+        """Text that is equal for exactly the rows that share a folder."""
+        parts = (F.concat(F.lit(f"{name}="), name) for name in reversed(self.folder_columns))
+        return F.concat_ws(",", *parts)
 
     def with_added_columns(self, rows: DataFrame) -> DataFrame:
-        """Derive :attr:`added_columns` from the rows."""
-        if not self.month_of:
+        """Derive :attr:`added_columns` from the rows, if they have the date for it."""
+        day = self.month_of or self.period_of
+        if day not in rows.columns:
             return rows
-        return rows.withColumn(_MONTH, F.substring(F.col(self.month_of).cast("string"), 1, 7))
+        return rows.withColumn(self.added_columns[0], self._first_month(F.col(day)))
+
+    def during(self, first: date, last: date) -> Column:
+        """A condition that skips the folders of periods outside a range of days."""
+        ends = (self._first_month(day_literal(day)) for day in (first, last))
+        return F.col(self.added_columns[0]).between(*ends) if self.added_columns else F.lit(True)
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows as Snappy Parquet into a folder that does not exist yet."""
@@ -74,6 +92,10 @@ class Layout:
             self.folder_by, F.when(name.startswith(_ENCODED), decoded).otherwise(name)
         )
 
+    def _first_month(self, day: Column) -> Column:
+        start = day if self.month_of else F.add_months(day, (1 - F.month(day)) % self.period_months)
+        return F.substring(start.cast("string"), 1, 7)
+
 
 def _folder_name(label: Column) -> Column:
     encoded = F.concat(F.lit(_ENCODED), F.url_encode(label))

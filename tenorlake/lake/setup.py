@@ -16,7 +16,7 @@ from tenorlake.lake.spec import TableSpec
 from tenorlake.lake.store import Lake
 from tenorlake.operators.calendar import BusinessCalendar
 from tenorlake.operators.conform import with_audit_columns
-from tenorlake.session import concurrently
+from tenorlake.session import concurrently, small_table
 from tenorlake.sources import reference_files
 
 log = logging.getLogger(__name__)
@@ -82,13 +82,18 @@ def load_reference_files(lake: Lake, folder: str) -> dict[str, str]:
 
 
 def status(lake: Lake) -> DataFrame:
-    """Every declared table with its column count from the dictionary and its size as stored."""
-    tables = {spec: lake.read(spec.full_name) for spec in declared.ALL_TABLES}
-    listed = (
-        lake.read(dictionary.COLUMN_DICTIONARY)
-        .where(F.col("table_name").isin([spec.name for spec in tables]))
-        .groupBy("schema_name", "table_name")
-        .agg(F.count("*").cast("int").alias("column_count"))
+    """Every declared table in the lake: its column count from the dictionary, and its size."""
+    specs = (*declared.ALL_TABLES, *declared.OPTIONAL_RAW_TABLES)
+    tables = {s: lake.read(s.full_name) for s in specs if lake.table(s.full_name).exists()}
+    listed = small_table(
+        lake.spark,
+        [(spec.layer, spec.name, len(spec.schema)) for spec in tables],
+        "schema_name string, table_name string, column_count int",
+    )
+    if lake.table(dictionary.COLUMN_DICTIONARY).exists():
+        recorded = lake.read(dictionary.COLUMN_DICTIONARY).groupBy("table_name").count()
+        counted = F.coalesce(F.col("count").cast("int"), "column_count")
+        listed = listed.join(recorded, "table_name", "left").withColumn("column_count", counted)
+    return dictionary.with_sizes(listed, tables).select(
+        "schema_name", "table_name", "column_count", "row_count", "first_date", "last_date"
     )
-    sized = dictionary.with_sizes(listed, tables)
-    return sized.select(*listed.columns, "row_count", "first_date", "last_date")

@@ -33,6 +33,10 @@ class Lake:
         """The folder of a named table or artefact."""
         return f"{self.root}/{name.replace('.', '/')}"
 
+    def is_at(self, folder: str) -> bool:
+        """Whether a folder, however it is spelt, is this lake's root."""
+        return Folder(self.spark, folder).address() == Folder(self.spark, self.root).address()
+
     def names(self) -> list[str]:
         """The name of every table in the lake."""
         layers = Folder(self.spark, self.root).names()
@@ -55,8 +59,10 @@ class Lake:
         return table
 
     def declared(self, spec: TableSpec) -> Table:
-        """A declared table, created empty if it is missing."""
-        return self.ensure(spec.full_name, spec.schema, spec.layout)
+        """A declared table, created empty if it is missing, and given any columns that it lacks."""
+        table = self.ensure(spec.full_name, spec.schema, spec.layout)
+        table.add_columns(spec.schema)
+        return table
 
     def store(self, name: str, rows: DataFrame, layout: Layout = UNORDERED) -> DataFrame:
         """Replace the named table by ``rows`` and return them as read back."""
@@ -70,4 +76,4 @@ class Lake:
         self, name: str, rows: DataFrame, keys: Sequence[str], layout: Layout = UNORDERED
     ) -> DataFrame:
         """Replace or add ``rows`` by key and return them as read back."""
-        return self.ensure(name, rows.schema, layout).merge(rows, on=keys)
+        return self.ensure(name, rows.schema, layout).merge(rows, on=keys).added

@@ -11,34 +11,51 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tenorlake.lake.files import Folder
-from tenorlake.lake.layout import Layout
+from tenorlake.lake.layout import PERIOD, Layout
 from tenorlake.operators.conform import align
+from tenorlake.operators.lookup import matching_rows
 from tenorlake.session import materialize
 
-_BATCH_PREFIX = "_batch="
-_FILE = "_file"
+# How far each job that writes to a table has come, as plain JSON values.
+Progress = Mapping[str, Any]
+# Small tables to save together with a change, each made from the rows that the change adds.
+Notes = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+_BATCH = "_batch"
+_NOTE_PREFIX = "note-"
+_FOLDER = "_folder"
 
 
 @dataclass(frozen=True)
 class _Version:
-    """What a table consists of at one moment."""
+    """What a table consists of at one moment.
+
+    Attributes:
+        rewritten: For each folder that a merge has rewritten, the version that did so last. Its
+            rows in older batches no longer count. Labels and the calendar bound its size.
+        only_appends_after: The last version that did more than to append rows.
+        notes: The folder and schema of each note, and whether the rows are still as it saw them.
+    """
 
     number: int
     schema: StructType
     layout: Layout
     batches: Sequence[str] = ()
     adopted: Sequence[str] = ()
-    retired_files: Sequence[str] = ()
-    progress: Mapping[str, int] = field(default_factory=dict)
+    rewritten: Mapping[str, int] = field(default_factory=dict)
+    only_appends_after: int = 0
+    progress: Progress = field(default_factory=dict)
+    notes: Mapping[str, dict] = field(default_factory=dict)
 
     def to_json(self) -> str:
         plain = {**vars(self), "schema": self.schema.jsonValue(), "layout": asdict(self.layout)}
@@ -50,6 +67,26 @@ class _Version:
         schema, layout = StructType.fromJson(plain.pop("schema")), Layout(**plain.pop("layout"))
         return cls(schema=schema, layout=layout, **plain)
 
+    def restructured(self, **changes: Any) -> _Version:
+        """The version after a change that is more than an append."""
+        return replace(self, only_appends_after=self.number + 1, **changes)
+
+
+@dataclass(frozen=True)
+class Merged:
+    """A table after a merge: the rows ``added``, those ``kept``, and the keys that lost rows."""
+
+    added: DataFrame
+    kept: DataFrame
+    replaced_keys: DataFrame
+
+    def with_actions(self, name: str) -> DataFrame:
+        """All rows, marked as REPLACED, INSERTED or KEPT. Only the added ones are joined."""
+        replaced = self.replaced_keys.distinct().withColumn(name, F.lit("REPLACED"))
+        added = self.added.join(replaced, self.replaced_keys.columns, "left")
+        kept = self.kept.withColumn(name, F.lit("KEPT"))
+        return kept.unionByName(added.fillna({name: "INSERTED"}))
+
 
 class Table:
     """One table of the lake. Methods that write return their rows as read back from storage."""
@@ -68,111 +105,171 @@ class Table:
         names = self._versions.names()
         return int(names[-1].removesuffix(".json")) if names else 0
 
+    def layout(self) -> Layout:
+        """How the table is stored."""
+        return self._current().layout
+
     def read(self) -> DataFrame:
         """The rows as of now, in declared column order. Later changes do not show in it."""
-        return self._scan(self._current()).drop(_FILE)
+        return self._scan(self._current()).drop(PERIOD)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of the stored ``keys``, read only from their periods."""
+        version = self._current()
+        dated = version.layout.with_added_columns(keys)
+        return matching_rows(self._scan(version), dated).drop(PERIOD)
 
     def written_since(self, version: int) -> DataFrame:
-        """The rows written after an earlier version, those that a merge rewrote included."""
+        """The rows written after an earlier version, those that were only rewritten included."""
         earlier, current = set(self._load(version).batches), self._current()
         newer = [batch for batch in current.batches if batch not in earlier]
-        return self._scan(replace(current, batches=newer, adopted=())).drop(_FILE)
+        return self._scan(replace(current, batches=newer, adopted=())).drop(PERIOD)
+
+    def only_grew_since(self, version: int) -> bool:
+        """Whether every change after an earlier version was an append."""
+        current = self._current()
+        return current.only_appends_after <= version <= current.number
 
     def create(self, schema: StructType, layout: Layout, adopt: Sequence[str] = ()) -> None:
         """Start afresh: empty, or with the rows of Parquet paths that stay where they are."""
         adopted = [Folder(self.spark, path).address() for path in adopt]
-        self._publish(_Version(self.version(), schema, layout, adopted=adopted))
+        self._publish(_Version(self.version(), schema, layout).restructured(adopted=adopted))
+
+    def add_columns(self, schema: StructType) -> None:
+        """Add those columns of a schema that the table lacks. They are null in stored rows."""
+        version = self._current()
+        if missing := [column for column in schema if column.name not in version.schema.names]:
+            self._publish(replace(version, schema=StructType(version.schema.fields + missing)))
 
     def replace(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Make ``rows`` the whole content, creating the table if need be."""
-        version = _Version(self.version(), rows.schema, layout)
-        batch, stored = self._write(rows, version)
-        self._publish(replace(version, batches=[batch]))
-        return stored
+        version, added = self._add(rows, _Version(self.version(), rows.schema, layout))
+        self._publish(version.restructured())
+        return added
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
-        """Add rows by column name, repeats included. ``progress`` is saved in the same step."""
-        version = self._current()
-        batch, stored = self._write(rows, version)
-        self._publish(replace(version, batches=[*version.batches, batch]), progress)
-        return stored
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, notes: Notes | None = None
+    ) -> DataFrame:
+        """Add rows by column name, repeats included; progress and notes are saved in one step."""
+        version, added = self._add(rows, self._current(), progress, notes)
+        self._publish(version)
+        return added
 
     def merge(
         self,
         rows: DataFrame,
         on: Sequence[str] = (),
         within: Column | None = None,
-        progress: Mapping[str, int] | None = None,
-    ) -> DataFrame:
+        progress: Progress | None = None,
+        notes: Notes | None = None,
+    ) -> Merged:
         """Add rows in place of the stored rows that they supersede.
 
         A stored row goes if it satisfies ``within`` and agrees with a new row in the ``on``
         columns. Keys alone make an upsert; a condition alone overwrites a partition or a range.
-        Only files that hold such a row are rewritten.
+        Only the folders that hold such a row are rewritten.
         """
-        version = self._current()
-        if not version.batches and not version.adopted:
-            return self.append(rows, progress)
-        batch, stored = self._write(rows, version)
-        batches = [*version.batches, batch]
+        before, on = self._current(), list(on)
+        version, added = self._add(rows, before, progress, notes)
+        old, folder = self._scan(before), before.layout.folder_key()
         in_scope = F.lit(True) if within is None else within
-        old = self._scan(version)
-        superseded, survivors = old.where(in_scope), old.where(~in_scope.eqNullSafe(True))
-        if on:
-            # Stored keys have a known size, and let Spark split a busy one in both joins.
-            keys = materialize(stored.select(*on).distinct(), "merge-keys")
-            survivors = survivors.unionByName(superseded.join(keys, list(on), "anti"))
-            superseded = superseded.join(keys, list(on), "semi")
-
-        # One name per file, which is no more than Spark lists to plan the scan.
-        touched = [row[_FILE] for row in superseded.select(_FILE).distinct().collect()]
+        superseded = old.where(in_scope)
+        replaced, touched = superseded.select(*on), []
+        if before.batches or before.adopted:
+            if on:
+                keys = materialize(added.select(*on).distinct(), "merge-keys")
+                superseded = matching_rows(superseded, before.layout.with_added_columns(keys))
+            hits = materialize(superseded.select(*on, folder.alias(_FOLDER)).distinct(), "replaced")
+            replaced = hits.select(*on)
+            touched = hits.agg(F.collect_set(_FOLDER)).first()[0]
+
+        added_batch = version.batches[-1]
         if touched:
-            neighbours = survivors.where(F.col(_FILE).isin(touched)).drop(_FILE)
-            batches.append(self._write(neighbours, version)[0])
-
-        retired = [*version.retired_files, *touched]
-        self._publish(replace(version, batches=batches, retired_files=retired), progress)
-        return stored
+            neighbours = old.where(folder.isin(touched))
+            survivors = neighbours.where(~in_scope.eqNullSafe(True))
+            if on:
+                unmatched = neighbours.where(in_scope).join(replaced, on, "anti")
+                survivors = survivors.unionByName(unmatched)
+            version = version.restructured(
+                batches=[*version.batches, self._write(survivors, version)],
+                rewritten={**version.rewritten, **dict.fromkeys(touched, version.number + 1)},
+            )
+        self._publish(version)
+        others = replace(version, batches=[name for name in version.batches if name != added_batch])
+        return Merged(added, self._scan(others).drop(PERIOD), replaced)
 
     def compact(self) -> None:
         """Rewrite the many small batches that appends and merges leave as one."""
         version = self._current()
-        batch, _ = self._write(self._scan(version).drop(_FILE), version)
-        self._publish(replace(version, batches=[batch], adopted=(), retired_files=()))
+        batch = self._write(self._scan(version), version)
+        self._publish(version.restructured(batches=[batch], adopted=(), rewritten={}))
+
+    def progress(self, job: str) -> Any:
+        """What a job saved with its last change, or None."""
+        return self._current().progress.get(job)
 
-    def progress(self, stream: str) -> int:
-        """The last micro-batch of a stream that the table has taken in, or -1."""
-        return self._current().progress.get(stream, -1)
+    def note(self, name: str, current_only: bool = False) -> DataFrame | None:
+        """A note, if there is one; with ``current_only``, unless rows have changed without it."""
+        note = self._current().notes.get(name)
+        if note is None or (current_only and not note["is_current"]):
+            return None
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        return reader.parquet(f"{self.path}/{note['folder']}")
 
     def unused_folders(self) -> list[str]:
-        """Batch folders that the table no longer reads, for the storage's retention policy."""
-        found = {n for n in Folder(self.spark, self.path).names() if n.startswith(_BATCH_PREFIX)}
-        return [f"{self.path}/{name}" for name in sorted(found - set(self._current().batches))]
+        """Folders that the table no longer reads, for the storage's retention policy."""
+        version, names = self._current(), Folder(self.spark, self.path).names()
+        used = {*version.batches, *(note["folder"] for note in version.notes.values())}
+        own = (name for name in names if name.startswith((f"{_BATCH}=", _NOTE_PREFIX)))
+        return [f"{self.path}/{name}" for name in own if name not in used]
 
-    def _write(self, rows: DataFrame, version: _Version) -> tuple[str, DataFrame]:
-        batch = f"{_BATCH_PREFIX}v{version.number + 1}-{uuid.uuid4().hex[:12]}"
+    def _add(
+        self,
+        rows: DataFrame,
+        version: _Version,
+        progress: Progress | None = None,
+        notes: Notes | None = None,
+    ) -> tuple[_Version, DataFrame]:
+        """Write rows and their notes. Returns the version that would list them, and the rows."""
+        batch = self._write(rows, version)
+        alone = replace(version, batches=[batch], adopted=(), rewritten={})
+        added = self._scan(alone).drop(PERIOD)
+        noted = {name: {**note, "is_current": False} for name, note in version.notes.items()}
+        for name, summarize in (notes or {}).items():
+            note, folder = summarize(added), f"{_NOTE_PREFIX}{_new_name(version)}"
+            note.write.parquet(f"{self.path}/{folder}")
+            noted[name] = {"folder": folder, "schema": note.schema.jsonValue(), "is_current": True}
+        changes = {"notes": noted, "progress": {**version.progress, **(progress or {})}}
+        return replace(version, batches=[*version.batches, batch], **changes), added
+
+    def _write(self, rows: DataFrame, version: _Version) -> str:
+        batch = f"{_BATCH}={_new_name(version)}"
         declared = align(rows.drop(*version.layout.added_columns), version.schema)
         version.layout.write(declared, f"{self.path}/{batch}")
-        alone = replace(version, batches=[batch], adopted=(), retired_files=())
-        return batch, self._scan(alone).drop(_FILE)
+        return batch
 
     def _scan(self, version: _Version) -> DataFrame:
-        """The rows of a version, each with the name of the file that holds it."""
-        added = [StructField(name, StringType()) for name in version.layout.added_columns]
+        """The rows of a version. Superseded folders are pruned before anything is read."""
+        layout, rewritten = version.layout, version.rewritten
+        added = [StructField(name, StringType()) for name in layout.added_columns]
         schema = StructType(version.schema.fields + added)
-        adopted = (self.spark.read.schema(version.schema).parquet(path) for path in version.adopted)
-        parts = list(map(version.layout.with_added_columns, adopted))
+        parts = []
+        for path in version.adopted:
+            rows = layout.with_added_columns(self.spark.read.schema(version.schema).parquet(path))
+            parts.append(rows.where(~layout.folder_key().isin(*rewritten)) if rewritten else rows)
         if version.batches:
             folders = [f"{self.path}/{batch}" for batch in version.batches]
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            parts.append(version.layout.restore(reader.parquet(*folders)))
+            with_batch = StructType([*schema, StructField(_BATCH, StringType())])
+            reader = self.spark.read.schema(with_batch).option("basePath", self.path)
+            rows = layout.restore(reader.parquet(*folders))
+            if rewritten:
+                valid_from = F.from_json(F.lit(json.dumps(rewritten)), "map<string, int>")
+                written_in = F.regexp_extract(_BATCH, r"v(\d+)", 1).cast("int")
+                rows = rows.where(written_in >= F.zeroifnull(valid_from[layout.folder_key()]))
+            parts.append(rows)
         if not parts:
-            return align(self.spark.range(0).select(), schema).withColumn(_FILE, F.lit("")).limit(0)
-        file = F.substring_index("_metadata.file_path", f"/{_BATCH_PREFIX}", -1).alias(_FILE)
-        rows = reduce(DataFrame.union, (part.select(*schema.names, file) for part in parts))
-        if version.retired_files:
-            rows = rows.where(~F.col(_FILE).isin(list(version.retired_files)))
-        return rows
+            return align(self.spark.range(0).select(), schema).limit(0)
+        return reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
 
     def _current(self) -> _Version:
         return self._load(self.version())
@@ -182,8 +279,10 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return _Version.from_json(self._versions.read_text(f"{number:010d}.json"))
 
-    def _publish(self, changed: _Version, progress: Mapping[str, int] | None = None) -> None:
-        version = replace(
-            changed, number=changed.number + 1, progress={**changed.progress, **(progress or {})}
-        )
+    def _publish(self, changed: _Version) -> None:
+        version = replace(changed, number=changed.number + 1)
         self._versions.create_text(f"{version.number:010d}.json", version.to_json())
+
+
+def _new_name(version: _Version) -> str:
+    return f"v{version.number + 1}-{uuid.uuid4().hex[:12]}"

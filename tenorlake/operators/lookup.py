@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.functions.values import all_of
-
 SALTS = 16
 
 
@@ -41,9 +39,9 @@ def matching_rows(history: DataFrame, keys: DataFrame) -> DataFrame:
     The least and greatest date and text of the keys become filters that reach the scan, so a small
     batch reads only the folders and row groups that it can match.
     """
-    bounded = [name for name, kind in keys.dtypes if kind in ("date", "string")]
-    if bounded:
-        ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in bounded)).first()
-        within = (F.col(name).between(*ends) for name, ends in zip(bounded, ranges, strict=True))
-        history = history.where(all_of(within))
+    bounded = {name: kind for name, kind in keys.dtypes if kind in ("date", "string")}
+    ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in bounded]
+    for name, limits in zip(bounded, keys.agg(*ends).first() if ends else (), strict=True):
+        low, high = (F.lit(limit).cast(bounded[name]) for limit in limits)
+        history = history.where(F.col(name).between(low, high))
     return history.join(keys, keys.columns, "semi").select(*history.columns)

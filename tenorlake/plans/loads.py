@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenorlake.functions.parsing import real_day
 from tenorlake.functions.periods import local_time
 from tenorlake.ingest import models
 from tenorlake.ingest.catalog import active_lines
-from tenorlake.ingest.feeds import CURVE, ECONOMIC, MARKET, Feed
+from tenorlake.ingest.feeds import CURVE, ECONOMIC, FEEDS, MARKET, Feed
+from tenorlake.ingest.fetching import fetch_and_ingest
 from tenorlake.ingest.landed import DateRange, scan_observations, scan_releases
 from tenorlake.ingest.loader import Mode, ingest
 from tenorlake.ingest.refresh import refresh
@@ -21,22 +22,15 @@ from tenorlake.ingest.summaries import landed_monthly_yields
 from tenorlake.ingest.vendor import load_vendor_rows
 from tenorlake.lake import declared
 from tenorlake.lake.store import Lake
-from tenorlake.operators.conform import union_by_name, union_labelled
+from tenorlake.operators.conform import union_labelled
 from tenorlake.plans.defaults import FEED_TABLES, LOAD_RANGE, RUN_AT, lake_with_history
-from tenorlake.session import shared_folder
-from tenorlake.sources.archive import FeedArchive
 from tenorlake.sources.inputs import LAKE_TABLES, read_input
-from tenorlake.sources.provider import fetch_series
+from tenorlake.sources.provider import Provider, fetch_series
+from tenorlake.sources.replay import replaying
 
 BACKFILL_RANGE = DateRange(date(2024, 10, 1), date(2024, 12, 31))
 RECENT_RANGE = DateRange(date(2024, 1, 1), LOAD_RANGE.end)
-
-# The swaption table of a lake that holds several markets.
-_MARKET_SWAPTION_VOLS = replace(
-    declared.SWAPTION_VOLS,
-    name="swaption_vols",
-    columns=f"govt_curve string, {declared.SWAPTION_VOLS.columns}",
-)
+FETCH_TIMES = (datetime(2025, 2, 1), RUN_AT)
 
 
 def scan_series_range(
@@ -64,64 +58,136 @@ def custom_series_source(
     spark: SparkSession,
     data_dir: str,
     *,
+    provider: Provider | None = None,
     days: DateRange = RECENT_RANGE,
     stop_on_error: bool = False,
 ) -> DataFrame:
-    """Fetch every active series through a pluggable source, here an archive of the landed feed."""
-    landed, catalog = _feed_and_catalog(spark, data_dir)
-    archive = FeedArchive.build(landed, shared_folder(spark, "feed-archive"))
-    series = archive.plan_requests(active_lines(catalog).select("series_id").distinct(), landed)
-    return fetch_series(series, archive.connect, days.start, days.end, stop_on_error=stop_on_error)
+    """Fetch every active series from a provider, by default one that replays the landed feed.
+
+    A series that fails gives one row, with ``failed`` set and the ``error``.
+    """
+    provider = provider or replaying(read_input(spark, data_dir, "series_feed"))
+    lines = active_lines(read_input(spark, data_dir, "series_catalog"))
+    answers = fetch_series(
+        lines.select("series_id").distinct(),
+        provider,
+        days.start,
+        days.end,
+        stop_on_error=stop_on_error,
+    )
+    failed = F.isnotnull("error").alias("failed")
+    return answers.select("series_id", real_day("date").alias("date"), "value", failed, "error")
+
+
+def ingest_from_source(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    provider: Provider | None = None,
+    run_times: Sequence[datetime] = FETCH_TIMES,
+    stop_on_error: bool = False,
+) -> DataFrame:
+    """Fetch and load all three feeds at each run time; returns the values that are then stored.
+
+    Without a ``provider``, each run is served the part of the landed feed fetched before it.
+    """
+    lake, catalog = Lake(spark, lake_dir), read_input(spark, data_dir, "series_catalog")
+
+    def as_known_at(moment: datetime) -> Provider:
+        landed = read_input(spark, data_dir, "series_feed")
+        return replaying(landed.where(F.col("fetched_at") < local_time(moment)))
+
+    for run_at in run_times:
+        serving = provider or as_known_at(run_at)
+        fetch_and_ingest(lake, serving, catalog, stop_on_error=stop_on_error, run_at=run_at)
+    common_names = {"observation_date": "date", "yield": "value"}
+    stored = {f.name: lake.declared(f.table).read().withColumnsRenamed(common_names) for f in FEEDS}
+    return union_labelled(stored, "feed").select(
+        "feed", "series_id", "date", "value", "realtime_start", "realtime_end", "_loaded_at"
+    )
 
 
-def monthly_mean_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mean_yield(
+    spark: SparkSession, data_dir: str, *, days: DateRange = LOAD_RANGE
+) -> DataFrame:
     """Answer straight from the landed feed: each curve point's mean yield in each month."""
-    return landed_monthly_yields(*_feed_and_catalog(spark, data_dir), LOAD_RANGE)
+    return landed_monthly_yields(*_feed_and_catalog(spark, data_dir), days)
 
 
 def ingest_market_full(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    days: DateRange = LOAD_RANGE,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Load all landed history of the scalar market series; returns the rows written."""
-    return _load(Lake(spark, lake_dir), data_dir, MARKET, Mode.FULL)
+    return _load(Lake(spark, lake_dir), data_dir, MARKET, Mode.FULL, days, run_at)
 
 
 def ingest_yields_full(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    days: DateRange = LOAD_RANGE,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Load all landed curve points, turning percent into decimals; returns the rows written."""
-    return _load(Lake(spark, lake_dir), data_dir, CURVE, Mode.FULL)
+    return _load(Lake(spark, lake_dir), data_dir, CURVE, Mode.FULL, days, run_at)
 
 
 def ingest_vintages_full(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    days: DateRange = LOAD_RANGE,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Load every landed release of the economic series; returns the rows written."""
-    return _load(Lake(spark, lake_dir), data_dir, ECONOMIC, Mode.FULL)
+    return _load(Lake(spark, lake_dir), data_dir, ECONOMIC, Mode.FULL, days, run_at)
 
 
 def ingest_market_update(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    days: DateRange = LOAD_RANGE,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Append the days after each market series' latest stored date; returns the new rows."""
     lake = lake_with_history(spark, data_dir, lake_dir, ["market_data"])
-    return _load(lake, data_dir, MARKET, Mode.UPDATE)
+    return _load(lake, data_dir, MARKET, Mode.UPDATE, days, run_at)
 
 
 def ingest_yields_update(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    days: DateRange = LOAD_RANGE,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Append the days after each curve point's latest stored date; returns the new rows."""
     lake = lake_with_history(spark, data_dir, lake_dir, ["treasury_yields"])
-    return _load(lake, data_dir, CURVE, Mode.UPDATE)
+    return _load(lake, data_dir, CURVE, Mode.UPDATE, days, run_at)
 
 
 def ingest_vintages_update(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    days: DateRange = LOAD_RANGE,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Append the economic releases not yet stored, however old the period; returns the new rows."""
     lake = lake_with_history(spark, data_dir, lake_dir, ["economic_indicators"])
-    return _load(lake, data_dir, ECONOMIC, Mode.UPDATE)
+    return _load(lake, data_dir, ECONOMIC, Mode.UPDATE, days, run_at)
 
 
 def ingest_run_report(
@@ -131,6 +197,7 @@ def ingest_run_report(
     lake_dir: str | None = None,
     feeds: str | Sequence[Feed] = "all",
     days: DateRange = LOAD_RANGE,
+    run_at: datetime = RUN_AT,
     mode: Mode | str = Mode.UPDATE,
     stop_on_error: bool = False,
 ) -> DataFrame:
@@ -142,7 +209,7 @@ def ingest_run_report(
         days=days,
         mode=mode,
         stop_on_error=stop_on_error,
-        run_at=RUN_AT,
+        run_at=run_at,
     ).report.drop("_loaded_at")
 
 
@@ -152,33 +219,39 @@ def ingest_backfill_overwrite(
     *,
     lake_dir: str | None = None,
     days: DateRange = BACKFILL_RANGE,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Reload a range of market days in place of what is stored; returns the whole table."""
     lake = lake_with_history(spark, data_dir, lake_dir, ["market_data"])
-    _load(lake, data_dir, MARKET, Mode.OVERWRITE, days)
+    _load(lake, data_dir, MARKET, Mode.OVERWRITE, days, run_at)
     return lake.read(MARKET.table.full_name)
 
 
 def upsert_market_corrections(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    days: DateRange = LOAD_RANGE,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Merge the feed into the market table, so that corrections replace stored values.
 
     Returns the whole table, each row marked as REPLACED, INSERTED or KEPT.
     """
     lake = lake_with_history(spark, data_dir, lake_dir, ["market_data"])
-    table = lake.table(MARKET.table.full_name)
-    known = table.read().groupBy(*MARKET.key).agg(F.lit("REPLACED").alias("merge_action"))
-    merged = _load(lake, data_dir, MARKET, Mode.MERGE).select(*MARKET.key)
-    actions = merged.join(known.hint("merge"), MARKET.key, "left").fillna("INSERTED")
-    # Only rows with this run's load time can come from the merge; the others skip the join.
-    rows, is_recent = table.read(), F.col("_loaded_at").eqNullSafe(local_time(RUN_AT))
-    recent = rows.where(is_recent).join(actions.hint("merge"), MARKET.key, "left")
-    return union_by_name([recent, rows.where(~is_recent)]).fillna({"merge_action": "KEPT"})
+    inputs = _feed_and_catalog(spark, data_dir)
+    result = ingest(lake, *inputs, feeds=[MARKET], days=days, mode=Mode.MERGE, run_at=run_at)
+    return result.merges[MARKET.name].with_actions("merge_action")
 
 
 def lake_refresh_restart(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    days: DateRange = LOAD_RANGE,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Rehearse a recovery: interrupt the periodic run after its first feed, then run it again.
 
@@ -191,8 +264,8 @@ def lake_refresh_restart(
         raise InterruptedError(f"Stopped after feed {feed.name}.")
 
     with suppress(InterruptedError):
-        refresh(lake, landed, catalog, days=LOAD_RANGE, run_at=RUN_AT, after_feed=interrupt)
-    built = refresh(lake, landed, catalog, days=LOAD_RANGE, run_at=RUN_AT).models
+        refresh(lake, landed, catalog, days=days, run_at=run_at, after_feed=interrupt)
+    built = refresh(lake, landed, catalog, days=days, run_at=run_at).models
 
     tables = {name: lake.read(LAKE_TABLES[name].full_name) for name in FEED_TABLES}
     tables |= {name: built[name] for name in (models.STAGED_MARKET, models.ECONOMIC_FACT)}
@@ -212,7 +285,8 @@ def conform_swaption_load(
 ) -> DataFrame:
     """Load a vendor's volatility file by column name, setting aside rows that do not convert."""
     delivered = read_input(spark, data_dir, "swaption_vols")
-    return load_vendor_rows(Lake(spark, lake_dir), _MARKET_SWAPTION_VOLS, delivered)
+    load = load_vendor_rows(Lake(spark, lake_dir), declared.MARKET_SWAPTION_VOLS, delivered)
+    return load.accepted
 
 
 def _feed_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -220,8 +294,8 @@ def _feed_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def _load(
-    lake: Lake, data_dir: str, feed: Feed, mode: Mode, days: DateRange = LOAD_RANGE
+    lake: Lake, data_dir: str, feed: Feed, mode: Mode, days: DateRange, run_at: datetime
 ) -> DataFrame:
     landed, catalog = _feed_and_catalog(lake.spark, data_dir)
-    result = ingest(lake, landed, catalog, feeds=[feed], days=days, mode=mode, run_at=RUN_AT)
+    result = ingest(lake, landed, catalog, feeds=[feed], days=days, mode=mode, run_at=run_at)
     return result.written[feed.name]

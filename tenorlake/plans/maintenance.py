@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ _PARTITIONED_TABLES = (
     "swap_rates",
     "treasury_prices",
 )
+CORE_TABLES = (*_PARTITIONED_TABLES, "treasury_yields", "swaption_vols", "trader_positions")
 
 
 def lake_initialize(
@@ -48,10 +51,14 @@ def reference_csv_load(
 
 
 def table_inventory(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    names: Sequence[str] = CORE_TABLES,
 ) -> DataFrame:
-    """Record the grain, time column, partitioning, size and date span of every stored table."""
-    stored = [spec for spec in INPUTS.values() if spec.time_column]
+    """Record the grain, time column, partitioning, size and date span of the stored tables."""
+    stored = [INPUTS[name] for name in names]
     tables = {spec: read_input(spark, data_dir, spec.name) for spec in stored}
     return dictionary.record_tables(Lake(spark, lake_dir), stored, tables, RUN_AT).select(
         "table_name", "description", "temporal_grain", "primary_date_column", "has_revisions",
@@ -65,7 +72,7 @@ def column_inventory(
     """Record the type, meaning, roles and null count of every column of the three feed tables."""
     tables = {INPUTS[name]: read_input(spark, data_dir, name) for name in FEED_TABLES}
     recorded = dictionary.record_columns(Lake(spark, lake_dir), tables.keys(), tables, RUN_AT)
-    return recorded.drop("schema_name", "updated_at")
+    return recorded.drop("schema_name", "created_at", "updated_at")
 
 
 def write_partitioned_tables(

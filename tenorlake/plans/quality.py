@@ -7,17 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorlake.ingest.feeds import MARKET
+from tenorlake.ingest.landed import DateRange
 from tenorlake.ingest.loader import latest_landed
 from tenorlake.ingest.summaries import freshness, reconcile, stored_ranges
 from tenorlake.lake.declared import DOMAINS
 from tenorlake.lake.store import Lake
 from tenorlake.operators.checks import check_domains, repeated_keys
 from tenorlake.operators.conform import union_labelled
-from tenorlake.plans.defaults import LOAD_RANGE
 from tenorlake.session import concurrently
 from tenorlake.sources import reference_files
 from tenorlake.sources.inputs import read_input
 
+EVERY_DAY = DateRange(date.min, date.max)
+
 # The logical key and the value column of each feed table.
 _KEYED_VALUES = {
     "market_data": (["series_id", "date"], "value"),
@@ -71,10 +73,12 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(named, "feed")
 
 
-def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_reconciliation(
+    spark: SparkSession, data_dir: str, *, days: DateRange = EVERY_DAY
+) -> DataFrame:
     """Count each market series' landed days that are new, late, corrected or already stored."""
     landed, catalog = (read_input(spark, data_dir, n) for n in ("series_feed", "series_catalog"))
-    delivered = latest_landed(landed, catalog, MARKET, LOAD_RANGE)
+    delivered = latest_landed(landed, catalog, MARKET, days)
     return reconcile(delivered, read_input(spark, data_dir, "market_data"))
 
 

@@ -1,7 +1,9 @@
 -- Each market series' landed days, counted by how they relate to the stored table.
 WITH delivered AS (
-  SELECT series_id, date, arg_max(value, (fetched_at, value)) AS landed
-  FROM market_batch GROUP BY ALL
+  SELECT series_id, day AS date, arg_max(number, (fetched_at, number)) AS landed
+  FROM feed JOIN active_series s USING (series_id)
+  WHERE s.feed = 'MARKET' AND NOT corrupt AND day IS NOT NULL AND number IS NOT NULL
+  GROUP BY ALL
 ),
 stored AS (
   SELECT series_id, date, true AS is_stored, CASE WHEN isfinite(value) THEN value END AS loaded
@@ -16,6 +18,8 @@ SELECT series_id, count(is_new) AS new_days,
   count(*) FILTER (landed = loaded) AS matching_days
 FROM delivered
 LEFT JOIN stored USING (series_id, date)
-LEFT JOIN (SELECT DISTINCT series_id, date, true AS is_new FROM new_market_rows)
-  USING (series_id, date)
+LEFT JOIN (
+  SELECT series_id, date, true AS is_new FROM delivered d
+  WHERE NOT EXISTS (FROM market_data m WHERE m.series_id = d.series_id AND m.date >= d.date)
+) USING (series_id, date)
 GROUP BY series_id

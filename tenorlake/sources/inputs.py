@@ -71,34 +71,28 @@ _SPECS = (
         "open double, high double, low double, volume bigint, open_interest bigint, "
         "settlement double, contract_type string, _loaded_at timestamp_ntz",
     ),
-    _like(
-        declared.SWAP_RATES,
-        "swap_rates",
-        columns=f"govt_curve string, {declared.SWAP_RATES.columns}",
-    ),
+    _like(declared.MARKET_SWAP_RATES, "swap_rates"),
     _like(
         declared.SWAPTION_VOLS,
         "swaption_vols",
         columns="govt_curve string, vol_type string, tenor string, expiry string, strike string, "
         "date date, volatility string, desk_note string, source string, _loaded_at timestamp_ntz",
     ),
-    _like(
-        declared.POSITIONING,
-        "trader_positions",
-        columns="report_date date, contract string, category string, long_positions bigint, "
-        "short_positions bigint, _loaded_at timestamp_ntz",
-    ),
+    _like(declared.TRADER_POSITIONS, "trader_positions"),
+    _like(declared.MARKET_CAPFLOOR_VOLS, "capfloor_vols"),
+    _like(declared.REPO_RATES, "repo_rates"),
 )
 INPUTS = {spec.name: spec for spec in _SPECS}
 
-# The raw tables of a lake that hold every column of an input, and so can stand in for it.
+# The tables of a lake that can stand in for an input.
 LAKE_TABLES = {
     "market_data": declared.MARKET_DATA,
     "treasury_yields": declared.TREASURY_YIELDS,
     "economic_indicators": declared.ECONOMIC_INDICATORS,
     "treasury_prices": declared.TREASURY_PRICES,
     "treasury_futures": declared.TREASURY_FUTURES,
-    "trader_positions": declared.POSITIONING,
+    **{spec.name: spec for spec in declared.OPTIONAL_RAW_TABLES},
+    **{name: replace(INPUTS[name], layer="ref") for name in ("series_catalog", "reference_lines")},
 }
 
 
@@ -112,7 +106,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, ``<name>.json`` or ``<name>.csv`` from a data folder.
 
     Failing that, hand-kept CSV files in the folder stand in for ``reference_lines``. If the folder
-    is a lake, its raw tables stand in for the inputs in ``LAKE_TABLES``.
+    is a lake, its tables stand in for the inputs in ``LAKE_TABLES``.
     """
     schema = INPUTS[name].schema
     if file_format := stored_format(spark, data_dir, name):
@@ -125,7 +119,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in LAKE_TABLES:
         table = Lake(spark, data_dir).table(LAKE_TABLES[name].full_name)
         if table.exists():
-            return table.read().select(*schema.names)
+            return table.read().to(schema)
     raise FileNotFoundError(f"{data_dir} holds no table {name}.")
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime
 from functools import cache
 
 import pandas as pd
@@ -12,91 +13,134 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tenorlake.functions.periods import local_time
 from tenorlake.operators.lookup import lookup_join
 from tenorlake.operators.vectorized import ship_by_value
 from tenorlake.session import materialize
 
 # A source takes a series id, a start date and an end date, and returns a table with the columns
-# ``date`` and ``value``. It reports a failure by raising.
-Source = Callable[[str, date, date], pa.Table | pd.DataFrame]
-
-_RESPONSE = pa.schema(
-    {"series_id": pa.string(), "date": pa.date32(), "value": pa.string(), "error": pa.string()}
+# ``date`` and ``value``. Asked with ``releases=True``, it returns every release published by the
+# end date, and adds ``realtime_start`` and perhaps ``realtime_end``. It may say when each row was
+# ``fetched_at``, and it reports a failure by raising.
+Source = Callable[..., pa.Table | pd.DataFrame]
+
+_DAYS = ("date", "realtime_start", "realtime_end")
+_ANSWER = pa.schema(
+    {
+        "series_id": pa.string(),
+        "releases": pa.bool_(),
+        **dict.fromkeys((*_DAYS, "value", "error"), pa.string()),
+        "fetched_at": pa.timestamp("us"),
+    }
 )
+_ASKED = ["series_id", "releases"]
+_ROWS_PER_BATCH = 10_000
+
+
+@dataclass(frozen=True)
+class Provider:
+    """How to reach a source.
+
+    Attributes:
+        connect: Opens the source. A task calls it once, when it has its first request.
+        connections: How many tasks ask at the same time, for providers with a rate limit.
+        prepare: May split or extend the requests, rows of ``series_id``, ``releases``, ``first``
+            and ``last``. Each column that it adds reaches the source as a keyword argument.
+    """
+
+    connect: Callable[[], Source]
+    connections: int | None = None
+    prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests
 
 
 def fetch_series(
     series: DataFrame,
-    connect: Callable[[], Source],
+    provider: Provider,
     start: date,
     end: date,
     *,
-    connections: int | None = None,
     stop_on_error: bool = False,
+    fetched_at: datetime | None = None,
 ) -> DataFrame:
-    """Ask a source for each ``series_id`` from ``start`` through ``end``.
+    """Ask a provider for each ``series_id`` from ``start`` through ``end``.
 
-    A served series gives a row per observation, its value as text. A series with any failed
-    request gives one row instead, with ``failed`` set and the ``error``. The answers are stored
-    before they are returned, so using the result never asks the provider again.
+    The result is a landed feed, ready to be ingested. A series with any failed request gives one
+    row instead of its observations, with the ``error``. The answers are stored before they are
+    returned, so using the result never asks the provider again.
 
     Args:
-        series: One row per series. An optional column ``page_days`` splits a series that is too
-            large for one answer into requests of that many days, which run in parallel. Series
-            with the same number in an optional column ``shard`` share a connection.
-        connect: Opens the source. A task calls it once, when it has its first request.
-        connections: How many tasks ask at the same time, for providers with a rate limit.
+        series: One row per series. An optional column ``releases`` asks for its revision history.
+            An optional ``page_days`` splits a series that is too large for one answer into
+            requests of that many days, which run in parallel.
         stop_on_error: Fail the job at the first failure.
+        fetched_at: The time of rows for which the source gives none; now if omitted.
     """
     ship_by_value()
+    connect = provider.connect
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = cache(connect)
-        for batch in batches:
-            for request in batch.to_pylist():
-                series_id = request["series_id"]
-                try:
-                    answer = _rows(
-                        series_id, source()(series_id, request["first"], request["last"])
-                    )
-                except Exception as error:
-                    if stop_on_error:
-                        raise
-                    failure = {"series_id": series_id, "error": f"{type(error).__name__}: {error}"}
-                    answer = pa.Table.from_pylist([failure], _RESPONSE)
-                yield from answer.to_batches()
-
-    tasks = connections or series.sparkSession.sparkContext.defaultParallelism
-    requests = _requests(series, start, end, tasks)
-    answers = materialize(requests.mapInArrow(ask, from_arrow_schema(_RESPONSE)), "answers")
-    failures = (
-        answers.where(F.isnotnull("error")).groupBy("series_id").agg(F.min("error").alias("error"))
-    )
-    return (
-        lookup_join(answers, failures, ["series_id"], "anti")
-        .unionByName(failures, allowMissingColumns=True)
-        .select("series_id", "date", "value", F.isnotnull("error").alias("failed"), "error")
-    )
-
-
-def _requests(series: DataFrame, start: date, end: date, tasks: int) -> DataFrame:
+        source, pending, size = cache(connect), [], 0
+        for request in _each_request(batches):
+            pending.append(_answer(source, request, stop_on_error))
+            size += pending[-1].num_rows
+            if size >= _ROWS_PER_BATCH:
+                yield from pa.concat_tables(pending).combine_chunks().to_batches()
+                pending, size = [], 0
+        if pending:
+            yield from pa.concat_tables(pending).combine_chunks().to_batches()
+
+    tasks = provider.connections or series.sparkSession.sparkContext.defaultParallelism
+    requests = provider.prepare(_requests(series, start, end).repartition(tasks))
+    schema = from_arrow_schema(_ANSWER, prefer_timestamp_ntz=True)
+    answers = materialize(requests.mapInArrow(ask, schema), "answers")
+    failed = answers.where(F.isnotnull("error"))
+    failures = failed.groupBy(*_ASKED).agg(F.min("error").alias("error"))
+    time = F.coalesce("fetched_at", local_time(fetched_at or datetime.now()))
+    served = lookup_join(answers, failures, _ASKED, "anti")
+    return served.unionByName(failures, allowMissingColumns=True).withColumn("fetched_at", time)
+
+
+def _requests(series: DataFrame, start: date, end: date) -> DataFrame:
     if end < start:
         raise ValueError(f"The range ends on {end}, before it starts on {start}.")
-    page_days = F.lit((end - start).days + 1)
+    page_days, releases = F.lit((end - start).days + 1), F.lit(False)
+    if "releases" in series.columns:
+        releases = F.coalesce("releases", releases)
     if "page_days" in series.columns:
-        page_days = F.coalesce(F.col("page_days").cast("int"), page_days)
-    shard = F.col("shard") if "shard" in series.columns else F.hash("series_id").cast("long")
+        # A page's end would also cut off later releases, so those are asked for in one piece.
+        page_days = F.coalesce(F.when(~releases, F.col("page_days").cast("int")), page_days)
     pages = F.sequence(F.lit(start), F.lit(end), F.make_dt_interval(page_days))
     last = F.least(F.date_add("first", page_days - 1), F.lit(end))
-    return (
-        series.select("*", F.posexplode(pages).alias("page", "first"))
-        .repartitionById(tasks, F.pmod(shard + F.col("page"), tasks).cast("int"))
-        .select("series_id", "first", last.alias("last"))
-    )
-
-
-def _rows(series_id: str, answer: pa.Table | pd.DataFrame) -> pa.Table:
-    table = pa.table(answer)
-    size = table.num_rows
-    columns = [pa.repeat(series_id, size), table["date"], table["value"], pa.nulls(size)]
-    return pa.table(columns, _RESPONSE.names).cast(_RESPONSE)
+    paged = series.withColumn("first", F.explode(pages))
+    return paged.select("series_id", releases.alias("releases"), "first", last.alias("last"))
+
+
+def _each_request(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row as Python values, but for arrays, which stay Arrow arrays."""
+    for batch in batches:
+        for row in zip(*batch.columns, strict=True):
+            values = (v.values if isinstance(v, pa.ListScalar) else v.as_py() for v in row)
+            yield dict(zip(batch.column_names, values, strict=True))
+
+
+def _answer(source: Callable[[], Source], request: dict, stop_on_error: bool) -> pa.Table:
+    asked = {name: request.pop(name) for name in _ASKED}
+    first, last = request.pop("first"), request.pop("last")
+    options = {**request, "releases": True} if asked["releases"] else request
+    try:
+        return _as_landed(pa.table(source()(asked["series_id"], first, last, **options)), asked)
+    except Exception as error:
+        if stop_on_error:
+            raise
+        failure = {**asked, "error": f"{type(error).__name__}: {error}"}
+        return pa.Table.from_pylist([failure], _ANSWER)
+
+
+def _as_landed(answer: pa.Table, asked: dict) -> pa.Table:
+    columns = {name: pa.repeat(value, answer.num_rows) for name, value in asked.items()}
+    optional = {*_DAYS, "fetched_at"}.intersection(answer.column_names)
+    for name in {"date", "value", *optional}:
+        is_midnight = name in _DAYS and pa.types.is_timestamp(answer[name].type)
+        columns[name] = answer[name].cast(pa.date32()) if is_midnight else answer[name]
+    ordered = [columns.get(field.name, pa.nulls(answer.num_rows, field.type)) for field in _ANSWER]
+    return pa.table(ordered, schema=_ANSWER)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenorlake.lake.files import Folder
 from tenorlake.lake.store import Lake
-from tenorlake.lake.table import Table
+from tenorlake.lake.table import Progress, Table
 from tenorlake.sources.inputs import FORMAT_OPTIONS
 
 # Takes a micro-batch, the table to change, and the progress to save with that change.
-BatchWriter = Callable[[DataFrame, Table, dict[str, int]], object]
+BatchWriter = Callable[[DataFrame, Table, Progress], object]
+
+
+class CheckpointMismatchError(RuntimeError):
+    """A stream's checkpoint and its table are not from the same moment."""
 
 
 def landed_files(
@@ -34,18 +40,28 @@ def catch_up(stream: DataFrame, lake: Lake, job: str, target: str, write: BatchW
     """Feed everything that is new in ``stream`` to ``write``, then stop.
 
     The job's checkpoint is kept in the lake, so the next call resumes from it. Spark may deliver
-    a micro-batch again after a failure. The target table records each batch number together with
-    the batch's rows, and a batch that it already has is skipped.
+    the last micro-batch again after a failure. The target table records the query's id and each
+    batch number together with the batch's rows, and that one batch is skipped. If the table and the
+    checkpoint disagree in any other way, rows would be lost or doubled, so the job fails.
     """
+    checkpoint = lake.path(f"checkpoints.{job}")
+    advice = f"Restore {target} and {checkpoint} together, or start both afresh."
+    taken_in = lake.table(target).progress(job)
+    if taken_in and taken_in["query"] != _query_id(lake.spark, checkpoint):
+        raise CheckpointMismatchError(f"The table was written from another checkpoint. {advice}")
 
     def write_once(batch: DataFrame, number: int) -> None:
         table = Table(batch.sparkSession, lake.path(target))
-        if number > table.progress(job):
-            write(batch, table, {job: number})
+        last = (table.progress(job) or {"batch": -1})["batch"]
+        if number == last + 1:
+            query_id = _query_id(batch.sparkSession, checkpoint)
+            write(batch, table, {job: {"query": query_id, "batch": number}})
+        elif number != last:
+            raise CheckpointMismatchError(f"Batch {number} does not follow batch {last}. {advice}")
 
     query = (
         stream.writeStream.foreachBatch(write_once)
-        .option("checkpointLocation", lake.path(f"checkpoints.{job}"))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
@@ -64,3 +80,8 @@ def replay(rows: DataFrame, folder: str, time: str, deliveries: int) -> Iterator
     for number in range(len(cuts) + 1):
         rows.where(delivery == number).write.mode("append").parquet(folder)
         yield number
+
+
+def _query_id(spark: SparkSession, checkpoint: str) -> str | None:
+    folder = Folder(spark, checkpoint)
+    return json.loads(folder.read_text("metadata"))["id"] if folder.holds("metadata") else None

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from tenorlake.ingest.catalog import series_labels
 from tenorlake.ingest.feeds import MARKET
 from tenorlake.ingest.landed import DateRange, parse_landed
-from tenorlake.ingest.loader import high_water_marks, is_after_mark, table_columns
+from tenorlake.ingest.loader import table_columns
+from tenorlake.ingest.marks import Marks, is_after_mark
 from tenorlake.lake.store import Lake
-from tenorlake.lake.table import Table
+from tenorlake.lake.table import Progress, Table
 from tenorlake.operators.lookup import lookup_join
 from tenorlake.session import materialize
 from tenorlake.streaming.landing import catch_up
@@ -35,24 +36,19 @@ def load_market_fetches(
     days = days or DateRange()
     labels = series_labels(catalog, MARKET.name, MARKET.labels)
     skipped_table = lake.ensure(SKIPPED_FETCHES, StructType.fromDDL(_SKIPPED_COLUMNS))
-    # Only the first micro-batch of a run scans the table. Later ones start from its marks.
-    known_days = lake.declared(MARKET.table).read().select("series_id", "date")
+    lake.declared(MARKET.table)
 
-    def write(batch: DataFrame, table: Table, progress: dict[str, int]) -> None:
-        nonlocal known_days
-        marks = high_water_marks(known_days, MARKET.resume_by, "date")
-        roster = materialize(labels.join(marks, "series_id", "left"), "roster")
+    def write(batch: DataFrame, table: Table, progress: Progress) -> None:
+        marks = Marks(table, MARKET)
+        roster = materialize(marks.attach(labels), "roster")
         parsed = parse_landed(batch)
-        skipped = skipped_table.merge(_corrupt_fetches(parsed, roster), on=_FETCH)
+        skipped = skipped_table.merge(_corrupt_fetches(parsed, roster), on=_FETCH).added
         valid = parsed.where(MARKET.is_valid(days)).join(skipped, _FETCH, "anti")
         labelled = lookup_join(valid, roster, ["series_id"])
         recent = materialize(labelled.where(is_after_mark()), "recent")
         rows = recent.join(_first_deliveries(recent).hint("merge"), [*_FETCH, "date"], "semi")
         rows = rows.withColumnRenamed("fetched_at", "_loaded_at")
-        appended = table.append(rows.select(*table_columns(rows, MARKET)), progress)
-        known_days = appended.select("series_id", "date").union(
-            roster.select("series_id", "resume_after")
-        )
+        table.append(rows.select(*table_columns(rows, MARKET)), progress, marks.notes())
 
     catch_up(fetches, lake, JOB, MARKET.table.full_name, write)
 

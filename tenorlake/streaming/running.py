@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import decimal_number, real_day
-from tenorlake.functions.periods import period_label, period_number
+from tenorlake.functions.periods import day_literal, period_label, period_number
 from tenorlake.functions.rates import basis_points
 from tenorlake.functions.values import all_present, is_finite
 from tenorlake.lake.layout import Layout
 from tenorlake.lake.store import Lake
-from tenorlake.lake.table import Table
+from tenorlake.lake.table import Progress, Table
 from tenorlake.operators.projection import with_columns_once
 from tenorlake.session import materialize
 from tenorlake.streaming.landing import catch_up
@@ -68,12 +68,12 @@ class RunningAggregate:
         merged = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]
         return states.groupBy("year", self.entity, self.time).agg(*merged)
 
-    def _absorb(self, batch: DataFrame, table: Table, progress: dict[str, int]) -> None:
+    def _absorb(self, batch: DataFrame, table: Table, progress: Progress) -> None:
         keys = [self.entity, self.time]
         changes = materialize(self._reduce(batch), "changes")
         first_day = F.min(self.time).cast("date")
         years, since = changes.agg(F.collect_set("year"), first_day).first()
-        touched = F.col("year").isin(years) & (F.col(self.time) >= since)
+        touched = F.col("year").isin(years) & (F.col(self.time) >= day_literal(since))
         earlier = table.read().where(touched).join(changes, keys, "semi")
         combined = self._reduce(changes.unionByName(earlier))
         table.merge(combined, on=keys, within=touched, progress=progress)

@@ -44,6 +44,8 @@ def write_awkward_tables(folder, seed=7):
     tables["reference_lines"] = _reference_lines()
     for rows in tables.values():
         rng.shuffle(rows)
+    tables["capfloor_vols"] = _roughen(list(_caps(rng)), rng)
+    tables["repo_rates"] = _roughen(list(_repo(rng)), rng)
     write_tables(folder, tables)
 
 
@@ -63,7 +65,7 @@ def _roughen(rows, rng, share=0.25):
 
 def _odd_value(column, value, rng):
     choices = [None, value]
-    if column == "volatility":
+    if column == "volatility" and isinstance(value, str):
         choices += [rng.choice(STRANGE_VALUES), "61.5"]
     elif isinstance(value, str):
         choices += [rng.choice(STRANGE_TEXT), value.swapcase()]
@@ -270,6 +272,34 @@ def _swaptions(rng):
                 }
 
 
+def _caps(rng):
+    for day in [date(2023, 12, 18) + timedelta(n) for n in range(8)]:
+        for tenor, strike in {"6M": 0.04, "1Y": 0.04, "2Y": 0.0, "10Y": -0.01, "99Y": 0.05}.items():
+            for kind in ("CAP", "FLOOR", "COLLAR"):
+                yield {
+                    "govt_curve": "NORTH",
+                    "curve_type": "SPOT",
+                    "date": day,
+                    "tenor": tenor,
+                    "strike": strike,
+                    "instrument_type": kind,
+                    "volatility": round(rng.gauss(90, 5), 1),
+                    "_loaded_at": _evening(day),
+                }
+
+
+def _repo(rng):
+    for day in DAYS[60:230:3]:
+        for term in rng.sample([0, 1, 7, 30, 91], 3):
+            yield {
+                "govt_curve": "NORTH",
+                "date": day,
+                "term_days": term,
+                "rate": round(rng.gauss(0.04, 0.002), 5),
+                "_loaded_at": _evening(day),
+            }
+
+
 def _positions(rng):
     for category in ("LEVERAGED", "DEALER"):
         for day in weekdays(date(2023, 9, 5), 350)[::5]:

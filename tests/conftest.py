@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """The sample tables at a size that every model can be fitted to."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

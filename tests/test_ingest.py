@@ -9,9 +9,12 @@ from tenorlake.ingest import feeds, models
 from tenorlake.ingest.catalog import series_labels
 from tenorlake.ingest.landed import DateRange, parse_landed
 from tenorlake.ingest.loader import REPORT_TABLE, CorruptSeriesError, ingest
+from tenorlake.ingest.vendor import load_vendor_rows
+from tenorlake.lake import declared
 from tenorlake.lake.spec import TableSpec
 from tenorlake.plans import loads
 from tenorlake.plans.defaults import FEED_TABLES, LOAD_RANGE, RUN_AT, lake_with_history
+from tenorlake.session import small_table
 from tenorlake.sources.inputs import read_input
 from tests.support import assert_same_rows, day, input_frame, tuples
 
@@ -131,6 +134,51 @@ def test_vendor_rows_are_either_accepted_or_quarantined(spark, awkward, lake):
     rejected = lake.read("ops.swaption_vols_rejected")
     delivered = read_input(spark, awkward.path, "swaption_vols")
     assert accepted.count() + rejected.count() == delivered.count()
-    assert tuples(lake.read("ops.swaption_vols_columns")) == [
+    assert tuples(lake.read("ops.swaption_vols_columns"), "column_name", "finding") == [
         ("delta", "ABSENT"), ("desk_note", "UNDECLARED")
     ]
+
+
+def test_later_vendor_loads_keep_the_quarantine_of_earlier_ones(spark, lake):
+    deliveries = [
+        small_table(spark, [("NORTH", " n/a")], "govt_curve string, rate string"),
+        small_table(spark, [("WEST", 0.04, "soon")], "govt_curve string, rate double, date string"),
+        small_table(spark, [("EAST", "0.05")], "govt_curve string, rate string"),
+    ]
+    loaded = [load_vendor_rows(lake, declared.SWAP_RATES, rows) for rows in deliveries]
+    assert [load.rejected.count() for load in loaded] == [1, 1, 0]
+    quarantine = lake.read("ops.swap_rates_rejected")
+    assert tuples(quarantine, "govt_curve", "rate", "date", "reasons") == [
+        ("NORTH", " n/a", None, ["rate"]), ("WEST", "0.04", "soon", ["date"])
+    ]
+    assert quarantine.select("load_id").distinct().count() == 2
+    assert tuples(lake.read("raw.swap_rates"), "govt_curve", "rate") == [("EAST", 0.05)]
+
+
+@pytest.mark.parametrize("compacts", [False, True])
+def test_a_series_without_a_tenor_resumes_after_its_own_loads_only(spark, lake, compacts):
+    table = lake.declared(declared.TREASURY_YIELDS)
+    table.append(input_frame(spark, "treasury_yields", "series_id date", [("Y", day(20))]))
+    appended = []
+    for delivered in ([5], [5, 8]):
+        if compacts:
+            table.compact()
+        feed = landed(spark, *[("Y", str(day(n)), "4") for n in delivered])
+        result = ingest(lake, feed, catalog(spark, "CURVE", "Y", curve_type="C"), feeds="curve")
+        appended += tuples(result.written["CURVE"], "date")
+    assert appended == [(day(5),), (day(8),)]
+
+
+def test_updates_read_the_table_only_after_something_else_changed_it(spark, lake, monkeypatch):
+    def update(*days):
+        feed = landed(spark, *[("S", str(day(n)), "1") for n in days])
+        result = ingest(lake, feed, catalog(spark, "MARKET", "S"), feeds="market")
+        return [when.day for (when,) in tuples(result.written["MARKET"], "date")]
+
+    assert update(2) == [2]
+    with monkeypatch.context() as patched:
+        patched.delattr("tenorlake.lake.table.Table.read")
+        assert update(1, 2, 3) == [3]
+    other_writer = input_frame(spark, "market_data", "series_id date", [("S", day(9))])
+    lake.declared(declared.MARKET_DATA).append(other_writer)
+    assert update(4, 10) == [10]

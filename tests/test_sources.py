@@ -1,21 +1,23 @@
 """Landed files, CSV exports and series providers."""
 
 import csv
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
+from tenorlake.ingest.fetching import fetch_and_ingest
 from tenorlake.lake import declared
 from tenorlake.operators.filters import NumberRange
 from tenorlake.plans import loads
 from tenorlake.session import small_table
 from tenorlake.sources.csv_files import export_csv
 from tenorlake.sources.inputs import read_input
-from tenorlake.sources.provider import fetch_series
+from tenorlake.sources.provider import Provider, fetch_series
 from tenorlake.sources.reference_files import holidays
+from tenorlake.sources.replay import replaying
 from tests.support import assert_same_rows, day, input_frame, session_settings, tuples
 
 
@@ -62,7 +64,7 @@ def test_exported_files_are_plain_csv_in_date_order(spark, tmp_path):
     assert exported == [[day(n).isoformat(), 'a, "b"'] for n in range(3, 29) if n % 5]
 
 
-def test_the_archive_serves_sound_series_and_fails_the_rest(spark, data):
+def test_the_replay_serves_sound_series_and_fails_the_rest(spark, data):
     fetched = loads.custom_series_source(spark, data.path)
     expected = data.rows("""
         WITH asked AS (
@@ -95,17 +97,16 @@ def test_pages_add_up_and_one_failed_page_fails_its_series(spark):
     series = small_table(
         spark, [("WHOLE", None), ("PAGED", 2), ("FLAKY", 2)], "series_id string, page_days int"
     )
-    fetched = fetch_series(series, flaky_provider(), day(1), day(5), connections=2)
-    served = [
-        (name, day(n), "1.5", False, None) for name in ("PAGED", "WHOLE") for n in range(1, 6)
-    ]
-    assert tuples(fetched) == [("FLAKY", None, None, True, "TimeoutError: no answer"), *served]
+    fetched = fetch_series(series, Provider(flaky_provider(), connections=2), day(1), day(5))
+    served = [(name, str(day(n)), "1.5", None) for name in ("PAGED", "WHOLE") for n in range(1, 6)]
+    failed = ("FLAKY", None, None, "TimeoutError: no answer")
+    assert tuples(fetched, "series_id", "date", "value", "error") == [failed, *served]
 
 
 def test_a_fetch_can_stop_at_the_first_failure(spark):
     series = small_table(spark, [("FLAKY",)], "series_id string")
     with pytest.raises((PythonException, Py4JJavaError), match="no answer"):
-        fetch_series(series, flaky_provider(), day(1), day(5), stop_on_error=True)
+        fetch_series(series, Provider(flaky_provider()), day(1), day(5), stop_on_error=True)
 
 
 def test_only_tasks_with_requests_connect_and_each_of_them_once(spark, tmp_path):
@@ -118,5 +119,44 @@ def test_only_tasks_with_requests_connect_and_each_of_them_once(spark, tmp_path)
 
     for names, tasks in ((["A"], 8), (["A", "B", "C"], 1)):
         series = small_table(spark, [(name,) for name in names], "series_id string")
-        fetch_series(series, connect, day(1), day(2), connections=tasks).collect()
+        fetch_series(series, Provider(connect, tasks), day(1), day(2)).collect()
     assert log.read_text().count("connected") == 2
+
+
+def test_neither_a_huge_id_nor_small_pages_change_what_other_series_get(spark, awkward):
+    feed = read_input(spark, awkward.path, "series_feed")
+    stray = input_frame(spark, "series_feed", "series_id date", [("X" * 5000, "2024-10-01")])
+    series, days = feed.select("series_id").distinct(), loads.RECENT_RANGE
+    plain, paged = (
+        fetch_series(series, provider, days.start, days.end).drop("fetched_at")
+        for provider in (replaying(feed), replaying(feed.union(stray), rows_per_page=20))
+    )
+    assert plain.where("error IS NULL").count() > 1000
+    assert_same_rows(paged, plain)
+
+
+def test_two_vintages_get_from_a_source_into_the_lake_once(spark, lake):
+    def serve(series_id, start, end, releases=False):
+        if series_id == "DOWN":
+            raise ConnectionError("no route")
+        answer = pd.DataFrame({"date": pd.to_datetime(["2024-01-01"] * 2), "value": [1.0, 1.25]})
+        if not releases:
+            return answer.tail(1)
+        answer["realtime_start"] = pd.to_datetime(["2024-01-10", "2024-01-20"])
+        return answer[answer.realtime_start.dt.date <= end]
+
+    lines = [(1, "E", "ECONOMIC"), (2, "E", "MARKET"), (3, "DOWN", "ECONOMIC")]
+    catalog = input_frame(spark, "series_catalog", "line_no series_id feed", lines, active=True)
+    outcomes = []
+    for run_day in (15, 25, 25):
+        settings = {"feeds": "market, economic", "run_at": datetime(2024, 1, run_day)}
+        report = fetch_and_ingest(lake, Provider(lambda: serve), catalog, **settings).report
+        outcomes.append([outcome for *_, outcome in tuples(report, "feed", "series_id", "outcome")])
+    assert outcomes == [
+        ["ERROR", "INSERTED", "INSERTED"],
+        ["ERROR", "INSERTED", "NOTHING_NEW"],
+        ["ERROR", "NOTHING_NEW", "NOTHING_NEW"],
+    ]
+    vintages = lake.read(declared.ECONOMIC_INDICATORS.full_name)
+    assert tuples(vintages, "realtime_start", "value") == [(day(10), 1.0), (day(20), 1.25)]
+    assert tuples(lake.read(declared.MARKET_DATA.full_name), "date", "value") == [(day(1), 1.25)]

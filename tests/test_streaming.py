@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tenorlake.lake.store import Lake
@@ -11,8 +12,8 @@ from tenorlake.plans.defaults import LOAD_RANGE, lake_with_history
 from tenorlake.plans.registry import equivalent_sql
 from tenorlake.sources.inputs import INPUTS, read_input
 from tenorlake.streaming import market, running
-from tenorlake.streaming.landing import landed_files, replay
-from tests.support import assert_same_rows, tuples
+from tenorlake.streaming.landing import CheckpointMismatchError, landed_files, replay
+from tests.support import assert_same_rows, input_frame, tuples
 
 AGGREGATES = {
     "stream_latest_vintage": running.LATEST_VINTAGES,
@@ -67,3 +68,24 @@ def test_market_load_is_the_same_file_by_file_and_after_a_replay(spark, awkward,
     assert_same_rows(appended, expected_result(awkward, "stream_incremental_ingest"))
     skipped = recovered.read(market.SKIPPED_FETCHES)
     assert tuples(skipped, "series_id", F.hour("fetched_at"), "corrupt_rows") == [("CORRUPT", 2, 1)]
+
+
+def test_a_table_and_a_checkpoint_of_different_moments_are_refused(spark, lake, tmp_path):
+    landing, aggregate = str(tmp_path / "landing"), running.HOURLY_VOLUME
+
+    def land_and_update(root):
+        fetch = input_frame(spark, "series_feed", "series_id value", [("S", "1")])
+        fetch.write.mode("append").parquet(landing)
+        aggregate.update(Lake(spark, str(root)), landed_files(spark, landing, fetch.schema))
+
+    land_and_update(lake.root)
+    restored = tmp_path / "restored"
+    shutil.copytree(lake.root, restored, ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(CheckpointMismatchError, match="another checkpoint"):
+        land_and_update(restored)
+
+    land_and_update(lake.root)
+    shutil.copytree(lake.path("checkpoints"), restored / "checkpoints")
+    with pytest.raises(StreamingQueryException, match="Batch 2 does not follow batch 0"):
+        land_and_update(restored)
+    assert tuples(aggregate.read(Lake(spark, str(restored))), "row_count") == [(1,)]
