@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorlake.functions.rates import clip
 from tenorlake.functions.values import ColumnOrName, as_column
 from tenorlake.operators.lookup import lookup_join
 from tenorlake.session import materialize
 
+# Two quantiles, and an accuracy at which a sketch misses each by a tenth of its margin at most.
+_BRACKET = ([0.49, 0.51], 1000)
+
 
 def with_positions(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], copies: ColumnOrName | None = None
@@ -52,8 +56,18 @@ def with_positions(
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of each group's non-null values, spread over many tasks."""
-    counted = df.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    """The median of each group's non-null values, spread over many tasks.
+
+    A sketch first brackets the median. Values outside the bracket are counted at its ends, which
+    leaves the median where it is, so only the two percent inside are shuffled and sorted.
+    """
+    values = df.where(F.isnotnull(value))
+    sketched = values.groupBy(*keys).agg(F.percentile_approx(value, *_BRACKET).alias("_ends"))
+    counted = (
+        lookup_join(values, materialize(sketched, "brackets"), keys)
+        .groupBy(*keys, clip(F.col(value), F.col("_ends")[0], F.col("_ends")[1]).alias(value))
+        .agg(F.count("*").alias("_copies"))
+    )
     lower = _covers(F.floor((F.col("group_size") - 1) / 2))
     upper = _covers(F.floor(F.col("group_size") / 2))
     middle = with_positions(counted, keys, [value], "_copies").where(lower | upper)

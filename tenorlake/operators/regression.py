@@ -17,23 +17,38 @@ _COLLINEAR = 1e-12
 
 
 def least_squares(
-    df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, ridge: float = 0.0
+    df: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    ridge: float = 0.0,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Fit ``target`` on an intercept and ``features`` over each group's complete rows.
 
     Spark reduces a group to its means and covariances, and only those are solved. Collinear
     features get the solution of least norm. ``ridge`` weighs the squared slopes against the sum
-    of squared errors. Returns the keys, ``row_count``, ``intercept`` and an array of ``slopes``.
+    of squared errors, each of which counts by its positive ``weight``. Returns the keys,
+    ``row_count``, ``intercept`` and an array of ``slopes``.
     """
     variables = [*features, target]
     upper = np.triu_indices(len(variables))
-    covariances = [F.covar_pop(variables[i], variables[j]) for i, j in zip(*upper, strict=True)]
+
+    def mean(value: Column) -> Column:
+        return F.avg(value) if weight is None else F.sum(weight * value) / F.sum(weight)
+
+    def covariance(x: Column, y: Column) -> Column:
+        return F.covar_pop(x, y) if weight is None else mean(x * y) - mean(x) * mean(y)
+
+    columns = list(map(F.col, variables))
+    covariances = [covariance(columns[i], columns[j]) for i, j in zip(*upper, strict=True)]
     moments = (
         df.where(all_present(*variables))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("row_count"),
-            F.array(*map(F.avg, variables)).alias("means"),
+            (F.count("*") if weight is None else F.sum(weight)).alias("total_weight"),
+            F.array(*map(mean, columns)).alias("means"),
             F.array(*covariances).alias("covariances"),
         )
         .where(F.col("row_count") > 0)
@@ -51,7 +66,7 @@ def least_squares(
     return apply_kernel(
         moments,
         solve,
-        ["row_count", "means", "covariances"],
+        ["total_weight", "means", "covariances"],
         "intercept double, slopes array<double>",
         keep=[*keys, "row_count"],
     )

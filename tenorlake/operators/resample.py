@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.functions.periods import period_label, period_number
@@ -45,6 +45,8 @@ def resample(
     Rows without a time or with a null key are left out, and the statistics cover finite values.
     A bucket without any has count and sum 0 and null for the rest. With ``dense``, the empty
     buckets between the first and the last occupied one are listed too. Medians are exact.
+
+    The table is read once, into *cells*: the rows that share their bucket at every frequency.
     """
     bucket = ["_period", "frequency", *keys]
     placed = df.where(all_present(time, *keys)).select(
@@ -52,20 +54,15 @@ def resample(
         *keys,
         *[finite(value).alias(value) for value in values],
     )
-    statistics = [
-        _AGGREGATES[method](value).alias(f"{value}_{method}")
-        for value in values
-        for method in dict.fromkeys(["count", *methods])
-        if method != "median"
-    ]
     if "median" in methods:
-        summary = _with_medians(
-            placed, bucket, frequencies, values, statistics, median_rows_per_task
-        )
+        cells = materialize(_packed(placed, values), "cells")
+        summary = _with_medians(cells, bucket, frequencies, values, median_rows_per_task)
     else:
-        summary = _per_frequency(placed, frequencies).groupBy(*bucket).agg(*statistics)
+        cells = _moments(placed, values)
+        cells = materialize(cells, "cells") if dense else cells
+        summary = _rolled_up(_per_frequency(cells, frequencies), bucket, values)
     if dense:
-        summary = _all_periods(df, time, keys, frequencies).join(summary, bucket, "left")
+        summary = _all_periods(cells, keys, frequencies).join(summary, bucket, "left")
 
     def filled(name: str, method: str) -> Column:
         return F.zeroifnull(name).alias(name) if method in _ZERO_WHEN_EMPTY else F.col(name)
@@ -112,23 +109,51 @@ def _per_frequency(placed: DataFrame, frequencies: Sequence[str]) -> DataFrame:
     return placed.select("*", F.inline(F.array(*periods)))
 
 
+def _packed(placed: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each cell's values as arrays, in a row per input split, which bounds their length."""
+    cell = [name for name in placed.columns if name not in values]
+    by_split = placed.withColumn("_split", F.spark_partition_id()).groupBy(*cell, "_split")
+    lists = [F.collect_list(value).alias(value) for value in values]
+    return by_split.agg(F.count("*").alias("_rows"), *lists).drop("_split")
+
+
+def _moments(placed: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The statistics of each cell. The calendar bounds their number per key."""
+    cell = [name for name in placed.columns if name not in values]
+    return placed.groupBy(*cell).agg(*_statistics(values))
+
+
+def _statistics(values: Sequence[str]) -> list[Column]:
+    return [f(v).alias(f"{v}_{method}") for v in values for method, f in _AGGREGATES.items()]
+
+
+def _rolled_up(moments: DataFrame, bucket: list[str], values: Sequence[str]) -> DataFrame:
+    """The statistics of each bucket from those of its cells.
+
+    Cell means count from the bucket's least, so a small spread of large values keeps its digits.
+    """
+    offsets, merged = {}, []
+    for value in values:
+        count, total, mean, low, high, std = (F.col(f"{value}_{name}") for name in _AGGREGATES)
+        offsets[f"_offset_{value}"] = mean - F.min(mean).over(Window.partitionBy(*bucket))
+        offset, size = F.col(f"_offset_{value}"), F.sum(count)
+        between = F.sum(count * offset**2) - F.try_divide(F.sum(count * offset) ** 2, size)
+        squares = F.sum((count - 1) * F.zeroifnull(std) ** 2) + F.abs(between)
+        figures = (size, F.sum(total), F.try_divide(F.sum(total), size), F.min(low), F.max(high))
+        figures += (F.when(size > 1, F.sqrt(squares / (size - 1))),)
+        merged += (f.alias(f"{value}_{name}") for f, name in zip(figures, _AGGREGATES, strict=True))
+    return moments.withColumns(offsets).groupBy(*bucket).agg(*merged)
+
+
 def _with_medians(
-    placed: DataFrame,
+    cells: DataFrame,
     bucket: list[str],
     frequencies: Sequence[str],
     values: Sequence[str],
-    statistics: list[Column],
     limit: int,
 ) -> DataFrame:
-    """The statistics and exact medians of every bucket.
-
-    A median needs all its values, once per frequency. So values travel as arrays, one for each
-    *cell*: the rows of an input split that share their bucket at every frequency.
-    """
-    cell = [name for name in placed.columns if name not in values]
-    packed = placed.withColumn("_split", F.spark_partition_id()).groupBy(*cell, "_split")
-    lists = [F.collect_list(value).alias(value) for value in values]
-    cells = _per_frequency(packed.agg(F.count("*").alias("_rows"), *lists), frequencies)
+    """The statistics and exact medians of every bucket, from the stored arrays of its cells."""
+    in_buckets = _per_frequency(cells, frequencies)
     unpacked = F.inline_outer(F.arrays_zip(*values))
 
     def in_one_task(part: DataFrame) -> DataFrame:
@@ -136,20 +161,22 @@ def _with_medians(
         gathered = part.repartition(*bucket).groupBy(*bucket).agg(*ordered)
         medians = {f"{value}_median": _middle(value) for value in values}
         rows = gathered.withColumns(medians).select(*bucket, *medians, unpacked)
-        return rows.groupBy(*bucket, *medians).agg(*statistics)
+        return rows.groupBy(*bucket, *medians).agg(*_statistics(values))
 
-    sizes = cells.groupBy(*bucket).agg(F.sum("_rows").alias("_size"))
-    crowded = sizes.where(F.col("_size") > limit)
+    # This reads only the cells' row counts, and not their values.
+    sizes = in_buckets.groupBy(*bucket).agg(F.sum("_rows").alias("_size"))
+    crowded = materialize(sizes.where(F.col("_size") > limit), "crowded-buckets")
     if crowded.isEmpty():
-        return in_one_task(cells)
+        return in_one_task(in_buckets)
 
-    crowded = materialize(crowded, "crowded-buckets")
-    crowded_rows = lookup_join(cells, crowded, bucket, "semi").select(*bucket, unpacked)
-    large = crowded_rows.groupBy(*bucket).agg(*statistics)
+    rows = cells.select(*cells.drop("_rows", *values).columns, unpacked)
+    moments = _per_frequency(_moments(rows, values), frequencies)
+    large = _rolled_up(moments.join(crowded, bucket, "semi"), bucket, values)
+    crowded_rows = lookup_join(in_buckets, crowded, bucket, "semi").select(*bucket, unpacked)
     for value in values:
         medians = exact_median(crowded_rows, bucket, value, f"{value}_median")
         large = large.join(medians, bucket, "left")
-    return in_one_task(lookup_join(cells, crowded, bucket, "anti")).unionByName(large)
+    return in_one_task(lookup_join(in_buckets, crowded, bucket, "anti")).unionByName(large)
 
 
 def _middle(ordered: str) -> Column:
@@ -157,24 +184,13 @@ def _middle(ordered: str) -> Column:
     return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
 
 
-def _all_periods(
-    df: DataFrame, time: str, keys: Sequence[str], frequencies: Sequence[str]
-) -> DataFrame:
-    """Every period from each key's first row to its last, listed in blocks of bounded size."""
-    spans = [
-        F.struct(
-            F.lit(name).alias("frequency"),
-            period_number("_earliest", name).alias("_first"),
-            period_number("_latest", name).alias("_last"),
-        )
-        for name in frequencies
-    ]
+def _all_periods(cells: DataFrame, keys: Sequence[str], frequencies: Sequence[str]) -> DataFrame:
+    """Every period from each key's first cell to its last, listed in blocks of bounded size."""
     block_end = F.least(F.col("_block") + _PERIODS_PER_BLOCK - 1, F.col("_last"))
     return (
-        df.where(all_present(time, *keys))
-        .groupBy(*keys)
-        .agg(F.min(time).alias("_earliest"), F.max(time).alias("_latest"))
-        .select(*keys, F.inline(F.array(*spans)))
+        _per_frequency(cells, frequencies)
+        .groupBy("frequency", *keys)
+        .agg(F.min("_period").alias("_first"), F.max("_period").alias("_last"))
         .withColumn("_block", F.explode(F.sequence("_first", "_last", F.lit(_PERIODS_PER_BLOCK))))
         .select("frequency", *keys, F.explode(F.sequence("_block", block_end)).alias("_period"))
     )

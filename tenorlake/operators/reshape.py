@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.functions.parsing import real_day, real_time
+from tenorlake.functions.parsing import real_day, real_time, time_in_format
 from tenorlake.functions.values import without_nan
 from tenorlake.operators.profile import ColumnKinds
 from tenorlake.operators.projection import with_columns_once
@@ -21,6 +21,24 @@ def with_time_axis(df: DataFrame, column: str, days_only: bool = False) -> DataF
     return df.where(F.isnotnull(column))
 
 
+def with_parsed_time(df: DataFrame, column: str, formats: Sequence[str]) -> DataFrame:
+    """Keep the rows whose text is a real time in one of the formats, which are tried in order.
+
+    Adds that ``time_format`` and the ``parsed_time``.
+    """
+    if not formats:
+        raise ValueError("Give at least one time format.")
+    attempts = F.array(*(time_in_format(column, time_format) for time_format in formats))
+    times = [F.col("_attempts")[place] for place in range(len(formats))]
+    names = [F.when(time.isNotNull(), name) for time, name in zip(times, formats, strict=True)]
+    return (
+        with_columns_once(df, {"_attempts": attempts})
+        .withColumns({"time_format": F.coalesce(*names), "parsed_time": F.coalesce(*times)})
+        .where(F.isnotnull("parsed_time"))
+        .drop("_attempts")
+    )
+
+
 def long_form(df: DataFrame, time: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per timed input row and ``measure``, so that each measure and key is one line."""
     timed = without_nan(with_time_axis(df, time))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether jobs hold up on very large tables."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,11 @@ from tenorlake.ingest.loader import ingest
 from tenorlake.lake import declared
 from tenorlake.operators.filters import apply_filters
 from tenorlake.operators.lookup import lookup_join
+from tenorlake.operators.resample import resample
+from tenorlake.plans import loads
 from tenorlake.plans.exploration import RECENT_RATES_AND_FX
 from tenorlake.plans.registry import equivalent_sql, jobs
-from tenorlake.session import materialize
+from tenorlake.session import materialize, small_table
 from tenorlake.sources.inputs import read_input
 from tests.support import assert_same_rows, input_frame, session_settings
 
@@ -37,7 +40,8 @@ def plan_of(df):
         ("yield_momentum_bands", 2),
         ("curve_inversion_episodes", 2),
         ("curve_cointegration", 2),
-        ("curve_interpolate_spline", 2),
+        ("curve_interpolate_spline", 1),
+        ("yield_calendar_effects", 2),
         ("asof_known_readings", 2),
         ("garch_volatility", 2),
     ],
@@ -127,3 +131,45 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(root).name in Path(file).parts
+
+
+def test_a_backfill_leaves_the_files_of_earlier_years_untouched(spark, sample, lake):
+    lake.store_declared(declared.MARKET_DATA, read_input(spark, sample.path, "market_data"))
+    table = lake.table(declared.MARKET_DATA.full_name)
+
+    def files(condition):
+        return set(table.read().where(condition).select(F.input_file_name()).distinct().collect())
+
+    earlier, reloaded = files("year(date) < 2024"), files("year(date) = 2024")
+    result = loads.ingest_backfill_overwrite(spark, sample.path, lake_dir=lake.root)
+    assert files("year(date) < 2024") == earlier and files("year(date) = 2024") != reloaded
+    assert table.written_since(1).where("year(date) IS DISTINCT FROM 2024").isEmpty()
+    assert ".parquet" not in max(Path(table.path, "_versions").glob("*.json")).read_text()
+    expected = sample.duck.sql(equivalent_sql()["ingest_backfill_overwrite"])
+    assert_same_rows(result, expected.to_arrow_table())
+
+
+def test_a_batch_is_compared_only_with_its_own_series_and_periods(spark, sample, lake):
+    spec = declared.ECONOMIC_INDICATORS
+    lake.store_declared(spec, read_input(spark, sample.path, "economic_indicators"))
+    batch = [("A", date(2024, 11, 1)), ("B", date(2024, 12, 1))]
+    keys = small_table(spark, batch, "series_id string, observation_date date")
+    plan = plan_of(lake.table(spec.full_name).matching(keys))
+    folders, pushed = re.search(r"PartitionFilters: (.*), PushedFilters: (.*)", plan).groups()
+    assert ">= 2024-01" in folders and "<= 2024-01" in folders
+    assert "GreaterThanOrEqual(observation_date,2024-11-01)" in pushed
+    assert "LessThanOrEqual(series_id,B)" in pushed
+
+
+def test_resampling_reads_its_input_once_even_if_buckets_are_crowded(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    days = spark.range(600, numPartitions=2).selectExpr("date_from_unix_date(id) t", "1d * id x")
+    watched = days.mapInArrow(counted, days.schema)
+    result = resample(watched, "t", ["x"], ["DAY", "YEAR"], dense=True, median_rows_per_task=100)
+    assert len(result.collect()) == 602 and rows_read.value == 600
