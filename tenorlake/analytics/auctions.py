@@ -11,9 +11,9 @@ from tenorlake.analytics.curves import with_linear_yield
 from tenorlake.analytics.histories import CURVE_POINT, along, change, yield_history
 from tenorlake.functions.parsing import matches
 from tenorlake.functions.rates import BP_PER_UNIT, DAYS_PER_YEAR, basis_points
-from tenorlake.functions.values import all_present, is_positive, without_nan
+from tenorlake.functions.values import all_present, finite, is_positive, without_nan
 from tenorlake.operators.asof import asof_join
-from tenorlake.operators.latest import latest_values
+from tenorlake.operators.latest import greatest_by, latest_values
 
 # The columns that decide, in this order, between rows of one auction that were loaded together.
 _TERMS = ("issue_date", "maturity_date", "int_rate", "security_type", "security_term")
@@ -101,20 +101,29 @@ def yield_concessions(auctions: DataFrame, yields: DataFrame, days: int = 5) ->
 
 
 def tails(auctions: DataFrame, curves: DataFrame) -> DataFrame:
-    """Each sale's clearing yield over its market's last earlier curve, at the security's life."""
+    """Every sale's clearing yield over its market's last earlier curve, at the security's life.
+
+    ``tail_bp`` is null where a yield, the life or the curve is unknown. It is null for TIPS too,
+    which clear at a real yield that the nominal curve says nothing about.
+    """
     sale = ["govt_curve", "cusip", "auction_date"]
-    sound = auctions.where(F.col("maturity_date") > F.col("auction_date"))
-    sales = latest_values(sound, sale, "high_investment_rate", "maturity_date").select(
-        *sale,
-        F.col("high_investment_rate").alias("auction_yield"),
-        (F.datediff("maturity_date", "auction_date") / DAYS_PER_YEAR).alias("years_left"),
-        F.date_sub("auction_date", 1).alias("eve"),
-    )
+    days_left = F.datediff("maturity_date", "auction_date")
+    terms = {
+        "auction_yield": finite("high_investment_rate"),
+        "years_left": F.when(days_left > 0, days_left / DAYS_PER_YEAR),
+        "security_type": F.upper("security_type"),
+    }
+    rows = auctions.where(all_present("cusip", "auction_date")).withColumns(terms)
+    is_complete = all_present("auction_yield", "years_left").alias("is_complete")
+    sales = greatest_by(rows, sale, [is_complete, "_loaded_at", *terms])
+    eves = sales.withColumn("eve", F.date_sub("auction_date", 1))
     markets = curves.withColumnsRenamed({"curve_type": "govt_curve", "date": "curve_date"})
-    matched = asof_join(sales, markets, ["govt_curve"], "eve", "curve_date").dropna()
+    matched = asof_join(eves, markets, ["govt_curve"], "eve", "curve_date")
     tail = BP_PER_UNIT * (F.col("auction_yield") - F.col("curve_yield"))
-    return with_linear_yield(matched, F.col("years_left"), "curve_yield").select(
-        *sale, "years_left", "auction_yield", "curve_date", "curve_yield", tail.alias("tail_bp")
+    return (
+        with_linear_yield(matched, F.col("years_left"), "curve_yield")
+        .select(*sale, *terms, "curve_date", "curve_yield")
+        .withColumn("tail_bp", F.when(~F.col("security_type").eqNullSafe("TIPS"), tail))
     )
 
 

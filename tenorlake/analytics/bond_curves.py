@@ -12,65 +12,98 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.analytics.bonds import PAYMENT_TERMS, Payments, with_yields
+from tenorlake.analytics.bonds import PAYMENT_TERMS, Payments, with_accrual, with_yields
 from tenorlake.analytics.curve_fitting import DIEBOLD_LI_TAU, loadings
 from tenorlake.functions.rates import BP_PER_UNIT
+from tenorlake.operators.conform import union_by_name
 from tenorlake.operators.regression import least_squares
 from tenorlake.operators.vectorized import apply_kernel
 from tenorlake.session import materialize
 
 MARKET_DAY = ["govt_curve", "date"]
-# In its last weeks, one price tick moves a bond's yield by tens of basis points.
-MIN_DAYS_LEFT = 30
+# A price tick moves a yield in inverse proportion to the bond's life. With fewer days left than
+# this, ticks outweigh all other errors, so the bond's weight falls with the square of its life.
+FULL_WEIGHT_DAYS = 90
 # Holds slope and curvature near zero on days whose bonds all have about the same life. It is the
 # squared ratio of a typical yield error, 4 basis points, to a typical slope, 200.
 RIDGE = 4e-4
 
 _BETAS = ["beta0", "beta1", "beta2"]
-_QUOTE = ["cusip", *MARKET_DAY, "price_dirty"]
+_QUOTE = ["cusip", *MARKET_DAY, "price_dirty", "weight"]
 
 
 def fit_zero_curves(
-    accrued: DataFrame,
+    quotes: DataFrame,
+    bonds: DataFrame,
     tau: float = DIEBOLD_LI_TAU,
     steps: int = 2,
     min_bonds: int = 3,
     ridge: float = RIDGE,
+    full_weight_days: int = FULL_WEIGHT_DAYS,
 ) -> DataFrame:
-    """Each usable quote with its day's betas, its ``model_price`` and its pricing errors.
+    """Every quote with its day's betas, its ``model_price``, its pricing errors and a ``status``.
 
-    Zero rates are continuously compounded. A positive ``yield_error_bp`` marks a cheap bond.
+    Zero rates are continuously compounded. A positive ``yield_error_bp`` marks a cheap bond. A
+    quote is FITTED, or has NO_YIELD in a plausible range and is priced without bearing on the fit.
+    The other statuses say why there is no price: the day has TOO_FEW_BONDS, or the security has
+    NO_TERMS in ``bonds``, has NO_MARKET or has MATURED.
     """
     days_left = F.datediff("maturity_date", "date")
-    usable = accrued.where(F.isnotnull("govt_curve") & (days_left >= MIN_DAYS_LEFT))
-    solved = with_yields(usable, [*_QUOTE, *PAYMENT_TERMS], {"yield": "price_clean"})
-    quotes = materialize(solved.where(F.isnotnull("yield")), "bond-yields")
+    obstacle = (
+        F.when(F.isnull("maturity_date"), "NO_TERMS")
+        .when(F.isnull("govt_curve"), "NO_MARKET")
+        .when(days_left <= 0, "MATURED")
+    )
+    with_terms = quotes.join(bonds, "cusip", "left")
+    listed = materialize(with_terms.withColumn("status", obstacle), "bond-quotes")
+    weighted = listed.withColumn("weight", F.least(days_left / full_weight_days, F.lit(1.0)) ** 2)
+    accrued = with_accrual(weighted.where(F.isnull("status")))
+    solved = with_yields(accrued, [*_QUOTE, *PAYMENT_TERMS], {"yield": "price_clean"})
+    bearing = F.when(F.isnotnull("yield"), F.col("weight")).otherwise(0.0)
+    live = materialize(solved.withColumn("weight", bearing), "bond-yields")
 
     flat = {"beta0": 2 * F.log1p(F.col("yield") / 2), "beta1": F.lit(0.0), "beta2": F.lit(0.0)}
-    priced = _price_on_curve(quotes.withColumns(flat), tau)
+    priced = _price_on_curve(live.withColumns(flat), tau)
+    features, weight = ["on_slope", "on_hump"], F.col("weight")
     for _ in range(steps):
-        fits = least_squares(priced, MARKET_DAY, ["on_slope", "on_hump"], "implied_rate", ridge)
+        usable = priced.where(weight > 0)
+        fits = least_squares(usable, MARKET_DAY, features, "implied_rate", ridge, weight)
         betas = fits.where(F.col("row_count") >= min_bonds).select(
             *MARKET_DAY, "intercept", F.col("slopes")[0], F.col("slopes")[1]
         )
-        priced = _price_on_curve(quotes.join(betas.toDF(*MARKET_DAY, *_BETAS), MARKET_DAY), tau)
+        on_curves = live.join(betas.toDF(*MARKET_DAY, *_BETAS), MARKET_DAY, "left")
+        priced = _price_on_curve(on_curves, tau)
 
-    return priced.select(
+    status = F.when(F.isnull("beta0"), "TOO_FEW_BONDS").when(weight == 0, "NO_YIELD")
+    errors = priced.select(
         *_QUOTE,
-        F.lit(float(tau)).alias("tau"),
+        F.when(F.isnotnull("beta0"), float(tau)).alias("tau"),
         *_BETAS,
         "model_price",
         (F.col("price_dirty") - F.col("model_price")).alias("price_error"),
         (BP_PER_UNIT * F.col("yield_error")).alias("yield_error_bp"),
+        status.otherwise("FITTED").alias("status"),
     )
+    unpriced = listed.where(F.isnotnull("status")).select("cusip", *MARKET_DAY, "status")
+    return union_by_name([errors, unpriced])
 
 
 def summarize_fits(priced: DataFrame) -> DataFrame:
-    """One row per market and day: the curve's parameters and how well it prices the bonds."""
-    return priced.groupBy(*MARKET_DAY, "tau", *_BETAS).agg(
-        F.count("*").alias("bond_count"),
-        F.sqrt(F.avg(F.col("price_error") ** 2)).alias("price_rmse"),
-        F.sqrt(F.avg(F.col("yield_error_bp") ** 2)).alias("yield_rmse_bp"),
+    """One row per market and quoted day: the curve, if FITTED, and how well it prices the bonds."""
+    is_fitted = F.col("status") == "FITTED"
+    weight = F.when(is_fitted, F.col("weight"))
+    yield_variance = F.sum(weight * F.col("yield_error_bp") ** 2) / F.sum(weight)
+    return (
+        priced.where(F.isnotnull("govt_curve"))
+        .groupBy(*MARKET_DAY)
+        .agg(
+            *[F.max(name).alias(name) for name in ("tau", *_BETAS)],
+            F.count("*").alias("quote_count"),
+            F.count_if(is_fitted).alias("bond_count"),
+            F.sqrt(F.avg(F.when(is_fitted, F.col("price_error") ** 2))).alias("price_rmse"),
+            F.sqrt(yield_variance).alias("yield_rmse_bp"),
+            F.when(F.bool_or(is_fitted), "FITTED").otherwise("TOO_FEW_BONDS").alias("status"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.analytics.histories import CURVE_DAY, as_arrays
+from tenorlake.analytics.histories import CURVE_DAY
 from tenorlake.functions.rates import BP_PER_UNIT, tenor_years
 from tenorlake.operators.latest import latest_values
 from tenorlake.operators.projection import with_columns_once
@@ -23,10 +23,15 @@ _CURVES_PER_CALL = 10_000
 def daily_curves(
     points: DataFrame, keys: Sequence[str] = CURVE_DAY, rate: str = "yield", min_points: int = 1
 ) -> DataFrame:
-    """Gather the latest rate at each maturity into one row per curve. Odd tenors are skipped."""
-    measured = with_columns_once(points, {"years": tenor_years("tenor")})
+    """Gather the latest rate at each maturity into one row per curve. Odd tenors are skipped.
+
+    Curve points are seldom repeated, so they are shuffled once, by curve and date. Repeats are
+    then reduced as they stream past, before any array is built.
+    """
+    measured = with_columns_once(points, {"years": tenor_years("tenor")}).repartition(*keys)
     latest = latest_values(measured.withColumnRenamed(rate, "quotes"), [*keys, "years"], "quotes")
-    curves = as_arrays(latest, keys, "years", "quotes")
+    gathered = F.sort_array(F.collect_list(F.struct("years", "quotes"))).alias("points")
+    curves = latest.groupBy(*keys).agg(gathered).select(*keys, "points.years", "points.quotes")
     counted = curves.withColumn("point_count", F.size("years"))
     return counted.where(F.col("point_count") >= min_points)
 
@@ -36,15 +41,18 @@ def solve_curves(
     solve: Callable[..., np.ndarray],
     keep: Sequence[str],
     settings: Sequence[str] = (),
+    terms: Sequence[str] = (),
 ) -> DataFrame:
     """Give each curve an array ``solution``, computed for all curves of one shape at once.
 
     Nearly all curves quote the same maturities, so whatever depends only on those is worked out
-    once per batch. ``solve`` takes the maturities, a matrix with one curve's quotes per row, and
-    the values of the numeric ``settings`` columns. It returns one row per curve.
+    once per batch. ``solve`` takes the maturities, a matrix with one curve's quotes per row, the
+    shared value of each numeric ``settings`` column, and a vector for each of the ``terms``, which
+    may differ from row to row. It returns one row per curve.
     """
 
-    def kernel(years: Ragged, quotes: Ragged, *chosen: np.ndarray) -> list[Ragged]:
+    def kernel(years: Ragged, quotes: Ragged, *columns: np.ndarray) -> list[Ragged]:
+        chosen, own = columns[: len(settings)], columns[len(settings) :]
         maturities, rates = years.padded(), quotes.padded()
         shapes: dict[bytes, list[int]] = {}
         for row, shape in enumerate(np.column_stack([maturities, *chosen])):
@@ -52,13 +60,12 @@ def solve_curves(
         solutions = {}
         for rows in shapes.values():
             model, size = rows[0], years.lengths[rows[0]]
-            solved = solve(
-                maturities[model, :size], rates[rows, :size], *(c[model] for c in chosen)
-            )
+            arguments = [*(c[model] for c in chosen), *(c[rows] for c in own)]
+            solved = solve(maturities[model, :size], rates[rows, :size], *arguments)
             solutions.update(zip(rows, solved, strict=True))
         return [Ragged.of([solutions[row] for row in range(len(rates))])]
 
-    inputs = ["years", "quotes", *settings]
+    inputs = ["years", "quotes", *settings, *terms]
     return apply_kernel(curves, kernel, inputs, "solution array<double>", keep, _CURVES_PER_CALL)
 
 
@@ -76,7 +83,7 @@ def with_linear_yield(curves: DataFrame, at: Column, name: str) -> DataFrame:
     years, quotes = F.col("years"), F.col("quotes")
     share = F.zeroifnull(F.try_divide(at - years[left], years[right] - years[left]))
     between = quotes[left] + share * (quotes[right] - quotes[left])
-    return located.withColumn(name, between).drop("_passed")
+    return located.withColumn(name, F.when(at.isNotNull(), between)).drop("_passed")
 
 
 def interpolate_linear(curves: DataFrame, maturities: Sequence[float]) -> DataFrame:

@@ -11,11 +11,12 @@ from tenorlake.analytics.histories import along, change
 from tenorlake.analytics.vintages import first_releases
 from tenorlake.functions.rates import rounded
 from tenorlake.functions.values import all_present, is_finite
-from tenorlake.operators import rolling
-from tenorlake.operators.latest import greatest_by
+from tenorlake.operators.ranking import exact_median
 from tenorlake.operators.regression import fitted_value, least_squares
+from tenorlake.session import materialize
 
 CATEGORIES = ("OUTPUT", "INFLATION", "LABOR_MARKET")
+UNCATEGORIZED = "UNCATEGORIZED"
 
 
 def monthly_factors(economic: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -34,25 +35,39 @@ def monthly_factors(economic: DataFrame, categories: Sequence[str] = CATEGORIES)
     return releases.withColumn("rose", rose.cast("int")).groupBy(month_end).agg(*shares)
 
 
-def surprise_index(economic: DataFrame, releases: int = 12) -> DataFrame:
-    """Per category and month, how unusual the figures first published in it were on average.
+def surprises(economic: DataFrame, lookback: int = 12) -> DataFrame:
+    """Every first release with its ``surprise``: its change as a z-score among earlier changes.
 
-    A figure's surprise is the z-score of its change among its series' last ``releases`` changes.
-    Changes follow the order of publication; of several periods on one day, the newest counts.
+    Changes follow the order of publication, and then of the periods. The last ``lookback`` before
+    the release set the scale; the surprise is null until there are two that differ.
     """
-    series = ["category", "series_id"]
-    firsts = first_releases(economic, ["category"])
-    headlines = greatest_by(firsts, [*series, "release_date"], ["observation_date", "value"])
-    move = rounded(change("value", along(*series, day="release_date")), 8)
-    measures = {"surprise": rolling.z_score("move", releases)}
+    labelled = economic.fillna({"category": UNCATEGORIZED})
+    published = along("category", "series_id").orderBy("release_date", "observation_date")
+    earlier = published.rowsBetween(-lookback, -1)
+    score = (F.col("move") - F.avg("move").over(earlier)) / F.stddev_samp("move").over(earlier)
+    has_scale = F.min("move").over(earlier) < F.max("move").over(earlier)
     return (
-        rolling.with_trailing(headlines.withColumn("move", move), series, "release_date", measures)
-        .where(F.isnotnull("surprise"))
-        .groupBy("category", F.last_day("release_date").alias("month_end"))
-        .agg(F.count("*").alias("release_count"), F.avg("surprise").alias("surprise_index"))
+        first_releases(labelled, ["category"])
+        .withColumn("move", rounded(change("value", published), 8))
+        .withColumn("surprise", F.when(has_scale, score))
     )
 
 
+def surprise_index(economic: DataFrame, lookback: int = 12) -> DataFrame:
+    """Per category and month, the median surprise of the figures first published in it.
+
+    The median keeps one misprint, or a young series' shaky scale, from moving the index.
+    ``release_count`` counts all first releases, and ``scored_count`` those with a surprise.
+    """
+    month = ["category", "month_end"]
+    dated = surprises(economic, lookback).withColumn("month_end", F.last_day("release_date"))
+    scored = materialize(dated.select(*month, "surprise"), "surprises")
+    counts = scored.groupBy(*month).agg(
+        F.count("*").alias("release_count"), F.count("surprise").alias("scored_count")
+    )
+    return counts.join(exact_median(scored, month, "surprise", "surprise_index"), month, "left")
+
+
 def monthly_panel(yields: DataFrame, factors: DataFrame, tenor: str = "10Y") -> DataFrame:
     """Each curve's monthly ``mean_yield`` beside the factors, for months that have them all."""
     means = (

@@ -8,22 +8,37 @@ a quarter of a percent as standardised swaps are. Swaptions follow the Bachelier
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.analytics.curves import daily_curves, discount_factors, linear_weights, solve_curves
-from tenorlake.analytics.swaptions import smiles
-from tenorlake.functions.rates import BP_PER_UNIT, DAYS_PER_YEAR, normal_density, normal_probability
+from tenorlake.analytics.curves import (
+    daily_curves,
+    discount_factors,
+    linear_weights,
+    solve_curves,
+    with_linear_yield,
+)
+from tenorlake.analytics.swaptions import quoted_smiles
+from tenorlake.functions.rates import (
+    BP_PER_UNIT,
+    DAYS_PER_YEAR,
+    normal_density,
+    normal_probability,
+    tenor_years,
+)
 from tenorlake.operators.asof import asof_join
+from tenorlake.session import materialize
 
 NOTIONAL = 100
 STRIKE_STEP = 0.0025
-# The standard terms and their lengths in years. Hedge ratios refer to the ten-year swap.
-SWAP_TENORS = {"2Y": 2, "5Y": 5, "10Y": 10, "30Y": 30}
-SWAPTION_TENORS = {"2Y": 2, "5Y": 5, "10Y": 10}
-EXPIRIES = {"3M": 0.25, "1Y": 1.0, "5Y": 5.0}
+SWAP_TENORS = ("2Y", "5Y", "10Y", "30Y")
+# Hedge ratios refer to the par swap of this many years.
 HEDGE_YEARS = 10
+# No curve says anything about payments beyond this many years.
+HORIZON_YEARS = 200
 # A kind of swap whose convention is missing or unknown gets the first entry of each.
 PAYMENTS_PER_YEAR = {"ANNUAL": 1.0, "SEMI-ANNUAL": 2.0, "QUARTERLY": 4.0, "MONTHLY": 12.0}
 ACCRUAL_PER_YEAR = {
@@ -35,132 +50,147 @@ ACCRUAL_PER_YEAR = {
 }
 
 _CURVE = ["govt_curve", "curve_type", "date"]
-# Expiry label, tenor label, years until the swap starts, and years that it runs.
-_INSTRUMENTS = [(None, tenor, 0.0, years) for tenor, years in SWAP_TENORS.items()] + [
-    (expiry, tenor, start, years)
-    for expiry, start in EXPIRIES.items()
-    for tenor, years in SWAPTION_TENORS.items()
-]
-_LEG_FIGURES = ("annuity", "forward_rate", "bumped_annuity", "bumped_forward_rate")
+_LEG_FIGURES = ("annuity", "forward_rate", "bumped_annuity", "bumped_forward_rate", "hedge_annuity")
 
 
 def value_standard_instruments(
-    swaps: DataFrame, vols: DataFrame, conventions: DataFrame
+    swaps: DataFrame,
+    vols: DataFrame,
+    conventions: DataFrame,
+    swap_tenors: Sequence[str] = SWAP_TENORS,
 ) -> DataFrame:
-    """One row per swap curve, date and instrument.
+    """Per swap curve and date, the standard swaps and a swaption for each cell of its surface.
 
     ``dv01`` is the gain from a rise of one basis point in all par rates, and ``hedge_ratio`` the
     notional of ten-year par swaps to receive against it, per unit of notional. ``delta`` is the
     like amount of the instrument's own underlying swap, and ``vega`` the gain from one basis
-    point of volatility. A swaption takes its at-the-money volatility from the market's latest
-    surface, of ``vol_date``, and is left out if that surface does not quote it.
+    point of volatility. The surface is the market's latest, of ``vol_date``, and the volatility is
+    that of the smile at the strike. ``is_convention_assumed`` marks a kind of swap without a known
+    convention. The ``status`` is VALUED, or else NO_DISCOUNTING or NO_VOLATILITY.
     """
     mids = swaps.where(F.col("quote_type") == "MID")
-    curves = daily_curves(mids, _CURVE, "rate", min_points=2).join(
-        conventions, "curve_type", "left"
-    )
+    curves = daily_curves(mids, _CURVE, "rate").join(conventions, "curve_type", "left")
+    frequency, is_frequency_assumed = _setting("fixed_frequency", PAYMENTS_PER_YEAR)
+    accrual, is_accrual_assumed = _setting("day_count", ACCRUAL_PER_YEAR)
     scheduled = curves.select(
         *_CURVE,
         "years",
         "quotes",
-        F.array_max("years").alias("longest_quote"),
-        _setting("fixed_frequency", PAYMENTS_PER_YEAR).alias("per_year"),
-        _setting("day_count", ACCRUAL_PER_YEAR).alias("accrual_per_year"),
+        frequency.alias("per_year"),
+        accrual.alias("accrual_per_year"),
+        (is_frequency_assumed | is_accrual_assumed).alias("is_convention_assumed"),
     )
+    instruments = _instruments(materialize(scheduled, "swap-curves"), vols, swap_tenors)
     solved = solve_curves(
-        asof_join(scheduled, _surfaces(vols), ["govt_curve"], "date", "vol_date"),
+        instruments,
         _fixed_legs,
-        keep=[*_CURVE, "longest_quote", "vol_date", "surface"],
-        settings=["per_year", "accrual_per_year"],
+        keep=instruments.drop("years", "quotes").columns,
+        settings=["per_year", "accrual_per_year", "start", "length"],
     )
-    return _with_values(_one_row_per_instrument(solved))
+    legs = solved.withColumns({name: F.col("solution")[i] for i, name in enumerate(_LEG_FIGURES)})
+    struck = legs.withColumn("strike", F.round(F.col("forward_rate") / STRIKE_STEP) * STRIKE_STEP)
+    return _with_values(_with_smile_volatility(struck))
 
 
-def _setting(column: str, choices: dict[str, float]) -> Column:
-    named = [F.when(F.upper(F.trim(column)) == name, value) for name, value in choices.items()]
-    return F.coalesce(*named, F.lit(next(iter(choices.values()))))
+def _setting(column: str, choices: dict[str, float]) -> tuple[Column, Column]:
+    """The number that a convention's label stands for, and whether it had to be assumed."""
+    label = F.upper(F.trim(column))
+    named = F.coalesce(*(F.when(label == name, value) for name, value in choices.items()))
+    return F.coalesce(named, F.lit(next(iter(choices.values())))), named.isNull()
 
 
-def _surfaces(vols: DataFrame) -> DataFrame:
-    """Per market and ``vol_date``, an array with the volatility of each instrument."""
-    cells = [
-        F.max(F.when((F.col("expiry") == expiry) & (F.col("tenor") == tenor), F.col("ATM")))
-        for expiry, tenor, _, _ in _INSTRUMENTS
-    ]
-    quoted = smiles(vols, ["ATM"]).where(F.col("ATM") > 0)
-    by_day = quoted.groupBy("govt_curve", F.col("date").alias("vol_date"))
-    return by_day.agg(F.array(*cells).alias("surface"))
+def _instruments(curves: DataFrame, vols: DataFrame, swap_tenors: Sequence[str]) -> DataFrame:
+    """Each curve once per instrument, with the years to its swap's ``start`` and its ``length``."""
+    cells = materialize(quoted_smiles(vols).withColumnRenamed("date", "vol_date"), "smiles")
+    surface = ["govt_curve", "vol_date"]
+    dated = asof_join(curves, cells.select(*surface).distinct(), ["govt_curve"], "date", "vol_date")
+    plain_swaps = curves.withColumn("tenor", F.explode(F.lit(list(swap_tenors))))
+    return (
+        plain_swaps.unionByName(dated.join(cells, surface), allowMissingColumns=True)
+        .withColumns({"start": F.zeroifnull(tenor_years("expiry")), "length": tenor_years("tenor")})
+        .withColumn("is_extrapolated", F.col("start") + F.col("length") > F.array_max("years"))
+    )
 
 
 def _fixed_legs(
-    years: np.ndarray, par_rates: np.ndarray, per_year: float, accrual_per_year: float
+    years: np.ndarray,
+    par_rates: np.ndarray,
+    per_year: float,
+    accrual_per_year: float,
+    start: float,
+    length: float,
 ) -> np.ndarray:
-    """The four leg figures of every instrument in turn, for curves that share their terms."""
-    accrual = accrual_per_year / per_year
-    periods = round(per_year * max(start + length for _, _, start, length in _INSTRUMENTS))
-    knots = np.arange(periods + 1) / per_year
-    scenarios = [
-        np.log(discount_factors(years, par_rates + bump, periods, per_year, accrual))
-        for bump in (0, 1 / BP_PER_UNIT)
-    ]
-    figures = []
-    for _, _, start, length in _INSTRUMENTS:
-        dates = start + np.arange(round(length * per_year) + 1) / per_year
-        reach = knots < dates[-1] + 1 / per_year
-        weights = linear_weights(knots[reach], dates)
-        for log_factors in scenarios:
-            factors = np.exp(log_factors[:, reach] @ weights.T)
-            annuity = accrual * factors[:, 1:].sum(axis=1)
-            figures += [annuity, (factors[:, 0] - factors[:, -1]) / annuity]
-    return np.column_stack(figures)
-
-
-def _one_row_per_instrument(solved: DataFrame) -> DataFrame:
-    row_type = "struct<expiry: string, tenor: string, start: double, length: double>"
-    listed = F.array(*[F.struct(*map(F.lit, terms)).cast(row_type) for terms in _INSTRUMENTS])
-    first = F.col("slot") * len(_LEG_FIGURES)
-    hedge = [terms[2:] for terms in _INSTRUMENTS].index((0, HEDGE_YEARS))
-    is_option = F.isnotnull("terms.expiry")
-    return (
-        solved.select("*", F.posexplode(listed).alias("slot", "terms"))
-        .select(
-            *_CURVE,
-            F.when(is_option, "SWAPTION").otherwise("SWAP").alias("instrument"),
-            "terms.*",
-            "longest_quote",
-            *[F.col("solution")[first + i].alias(name) for i, name in enumerate(_LEG_FIGURES)],
-            F.col("solution")[hedge * len(_LEG_FIGURES)].alias("hedge_annuity"),
-            F.when(is_option, F.col("vol_date")).alias("vol_date"),
-            F.col("surface")[F.col("slot")].alias("normal_vol_bp"),
-        )
-        .where(F.isnotnull("annuity") & (F.isnull("expiry") | F.isnotnull("normal_vol_bp")))
-        .withColumn("strike", F.round(F.col("forward_rate") / STRIKE_STEP) * STRIKE_STEP)
-    )
+    """The ``_LEG_FIGURES`` of one instrument, on curves that share their maturities."""
+    if start + length > HORIZON_YEARS:
+        return np.full((len(par_rates), len(_LEG_FIGURES)), np.nan)
+
+    def leg(rates: np.ndarray, first: float, span: float) -> tuple[np.ndarray, np.ndarray]:
+        payments, periods = max(round(span * per_year), 1), int(np.ceil((first + span) * per_year))
+        known = discount_factors(years, rates, periods, per_year, accrual_per_year / per_year)
+        dates = np.linspace(first, first + span, payments + 1)
+        factors = np.exp(np.log(known) @ linear_weights(np.arange(periods + 1) / per_year, dates).T)
+        annuity = accrual_per_year * span / payments * factors[:, 1:].sum(axis=1)
+        return annuity, (factors[:, 0] - factors[:, -1]) / annuity
+
+    bumped = leg(par_rates + 1 / BP_PER_UNIT, start, length)
+    hedge_annuity, _ = leg(par_rates, 0, HEDGE_YEARS)
+    return np.column_stack([*leg(par_rates, start, length), *bumped, hedge_annuity])
+
+
+def _with_smile_volatility(instruments: DataFrame) -> DataFrame:
+    """Add ``normal_vol_bp`` at the strike: linear between quoted strikes, flat beyond them.
+
+    A lognormal quote is converted by the approximation of Hagan and others (2002).
+    """
+    forward = F.col("forward_rate")
+
+    def as_normal(quote: Column) -> Column:
+        strike = F.coalesce(quote["rate"], forward + quote["offset"])
+        volatility = quote["volatility"]
+        level = F.when((forward > 0) & (strike > 0), F.sqrt(forward * strike))
+        converted = level * volatility * (1 + F.log(F.try_divide(forward, strike)) ** 2 / 24)
+        converted *= BP_PER_UNIT / (1 + volatility**2 * F.col("start") / 24)
+        normal = F.when(quote["is_normal"], volatility).otherwise(converted)
+        return F.struct(strike.alias("at"), normal.alias("normal"))
+
+    points = F.filter(F.transform("smile", as_normal), lambda point: point["normal"].isNotNull())
+    usable = F.when(F.size("points") > 0, F.col("points"))
+    as_curve = {"years": usable["at"], "quotes": usable["normal"], "point_count": F.size(usable)}
+    smiles = instruments.withColumn("points", F.sort_array(points)).withColumns(as_curve)
+    return with_linear_yield(smiles, F.col("strike"), "normal_vol_bp")
 
 
 def _with_values(instruments: DataFrame) -> DataFrame:
-    """A swap has no volatility, so each option formula is null for it and falls back."""
+    is_swap = F.isnull("expiry")
     deviation = F.col("normal_vol_bp") / BP_PER_UNIT * F.sqrt("start")
 
     def value(annuity: str, forward_rate: str) -> Column:
         edge = F.col(forward_rate) - F.col("strike")
         score = edge / deviation
         option = edge * normal_probability(score) + deviation * normal_density(score)
-        return NOTIONAL * F.col(annuity) * F.coalesce(option, edge)
+        return NOTIONAL * F.col(annuity) * F.when(is_swap, edge).otherwise(option)
 
     moneyness = (F.col("forward_rate") - F.col("strike")) / deviation
     vega = NOTIONAL * F.col("annuity") * F.sqrt("start") * normal_density(moneyness) / BP_PER_UNIT
     hedge_dv01 = NOTIONAL * F.col("hedge_annuity") / BP_PER_UNIT
+    status = (
+        F.when(F.isnull("annuity") | F.isnull("bumped_annuity"), "NO_DISCOUNTING")
+        .when(F.isnull("present_value"), "NO_VOLATILITY")
+        .otherwise("VALUED")
+    )
     return (
         instruments.withColumn("present_value", value("annuity", "forward_rate"))
         .withColumn("dv01", value("bumped_annuity", "bumped_forward_rate") - F.col("present_value"))
         .select(
             *_CURVE,
-            "instrument", "expiry", "tenor", "forward_rate", "strike", "annuity",
+            F.when(is_swap, "SWAP").otherwise("SWAPTION").alias("instrument"),
+            "expiry", "tenor", "forward_rate", "strike", "annuity",
             "vol_date", "normal_vol_bp", "present_value", "dv01",
-            F.coalesce(normal_probability(moneyness), F.lit(1.0)).alias("delta"),
-            F.zeroifnull(vega).alias("vega"),
+            F.when(is_swap, 1.0).otherwise(normal_probability(moneyness)).alias("delta"),
+            F.when(is_swap, 0.0).otherwise(vega).alias("vega"),
             (F.col("dv01") / hedge_dv01).alias("hedge_ratio"),
-            (F.col("start") + F.col("length") > F.col("longest_quote")).alias("is_extrapolated"),
+            "is_extrapolated",
+            "is_convention_assumed",
+            status.alias("status"),
         )
     )

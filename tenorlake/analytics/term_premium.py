@@ -15,95 +15,128 @@ from pyspark.sql import functions as F
 
 from tenorlake.analytics.curve_dynamics import autoregression
 from tenorlake.analytics.curve_fitting import DIEBOLD_LI_TAU, loadings
-from tenorlake.analytics.curves import at_maturities, discount_factors, solve_curves
+from tenorlake.analytics.curves import discount_factors, linear_weights, solve_curves
 from tenorlake.analytics.histories import CURVE_DAY
-from tenorlake.functions.rates import TRADING_DAYS, clip, dot, mean_decay
+from tenorlake.functions.rates import TRADING_DAYS, clip
 
 FACTORS = ("level", "slope", "curvature")
-MATURITIES = np.array([0.5, 1, 2, 3, 5, 7, 10])
+# Three factors say little about a day with fewer points than this.
+MIN_POINTS = 6
 # Yearly reversion speeds are held in this range, since a short sample can look explosive.
 SPEED_RANGE = (0.02, 25.0)
+# Zero rates are bootstrapped up to this many years, and flat beyond.
+BOOTSTRAP_YEARS = 100
 
-_LOADINGS = loadings(MATURITIES, [DIEBOLD_LI_TAU])
-_PROJECTION = np.linalg.pinv(_LOADINGS)
+_PARAMETERS = ("means", "speeds", "variances")
+_RATES = ("zero_rate", "model_rate", "expected_short_rate")
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(32)
 
 
-def daily_factors(curves: DataFrame) -> DataFrame:
-    """Each curve's continuously compounded ``zero_rates`` and the three factors that fit them."""
-    periods = (2 * MATURITIES).astype(int)
+def daily_factors(curves: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+    """Each curve with the three factors that fit its zero rates; null with too few points.
+
+    ``bend`` over ``bend_weight`` is the level's variance whose convexity best explains the rest.
+    """
 
     def solve(years: np.ndarray, quotes: np.ndarray) -> np.ndarray:
-        prices = discount_factors(years, quotes, periods.max(), per_year=2, accrual=0.5)
-        zero_rates = -np.log(prices[:, periods]) / MATURITIES
-        return np.hstack([zero_rates @ _PROJECTION.T, zero_rates])
+        basis, zero_rates = loadings(years, [DIEBOLD_LI_TAU]), _zero_rates(years, quotes)
+        projection, convexity = np.linalg.pinv(basis), convexity_per_variance(years)[:, 0]
+        shape = basis @ projection @ convexity - convexity
+        weights = np.full(len(quotes), shape @ shape)
+        return np.column_stack([zero_rates @ projection.T, zero_rates @ shape, weights])
 
-    factors = [F.col("solution")[i].alias(name) for i, name in enumerate(FACTORS)]
-    zero_rates = F.slice("solution", len(FACTORS) + 1, len(MATURITIES)).alias("zero_rates")
-    return solve_curves(curves, solve, CURVE_DAY).select(*CURVE_DAY, *factors, zero_rates).dropna()
+    fitted = F.when(F.col("point_count") >= min_points, F.col("solution"))
+    figures = [fitted[i].alias(name) for i, name in enumerate([*FACTORS, "bend", "bend_weight"])]
+    return solve_curves(curves, solve, curves.columns).select(*curves.columns, *figures)
 
 
-def factor_dynamics(factors: DataFrame) -> DataFrame:
-    """One row per curve, with the ``means``, ``speeds`` and yearly ``variances`` of its factors."""
-    histories = factors.unpivot(list(CURVE_DAY), list(FACTORS), "factor", "value")
+def factor_dynamics(factors: DataFrame, min_pairs: int = 60) -> DataFrame:
+    """Per curve, the ``means``, ``speeds`` and yearly ``variances`` of its factors.
+
+    Noise in the quotes inflates the variance of daily steps. The level's, which dominates convexity
+    at long maturities, is therefore taken from the bend of the curves if that is less.
+    ``is_speed_clipped`` marks a curve with an estimate outside ``SPEED_RANGE``. Curves with fewer
+    than ``min_pairs`` successive days, or that never move, get no row.
+    """
+    fitted_days = factors.where(F.isnotnull("level"))
+    histories = fitted_days.unpivot(list(CURVE_DAY), list(FACTORS), "factor", "value")
 
     def by_factor(value: Column) -> Column:
         return F.array(*[F.max(F.when(F.col("factor") == name, value)) for name in FACTORS])
 
-    speed = clip(TRADING_DAYS * (1 - F.col("persistence")), *SPEED_RANGE)
+    speed = TRADING_DAYS * (1 - F.col("persistence"))
+    implied = F.try_divide(F.sum("bend"), F.sum("bend_weight")).alias("implied")
+    level, *others = (F.col("variances")[i] for i in range(len(FACTORS)))
     return (
-        autoregression(histories, ["curve_type", "factor"], "value")
+        autoregression(histories, ["curve_type", "factor"], "value", min_pairs)
         .groupBy("curve_type")
         .agg(
             by_factor(F.col("mean")).alias("means"),
-            by_factor(speed).alias("speeds"),
+            by_factor(clip(speed, *SPEED_RANGE)).alias("speeds"),
             by_factor(TRADING_DAYS * F.col("residual_variance")).alias("variances"),
+            F.bool_or(~speed.between(*SPEED_RANGE)).alias("is_speed_clipped"),
         )
         .where(F.forall("means", F.isnotnull))
+        .join(fitted_days.groupBy("curve_type").agg(implied), "curve_type")
+        .withColumn("implied", F.coalesce(clip(F.col("implied"), 0.0, level), level))
+        .withColumn("variances", F.array("implied", *others))
+        .drop("implied")
     )
 
 
 def decompose_yields(factors: DataFrame, dynamics: DataFrame) -> DataFrame:
-    """Per curve, date and maturity: the zero rate, the model's rate, and that rate's two parts.
+    """For every quoted point: its zero rate, the model's rate, and that rate's two parts.
 
     ``expected_short_rate`` is the mean short rate expected until maturity, and ``term_premium``
-    the rest of ``model_rate``.
+    the rest of ``model_rate``. The ``status`` is SPLIT, or else says why they are null: the day has
+    NO_FACTORS, or the curve has NO_DYNAMICS.
     """
-    convexity = convexity_per_variance()
-    variances = [F.col("variances")[i] for i in range(len(FACTORS))]
-    # The daily fit ignored convexity, which moves each factor of a curve by a constant.
-    shifts = [dot(variances, row) for row in (_PROJECTION @ convexity).tolist()]
-    misfit = _LOADINGS @ _PROJECTION @ convexity - convexity
-
-    def at_slot(matrix: np.ndarray) -> list[Column]:
-        return [F.lit(column)[F.col("slot")] for column in matrix.T.tolist()]
-
-    def expected_mean(factor: int) -> Column:
-        mean = F.col("means")[factor]
-        lasting = mean_decay(F.col("speeds")[factor] * F.col("maturity_years"))
-        return mean + shifts[factor] + (F.col(FACTORS[factor]) - mean) * lasting
-
-    model_rate = dot(FACTORS, at_slot(_LOADINGS)) + dot(variances, at_slot(misfit))
+    settings = {f"{name}_{i}": F.col(name)[i] for name in _PARAMETERS for i in range(len(FACTORS))}
+    status = (
+        F.when(F.isnull("level"), "NO_FACTORS")
+        .when(F.isnull("means"), "NO_DYNAMICS")
+        .otherwise("SPLIT")
+    )
+    modelled = factors.join(dynamics, "curve_type", "left").withColumn("status", status)
+    keep = [*CURVE_DAY, "years", "status", "is_speed_clipped"]
+    zero_rate, *parts = (F.col("solution")[F.col("slot") * 3 + i] for i in range(len(_RATES)))
+    rates = [zero_rate, *(F.when(F.col("status") == "SPLIT", part) for part in parts)]
     return (
-        at_maturities(factors.join(dynamics, "curve_type"), MATURITIES)
-        .select(
-            *CURVE_DAY,
-            "maturity_years",
-            F.col("zero_rates")[F.col("slot")].alias("zero_rate"),
-            model_rate.alias("model_rate"),
-            (expected_mean(0) + expected_mean(1)).alias("expected_short_rate"),
-        )
+        solve_curves(modelled.withColumns(settings), _split, keep, list(settings))
+        .select("*", F.posexplode("years").alias("slot", "maturity_years"))
+        .withColumns(dict(zip(_RATES, rates, strict=True)))
         .withColumn("term_premium", F.col("model_rate") - F.col("expected_short_rate"))
+        .select(*CURVE_DAY, "maturity_years", *_RATES, "term_premium", "status", "is_speed_clipped")
     )
 
 
-def convexity_per_variance() -> np.ndarray:
+def convexity_per_variance(years: np.ndarray) -> np.ndarray:
     """How far a unit of each factor's variance lowers the yield at each maturity.
 
     It is half the mean, over the bond's life, of the squared sensitivity of its log price to the
     factor, integrated here by Gauss-Legendre quadrature.
     """
-    nodes, weights = np.polynomial.legendre.leggauss(32)
-    lives = np.outer(MATURITIES, (nodes + 1) / 2)
-    return np.array(
-        [weights @ (t[:, None] * loadings(t, [DIEBOLD_LI_TAU])) ** 2 / 4 for t in lives]
-    )
+    lives = np.outer(years, (_NODES + 1) / 2).ravel()
+    sensitivities = lives[:, None] * loadings(lives, [DIEBOLD_LI_TAU])
+    return _WEIGHTS @ sensitivities.reshape(len(years), len(_NODES), -1) ** 2 / 4
+
+
+def _zero_rates(years: np.ndarray, par_yields: np.ndarray) -> np.ndarray:
+    """Continuously compounded rates at the quoted maturities. Bills pay no coupon to strip."""
+    grid = np.arange(1, np.ceil(2 * min(years[-1], BOOTSTRAP_YEARS)) + 1) / 2
+    prices = discount_factors(years, par_yields, len(grid), per_year=2, accrual=0.5)
+    stripped = -np.log(prices[:, 1:]) / grid @ linear_weights(grid, years).T
+    return np.where(years <= 0.5, 2 * np.log1p(par_yields / 2), stripped)
+
+
+def _split(years: np.ndarray, par_yields: np.ndarray, *parameters: float) -> np.ndarray:
+    """The three ``_RATES`` of each maturity in turn, for days of one curve."""
+    means, speeds, variances = np.reshape(parameters, (len(_PARAMETERS), len(FACTORS)))
+    basis, zero_rates = loadings(years, [DIEBOLD_LI_TAU]), _zero_rates(years, par_yields)
+    projection, convexity = np.linalg.pinv(basis), convexity_per_variance(years) @ variances
+    # The daily fit ignored convexity, which moves each factor of a curve by a constant.
+    factors, shifts = zero_rates @ projection.T, projection @ convexity
+    model_rates = (factors + shifts) @ basis.T - convexity
+    decays = np.outer(speeds, years)[:2]
+    expected = (means + shifts)[:2].sum() + (factors - means)[:, :2] @ (-np.expm1(-decays) / decays)
+    return np.stack([zero_rates, model_rates, expected], axis=2).reshape(len(par_yields), -1)

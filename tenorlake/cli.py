@@ -5,13 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenorlake.analytics.derived import refresh_derived
 from tenorlake.functions.periods import FREQUENCIES
 from tenorlake.ingest import models
+from tenorlake.ingest.fetching import fetch_and_ingest
 from tenorlake.ingest.landed import EARLIEST_DAY, DateRange
 from tenorlake.ingest.loader import CorruptSeriesError, Mode, ingest
 from tenorlake.ingest.refresh import build_models, create_views, refresh
@@ -21,16 +25,25 @@ from tenorlake.lake.store import Lake
 from tenorlake.operators import profile
 from tenorlake.operators.filters import DayRange, NumberRange, OneOf
 from tenorlake.operators.resample import METHODS, resample
+from tenorlake.operators.reshape import with_parsed_time
 from tenorlake.plans.registry import jobs
 from tenorlake.session import build_session
 from tenorlake.sources.csv_files import export_csv
-from tenorlake.sources.inputs import FORMAT_OPTIONS, INPUTS, read_input, reference_folder
-from tenorlake.streaming.landing import landed_files
+from tenorlake.sources.inputs import (
+    FORMAT_OPTIONS,
+    INPUTS,
+    LAKE_TABLES,
+    read_input,
+    reference_folder,
+)
+from tenorlake.sources.provider import Provider
+from tenorlake.streaming.landing import CheckpointMismatchError, landed_files
 from tenorlake.streaming.market import load_market_fetches
 from tenorlake.streaming.running import RUNNING_AGGREGATES
 
 _ROWS_SHOWN = 40
-_RAW_TABLES = {spec.name: spec for spec in declared.RAW_TABLES}
+_ALL_ROWS = 2**31 - 2
+_RAW_TABLES = {spec.name: spec for spec in (*declared.RAW_TABLES, *declared.OPTIONAL_RAW_TABLES)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -40,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         return options.command(options) or 0
-    except (ValueError, FileNotFoundError, CorruptSeriesError) as error:
+    except (ValueError, FileNotFoundError, CorruptSeriesError, CheckpointMismatchError) as error:
         parser.exit(2, f"error: {error}\n")
 
 
@@ -50,6 +63,11 @@ def _init(options: argparse.Namespace) -> None:
     catalog = read_input(lake.spark, options.data, "series_catalog")
     files = options.reference or reference_folder(lake.spark, options.data)
     setup.initialize(lake, files, catalog, overwrite=options.overwrite)
+    # With these two, jobs can run on the lake alone.
+    lake.store_declared(LAKE_TABLES["series_catalog"], catalog)
+    with suppress(FileNotFoundError):
+        lines = read_input(lake.spark, options.reference or options.data, "reference_lines")
+        lake.store_declared(LAKE_TABLES["reference_lines"], lines)
     _status(options)
 
 
@@ -72,6 +90,21 @@ def _ingest(options: argparse.Namespace) -> None:
     _show_outcomes(result.report)
 
 
+def _fetch(options: argparse.Namespace) -> None:
+    """Ask your own source for the catalogue's series, and load its answers."""
+    lake = _lake(options)
+    result = fetch_and_ingest(
+        lake,
+        Provider(pkgutil.resolve_name(options.source), options.connections),
+        read_input(lake.spark, options.data, "series_catalog"),
+        feeds=options.feeds,
+        days=DateRange(options.start, options.end),
+        mode=options.mode,
+        stop_on_error=options.stop_on_error,
+    )
+    _show_outcomes(result.report)
+
+
 def _refresh(options: argparse.Namespace) -> int:
     """Update every feed, rebuild the models and test them."""
     lake = _lake(options)
@@ -111,9 +144,15 @@ def _load(options: argparse.Namespace) -> None:
     """Append a vendor's file to a raw table, matching columns by name."""
     lake = _lake(options)
     reader = lake.spark.read.format(options.format).options(**FORMAT_OPTIONS[options.format])
-    accepted = load_vendor_rows(lake, _RAW_TABLES[options.table], reader.load(options.file))
-    rejected = lake.read(f"ops.{options.table}_rejected")
-    print(f"Loaded {accepted.count()} rows and set {rejected.count()} aside.")
+    load = load_vendor_rows(lake, _RAW_TABLES[options.table], reader.load(options.file))
+    counts = f"Loaded {load.accepted.count()} rows and set {load.rejected.count()} aside"
+    print(f"{load.table}: {counts}.")
+
+
+def _derive(options: argparse.Namespace) -> None:
+    """Build the spread, volatility and positioning tables, or bring them up to date."""
+    refresh_derived(_lake(options))
+    _status(options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -127,14 +166,22 @@ def _profile(options: argparse.Namespace) -> None:
     """Show the roles, ranges and pick lists of a lake table's columns."""
     rows = _lake(options).read(options.table)
     for describe in (profile.column_roles, profile.column_ranges, profile.pick_lists):
-        _show(describe(rows))
+        # Each report has a few rows per column, so it is shown in full.
+        report = describe(rows)
+        if options.output:
+            report.write.parquet(f"{options.output}/{describe.__name__}")
+        else:
+            report.show(_ALL_ROWS, truncate=60)
 
 
 def _resample(options: argparse.Namespace) -> None:
     """Resample a lake table: as a whole with its empty periods, or for each group."""
+    rows, time = _lake(options).read(options.table), options.time
+    if options.time_formats:
+        rows, time = with_parsed_time(rows, time, options.time_formats), "parsed_time"
     resampled = resample(
-        _lake(options).read(options.table),
-        options.time,
+        rows,
+        time,
         options.values,
         [options.frequency],
         keys=options.by,
@@ -207,10 +254,13 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--reference", help="folder of the CSV files, if not the data folder")
     init.add_argument("--overwrite", action="store_true", help="empty the raw tables too")
 
-    feed = add(_ingest, lake, data, days)
-    feed.add_argument("--feeds", default="all", help="comma list of market, curve and economic")
-    feed.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.UPDATE)
-    feed.add_argument("--stop-on-error", action="store_true", help="fail on a corrupt series")
+    fetch = add(_fetch, lake, data, days)
+    fetch.add_argument("source", help="module:function that opens the source")
+    fetch.add_argument("--connections", type=int, help="how many tasks ask at the same time")
+    for feed in (add(_ingest, lake, data, days), fetch):
+        feed.add_argument("--feeds", default="all", help="comma list of market, curve and economic")
+        feed.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.UPDATE)
+        feed.add_argument("--stop-on-error", action="store_true", help="fail on a corrupt series")
 
     follow = add(_follow, lake, output)
     follow.add_argument("aggregate", choices=RUNNING_AGGREGATES)
@@ -235,6 +285,7 @@ def _parser() -> argparse.ArgumentParser:
 
     periods = add(_resample, lake, table, output)
     periods.add_argument("--time", default="date")
+    periods.add_argument("--time-formats", nargs="+", help="for a text column, as in dd/MM/yyyy")
     periods.add_argument("--values", nargs="+", default=["value"])
     periods.add_argument("--frequency", type=str.upper, choices=FREQUENCIES, default="MONTH")
     periods.add_argument("--methods", nargs="+", choices=METHODS, default=["mean"])
@@ -246,9 +297,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_refresh, lake, data, days)
     add(_build, lake)
+    add(_derive, lake)
     add(_status, lake)
     add(_sql, lake, output).add_argument("statement")
-    add(_profile, lake, table)
+    add(_profile, lake, table, output)
     add(_compact, lake, table)
     add(_jobs)
     return parser

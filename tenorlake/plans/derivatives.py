@@ -1,12 +1,11 @@
-"""Futures, traders' positions, swaps and swaptions."""
+"""Futures, traders' positions, swaps, swaptions, caps and floors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorlake.analytics import futures, swap_pricing, swaptions
+from tenorlake.analytics import caps, derived, futures, swap_pricing, swaptions
 from tenorlake.analytics.bonds import bond_terms
-from tenorlake.lake.layout import Layout
 from tenorlake.lake.store import Lake
 from tenorlake.sources import reference_files
 from tenorlake.sources.inputs import read_input
@@ -33,6 +32,13 @@ def futures_implied_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     return futures.implied_repo(_deliverables(spark, data_dir), terms)
 
 
+def futures_net_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basis of every deliverable bond after the carry of financing it at the term repo rate."""
+    trades = futures_implied_repo(spark, data_dir)
+    markets = bond_terms(read_input(spark, data_dir, "treasury_auctions"))
+    return futures.net_basis(trades, markets, read_input(spark, data_dir, "repo_rates"))
+
+
 def futures_calendar_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of rolling each future to its next delivery month, and how much has rolled."""
     return futures.calendar_spreads(read_input(spark, data_dir, "treasury_futures"))
@@ -42,9 +48,8 @@ def positioning_changes(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Store each trader category's net position, its weekly changes and how extreme it is."""
-    rows = futures.position_changes(read_input(spark, data_dir, "trader_positions"))
-    layout = Layout(cluster_by=("contract",), sort_by=("contract", "category", "report_date"))
-    return Lake(spark, lake_dir).store("analytics.positioning", rows, layout)
+    reports = read_input(spark, data_dir, "trader_positions")
+    return derived.POSITIONING.rebuild(Lake(spark, lake_dir), reports)
 
 
 def asof_join_positions(
@@ -84,6 +89,13 @@ def swap_swaption_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def capfloor_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value every quoted cap and floor on its day's swap curve, with DV01 and vega."""
+    return caps.value_caps_and_floors(
+        read_input(spark, data_dir, "capfloor_vols"), read_input(spark, data_dir, "swap_rates")
+    )
+
+
 def _deliverables(spark: SparkSession, data_dir: str) -> DataFrame:
     return futures.deliverable_quotes(
         read_input(spark, data_dir, "treasury_prices"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import resources
 
@@ -19,6 +20,7 @@ from tenorlake.plans import (
     maintenance,
     marts,
     quality,
+    reports,
     revisions,
     signals,
     streams,
@@ -37,6 +39,7 @@ TOPICS = (
     curves,
     bonds,
     derivatives,
+    reports,
     forecasts,
 )
 _SQL_FOLDER = resources.files("tenorlake.plans") / "sql"
@@ -56,15 +59,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def equivalent_sql() -> dict[str, str]:
     """The DuckDB statement of each job that has one, over views named after the input tables."""
-    files = {name: _SQL_FOLDER / f"{name}.sql" for name in jobs()}
-    return {
-        name: with_cleaned_inputs(file.read_text("utf-8"))
-        for name, file in files.items()
-        if file.is_file()
-    }
+    stated = (name for name in jobs() if (_SQL_FOLDER / f"{name}.sql").is_file())
+    return {name: with_cleaned_inputs(_statement(name)) for name in stated}
 
 
 def with_cleaned_inputs(statement: str) -> str:
     """Complete a DuckDB statement that uses the views of ``sql/cleaned_inputs.sql``."""
     views = (_SQL_FOLDER / "cleaned_inputs.sql").read_text("utf-8")
     return f"{views}SELECT * FROM (\n{statement}\n)"
+
+
+def _statement(name: str) -> str:
+    """A job's SQL, in which ``@other_job`` stands for the result of that job."""
+    text = (_SQL_FOLDER / f"{name}.sql").read_text("utf-8")
+    return re.sub(r"@(\w+)", lambda other: f"(\n{_statement(other[1])})", text)

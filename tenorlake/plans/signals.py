@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorlake.analytics import indicators, policy, spreads
+from tenorlake.analytics import backtest, derived, indicators, policy, seasonality, spreads
 from tenorlake.analytics.histories import market_history
+from tenorlake.analytics.spreads import CROSS_MARKET_TYPES
 from tenorlake.functions.rates import BP_PER_PERCENT, basis_points
 from tenorlake.ingest.catalog import benchmark_pairs
 from tenorlake.lake import declared
-from tenorlake.lake.layout import Layout
 from tenorlake.lake.store import Lake
-from tenorlake.operators.conform import with_audit_columns
+from tenorlake.operators.conform import union_by_name, with_audit_columns
+from tenorlake.plans import derivatives
 from tenorlake.sources import reference_files
 from tenorlake.sources.inputs import read_input
 
@@ -21,9 +22,31 @@ def build_calculated_spreads(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Store every curve's slope and butterfly spreads, with z-scores and a one-year percentile."""
-    rows = spreads.tenor_spreads(read_input(spark, data_dir, "treasury_yields"))
-    layout = Layout("spread_type", sort_by=("curve_type", "tenor_1", "date"))
-    return Lake(spark, lake_dir).store("analytics.calculated_spreads", rows, layout)
+    yields = read_input(spark, data_dir, "treasury_yields")
+    return derived.TENOR_SPREADS.rebuild(Lake(spark, lake_dir), yields)
+
+
+def build_cross_market_spreads(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
+    """Store swap, funding and futures basis spreads, with z-scores and a one-year percentile."""
+    rows, own = _cross_market(spark, data_dir), F.col("spread_type").isin(*CROSS_MARKET_TYPES)
+    return derived.replace_rows(Lake(spark, lake_dir), declared.DERIVED_SPREADS, rows, own)
+
+
+def spread_reversion_backtest(
+    spark: SparkSession, data_dir: str, *, entry: float = 2.0
+) -> DataFrame:
+    """List the trades of fading every spread beyond two standard deviations until it reverts."""
+    on_curves = spreads.tenor_spreads(read_input(spark, data_dir, "treasury_yields"))
+    named = on_curves.withColumnRenamed("curve_type", "entity")
+    every_spread = union_by_name([_cross_market(spark, data_dir), named])
+    return backtest.reversion_trades(every_spread, spreads.SPREAD, entry=entry)
+
+
+def yield_calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every curve point moves at month and quarter ends and in seasons, against other days."""
+    return seasonality.calendar_effects(read_input(spark, data_dir, "treasury_yields"))
 
 
 def curve_inversion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +86,8 @@ def realized_volatility(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Store the volatility of every yield and bond price over 20, 60 and 252 days."""
-    rows = indicators.realized_volatilities(
-        read_input(spark, data_dir, "treasury_yields"), read_input(
-            spark, data_dir, "treasury_prices"
-        )
-    )
-    # The rows come grouped by instrument and in date order, and are stored just as they come.
-    return Lake(spark, lake_dir).store("analytics.realized_volatility", rows)
+    sources = (read_input(spark, data_dir, name) for name in ("treasury_yields", "treasury_prices"))
+    return derived.VOLATILITY.rebuild(Lake(spark, lake_dir), *sources)
 
 
 def yield_momentum_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +111,14 @@ def policy_meeting_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.meeting_reactions(_meetings(spark, data_dir), yields)
 
 
+def _cross_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spreads.cross_market_spreads(
+        spread_swap(spark, data_dir),
+        spread_series_pair(spark, data_dir),
+        derivatives.spread_futures_basis(spark, data_dir),
+        derivatives.futures_front_roll(spark, data_dir),
+    )
+
+
 def _meetings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reference_files.policy_meetings(read_input(spark, data_dir, "reference_lines"))

@@ -3,11 +3,13 @@
 import json
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from tenorlake.cli import main
 from tenorlake.lake.declared import MARKET_DATA
 from tenorlake.plans.registry import jobs
+from tenorlake.session import small_table
 from tests.support import input_frame
 
 
@@ -73,6 +75,26 @@ def test_stored_tables_can_be_modelled_queried_and_explored(spark, lake, capsys)
     assert "|2024-01-3100:00:00|5.0|" in months and "|2024-02-2900:00:00|0.0|" in months
 
 
+def test_a_profile_is_shown_in_full_or_written_out(spark, lake, tmp_path, capsys):
+    labels = [(f"label {n}",) * 3 + (f"{n + 1:02d}/01/2024",) for n in range(20)]
+    lake.store("raw.wide", small_table(spark, labels, "a string, b string, c string, day string"))
+    main(["profile", "raw.wide", "--lake", lake.root])
+    assert capsys.readouterr().out.count("label ") == 60
+    main(["profile", "raw.wide", "--lake", lake.root, "--output", str(tmp_path / "profile")])
+    assert spark.read.parquet(str(tmp_path / "profile" / "pick_lists")).count() == 80
+
+
+def open_test_source():
+    """A provider that is made up for the test, with one value for every series."""
+    return lambda series_id, start, end: pa.table({"date": [end], "value": [1.5]})
+
+
+def test_series_are_fetched_from_a_named_source(spark, awkward, lake):
+    places = ["--lake", lake.root, "--data", awkward.path]
+    main(["fetch", f"{__name__}:open_test_source", *places, "--feeds", "market"])
+    assert lake.read("raw.us_market_data").where("series_id = 'SILENT'").first().value == 1.5
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())

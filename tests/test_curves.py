@@ -11,7 +11,7 @@ from tenorlake.analytics.curve_dynamics import STANDARD_TENORS
 from tenorlake.analytics.curves import bootstrap, daily_curves
 from tenorlake.plans import curves
 from tests.awkward import TENOR_YEARS
-from tests.support import assert_same_rows, day, input_frame, records, weekdays
+from tests.support import assert_same_rows, day, input_frame, records, tuples, weekdays
 
 CURVES = """
     SELECT curve_type, date, list(years ORDER BY years) AS years,
@@ -214,21 +214,40 @@ def test_macro_regression_matches_a_direct_fit(spark, data):
 
 
 def test_term_premium_parts_add_up_to_a_close_fit(spark, sample):
-    rows = curves.term_premium_model(spark, sample.path).toPandas()
+    rows = curves.term_premium_model(spark, sample.path).where("status = 'SPLIT'").toPandas()
     assert np.allclose(rows.expected_short_rate + rows.term_premium, rows.model_rate)
     assert (rows.model_rate - rows.zero_rate).abs().mean() < 5e-4
     size = rows.term_premium.abs().groupby(rows.maturity_years).mean()
-    assert size[0.5] < size[10]
+    assert size[1 / 12] < size[0.5] < size[10]
+
+
+def test_term_premium_splits_every_quoted_point_or_says_why_not(spark, data):
+    split = curves.term_premium_model(spark, data.path)
+    expected = data.rows("""
+        SELECT curve_type, date, years AS maturity_years,
+          count(*) OVER (PARTITION BY curve_type, date) < 6 AS is_sparse,
+          is_sparse OR curve_type = 'FLAT' AS is_missing
+        FROM curve_points
+    """)
+    flags = ["status = 'NO_FACTORS' AS is_sparse", "term_premium IS NULL AS is_missing"]
+    actual = records(split.selectExpr("curve_type", "date", "maturity_years", *flags))
+    # An absurd quote can leave a day without discount factors, and so without a split.
+    unpriced = set(tuples(split.where("zero_rate IS NULL"), "curve_type", "date"))
+    for row in expected:
+        if (row["curve_type"], row["date"]) in unpriced:
+            row.update(is_sparse=True, is_missing=True)
+    assert len(unpriced) < 10
+    assert_same_rows(actual, expected)
 
 
 def test_convexity_agrees_with_its_closed_form():
-    t, speed = term_premium.MATURITIES, 0.7308
+    t, speed = np.array(list(TENOR_YEARS.values())), 0.7308
     slope = (
         1 / (2 * speed**2)
         - (1 - np.exp(-speed * t)) / (speed**3 * t)
         + (1 - np.exp(-2 * speed * t)) / (4 * speed**3 * t)
     )
-    assert np.allclose(term_premium.convexity_per_variance()[:, :2].T, [t**2 / 6, slope])
+    assert np.allclose(term_premium.convexity_per_variance(t)[:, :2].T, [t**2 / 6, slope])
 
 
 def test_term_premium_recovers_planted_expectations(spark):

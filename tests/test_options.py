@@ -10,9 +10,10 @@ from tenorlake.analytics.swap_pricing import value_standard_instruments
 from tenorlake.analytics.swaptions import STRIKE_OFFSETS, calibrate_sabr
 from tenorlake.plans import derivatives
 from tenorlake.session import small_table
-from tests.support import day, input_frame, records
+from tests.support import assert_same_rows, day, input_frame, records
 
 OFFSETS = np.array(list(STRIKE_OFFSETS.values()))
+CONVENTION_COLUMNS = "curve_type string, day_count string, fixed_frequency string"
 
 
 def smile(level, rho, nu):
@@ -100,8 +101,7 @@ def test_values_on_a_flat_curve_match_closed_forms(spark):
     surfaces = [(day(2), "70"), (day(9), "90"), (day(11), "500")]
     cell = {"govt_curve": "C", "vol_type": "NORMAL", "strike": "ATM", "expiry": "5Y", "tenor": "2Y"}
     vols = input_frame(spark, "swaption_vols", "date volatility", surfaces, **cell)
-    columns = "curve_type string, day_count string, fixed_frequency string"
-    conventions = small_table(spark, [("K", "30/360", "Annual")], columns)
+    conventions = small_table(spark, [("K", "30/360", "Annual")], CONVENTION_COLUMNS)
     valued = {
         (r.expiry, r.tenor): r
         for r in value_standard_instruments(swaps, vols, conventions).collect()
@@ -148,3 +148,105 @@ def test_swap_curves_reprice_their_own_quotes(spark, sample):
     assert np.allclose(*zip(*repriced, strict=True), rtol=0, atol=1e-12)
     assert all(row["dv01"] > 0 for row in valued)
     assert all(row["present_value"] > 0 for row in valued if row["instrument"] == "SWAPTION")
+
+
+def test_every_quoted_cell_is_valued_at_its_smile_s_volatility(spark):
+    labels = {"govt_curve": "C", "curve_type": "UNLISTED", "quote_type": "MID", "date": day(10)}
+    swaps = input_frame(spark, "swap_rates", "tenor rate", [("5Y", 0.041)], **labels)
+    quotes = [
+        ("2Y", "7Y", "NORMAL", "ATM-25", "100"),
+        ("2Y", "7Y", "NORMAL", "ATM", "80"),
+        ("2Y", "7Y", "LOGNORMAL", "ATM", "0.9"),
+        ("1Y", "3Y", "NORMAL", "0.03", "50"),
+        ("1Y", "3Y", "NORMAL", "0.05", "70"),
+        ("1Y", "1Y", "LOGNORMAL", "ATM", "0.2"),
+        ("1Y", "2Y", "LOGNORMAL", "-0.01", "0.2"),
+        ("1Y", "900Y", "NORMAL", "ATM", "80"),
+    ]
+    columns = "expiry tenor vol_type strike volatility"
+    vols = input_frame(spark, "swaption_vols", columns, quotes, govt_curve="C", date=day(9))
+    conventions = small_table(spark, [], CONVENTION_COLUMNS)
+    valued = value_standard_instruments(swaps, vols, conventions).collect()
+    options = {row.tenor: (row.status, row.normal_vol_bp) for row in valued if row.expiry}
+    # The strike of 4% lies 10 basis points below the forward rate.
+    assert options == {
+        "7Y": ("VALUED", pytest.approx(88)),
+        "3Y": ("VALUED", pytest.approx(60)),
+        "1Y": ("VALUED", pytest.approx(82, abs=0.2)),
+        "2Y": ("NO_VOLATILITY", None),
+        "900Y": ("NO_DISCOUNTING", None),
+    }
+    assert all(row.is_convention_assumed for row in valued)
+
+
+def test_every_swap_curve_gets_every_cell_of_its_latest_surface(spark, sample):
+    expected = sample.rows(r"""
+        WITH cells AS (
+          SELECT DISTINCT govt_curve, date AS vol_date, expiry, tenor FROM swaption_vols
+          WHERE vol_type IN ('NORMAL', 'LOGNORMAL') AND date IS NOT NULL
+            AND TRY_CAST(volatility AS DOUBLE) BETWEEN 1e-99 AND 1e99
+            AND regexp_full_match(expiry || tenor || strike, '(\d+[MY]){2}(ATM([+-]\d+)?|[-.\d]+)')
+        )
+        SELECT govt_curve, curve_type, date, expiry, tenor
+        FROM (
+          SELECT DISTINCT govt_curve, curve_type, date, (
+            SELECT max(vol_date) FROM cells c WHERE c.govt_curve = s.govt_curve AND vol_date <= date
+          ) AS vol_date
+          FROM swap_rates s WHERE quote_type = 'MID' AND isfinite(rate) AND curve_type IS NOT NULL
+            AND regexp_full_match(s.tenor, '\d+[MY]')
+        ) JOIN cells USING (govt_curve, vol_date)
+    """)
+    valued = derivatives.swap_swaption_valuation(spark, sample.path)
+    assert_same_rows(valued.where("instrument = 'SWAPTION'").select(*expected[0]), expected)
+
+
+def cap_figures(quote, bump=0.0, extra_volatility=0):
+    """The price and swap value of one quote, period by period; None without discount factors."""
+    price, swap_value, factors, normal = 0.0, 0.0, [], NormalDist()
+    side = 1 if quote["instrument_type"] == "CAP" else -1
+    for k in range(1, 4 * int(quote["tenor"][:-1]) + 1):
+        coupon = (float(np.interp(k / 4, quote["years"], quote["rates"])) + bump) / 4
+        factors.append((1 - coupon * sum(factors)) / (1 + coupon))
+        if factors[-1] <= 0:
+            return None, None
+        if k > 1:
+            edge = 4 * (factors[-2] / factors[-1] - 1) - quote["strike"]
+            spread = (quote["volatility"] + extra_volatility) / 1e4 * math.sqrt((k - 1) / 4)
+            score = side * edge / spread
+            price += 25 * factors[-1] * spread * (score * normal.cdf(score) + normal.pdf(score))
+            swap_value += 25 * factors[-1] * edge
+    return price, swap_value
+
+
+def test_caps_and_floors_match_a_sum_over_their_periods(spark, data):
+    expected = data.rows(r"""
+        FROM (
+          SELECT govt_curve, curve_type, date, tenor, strike, instrument_type,
+            arg_max(volatility, (_loaded_at, volatility)) AS volatility
+          FROM capfloor_vols
+          WHERE govt_curve || curve_type || date IS NOT NULL AND isfinite(strike + volatility)
+            AND volatility > 0 AND instrument_type IN ('CAP', 'FLOOR')
+            AND regexp_full_match(tenor, '[1-9]\d?Y')
+          GROUP BY ALL
+        ) LEFT JOIN (
+          SELECT govt_curve, curve_type, date, list(years ORDER BY years) AS years,
+            list(rate ORDER BY years) AS rates
+          FROM (
+            SELECT govt_curve, curve_type, date, arg_max(rate, (_loaded_at, rate)) AS rate,
+              tenor[:-2]::DOUBLE / if(tenor LIKE '%M', 12, 1) AS years
+            FROM swap_rates
+            WHERE quote_type = 'MID' AND isfinite(rate) AND regexp_full_match(tenor, '[1-9]\d*[MY]')
+            GROUP BY ALL
+          ) GROUP BY ALL
+        ) USING (govt_curve, curve_type, date)
+    """)
+    for quote in expected:
+        price, swap_value = cap_figures(quote) if quote["years"] else (None, None)
+        quote.update(price=price, swap_value=swap_value, dv01=None, vega=None)
+        if price is not None:
+            bumped, _ = cap_figures(quote, bump=1e-4)
+            quote["dv01"] = None if bumped is None else bumped - price
+            quote["vega"] = cap_figures(quote, extra_volatility=1)[0] - price
+        del quote["years"], quote["rates"]
+    assert {quote["price"] is None for quote in expected} == {True, False}
+    assert_same_rows(derivatives.capfloor_valuation(spark, data.path), expected, tolerance=1e-8)

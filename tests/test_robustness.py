@@ -44,5 +44,8 @@ def test_job_runs_on_empty_tables(job_result, empty, name):
     ],
 )
 def test_model_output_is_finite_on_odd_rows(spark, awkward, name, columns):
-    result = jobs()[name](spark, awkward.path).select(*columns).toPandas()
+    rows = jobs()[name](spark, awkward.path)
+    if "status" in rows.columns:
+        rows = rows.where("status IN ('FITTED', 'VALUED', 'SPLIT')")
+    result = rows.select(*columns).toPandas()
     assert len(result) and np.isfinite(result).all(axis=None)
