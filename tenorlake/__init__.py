@@ -1,3 +1,3 @@
 """A Spark data lake and analytics library for macroeconomic and interest-rate series."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
