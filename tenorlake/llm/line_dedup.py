@@ -62,8 +62,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24
     return _without_lines(docs, owner, store(cuts.toDF("owner", "cut"), "cuts"))
 
 
-def _window(shorter: Column, at: Column, windows: Column) -> tuple[Column, Column]:
-    """A hash of ``line`` outside one of its windows, and the text inside.
+def _window(shorter: Column, at: Column, windows: Column) -> tuple[Column, Column, Column]:
+    """A hash of ``line`` outside one of its windows, the text inside, and the margins' lengths.
 
     Windows are laid out for the line's own length, or for one ``shorter``, and the text after a
     window is measured from the end. So they agree between lines that differ by an insertion.
@@ -73,7 +73,8 @@ def _window(shorter: Column, at: Column, windows: Column) -> tuple[Column, Colum
     start = F.floor(layout * at / windows)
     end = F.floor(layout * (at + 1) / windows) + shorter
     outside = F.xxhash64(layout, at, F.left(line, start), F.substr(line, end + 1))
-    return outside, F.substr(line, start + 1, end - start)
+    margins = F.struct(start.alias("head"), (length - end).alias("tail"))
+    return outside, F.substr(line, start + 1, end - start), margins
 
 
 def _with_shared_key(rows: DataFrame, purpose: str) -> DataFrame:
@@ -101,12 +102,12 @@ def _sharing_a_half(distinct: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _one_edit_from_earlier(lines: DataFrame) -> DataFrame:
     """The places of those distinct lines that an earlier one is one edit from."""
-    outside, inside = _window(F.col("shorter"), F.col("at"), F.col("windows"))
     windows = store(
         lines.withColumn("shorter", F.explode(F.lit([0, 1])))
         .withColumn("windows", F.floor(F.sqrt(F.length("line") - F.col("shorter")) / 2) + 1)
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        .select("place", outside.alias("key"), inside.alias("inside")),
+        .select("place", *_window(F.col("shorter"), F.col("at"), F.col("windows")))
+        .toDF("place", "key", "inside", "margins"),
         "windows",
     )
     variants = store(_deletion_variants(_with_shared_key(windows, "shared-windows")), "variants")
@@ -117,12 +118,15 @@ def _one_edit_from_earlier(lines: DataFrame) -> DataFrame:
         variants.join(store(earliest.toDF("variant", "by", "other"), "earliest"), "variant")
         .where("other.place < place AND levenshtein(inside, other.inside, 1) >= 0")
         .groupBy("place")
-        .agg(F.min("other.place").alias("earlier"))
+        .agg(F.min(F.struct(F.col("other.place").alias("earlier"), "margins")).alias("match"))
+        .select("place", "match.earlier", "match.margins.*")
     )
+    # The edit is inside the window. Comparing the margins too rules out any hash collision.
     return (
         neighbours.join(lines, "place")
         .join(lines.toDF("earlier", "earlier_line"), "earlier")
-        .where("levenshtein(line, earlier_line, 1) >= 0")
+        .where(F.left("line", "head") == F.left("earlier_line", "head"))
+        .where(F.right("line", "tail") == F.right("earlier_line", "tail"))
         .select("place")
     )
 
@@ -141,6 +145,7 @@ def _deletion_variants(windows: DataFrame) -> DataFrame:
         .select(
             "place",
             "inside",
+            "margins",
             F.xxhash64("key", rest).alias("variant"),
             F.when(deleted == after, -at).otherwise(at).alias("deletion"),
         )
