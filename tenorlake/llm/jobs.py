@@ -7,6 +7,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenorlake.llm.chat import format_conversations
+from tenorlake.llm.chat_template import ChatTemplate
 from tenorlake.llm.encoders import BYTE_BPE, PIECE_BPE, load_encoder
 from tenorlake.llm.exact_dedup import exact_duplicates, without_white_space
 from tenorlake.llm.frames import store, text_or_empty
@@ -44,6 +46,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(read_table(spark, data_dir)).drop("row_key")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as token ids, with a loss mask over the assistant's replies."""
+    turns = read_table(spark, data_dir, "conversations")
+    return format_conversations(turns, ChatTemplate(load_encoder(BYTE_BPE)))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that earlier ones repeat, up to one edit."""
     return drop_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
@@ -108,6 +116,20 @@ def token_lengths(spark: SparkSession, data_dir: str, limit: int = 4096) -> Data
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+JOBS = (
+    quality_verdicts,
+    quality_scores,
+    exact_duplicate_groups,
+    near_duplicate_groups,
+    deduplicated_lines,
+    token_lengths,
+    mixed_documents,
+    packed_pieces,
+    shard_manifest,
+    chat_examples,
+)
+
+
 def equivalent_sql(job: str) -> str:
     """The DuckDB statement that states a job's result, over views named after the tables."""
     return (resources.files("tenorlake.llm") / "sql" / f"{job}.sql").read_text("utf-8")

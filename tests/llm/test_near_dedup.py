@@ -79,7 +79,7 @@ def test_an_empty_table_stays_empty(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("text", ["", " ", "a", "A b\x0bc", "a a a a a a", "a b a b a\xa0b", prose(1)])
+@pytest.mark.parametrize("text", ["", " ", "a", "A b\x0bc", "a " * 6, "a\xa0b a b a b", prose(1)])
 def test_each_shingle_has_one_hash(text):
     similarity = Similarity(width=4)
     size = len(shingle_set(text, 4))
