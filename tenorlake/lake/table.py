@@ -190,6 +190,9 @@ class Table:
             if on:
                 unmatched = neighbours.where(in_scope).join(replaced, on, "anti")
                 survivors = survivors.unionByName(unmatched)
+            if not before.layout.folder_columns:
+                # All rows share one folder, so nothing older is left to read.
+                version = replace(version, batches=[added_batch], adopted=())
             version = version.restructured(
                 batches=[*version.batches, self._write(survivors, version)],
                 rewritten={**version.rewritten, **dict.fromkeys(touched, version.number + 1)},
