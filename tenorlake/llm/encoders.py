@@ -98,6 +98,10 @@ class ByteEncoder(JsonEncoder):
             if token not in self.special_ids
         }
         self.vocabulary_size = 1 + max([*self._ranks.values(), *self.special_ids.values()])
+        self._token_bytes = np.zeros(self.vocabulary_size, np.int32)
+        self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
+        for special, special_id in self.special_ids.items():
+            self._token_bytes[special_id] = len(special.encode())
         self._merger = None
 
     @staticmethod
@@ -121,6 +125,12 @@ class ByteEncoder(JsonEncoder):
             # Its pattern engine gives up on runs of about a million blanks.
             return super().encode(text)
 
+    def token_starts(self, text: str) -> np.ndarray:
+        """The offset of the character in which each token starts."""
+        sizes = self._token_bytes[self.encode(text)]
+        starts_character = np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80
+        return np.cumsum(starts_character)[np.cumsum(sizes) - sizes] - 1
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids that :meth:`encode` gave."""
         return self._loaded().decode(ids.tolist(), errors="strict")
