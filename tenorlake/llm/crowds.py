@@ -5,9 +5,9 @@ such texts are indexed by their *rarest* shingles, as in the prefix and position
 al. (2008). Neither filter loses a link.
 
 Each text is first tried against one central text, which settles most of a group of near copies in
-linear time. A text that is then still outside the component of one of its lists visits the blocks
-that hold a possible partner. Blocks have a bounded size, and only links that join components leave
-a task.
+linear time. A text that is then outside the main component of one of its lists visits one block of
+that component, and if that fails too, every block that holds a possible partner. Blocks have a
+bounded size, and only links that join components leave a task.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.components import DisjointSets
+from tenorlake.llm.components import DisjointSets, connected_components
 from tenorlake.llm.frames import map_rows, store
 from tenorlake.llm.shingles import Similarity
 
@@ -43,10 +43,22 @@ class Crowd:
         """At most one unconfirmed pair ``(a, b)`` per text: itself and its centre."""
         return self._families.where("node != centre").select("node", "centre").toDF("a", "b")
 
-    def missing_links(self, components: DataFrame) -> DataFrame:
-        """Confirmed links ``(a, b)`` that join all the given components that belong together."""
-        homes = store(self._homes(components), "homes")
-        visits = store(self._visits(homes), "visits")
+    def complete(self, components: DataFrame) -> DataFrame:
+        """Merge all of the given components that any link inside the crowd joins."""
+        blocks, own = self._blocks(), F.coalesce("component", "node")
+        for exhaustive in (False, True):
+            labelled = blocks.join(components, "node", "left")
+            homes = store(labelled.withColumn("component", own), "homes")
+            members = store(self._postings.join(homes, "node"), "members")
+            visits = store(_visits(members, exhaustive), "visits")
+            if visits.isEmpty():
+                break
+            links = components.toDF("a", "b").union(self._links(visits, homes))
+            components = connected_components(links)
+        return components
+
+    def _links(self, visits: DataFrame, homes: DataFrame) -> DataFrame:
+        """The confirmed links ``(a, b)`` between components that the visits find."""
         guests = visits.join(homes.drop("block"), "node").withColumn("is_guest", F.lit(True))
         hosts = homes.join(visits.select("block").distinct(), "block", "semi")
         meetings = (
@@ -99,47 +111,14 @@ class Crowd:
         )
         return store(most_common, "anchors").join(store(centres, "centres"), "shingle")
 
-    def _homes(self, components: DataFrame) -> DataFrame:
-        """Each text's ``component``, and its ``block`` among the texts of the same centre."""
+    def _blocks(self) -> DataFrame:
+        """Each text's ``block`` among the texts of the same centre."""
         room = F.sum(F.greatest("size", F.lit(LEAST_ROOM)))
         counts = self._families.groupBy("centre").agg(
             F.ceil(room / self._shingles_per_block).alias("blocks")
         )
-        return (
-            self._families.join(store(counts, "block-counts"), "centre")
-            .join(components, "node", "left")
-            .select(
-                "node",
-                F.coalesce("component", "node").alias("component"),
-                F.xxhash64("centre", F.pmod(F.xxhash64("node"), "blocks")).alias("block"),
-            )
-        )
-
-    def _visits(self, homes: DataFrame) -> DataFrame:
-        """The blocks in which a text could have a partner from another component.
-
-        Of two such partners at most one is in the main component of their list, so its members,
-        who are the great majority, need not travel.
-        """
-        members = store(self._postings.join(homes, "node"), "members")
-        limits = (F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
-        in_reach = (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("furthest"))
-        lists = members.groupBy("shingle").agg(_most_central("component").alias("main"), *limits)
-        blocks = members.groupBy("shingle", "block").agg(
-            F.min("component").alias("lowest"), F.max("component").alias("highest"), *limits
-        )
-        outsiders = (
-            members.join(store(lists, "lists"), "shingle")
-            .where(in_reach & (F.col("component") != F.col("main")))
-            .select("shingle", "node", "component", "size", "reach")
-        )
-        return (
-            store(outsiders, "outsiders")
-            .join(store(blocks, "list-blocks"), "shingle")
-            .where(in_reach & F.expr("component != lowest OR component != highest"))
-            .select("node", "block")
-            .distinct()
-        )
+        block = F.xxhash64("centre", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+        return self._families.join(store(counts, "block-counts"), "centre").select("node", block)
 
 
 class Block:
@@ -172,6 +151,34 @@ def _most_central(column: str) -> Column:
     return F.max_by(column, F.struct(F.col("reach") / F.col("size"), "node"))
 
 
+def _visits(members: DataFrame, exhaustive: bool) -> DataFrame:
+    """The blocks in which a text could have a partner from another component: one, or all.
+
+    Of two such partners at most one is in the main component of their list, so its members, who
+    are the great majority, need not travel.
+    """
+    limits = (F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
+    in_reach = (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("furthest"))
+    main = [_most_central(name).alias(f"main_{name}") for name in ("component", "block")]
+    outsiders = (
+        members.join(store(members.groupBy("shingle").agg(*main, *limits), "lists"), "shingle")
+        .where(in_reach & (F.col("component") != F.col("main_component")))
+        .select("shingle", "node", "component", "size", "reach", "main_block")
+    )
+    if not exhaustive:
+        return outsiders.groupBy("node").agg(F.min_by("main_block", "reach").alias("block"))
+    blocks = members.groupBy("shingle", "block").agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest"), *limits
+    )
+    return (
+        store(outsiders, "outsiders")
+        .join(store(blocks, "list-blocks"), "shingle")
+        .where(in_reach & F.expr("component != lowest OR component != highest"))
+        .select("node", "block")
+        .distinct()
+    )
+
+
 def _meet(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tuple]:
     """Index each block's own texts, which come first, and stream its guests past them."""
     for (_, is_guest), group in groupby(rows, itemgetter(0, 1)):

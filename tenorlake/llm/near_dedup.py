@@ -46,8 +46,9 @@ def near_duplicates(
     """Group documents that are linked, directly or through others, and keep one of each group.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's
-    smallest id), ``kept`` and ``row_key``. No link is false. The estimate loses a link right at
-    the threshold with a probability of ``miss_rate``, and closer ones far more seldom.
+    smallest id), ``kept`` and ``row_key``. Equal sets are recognised by their hashes, and all
+    other links are confirmed word for word. The estimate loses a link right at the threshold with
+    a probability of ``miss_rate``, and closer ones far more seldom.
     ``short_list`` and ``shingles_per_block`` bound the work per list and task, not the result.
 
     Null, empty and blank texts have no shingles and each stays. Long texts are used whole. A null
@@ -81,9 +82,7 @@ def near_duplicates(
 
     crowd = Crowd(suspects.where("crowded").select("node", "text"), similarity, shingles_per_block)
     links = _confirmed(candidates.union(crowd.likely_links()), node_texts, similarity)
-    settled = connected_components(links)
-    components = connected_components(settled.toDF("a", "b").union(crowd.missing_links(settled)))
-    return _verdicts(sketched, nodes, components)
+    return _verdicts(sketched, nodes, crowd.complete(connected_components(links)))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
