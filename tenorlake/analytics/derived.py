@@ -112,6 +112,8 @@ DERIVATIONS = (TENOR_SPREADS, VOLATILITY, POSITIONING)
 def refresh_derived(lake: Lake, run_at: datetime | None = None) -> None:
     """Build or update all derived tables, and record them in the dictionaries."""
     run_at, specs = run_at or datetime.now(), [derivation.table for derivation in DERIVATIONS]
+    for source in {source for derivation in DERIVATIONS for source in derivation.sources}:
+        lake.declared(source)
     concurrently(lake.spark, lambda derivation: derivation.refresh(lake, run_at), DERIVATIONS)
     contents = {spec: lake.read(spec.full_name) for spec in specs}
     records = [

@@ -86,7 +86,7 @@ def time_in_format(text: ColumnOrName, time_format: str) -> Column:
 
 
 def parse_as(text: ColumnOrName, kind: T.DataType) -> Column:
-    """Convert text to a declared column type by the strict rule for that type."""
+    """Convert text to a declared column type by the strict rule for that type; arrays are JSON."""
     if isinstance(kind, T.DoubleType):
         return decimal_number(text)
     if isinstance(kind, T.IntegralType):
@@ -97,4 +97,6 @@ def parse_as(text: ColumnOrName, kind: T.DataType) -> Column:
         return real_day(text)
     if isinstance(kind, T.TimestampNTZType):
         return real_time(text, fractions=True)
+    if isinstance(kind, T.ArrayType):
+        return F.from_json(text, kind)
     return as_column(text).try_cast(kind)

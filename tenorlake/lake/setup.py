@@ -37,9 +37,10 @@ def initialize(
     upserted, so a second run duplicates nothing. Returns the outcome of each reference file.
     """
     run_at = run_at or datetime.now()
-    for spec in declared.ALL_TABLES:
+    for spec in (*declared.ALL_TABLES, *declared.OPTIONAL_RAW_TABLES):
         table = lake.table(spec.full_name)
-        if overwrite or not table.exists():
+        starts_afresh = overwrite if table.exists() else spec in declared.ALL_TABLES
+        if starts_afresh:
             table.create(spec.schema, spec.layout)
 
     economic_lines = with_audit_columns(catalog.where(F.col("feed") == "ECONOMIC"), run_at)
