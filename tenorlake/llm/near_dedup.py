@@ -30,6 +30,7 @@ from tenorlake.llm.frames import (
     map_rows,
     row_key,
     store,
+    store_keys,
     text_or_empty,
 )
 from tenorlake.llm.shingles import Similarity
@@ -76,8 +77,9 @@ def near_duplicates(
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("node")).union(
         profiles.where("crowded").select("node")
     )
-    keys = store(profiles.join(wanted, "node", "semi").select("row_key", "node", "crowded"), "keys")
-    suspects = store(texts.join(keys, "row_key").dropDuplicates(["row_key"]), "suspect-texts")
+    keys = profiles.join(wanted, "node", "semi").select("row_key", "node", "crowded")
+    fetched = texts.join(store_keys(keys, "suspect-keys"), "row_key").dropDuplicates(["row_key"])
+    suspects = store(fetched, "suspect-texts")
     node_texts = suspects.select("node", "text")
 
     crowd = Crowd(suspects.where("crowded").select("node", "text"), similarity, shingles_per_block)
