@@ -38,6 +38,7 @@ class Marks:
         self._table, self._feed = table, feed
         self._by_labels, self._by_own_id = f"{feed.name} marks", f"{feed.name} unlabelled marks"
         self._resumed_from: DataFrame | None = None
+        self._version = table.version()
 
     def attach(self, series: DataFrame) -> DataFrame:
         """Add ``resume_after`` to a table of labelled series."""
@@ -57,7 +58,8 @@ class Marks:
     def notes(self) -> Notes:
         """The marks after the change, to be saved with it."""
         keys, notes = self._feed.resume_by, {}
-        if self._resumed_from is not None:
+        # Another feed of the same run may have written to the table since the marks were read.
+        if self._resumed_from is not None and self._table.version() == self._version:
             notes[self._by_labels] = lambda added: self._advanced(self._resumed_from, added, keys)
         if keys != ("series_id",):
             own = self._table.note(self._by_own_id)
