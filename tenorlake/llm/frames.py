@@ -27,6 +27,8 @@ STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Arrow buffers lie outside the heap, on both sides, and are kept at the largest size they had.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
 # Sending this much to every executor is far cheaper than shuffling the texts of a corpus.
 MAX_BROADCAST_BYTES = 16 << 20
@@ -73,6 +75,7 @@ def map_rows(
         results = iter(transform(rows_of(batches)))
         while rows := list(islice(results, rows_at_once)):
             yield pa.record_batch([list(c) for c in zip(*rows, strict=True)], schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     decodable = {name: F.make_valid_utf8(name) for name, kind in df.dtypes if kind == "string"}
     return df.withColumns(decodable).mapInArrow(run, schema)

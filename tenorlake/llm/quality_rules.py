@@ -31,7 +31,7 @@ from tenorlake.llm.text_measures import (
 )
 
 WORD_PUNCTUATION = b'.,;:!?"()'
-WORDS_PER_FLUSH = 500_000
+WORDS_PER_FLUSH = 200_000
 # The reference of documents whose language is unknown or too rare to have its own.
 ALL_LANGUAGES = ""
 
