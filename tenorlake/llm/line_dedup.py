@@ -20,11 +20,14 @@ LAST_ID = 2**63 - 1
 HALVES = [f"half_{number}" for number in range(4)]
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 1, min_edit_chars: int = 24
+) -> DataFrame:
     """Cut each line that is within ``max_edits`` (0 or 1) of an earlier one out of ``text``.
 
     Earlier means a smaller ``doc_id``, then a smaller line number, whether or not that line stays
-    itself. Lines under ``min_chars`` repeat by chance, so they neither go nor count as earlier.
+    itself. Blank lines and those under ``min_chars`` always stay. One character tells "Step 1"
+    from "Step 2", so a line under ``min_edit_chars`` matches only its exact copies.
     Returns all rows and columns, with ``removed_lines``, the numbers of the lines cut, from 0.
 
     Null and empty texts stay as they are, and lines of any length are compared whole. Null ids come
@@ -44,19 +47,22 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24
     halves = [_window(F.lit(less), F.lit(at), F.lit(2))[0] for less in (0, 1) for at in (0, 1)]
     lines = texts.select("owner", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     occurrences = store(
-        lines.where(F.length("line") >= max(min_chars, 1))
-        .select(F.struct("owner", "number"), *halves)
-        .toDF("place", *HALVES),
+        lines.where((F.length("line") >= min_chars) & F.col("line").rlike(r"\S"))
+        .select(F.struct("owner", "number"), F.length("line") >= min_edit_chars, *halves)
+        .toDF("place", "is_long", *HALVES),
         "line-keys",
     )
     distinct = store(
-        occurrences.groupBy(*HALVES).agg(F.min("place").alias("first"), F.count("*").alias("seen")),
+        occurrences.groupBy(*HALVES, "is_long").agg(
+            F.min("place").alias("first"), F.count("*").alias("seen")
+        ),
         "distinct-lines",
     )
     repeats = occurrences.join(distinct.where("seen > 1"), HALVES).where("place != first")
     removed = repeats.select("place")
     if max_edits:
-        removed = removed.union(_one_edit_from_earlier(_sharing_a_half(distinct, texts)))
+        similar = _sharing_a_half(distinct.where("is_long"), texts)
+        removed = removed.union(_one_edit_from_earlier(similar))
 
     cuts = removed.groupBy("place.owner").agg(F.sort_array(F.collect_set("place.number")))
     return _without_lines(docs, owner, store(cuts.toDF("owner", "cut"), "cuts"))

@@ -7,7 +7,7 @@ import pytest
 
 from tenorlake.llm import jobs
 from tenorlake.llm.line_dedup import drop_repeated_lines
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import records, tuples
 
 
@@ -18,13 +18,16 @@ def within(max_edits, first, second):
     return max(len(first), len(second)) - start - end <= max_edits
 
 
-def brute_force(texts, max_edits, min_chars):
+def brute_force(texts, max_edits, min_chars, min_edit_chars):
+    def match(line, other):
+        return within(max_edits if min(len(line), len(other)) >= min_edit_chars else 0, line, other)
+
     earlier = set()
     for doc_id, text in enumerate(texts):
         staying, removed = [], []
         for number, line in enumerate(text.split("\n")):
             counts = len(line) >= min_chars
-            if counts and any(within(max_edits, line, other) for other in earlier):
+            if counts and any(match(line, other) for other in earlier):
                 removed.append(number)
             else:
                 staying.append(line)
@@ -39,17 +42,25 @@ def edited(line, chance):
     return line
 
 
-@pytest.mark.parametrize(("max_edits", "min_chars"), [(1, 1), (1, 12), (0, 5)])
-def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, min_chars):
+@pytest.mark.parametrize(
+    ("max_edits", "min_chars", "min_edit_chars"), [(1, 1, 1), (1, 12, 1), (0, 5, 1), (1, 1, 24)]
+)
+def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, min_chars, min_edit_chars):
     chance = random.Random(min_chars)
     originals = ["".join(chance.choices("aaab😀", k=size)) for size in range(70)]
     lines = [edited(original, chance) for original in chance.choices(originals, k=720)]
     texts = ["\n".join(lines[start : start + 12]) for start in range(0, len(lines), 12)]
-    result = drop_repeated_lines(documents(spark, texts), max_edits, min_chars)
-    expected = list(brute_force(texts, max_edits, min_chars))
+    result = drop_repeated_lines(documents(spark, texts), max_edits, min_chars, min_edit_chars)
+    expected = list(brute_force(texts, max_edits, min_chars, min_edit_chars))
     assert tuples(result, "doc_id", "text", "removed_lines") == expected
 
 
+def test_short_boilerplate_goes_but_blank_and_numbered_lines_stay(spark):
+    texts = ["Step 1\n\n \r\nAll rights reserved.", "Step 2\n\n \r\nAll rights reserved.\nStep 1"]
+    result = drop_repeated_lines(documents(spark, texts))
+    assert tuples(result, "text", "removed_lines") == [(texts[0], []), ("Step 2\n\n \r", [3, 4])]
+
+
 def test_odd_rows_all_stay_and_a_huge_line_is_compared_whole(spark):
     huge = prose(8, 40_000)
     rows = [*odd_rows(), (10, f"{huge[:150_000]}é{huge[150_000:]}\nend"), (11, f"é{huge}é")]
@@ -61,11 +72,11 @@ def test_odd_rows_all_stay_and_a_huge_line_is_compared_whole(spark):
     assert tuples(result, "doc_id", "text") == tuples(documents(spark, expected), "doc_id", "text")
 
 
-def test_the_job_leaves_no_long_line_twice_and_runs_no_python(spark, corpus_dir, corpus_sql):
+def test_the_job_leaves_no_line_twice_and_runs_no_python(spark, corpus_dir, corpus_sql):
     result = jobs.deduplicated_lines(spark, corpus_dir)
     assert "Arrow" not in result._jdf.queryExecution().toString()
     rows = records(result)
-    lines = [line for row in rows for line in row["text"].split("\n") if len(line) >= 24]
+    lines = [line for row in rows for line in row["text"].split("\n") if words_of(line)]
     assert len(lines) == len(set(lines))
     before = {row["doc_id"]: row["text"] for row in corpus_sql("FROM documents")}
     assert all((row["text"] == before[row["doc_id"]]) != bool(row["removed_lines"]) for row in rows)
