@@ -3,6 +3,9 @@
 A logistic model weighs the evidence of the text. Its prior is the share of good documents on the
 same path, shrunk towards that of the host, which is shrunk towards that of the corpus. How hard
 each level is shrunk is estimated from how much its sites differ (empirical Bayes).
+
+Most sites of a crawl have no labelled page, so every document votes on its site's record: by its
+label if it has one, and else by its text, which counts for as much as the model is reliable.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ URL_PARTS = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]
 # A site's prior weighs as much as this many labels, at the least and at the most.
 PRIOR_WEIGHTS = (1.0, 10_000.0)
 NEWTON_STEPS = 25
+# What a site's record sums: votes for good, the votes' weights in labels, and the weights' squares.
+TOTALS = ("good", "weight", "squares")
 
 
 def classify_quality(
@@ -31,7 +36,7 @@ def classify_quality(
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1) for some documents, and ``urls`` has
     ``doc_id`` and ``url``. The text model is fitted to at most ``max_training_rows`` labelled rows,
-    chosen by a hash. Site rates count all labels except the document's own.
+    chosen by a hash. Site rates count the votes of all documents except the row's own.
 
     Returns ``doc_id``, ``host``, ``path``, ``label``, ``text_evidence`` (a log likelihood ratio),
     ``host_rate``, ``path_rate``, ``quality_score`` and ``kept`` (a score of a half or more).
@@ -41,12 +46,12 @@ def classify_quality(
     or URL form the site of the empty host. Repeated rows each get the same result. Without labels
     every row scores a half. An empty table gives no rows, and other columns are ignored.
     """
-    votes = labels.where(F.col("quality").isin(0, 1)).groupBy(document_id())
+    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy(document_id())
     addresses = urls.groupBy(document_id()).agg(F.lower(F.min("url")).alias("url"))
     url = F.coalesce("url", F.lit(""))
     rows = store(
         _features(docs)
-        .join(store(votes.agg(F.avg("quality").alias("label")), "labels"), "doc_id", "left")
+        .join(store(verdicts.agg(F.avg("quality").alias("label")), "labels"), "doc_id", "left")
         .join(store(addresses, "urls"), "doc_id", "left")
         .select(
             "doc_id",
@@ -57,21 +62,22 @@ def classify_quality(
         ),
         "features",
     )
+    log_odds, base_odds = _text_model(rows, max_training_rows)
+    rows = _with_votes(rows.withColumn("text_evidence", log_odds - base_odds), _chance(log_odds))
     sites, corpus_rate, host_weight, path_weight = _site_records(rows)
 
-    def others(level: str, prior: Column, weight: float) -> Column:
-        good = F.col(f"{level}_good") - F.coalesce("label", F.lit(0.0))
-        labelled = F.col(f"{level}_labels") - F.isnotnull("label").cast("int")
-        return _posterior(good, labelled, prior, weight)
+    def others(level: str, prior: Column, prior_weight: float) -> Column:
+        good, weight = (F.col(f"{level}_{name}") - F.col(name) for name in ("good", "weight"))
+        return _posterior(good, weight, prior, prior_weight)
 
-    prior_odds = F.log(F.col("path_rate") / (1 - F.col("path_rate")))
+    # The rate of a spotless site with very many pages rounds to 1.
+    prior_odds = F.log(F.col("path_rate") / F.greatest(1 - F.col("path_rate"), F.lit(math.ulp(1))))
     return (
         rows.join(sites, ["host", "path"])
-        .withColumn("text_evidence", _text_evidence(rows, max_training_rows))
         .withColumn("host_rate", others("host", corpus_rate, host_weight))
         .withColumn("path_rate", others("path", F.col("host_rate"), path_weight))
         .select("doc_id", "host", "path", "label", "text_evidence", "host_rate", "path_rate")
-        .withColumn("quality_score", 1 / (1 + F.exp(-prior_odds - F.col("text_evidence"))))
+        .withColumn("quality_score", _chance(prior_odds + F.col("text_evidence")))
         .withColumn("kept", F.col("quality_score") >= 0.5)
     )
 
@@ -99,19 +105,23 @@ def _features(docs: DataFrame) -> DataFrame:
     return map_rows(texts, describe, "doc_id long, features array<double>")
 
 
-def _text_evidence(rows: DataFrame, max_training_rows: int) -> Column:
-    """The fitted log odds less those of the training rows, whose place the site's odds take."""
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _text_model(rows: DataFrame, max_training_rows: int) -> tuple[Column, float]:
+    """The fitted log odds, and those of the training rows, whose place the site's odds take."""
     labelled, draw = rows.where("label IS NOT NULL"), F.xxhash64("doc_id") / 2.0**64 + 0.5
     # Thinning to twice the bound first keeps each task from sending a full sample of its own.
     drawn = labelled.where(draw * labelled.count() < 2 * max_training_rows).sort(draw, "features")
     sample = drawn.select("features", "label").limit(max_training_rows).toArrow()
     outcomes = sample["label"].to_numpy()
     if len(set(outcomes)) < 2:
-        return F.lit(0.0)
+        return F.lit(0.0), 0.0
     *slopes, intercept = _fit_logistic(np.stack(sample["features"].to_numpy()), outcomes)
     base_odds = math.log(outcomes.mean() / (1 - outcomes.mean()))
     terms = (F.col("features")[at] * slope for at, slope in enumerate(slopes))
-    return sum(terms, F.lit(intercept - base_odds))
+    return sum(terms, F.lit(intercept)), base_odds
 
 
 def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> list[float]:
@@ -127,36 +137,49 @@ def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> list[float]:
     return [*slopes.tolist(), float(weights[-1] - slopes @ centre)]
 
 
+def _with_votes(rows: DataFrame, chance: Column) -> DataFrame:
+    """Add each row's share of ``TOTALS``, given the text model's ``chance`` that it is good.
+
+    The mean chance on a site rises in a straight line with its true rate, from the mean of bad
+    documents to that of good ones (Bella et al. 2010). A text votes with its chance above the
+    former and weighs the gap between the two: as a label if the model is perfect, and nothing if
+    it is blind. So unlabelled pages do not dilute what a site's labels say.
+    """
+    line = rows.agg(F.regr_slope(chance, "label"), F.regr_intercept(chance, "label")).first()
+    reliability = min(max(line[0] or 0.0, 0.0), 1.0)
+    vote = chance - line[1] if reliability else F.lit(0.0)
+    weight = F.when(F.isnull("label"), reliability).otherwise(1.0)
+    shares = (F.coalesce("label", vote), weight, weight * weight)
+    return rows.withColumns(dict(zip(TOTALS, shares, strict=True)))
+
+
 def _site_records(rows: DataFrame) -> tuple[DataFrame, Column, float, float]:
-    """Label counts per host and path, the corpus' good rate, and both levels' prior weights."""
-    paths = store(
-        rows.groupBy("host", "path").agg(
-            F.count("label").alias("path_labels"),
-            F.coalesce(F.sum("label"), F.lit(0.0)).alias("path_good"),
-        ),
-        "paths",
-    )
-    totals = (F.sum("path_labels").alias("host_labels"), F.sum("path_good").alias("host_good"))
-    hosts = store(paths.groupBy("host").agg(*totals), "hosts")
+    """``TOTALS`` per host and path, the corpus' good rate, and both levels' prior weights."""
+    per_path = [F.sum(name).alias(f"path_{name}") for name in TOTALS]
+    per_host = [F.sum(f"path_{name}").alias(f"host_{name}") for name in TOTALS]
+    paths = store(rows.groupBy("host", "path").agg(*per_path), "paths")
+    hosts = store(paths.groupBy("host").agg(*per_host), "hosts")
     sites = store(paths.join(hosts, "host"), "sites")
 
-    labelled, good = (total or 0 for total in paths.agg(*totals).first())
-    corpus_rate = F.lit((good + 1) / (labelled + 2))
+    good, weight, _ = (F.lit(total or 0.0) for total in paths.agg(*per_host).first())
+    corpus_rate = _posterior(good, weight, F.lit(0.5), 2)
     host_weight = _prior_weight(hosts, "host", corpus_rate)
-    host_rate = _posterior(F.col("host_good"), F.col("host_labels"), corpus_rate, host_weight)
+    host_rate = _posterior(F.col("host_good"), F.col("host_weight"), corpus_rate, host_weight)
     return sites, corpus_rate, host_weight, _prior_weight(sites, "path", host_rate)
 
 
-def _posterior(good: Column, labelled: Column, prior: Column, weight: float) -> Column:
-    return (good + weight * prior) / (labelled + weight)
+def _posterior(good: Column, weight: Column, prior: Column, prior_weight: float) -> Column:
+    """Texts' votes can add up to a rate just outside 0 to 1, which is held to that range."""
+    possible = F.greatest(F.least(good, weight), F.lit(0.0))
+    return (possible + prior_weight * prior) / (weight + prior_weight)
 
 
 def _prior_weight(sites: DataFrame, level: str, prior: Column) -> float:
     """The beta prior's weight that explains the sites' spread beyond chance, by its moments."""
-    good, labelled = F.col(f"{level}_good"), F.col(f"{level}_labels")
+    good, weight, squares = (F.col(f"{level}_{name}") for name in TOTALS)
     variance = prior * (1 - prior)
-    excess = F.sum((good - labelled * prior) ** 2 / labelled - variance)
-    correlation = F.try_divide(excess, F.sum((labelled - 1) * variance))
-    found = sites.where(labelled > 1).agg(correlation).first()[0]
+    excess = F.sum((good - weight * prior) ** 2 / weight - variance)
+    correlation = F.try_divide(excess, F.sum((weight - squares / weight) * variance))
+    found = sites.where(weight > 1).agg(correlation).first()[0]
     least, most = PRIOR_WEIGHTS
     return min(max(1 / found - 1, least), most) if found and found > 0 else most

@@ -68,6 +68,30 @@ def test_sites_decide_when_the_text_says_nothing_and_sparse_ones_are_shrunk(spar
     assert only_label["quality_score"] == pytest.approx(overall)
 
 
+def test_sites_without_labels_earn_their_record_from_their_texts(spark):
+    # Made-up hosts, with their numbers of prose and junk pages. Only the first has labels.
+    hosts = {"labelled": (60, 60), "clean": (57, 3), "spam": (3, 57), "tiny": (0, 2)}
+    pages = [(host, at < good) for host, (good, bad) in hosts.items() for at in range(good + bad)]
+    texts = [prose(at) if good else f"$$ BUY {at} | " * 30 for at, (_, good) in enumerate(pages)]
+    scores = classify(
+        spark,
+        documents(spark, texts),
+        [(at, int(good)) for at, (host, good) in enumerate(pages) if host == "labelled"],
+        [(at, f"//{host}/a/") for at, (host, _) in enumerate(pages)],
+    )
+    rate = dict(tuples(scores.groupBy("host").agg(F.avg("path_rate").alias("r")), "host", "r"))
+    assert (rate["spam"], rate["clean"]) == pytest.approx((0.05, 0.95), abs=0.02)
+    assert rate["spam"] + 0.1 < rate["tiny"] < rate["labelled"]
+    assert tuples(scores, "doc_id", "kept") == [(at, good) for at, (_, good) in enumerate(pages)]
+
+
+def test_texts_that_say_nothing_do_not_dilute_a_site_s_labels(spark):
+    urls = [(at, "//good.test/" if at % 2 else "//bad.test/") for at in range(1000)]
+    labels = [(at, at % 2) for at in range(40)]
+    scores = classify(spark, documents(spark, [prose(1)] * 1000), labels, urls)
+    assert all(abs(r["quality_score"] - r["doc_id"] % 2) < 0.1 for r in records(scores))
+
+
 def test_odd_rows_and_labels_each_get_a_score(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     labels = [(1, 0), (2, 0), (4, 1), (5, 1), (5, 0), (6, None), (None, 1), (9, 7), (77, 1)]
