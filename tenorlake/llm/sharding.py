@@ -24,6 +24,8 @@ TEXT_DIGITS = 16
 # Sorts after every hex digit.
 BEYOND = "g"
 PROBES_PER_PASS = 16_384
+# Ranges inside a shard only bound the work of a task, so they may be off by their own size.
+RANGE_TOLERANCE = 1.0
 
 
 class Bucket(NamedTuple):
@@ -38,10 +40,11 @@ class Bucket(NamedTuple):
 
 
 class Splitter(NamedTuple):
-    """A key at which a range starts."""
+    """A key at which a range starts, and that of any repeated row that keeps it off its target."""
 
     key: str
     rows_below: int
+    obstacle: str = ""
 
 
 def row_size() -> Column:
@@ -62,38 +65,34 @@ def shard_documents(
     that is more. Equal texts are neighbours, and are parted only where that bound requires it.
     A shard beyond ``task_bytes`` is sorted as several ranges, so no task grows with the corpus.
 
-    A null text has the size of an empty one, and long texts are never cut. Rows that agree in id,
-    also a null one, and in text always share a shard and so count as one row for the bound. With
-    few rows, shards stay empty; an empty table gives no rows. Columns named ``shard`` or ``slot``
-    are replaced, and all others are kept.
+    A null text has the size of an empty one, long texts are never cut, and a null id is like any
+    other. Repeated rows all stay; where a boundary must pass between them, they are first stored
+    with serial numbers. With few rows, shards stay empty; an empty table gives no rows. Columns
+    named ``shard`` or ``slot`` are replaced, and all others are kept.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    digits = (F.hex(F.xxhash64(F.lit(seed), part)) for part in (text_or_empty(), document_id()))
-    key = F.concat(*(F.lpad(part, TEXT_DIGITS, "0") for part in digits))
+    key = F.concat(_digits(text_or_empty(), seed), _digits(document_id(), seed))
     keyed = docs.select(key.alias("key"), row_size().alias("size"), F.struct("*").alias("row"))
+    shards, ranges = _boundaries(keyed, n_shards, tolerance, task_bytes)
+    if obstacles := {splitter.obstacle for splitter in ranges if splitter.obstacle}:
+        keyed = _told_apart(keyed, obstacles, seed)
+        shards, ranges = _boundaries(keyed, n_shards, tolerance, task_bytes)
 
-    sizes = store(keyed.drop("row"), "sizes")
-    *totals, largest = sizes.agg(*_bucket_totals(), F.max("size")).first()
-    corpus = Bucket(*totals)
-    per_shard = math.ceil((corpus.size or 1) / n_shards / task_bytes)
-    splitters = [Splitter("", 0)]
-    if corpus.rows:
-        splitters += _find_splitters(sizes, corpus, n_shards * per_shard, tolerance, largest)
-
+    homes = [bisect_right(shards, start.key, key=lambda s: s.key) - 1 for start in ranges]
     first_slots = [
-        splitter.rows_below - splitters[at - at % per_shard].rows_below
-        for at, splitter in enumerate(splitters)
+        start.rows_below - shards[home].rows_below
+        for start, home in zip(ranges, homes, strict=True)
     ]
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     placed = (
         F.col("row")
-        .withField("shard", F.floor(F.col("range") / per_shard).cast("int"))
+        .withField("shard", _literals(homes, "int")[F.col("range")])
         .withField("slot", _literals(first_slots, "long")[F.col("range")] + F.col("in_range"))
     )
     return (
-        keyed.withColumn("range", _range_of(F.col("key"), splitters))
-        .repartitionById(len(splitters), "range")
+        keyed.withColumn("range", _range_of(F.col("key"), ranges))
+        .repartitionById(len(ranges), "range")
         .withColumn("in_range", in_range)
         .select(placed.alias("row"))
         .select("row.*")
@@ -105,6 +104,32 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _digits(value: Column, seed: int) -> Column:
+    return F.lpad(F.hex(F.xxhash64(F.lit(seed), value)), TEXT_DIGITS, "0")
+
+
+def _told_apart(keyed: DataFrame, keys: set[str], seed: int) -> DataFrame:
+    """Extend the given keys by a serial number, which is stored so that a retry sees the same."""
+    is_chosen = F.col("key").isin(*keys)
+    longer = F.concat("key", _digits(F.monotonically_increasing_id(), seed))
+    numbered = store(keyed.where(is_chosen).withColumn("key", longer), "repeated-rows")
+    return keyed.where(~is_chosen).union(numbered)
+
+
+def _boundaries(
+    keyed: DataFrame, n_shards: int, tolerance: float, task_bytes: int
+) -> tuple[list[Splitter], list[Splitter]]:
+    """Where the shards start, and where the ranges start into which they are cut for sorting."""
+    sizes = store(keyed.drop("row"), "sizes")
+    *totals, largest = sizes.agg(*_bucket_totals(), F.max("size")).first()
+    corpus, shards, inner = Bucket(*totals), [Splitter("", 0)], []
+    if corpus.rows:
+        shards += _find_splitters(sizes, corpus, n_shards, tolerance, largest)
+        if (n_tasks := math.ceil(corpus.size / task_bytes)) > n_shards:
+            inner = _find_splitters(sizes, corpus, n_tasks, RANGE_TOLERANCE, largest)
+    return shards, sorted({*shards, *inner})
+
+
 def _find_splitters(
     sizes: DataFrame, corpus: Bucket, n_ranges: int, tolerance: float, largest: int
 ) -> list[Splitter]:
@@ -120,8 +145,10 @@ def _find_splitters(
             error, splitter = _nearer_edge(bucket, target)
             one_text = bucket.first_key[:TEXT_DIGITS] == bucket.last_key[:TEXT_DIGITS]
             allowed = max(slack, largest / 2) if one_text else slack
-            if error <= allowed or bucket.first_key == bucket.last_key:
+            if error <= allowed:
                 splitters.append(splitter)
+            elif bucket.first_key == bucket.last_key:
+                splitters.append(splitter._replace(obstacle=bucket.first_key))
             else:
                 unsettled[target] = bucket
     return sorted(splitters)

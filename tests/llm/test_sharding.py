@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenorlake.llm import jobs
 from tenorlake.llm.sharding import ROW_OVERHEAD, row_size, shard_documents, write_shards
@@ -39,6 +40,20 @@ def test_a_flood_of_copies_is_split_and_ranges_change_nothing(spark):
     assert tuples(whole, "doc_id", "shard", "slot") == tuples(in_ranges, "doc_id", "shard", "slot")
 
 
+@pytest.mark.parametrize("n_shards", [1, 9])
+def test_floods_of_identical_rows_are_spread_over_shards_and_tasks(spark, n_shards):
+    rows = [(None, None)] * 1500 + [(7, "copy")] * 1500 + [f"text {n}" for n in range(1500)]
+    docs = with_clashing_columns(documents(spark, rows))
+    sharded = shard_documents(docs, n_shards, task_bytes=4000)
+    placed = records(sharded.withColumns({"size": row_size(), "task": F.spark_partition_id()}))
+    assert_balanced(placed, n_shards, 0.001)
+    assert tuples(sharded, "doc_id", "text", "key") == tuples(docs, "doc_id", "text", "key")
+    task_sizes = Counter()
+    for row in placed:
+        task_sizes[row["task"]] += row["size"]
+    assert max(task_sizes.values()) <= 2 * 4000
+
+
 def test_small_groups_of_copies_stay_together(spark):
     docs = documents(spark, [f"text {n // 3}" for n in range(900)] + ["x" * 100])
     placed = tuples(shard_documents(docs, 20), "text", "shard")
