@@ -1,12 +1,25 @@
 """The pipeline from documents to packed sequences."""
 
+import pytest
+
 import corpus_pipeline
 from tenorlake.llm.frames import store
 from tests.llm.corpora import documents, odd_rows, prose, reworded, with_clashing_columns
-from tests.support import tuples
+from tests.support import session_settings, tuples
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Keys meet texts by broadcast, and then by the shuffle that a large corpus takes."""
+    settings = {}
+    if request.param == "shuffled":
+        monkeypatch.setattr("tenorlake.llm.frames.MAX_BROADCAST_BYTES", -1)
+        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+    with session_settings(spark, settings):
+        yield
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, byte_encoder):
+def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, byte_encoder, either_join):
     clean = [(n, prose(n, 200), "en", f"src{n % 3 * 8}") for n in range(100, 160)]
     planted = [(200, prose(200).upper()), (201, clean[0][1]), (202, reworded(clean[1][1], 0, 1))]
     docs = with_clashing_columns(documents(spark, [*odd_rows(), *clean, *planted]))
