@@ -81,7 +81,7 @@ class Derivation:
             for rows, entity in zip(histories, entities, strict=True)
         )
         rows = _as_stored(self.compute(*narrowed).where(affected), run_at)
-        target.merge(rows, [self.entity], self._scope() & affected, progress)
+        target.merge(rows, [self.entity], self._scope() & affected, progress, bulk=True)
 
     def _scope(self) -> Column:
         return F.col("spread_type").isin(*self.spread_types) if self.spread_types else F.lit(True)

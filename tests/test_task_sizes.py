@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tenorlake.lake.layout import Layout
 from tenorlake.operators import sizing
 from tenorlake.operators.latest import latest_together, latest_values
 from tenorlake.plans.registry import equivalent_sql, jobs
@@ -93,3 +94,18 @@ def test_repeats_from_many_splits_collapse_to_the_latest(spark):
     keys = ["series", "day"]
     together = latest_together(rows, keys, "value", by=["series"])
     assert_same_rows(together, latest_values(rows, keys, "value"))
+
+
+def test_a_refresh_writes_raw_derived_and_kept_rows_in_bounded_tasks(spark, markets, lake):
+    result = jobs()["lake_derived_refresh"](spark, markets.path, lake_dir=lake.root)
+    tables = "us_treasury_yields", "us_treasury_prices", "calculated_spreads", "realized_volatility"
+    for table in tables:
+        assert most_rows_written(lake, f"raw.{table}") <= MOST_ROWS, table
+    assert_matches_sql(result, markets, "lake_derived_refresh")
+
+
+def test_a_bulk_append_spreads_identical_rows(spark, lake):
+    rows = spark.range(6000, numPartitions=10).select(F.lit("A").alias("key"))
+    table = lake.ensure("raw.copies", rows.schema, Layout(cluster_by=["key"], sort_by=["key"]))
+    assert table.append(rows, bulk=True).count() == 6000
+    assert most_rows_written(lake, "raw.copies") <= MOST_ROWS
