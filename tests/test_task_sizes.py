@@ -109,3 +109,16 @@ def test_a_bulk_append_spreads_identical_rows(spark, lake):
     table = lake.ensure("raw.copies", rows.schema, Layout(cluster_by=["key"], sort_by=["key"]))
     assert table.append(rows, bulk=True).count() == 6000
     assert most_rows_written(lake, "raw.copies") <= MOST_ROWS
+
+
+def test_cross_market_spreads_are_written_in_bounded_tasks(spark, markets, lake):
+    result = jobs()["build_cross_market_spreads"](spark, markets.path, lake_dir=lake.root)
+    assert most_rows_written(lake, "raw.calculated_spreads") <= MOST_ROWS
+    assert_matches_sql(result, markets, "build_cross_market_spreads")
+
+
+@pytest.mark.parametrize(
+    "name", ["spread_swap", "spread_series_pair", "spread_futures_basis", "futures_front_roll"]
+)
+def test_the_legs_of_spreads_are_joined_in_bounded_tasks(spark, markets, name):
+    assert largest_share(jobs()[name](spark, markets.path), F.spark_partition_id()) <= MOST_ROWS
