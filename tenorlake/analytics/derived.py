@@ -23,6 +23,7 @@ from tenorlake.lake.store import Lake
 from tenorlake.lake.table import Progress, Table
 from tenorlake.operators.conform import with_audit_columns
 from tenorlake.operators.lookup import lookup_join
+from tenorlake.operators.sizing import Workload
 from tenorlake.session import concurrently, materialize
 
 _MADE_FROM = "source versions"
@@ -36,7 +37,8 @@ class Derivation:
         table: Where they are stored.
         entity: The column that names their independent histories.
         sources: Each raw table, with the SQL expression for the entity that a row bears on.
-        compute: Makes the rows from the sources. No row may depend on rows of later dates.
+        compute: Makes the rows from the sources, and counts those unless it is given their
+            ``work``. No row may depend on rows of later dates.
         spread_types: In the spread table, which it shares, the types that are its own.
     """
 
@@ -63,8 +65,9 @@ class Derivation:
         if seen == now:
             return
         progress, histories = {_MADE_FROM: now}, [source.read() for source in sources]
+        work = Workload.known(lake.spark, sum(source.count() for source in sources))
         if not seen or not all(map(Table.only_grew_since, sources, seen)):
-            rows = self.compute(*histories)
+            rows = self.compute(*histories, work=work)
             replace_rows(lake, self.table, rows, self._scope(), progress, run_at)
             return
 
@@ -80,7 +83,7 @@ class Derivation:
             lookup_join(rows.withColumn("_entity", entity), changed, ["_entity"], "semi")
             for rows, entity in zip(histories, entities, strict=True)
         )
-        rows = _as_stored(self.compute(*narrowed).where(affected), run_at)
+        rows = _as_stored(self.compute(*narrowed, work=work).where(affected), run_at)
         target.merge(rows, [self.entity], self._scope() & affected, progress, bulk=True)
 
     def _scope(self) -> Column:
@@ -115,7 +118,7 @@ def refresh_derived(lake: Lake, run_at: datetime | None = None) -> None:
     for source in {source for derivation in DERIVATIONS for source in derivation.sources}:
         lake.declared(source)
     concurrently(lake.spark, lambda derivation: derivation.refresh(lake, run_at), DERIVATIONS)
-    contents = {spec: lake.read(spec.full_name) for spec in specs}
+    contents = {spec: lake.table(spec.full_name) for spec in specs}
     records = [
         lambda: dictionary.record_tables(lake, specs, contents, run_at),
         lambda: dictionary.record_columns(lake, specs, {}, run_at),

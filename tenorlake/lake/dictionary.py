@@ -12,6 +12,7 @@ from tenorlake.functions.periods import local_time
 from tenorlake.lake.layout import Layout
 from tenorlake.lake.spec import TableSpec
 from tenorlake.lake.store import Lake
+from tenorlake.lake.table import Table
 from tenorlake.operators.conform import union_by_name
 from tenorlake.operators.profile import null_counts, size_and_span
 from tenorlake.session import small_table
@@ -75,11 +76,13 @@ def describe_columns(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFra
     )
 
 
-def with_sizes(entries: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+def with_sizes(entries: DataFrame, tables: Mapping[TableSpec, DataFrame | Table]) -> DataFrame:
     """Add each table's row count and date span by ``table_name``; null for tables not given."""
 
-    def measured(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def measured(spec: TableSpec, rows: DataFrame | Table) -> DataFrame:
         day = spec.time_column or F.lit(None).cast("date")
+        if isinstance(rows, Table):
+            return rows.extent(day).withColumn("table_name", F.lit(spec.name))
         return rows.groupBy(F.lit(spec.name).alias("table_name")).agg(*size_and_span(day))
 
     nothing = small_table(entries.sparkSession, [], _SIZE_COLUMNS)
@@ -90,7 +93,10 @@ def with_sizes(entries: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> Dat
 
 
 def record_tables(
-    lake: Lake, specs: Iterable[TableSpec], contents: Mapping[TableSpec, DataFrame], at: datetime
+    lake: Lake,
+    specs: Iterable[TableSpec],
+    contents: Mapping[TableSpec, DataFrame | Table],
+    at: datetime,
 ) -> DataFrame:
     """Upsert tables into the table dictionary, with the sizes of those in ``contents``."""
     entries = with_sizes(describe_tables(lake.spark, specs), contents)

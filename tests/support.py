@@ -96,6 +96,20 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stage_totals(spark):
+    """Gives a dictionary, which after the block holds what the block's stages read and shuffled."""
+    context, totals = spark.sparkContext._jsc.sc(), {}
+    first = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    last = context.dagScheduler().nextStageId()
+    stages = [context.statusStore().lastStageAttempt(number) for number in range(first, last)]
+    totals["rows_read"] = sum(stage.inputRecords() for stage in stages)
+    totals["rows_shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    totals["rows_fetched"] = sum(stage.shuffleReadRecords() for stage in stages)
+
+
 def _order(row):
     values = [row[name] for name in sorted(row)]
     labels = [repr(value) for value in values if not isinstance(value, float)]

@@ -9,10 +9,11 @@ from tenorlake.analytics import derived, futures
 from tenorlake.cli import main
 from tenorlake.lake import declared, dictionary, setup
 from tenorlake.lake.store import Lake
+from tenorlake.operators.profile import size_and_span
 from tenorlake.plans import reports, signals
 from tenorlake.plans.registry import jobs
 from tenorlake.sources.inputs import read_input
-from tests.support import assert_same_rows, input_frame, records, tuples
+from tests.support import assert_same_rows, input_frame, records, stage_totals, tuples, weekdays
 
 MEASURES = {
     "bond_rich_cheap": "spread_bp",
@@ -104,3 +105,40 @@ def test_a_refresh_follows_appends_by_period_and_removals_by_rebuilding(spark, l
     assert tuples(refreshed().written_since(built), F.year("report_date")) == [(2024,)] * 3
     source.merge(reported(), within=F.col("contract") == "B")
     assert refreshed().read().count() == 4
+
+
+def test_deriving_reads_a_source_once_and_the_derived_rows_not_at_all(spark, lake):
+    # Made-up prices.
+    days = weekdays(date(2024, 1, 1), 250)
+    quotes = [(f"B{bond}", day, 99.0 + day.day % 7) for bond in range(20) for day in days]
+    prices = input_frame(spark, "treasury_prices", "cusip date price_clean", quotes)
+    lake.declared(declared.TREASURY_PRICES).append(prices)
+    with stage_totals(spark) as totals:
+        derived.refresh_derived(lake)
+    assert len(quotes) <= totals["rows_read"] < 1.1 * len(quotes)
+    sizes = lake.read(dictionary.TABLE_DICTIONARY)
+    assert tuples(sizes, "table_name", "row_count", "first_date", "last_date") == [
+        ("calculated_spreads", 0, None, None),
+        ("cftc_positioning", 0, None, None),
+        ("realized_volatility", 20 * (230 + 190), days[20], days[-1]),
+    ]
+
+
+def test_footers_agree_with_empty_undated_repeated_and_replaced_rows(spark, lake):
+    table = lake.declared(declared.DERIVED_SPREADS)
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "spread_type string, entity string, date date")
+
+    def assert_agreement():
+        assert table.count() == table.read().count()
+        assert tuples(table.extent("date")) == tuples(table.read().agg(*size_and_span("date")))
+
+    table.append(rows())
+    assert_agreement()
+    table.append(rows((None, None, None), ("TED", "A", None)))
+    assert_agreement()
+    table.append(rows(*[("TED", "A", date(2020, 5, 1)), ("", "B", date(2023, 5, 1))] * 2))
+    assert_agreement()
+    table.merge(rows(("TED", "A", date(2021, 5, 1))), on=["entity"], bulk=True)
+    assert_agreement()
