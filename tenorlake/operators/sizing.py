@@ -8,22 +8,33 @@ usual size can hold gigabytes once its rows are unpacked. A number of tasks that
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
 # Fewer rows than this are not worth a task of their own, even if cores are idle.
 _FEW_ROWS = 20_000
+# Groups are counted in so many hash buckets, however many groups there are.
+_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class Workload:
-    """How many rows a step handles at most, and how many cores there are for them."""
+    """How many rows a step handles at most, and how many cores there are for them.
+
+    Attributes:
+        by: The columns whose groups were measured, if any.
+        busy: The hash buckets of those groups that hold far more rows than the others.
+    """
 
     rows: int
     cores: int
+    by: Sequence[str] = ()
+    busy: Sequence[int] = ()
 
     @classmethod
     def of(cls, *tables: DataFrame) -> Workload:
@@ -31,6 +42,18 @@ class Workload:
         rows = reduce(DataFrame.union, (table.select() for table in tables)).count()
         return cls.known(tables[0].sparkSession, rows)
 
+    @classmethod
+    def grouped(cls, *tables: DataFrame, by: Sequence[str]) -> Workload:
+        """Count the rows of some tables, and find their busy groups in the same pass.
+
+        A bucket is busy if it exceeds the mean by a tenth of a task or a twentieth of all rows.
+        """
+        buckets = reduce(DataFrame.union, (table.select(_bucket(by)) for table in tables))
+        sizes = dict(buckets.groupBy("_bucket").count().collect())
+        work = cls.known(tables[0].sparkSession, sum(sizes.values()))
+        most = work.rows / _BUCKETS + min(ROWS_PER_TASK / 10, work.rows / 20)
+        return replace(work, by=by, busy=[bucket for bucket, size in sizes.items() if size > most])
+
     @classmethod
     def known(cls, spark: SparkSession, rows: int) -> Workload:
         """A step whose rows need no counting."""
@@ -38,9 +61,17 @@ class Workload:
 
     def plus(self, rows: int) -> Workload:
         """The same step with further rows."""
-        return Workload(self.rows + rows, self.cores)
+        return replace(self, rows=self.rows + rows)
+
+    def may_be_busy(self) -> Column:
+        """True for the rows of busy buckets, and for all rows if no groups were measured."""
+        return _bucket(self.by).isin(*self.busy) if self.by else F.lit(True)
 
     def tasks(self, copies: int = 1) -> int:
         """Enough tasks to stay within ``ROWS_PER_TASK`` if each row is held ``copies`` times."""
         rows = self.rows * copies
         return max(math.ceil(rows / ROWS_PER_TASK), min(self.cores, rows // _FEW_ROWS), 2)
+
+
+def _bucket(by: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*by), F.lit(_BUCKETS)).alias("_bucket")

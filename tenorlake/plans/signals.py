@@ -39,7 +39,9 @@ def spread_reversion_backtest(
     spark: SparkSession, data_dir: str, *, entry: float = 2.0
 ) -> DataFrame:
     """List the trades of fading every spread beyond two standard deviations until it reverts."""
-    on_curves = spreads.tenor_spreads(read_input(spark, data_dir, "treasury_yields"))
+    on_curves = spreads.tenor_spreads(
+        read_input(spark, data_dir, "treasury_yields"), legs_only=True
+    )
     named = on_curves.withColumnRenamed("curve_type", "entity")
     every_spread = union_by_name([_cross_market(spark, data_dir), named])
     return backtest.reversion_trades(every_spread, spreads.SPREAD, entry=entry)

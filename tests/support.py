@@ -108,6 +108,10 @@ def stage_totals(spark):
     totals["rows_read"] = sum(stage.inputRecords() for stage in stages)
     totals["rows_shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
     totals["rows_fetched"] = sum(stage.shuffleReadRecords() for stage in stages)
+    lists = (context.statusStore().taskList(s.stageId(), s.attemptId(), 10_000) for s in stages)
+    tasks = (found.apply(n).taskMetrics().get() for found in lists for n in range(found.size()))
+    fetched = (task.shuffleReadMetrics().recordsRead() for task in tasks)
+    totals["most_rows_fetched"] = max(fetched, default=0)
 
 
 def _order(row):

@@ -8,11 +8,20 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tenorlake.analytics import spreads
 from tenorlake.lake.layout import Layout
 from tenorlake.operators import sizing
 from tenorlake.operators.latest import latest_together, latest_values
 from tenorlake.plans.registry import equivalent_sql, jobs
-from tests.support import DataFolder, assert_same_rows, session_settings, weekdays, write_tables
+from tests.support import (
+    DataFolder,
+    assert_same_rows,
+    input_frame,
+    session_settings,
+    stage_totals,
+    weekdays,
+    write_tables,
+)
 
 ROWS_PER_TASK = 600
 # Histories are dealt by hash, and so not quite evenly.
@@ -96,6 +105,38 @@ def test_repeats_from_many_splits_collapse_to_the_latest(spark):
     assert_same_rows(together, latest_values(rows, keys, "value"))
 
 
+@pytest.mark.parametrize("busy_rows", [0, 6000])
+def test_only_the_rows_of_a_busy_series_move_twice(spark, busy_rows):
+    rows = spark.range(4000 + busy_rows, numPartitions=4).selectExpr(
+        "if(id < 4000, nullif(id % 100, 99), -1) AS series",
+        "id % 37 AS day",
+        "nullif(id % 7, 0) AS _loaded_at",
+        "if(id % 11 = 0, double('nan'), id % 13) AS value",
+    )
+    keys = ["series", "day"]
+    together = latest_together(rows, keys, "value", by=["series"])
+    with stage_totals(spark) as totals:
+        result = together.toArrow()
+    assert totals["rows_shuffled"] <= 4000 + busy_rows
+    assert_same_rows(result, latest_values(rows, keys, "value"))
+    with stage_totals(spark) as totals:
+        latest_together(rows.where("series = -1"), keys, "value", by=["series"]).toArrow()
+    assert totals["most_rows_fetched"] <= MOST_ROWS
+
+
+def test_tenors_that_are_no_legs_need_not_move(spark):
+    days = weekdays(date(2024, 1, 1), 70)
+    legs = [(day, tenor, day.day / n) for day in days[1:] for n, tenor in ((90, "2Y"), (70, "10Y"))]
+    others = [(day, tenor, 0.01) for day in days for tenor in ("1M", "3M", "7Y", "10y", None)]
+    quotes = legs + legs[:9] + others
+    yields = input_frame(spark, "treasury_yields", "date tenor yield", quotes, curve_type="A")
+    work = sizing.Workload(len(quotes), cores=2, by=["curve_type"])
+    with stage_totals(spark) as totals:
+        result = spreads.tenor_spreads(yields, work=work, legs_only=True).toArrow()
+    assert totals["rows_shuffled"] == len(legs) + 9
+    assert_same_rows(result, spreads.tenor_spreads(yields).where(F.col("date") > days[0]))
+
+
 def test_a_refresh_writes_raw_derived_and_kept_rows_in_bounded_tasks(spark, markets, lake):
     result = jobs()["lake_derived_refresh"](spark, markets.path, lake_dir=lake.root)
     tables = "us_treasury_yields", "us_treasury_prices", "calculated_spreads", "realized_volatility"
