@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tenorlake.analytics import spreads
+from tenorlake.analytics import futures, spreads
 from tenorlake.lake.layout import Layout
 from tenorlake.operators import sizing
 from tenorlake.operators.latest import latest_together, latest_values
@@ -19,6 +19,7 @@ from tests.support import (
     input_frame,
     session_settings,
     stage_totals,
+    tuples,
     weekdays,
     write_tables,
 )
@@ -163,3 +164,36 @@ def test_cross_market_spreads_are_written_in_bounded_tasks(spark, markets, lake)
 )
 def test_the_legs_of_spreads_are_joined_in_bounded_tasks(spark, markets, name):
     assert largest_share(jobs()[name](spark, markets.path), F.spark_partition_id()) <= MOST_ROWS
+
+
+def test_bonds_without_quotes_are_not_shuffled_for_every_session(spark):
+    days = weekdays(date(2024, 1, 1), 100)
+    contract = {"contract_code": "T", "contract_month": "M24"}
+    bonds = [(f"B{number}", [{**contract, "factor": 0.5}]) for number in range(60)]
+    auctions = input_frame(spark, "treasury_auctions", "cusip conversion_factors", bonds * 2)
+    held = [*days[:50], *days[51:], days[0], date(1990, 1, 2), None]
+    sessions = input_frame(spark, "treasury_futures", "date", zip(held), settlement=200, **contract)
+    quotes = [(bond, day, price) for bond, price in (("B0", 102), ("B1", 101)) for day in days]
+    odd = [quotes[0], (None, days[0], 1), ("B0", None, 1), ("B2", date(2000, 1, 3), 1)]
+    prices = input_frame(spark, "treasury_prices", "cusip date price_clean", quotes + odd)
+    with stage_totals(spark) as totals:
+        basis = futures.gross_basis(futures.deliverable_quotes(prices, sessions, auctions))
+        found = tuples(basis, "cusip", "date", "gross_basis", "is_cheapest")
+    assert totals["rows_shuffled"] < len(bonds) * len(days) / 2
+    assert found == [(b, day, price - 100, b == "B1") for b, day, price in quotes if day in held]
+
+
+def test_series_and_benchmarks_come_from_one_pass_over_the_histories(spark):
+    days = weekdays(date(2024, 1, 1), 50)
+    values = [(f"S{number}", day, number) for number in range(60) for day in days]
+    odd = [values[0], (None, days[0], 1), ("LATE", days[1], 7), ("LATE", days[2], None)]
+    market = input_frame(spark, "market_data", "series_id date value", values + odd)
+    named = [("S0", "S0"), ("S1", "S0"), ("S1", "S0"), ("S0", "LATE")]
+    unmatched = [("S2", "ABSENT"), ("S3", None), (None, "S0")]
+    pairs = spark.createDataFrame(named + unmatched, "series_id string, benchmark_id string")
+    paired = spreads.paired_values(market, pairs)
+    with stage_totals(spark) as totals:
+        found = tuples(paired)
+    assert totals["rows_fetched"] < 1.5 * len(values)
+    on_first = [(f"S{number}", "S0", day, number, 0) for number in (0, 1, 1) for day in days]
+    assert found == sorted([("S0", "LATE", days[1], 0, 7), *on_first])
